@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SentenceModel = Callable[[list[str]], np.ndarray]
+
 
 @dataclass(frozen=True)
 class WordForms:
@@ -50,3 +52,20 @@ def summed_word_vectors(texts: pa.Array, words: pa.Array, by_dimension: np.ndarr
     places = places[places >= 0].astype(np.intp)
     sums = np.array([np.bincount(owners, values[places], len(texts)) for values in by_dimension], np.float64)
     return sums.T, np.bincount(owners, minlength=len(texts))
+
+
+def summed_passages(texts: list[str], model: SentenceModel, passage_words: int, batch_size: int) -> np.ndarray:
+    """For each text, the model's vectors of its passages, weighted by their words. A blank text sums to zero."""
+    passages = [
+        (owner, words[start : start + passage_words])
+        for owner, words in enumerate(map(str.split, texts))
+        for start in range(0, max(len(words), 1), passage_words)
+    ]
+    passages.sort(key=lambda passage: len(passage[1]))
+    sums = None
+    for start in range(0, len(passages), batch_size):
+        owners, parts = zip(*passages[start : start + batch_size])
+        encoded = np.asarray(model([" ".join(words) for words in parts]), np.float64)
+        sums = np.zeros((len(texts), encoded.shape[1])) if sums is None else sums
+        np.add.at(sums, list(owners), encoded * [[len(words)] for words in parts])
+    return sums

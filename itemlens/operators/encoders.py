@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
@@ -15,15 +16,13 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from itemlens.functions import text, vectors
 from itemlens.kernels.rows import as_lists, flattened, unit_rows
-from itemlens.kernels.words import summed_word_vectors
+from itemlens.kernels.words import SentenceModel, summed_passages, summed_word_vectors
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.term_vectors import TermVectors
 from itemlens.settings import DICTIONARY_ROWS
 from itemlens.sources.inputs import VECTOR_WIDTH
 from itemlens.staging import checkpoint, collect_at_most, stage
 
-SentenceModel = Callable[[list[str]], np.ndarray]
-
 
 class Encoder(Protocol):
     """Anything that replaces the column ``text`` by ``vector``."""
@@ -88,27 +87,28 @@ class WordVectorEncoder:
         )
 
 
+@dataclass(frozen=True)
 class ModelEncoder:
-    """Runs a caller's sentence model. ``load`` is called once per task and returns the model."""
+    """Runs a caller's sentence model. ``load`` is called once per task and returns the model.
 
-    def __init__(self, load: Callable[[], SentenceModel], name: str, batch_size: int = 256):
-        self.load = load
-        self.name = name
-        self.batch_size = batch_size
+    Such models cut long input short, so a text is encoded in passages that are then averaged.
+    """
+
+    load: Callable[[], SentenceModel]
+    name: str
+    batch_size: int = 256
+    passage_words: int = 48
 
     def encode(self, texts: DataFrame) -> DataFrame:
-        """Encode in batches of texts of similar length, which keeps a model's padding small."""
-        load, size = self.load, self.batch_size
+        """Encode where the rows lie, in batches of passages of similar length, which keeps padding small."""
+        load, size, span = self.load, self.batch_size, self.passage_words
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = None
             for batch in batches:
                 model = load() if model is None else model
-                sentences = batch["text"].fill_null("").to_pylist()
-                order = np.argsort([len(sentence) for sentence in sentences], kind="stable")
-                for part in np.split(order, range(size, len(order), size)):
-                    encoded = unit_rows(np.asarray(model([sentences[row] for row in part]), np.float64))
-                    yield batch.drop_columns("text").take(part).append_column("vector", as_lists(encoded))
+                sums = summed_passages(batch["text"].fill_null("").to_pylist(), model, span, size)
+                yield batch.drop_columns("text").append_column("vector", as_lists(unit_rows(sums)))
 
         schema = StructType([column for column in texts.schema if column.name != "text"])
         return texts.mapInArrow(encode, schema.add("vector", ArrayType(DoubleType())))

@@ -71,10 +71,19 @@ def neighbours_dense(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
     return neighbours(Inputs(spark, data_dir).item_vectors(), DENSE, k).withColumnRenamed("id", "item_id")
 
 
+def _neighbours_by_terms(inputs: Inputs, method: str, k: int) -> DataFrame:
+    rows = sparse_vectors(catalogue_terms(inputs).for_search(), method)
+    return neighbours(rows, SPARSE, k).withColumnRenamed("id", "item_id")
+
+
 def neighbours_tfidf(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Find the exact nearest items of every item by TF-IDF; short lists fill up at similarity 0."""
-    weights = sparse_vectors(catalogue_terms(Inputs(spark, data_dir)).for_search(), "tfidf")
-    return neighbours(weights, SPARSE, k).withColumnRenamed("id", "item_id")
+    return _neighbours_by_terms(Inputs(spark, data_dir), "tfidf", k)
+
+
+def neighbours_bow(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+    """Find the exact nearest items of every item by its term counts; short lists fill up at similarity 0."""
+    return _neighbours_by_terms(Inputs(spark, data_dir), "bow", k)
 
 
 def method_agreement(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
