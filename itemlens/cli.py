@@ -75,7 +75,8 @@ def _vectorize(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Non
     if args.query is not None:
         values = {"query": args.query, "k": args.top_k}
         queries = spark.sql("SELECT 0L AS id, :query AS text, :query AS phrase, :k AS k", values)
-    run = VectorRun(args.text_col, args.id_col, args.run, _encoder(spark, args), args.similarity, args.threshold, queries)
+    encoder = _encoder(spark, args)
+    run = VectorRun(args.text_col, args.id_col, args.run, encoder, args.similarity, args.threshold, queries)
     store = run_vectors(spark, args.dataset, Outputs(spark, args.output_dir), run)
     return None if queries is None else saved_hits(store.folder).read().orderBy("rank")
 
@@ -118,7 +119,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
         groups["site"].add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s")
 
     groups["dataset"].add_argument("--dataset", required=True, help="a CSV or Parquet file or folder of items")
-    groups["dataset"].add_argument("--id-col", default="item_id", help="made from row positions if the dataset lacks it")
+    groups["dataset"].add_argument("--id-col", default="item_id", help="made from row positions if absent")
 
     groups["vectors"].add_argument("--text-col", help="default: lemmas, else texto_normalizado")
     groups["vectors"].add_argument("--word-vectors", help="a Parquet table of word, word_vector for dense vectors")

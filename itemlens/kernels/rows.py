@@ -5,7 +5,7 @@ A dense vector is the column ``vector``. A sparse one also has ``terms``, the po
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +72,21 @@ class SparseRows:
     def __len__(self) -> int:
         return self.height
 
-    def unit_values(self) -> np.ndarray:
-        """The values once every row is scaled to length one."""
-        return self.values / np.sqrt(np.bincount(self.rows, self.values**2, self.height))[self.rows]
+    def lengths(self) -> np.ndarray:
+        """The Euclidean length of each row."""
+        return np.sqrt(np.bincount(self.rows, self.values**2, self.height))
+
+    def unit_tails(self, first_column: int) -> SparseRows:
+        """What is left from ``first_column`` on, once every row is scaled to length one."""
+        kept = self.columns >= first_column
+        rows = self.rows[kept]
+        return replace(self, rows=rows, columns=self.columns[kept], values=self.values[kept] / self.lengths()[rows])
+
+    def reordered(self, order: np.ndarray) -> SparseRows:
+        """The same rows in another order."""
+        rows = np.argsort(order)[self.rows]
+        moved = np.argsort(rows, kind="stable")
+        return replace(self, rows=rows[moved], columns=self.columns[moved], values=self.values[moved])
 
     def dots(self, directions: np.ndarray) -> np.ndarray:
         """The dot product of each row with each direction: rows by directions."""

@@ -1,13 +1,14 @@
 """Cosines within one tile: a bounded set of queries against a bounded set of targets.
 
 Queries carry ``floor``, the least similarity of interest, and ``k`` unless every hit above the
-floor is wanted. A kernel yields a shortlist as (query row, target row, cosine), in row order.
+floor is wanted. A kernel yields shortlists of (query row, target row, cosine), each query's in one piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ HIT_SCHEMA = "id bigint, rank int, other_id bigint, similarity double, k bigint"
 Shortlists = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 Kernel = Callable[[pa.Table, pa.Table, np.ndarray | None, np.ndarray], Shortlists]
 
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 19
 _TIE_WIDTH = 2 / SCORE_SCALE
 
 # A term that more than this share of a tile's pairs hold is cheaper to multiply than to look up.
@@ -49,7 +50,7 @@ def dense_kernel(
     targets: pa.Table,
     k: np.ndarray | None,
     floor: np.ndarray,
-    barred: Callable[[slice], np.ndarray] | None = None,
+    barred: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Shortlists:
     """Screen in single precision, allowing for its error, and score the survivors in double."""
     left, right = unit_rows(DenseRows.of(queries).values), unit_rows(DenseRows.of(targets).values)
@@ -57,73 +58,105 @@ def dense_kernel(
     error = 2 * (left.shape[1] + 4) * np.finfo(np.float32).eps
     for part in _steps(len(left), len(right)):
         screen = rough_left[part] @ rough_right
+        has_hit = screen.max(axis=1) >= floor[part] - error
+        live = np.arange(part.start, part.stop)[has_hit]
+        if not len(live):
+            continue
+        screen = screen if has_hit.all() else screen[has_hit]
         if barred:
-            screen -= np.float32(8) * barred(part)
-        cutoffs = _cutoffs(screen, None if k is None else k[part], floor[part]) - error
+            screen -= np.float32(8) * barred(live)
+        cutoffs = _cutoffs(screen, None if k is None else k[live], floor[live]) - error
         rows, columns = np.divmod(np.flatnonzero(screen >= cutoffs.astype(np.float32)[:, None]), len(right))
         if len(rows) * 32 > screen.size:
-            cosines = (left[part] @ right.T)[rows, columns]
+            cosines = (left[live] @ right.T)[rows, columns]
         else:
-            cosines = np.einsum("ij,ij->i", left[part][rows], right[columns])
-        yield rows + part.start, columns, cosines
+            cosines = np.einsum("ij,ij->i", left[live[rows]], right[columns])
+        yield live[rows], columns, cosines
 
 
 def substitute_kernel(tolerance: float) -> Kernel:
     """A dense kernel for vectors with a trimmed ``voc`` and a ``level``, that scores only fitting pairs."""
 
+    def too_far(own_levels: np.ndarray, other_levels: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        distinct, which = np.unique(own_levels[rows], return_inverse=True)
+        return (np.abs(distinct[:, None] - other_levels) > tolerance)[which]
+
     def kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, floor: np.ndarray) -> Shortlists:
-        names = pa.chunked_array([[""], *queries["voc"].chunks, *targets["voc"].chunks]).combine_chunks()
-        codes = names.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        names = pa.chunked_array([[""], *queries["voc"].chunks, *targets["voc"].chunks], queries["voc"].type)
+        codes = names.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
         blank, wanted, offered = codes[0], codes[1 : len(queries) + 1], codes[len(queries) + 1 :]
         for code in np.unique(wanted):
             rows, columns = np.flatnonzero(wanted == code), np.flatnonzero((offered == code) | (code == blank))
             if not len(columns):
                 continue
             bases, others = queries.take(rows), targets.take(columns)
-
-            def too_far(part: slice, own=bases["level"].to_numpy(), other=others["level"].to_numpy()) -> np.ndarray:
-                return np.abs(own[part, None] - other) > tolerance
-
-            for row, column, cosines in dense_kernel(bases, others, k[rows], floor[rows], too_far):
+            barred = partial(too_far, bases["level"].to_numpy(), others["level"].to_numpy())
+            for row, column, cosines in dense_kernel(bases, others, k[rows], floor[rows], barred):
                 yield rows[row], columns[column], cosines
 
     return kernel
 
 
-def sparse_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, floor: np.ndarray) -> Shortlists:
-    """Multiply the tile's common terms as a dense matrix and add the others from posting lists."""
-    left, right = SparseRows.of(queries), SparseRows.of(targets)
-    terms, slots = np.unique(np.concatenate([left.columns, right.columns]), return_inverse=True)
-    asked, held = np.split(slots, [len(left.columns)])
-    asked_weights, held_weights = left.unit_values(), right.unit_values()
-    list_lengths = np.bincount(held, minlength=len(terms))
-    list_ends, postings = np.cumsum(list_lengths), np.argsort(held, kind="stable")
-    holders, holder_weights = right.rows[postings], held_weights[postings]
-
-    shares = np.bincount(asked, minlength=len(terms)) * list_lengths / (len(left) * len(right))
-    common = np.argsort(-shares)[: min(_MOST_COMMON_TERMS, np.count_nonzero(shares > _COMMON_TERM_SHARE))]
-    place = np.full(len(terms), len(common))
-    place[common] = np.arange(len(common))
-    dense_left, dense_right = np.zeros((len(left), len(common) + 1)), np.zeros((len(common) + 1, len(right)))
-    dense_left[left.rows, place[asked]] = asked_weights
-    dense_right[place[held], right.rows] = held_weights
-    rare_lengths = np.where(place[asked] == len(common), list_lengths[asked], 0)
+class _SparseProducts:
+    """Dot products of sparse rows: common terms by matrix product, the others from posting lists."""
+
+    def __init__(self, left: SparseRows, right: SparseRows):
+        terms, slots = np.unique(np.concatenate([left.columns, right.columns]), return_inverse=True)
+        asked, held = np.split(slots, [len(left.columns)])
+        pairs = np.bincount(asked, minlength=len(terms)) * np.bincount(held, minlength=len(terms))
+        common = min(_MOST_COMMON_TERMS, np.count_nonzero(pairs > _COMMON_TERM_SHARE * len(left) * len(right)))
+        place = np.argsort(np.argsort(-pairs))
+        asked, held = place[asked], place[held]
+
+        self.dense_left, self.dense_right = np.zeros((len(left), common)), np.zeros((len(right), common))
+        for dense, side, slots in ((self.dense_left, left, asked), (self.dense_right, right, held)):
+            dense[side.rows[slots < common], slots[slots < common]] = side.values[slots < common]
+
+        shared = np.count_nonzero(pairs)
+        rare = (common <= asked) & (asked < shared)
+        self.askers, self.lists, self.asked_weights = left.rows[rare], asked[rare] * len(right), left.values[rare]
+        rare = (common <= held) & (held < shared)
+        postings = held[rare] * len(right) + right.rows[rare]
+        order = np.argsort(postings)
+        self.postings, self.held_weights = postings[order], right.values[rare][order]
+
+    def block(self, rows: slice, width: int) -> np.ndarray:
+        """The products of some left rows with the first ``width`` right rows."""
+        scores = self.dense_left[rows] @ self.dense_right[:width].T
+        entries = slice(*np.searchsorted(self.askers, [rows.start, rows.stop]))
+        lists = self.lists[entries]
+        ends = np.searchsorted(self.postings, lists + width)
+        counts = ends - np.searchsorted(self.postings, lists)
+        found = np.arange(counts.sum()) + np.repeat(ends - np.cumsum(counts), counts)
+        places = np.repeat((self.askers[entries] - rows.start) * width - lists, counts) + self.postings[found]
+        np.add.at(scores.ravel(), places, np.repeat(self.asked_weights[entries], counts) * self.held_weights[found])
+        return scores
 
-    for part in _steps(len(left), len(right)):
-        scores = dense_left[part, :-1] @ dense_right[:-1]
-        entries = slice(*np.searchsorted(left.rows, [part.start, part.stop]))
-        lengths = rare_lengths[entries]
-        found = np.arange(lengths.sum()) + np.repeat(list_ends[asked[entries]] - np.cumsum(lengths), lengths)
-        cells = np.repeat((left.rows[entries] - part.start) * len(right), lengths) + holders[found]
-        np.add.at(scores.ravel(), cells, np.repeat(asked_weights[entries], lengths) * holder_weights[found])
-
-        cutoffs = _cutoffs(scores, None if k is None else k[part], floor[part]) - _TIE_WIDTH
+
+def sparse_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, floor: np.ndarray) -> Shortlists:
+    """Score sparse vectors, leaving out the targets that are too short to reach a query's floor.
+
+    In a tile of a ``cell``, only the terms from that key on are used. A pair thus has its true cosine in
+    the cell of its first shared term and a lower one in later cells.
+    """
+    first_term = queries["cell"][0].as_py() if "cell" in queries.column_names else 0
+    left, right = (SparseRows.of(side).unit_tails(first_term) for side in (queries, targets))
+    longest_first = np.argsort(-right.lengths(), kind="stable")
+    needed = (floor - _TIE_WIDTH) / np.maximum(left.lengths(), _TIE_WIDTH)
+    widths = np.searchsorted(-right.lengths()[longest_first], -needed, "right")
+    widest_first = np.argsort(-widths, kind="stable")
+    products = _SparseProducts(left.reordered(widest_first), right.reordered(longest_first))
+
+    for part in _steps(np.count_nonzero(widths), len(right)):
+        live = widest_first[part]
+        scores = products.block(part, widths[live[0]])
+        cutoffs = _cutoffs(scores, None if k is None else k[live], floor[live]) - _TIE_WIDTH
         keep = scores > np.maximum(cutoffs, 0)[:, None]
         if k is not None:
             # Targets that share no term all tie at zero, so only the first few can fill a short list.
-            keep[:, : k[part].max()] |= cutoffs[:, None] < 0
-        rows, columns = np.divmod(np.flatnonzero(keep), len(right))
-        yield rows + part.start, columns, scores[rows, columns]
+            keep[np.ix_(cutoffs < 0, longest_first[: scores.shape[1]] < k[live].max())] = True
+        rows, columns = np.divmod(np.flatnonzero(keep), scores.shape[1])
+        yield live[rows], longest_first[columns], scores[rows, columns]
 
 
 @dataclass(frozen=True)
@@ -149,8 +182,7 @@ class Scoring:
                 chosen = np.flatnonzero(allowed & (keys >= np.rint(floor[rows] * SCORE_SCALE)))
                 ranks = wanted = np.zeros(len(chosen), np.int64)
                 if k is not None:
-                    # The sort is stable, so equal cosines stay in the order of the targets' ids.
-                    chosen = chosen[np.argsort((rows[chosen] << 32) - keys[chosen], kind="stable")]
+                    chosen = chosen[np.lexsort((columns[chosen], (rows[chosen] << 32) - keys[chosen]))]
                     ranks = np.arange(1, len(chosen) + 1) - np.searchsorted(rows[chosen], rows[chosen])
                     listed = ranks <= k[rows[chosen]]
                     chosen, ranks = chosen[listed], ranks[listed]

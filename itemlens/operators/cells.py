@@ -109,7 +109,8 @@ class TermCells:
     A cosine is at most the length that either unit vector has left from their first shared term on.
     Once that remainder falls below the floor, the remaining terms, which are the frequent ones, need
     no visit (prefix filtering: Bayardo, Ma and Srikant, "Scaling up all pairs similarity search").
-    They still count in full in every score. Rare terms share cells of about ``postings`` rows.
+    They still count in full in every score. Rare terms share cells of about ``postings`` rows, each
+    named after the first key that it covers.
     """
 
     postings: int
@@ -151,4 +152,4 @@ class TermCells:
         return self._cells_of(f"slice(terms, 1, {count})")
 
     def _cells_of(self, terms: str) -> str:
-        return f"array_distinct(transform({terms}, key -> key div {self.postings}))"
+        return f"array_distinct(transform({terms}, key -> key - key % {self.postings}))"

@@ -11,6 +11,7 @@ from itemlens.settings import TASK_ROWS
 from itemlens.staging import LARGEST_TASK_BYTES, Staged, checkpoint
 
 MOST_RANGES = 100_000
+SMALLEST_FILE_BYTES = 1 << 20
 
 
 def _range_count(rows: Staged) -> int:
@@ -18,14 +19,14 @@ def _range_count(rows: Staged) -> int:
     return min(max(math.ceil(needed), 1), MOST_RANGES)
 
 
-def _in_ranges(rows: Staged, order: Sequence[str]) -> DataFrame:
-    ranges = _range_count(rows)
-    return rows.frame.repartitionByRange(ranges, *map(F.expr, order)) if ranges > 1 else rows.frame.coalesce(1)
+def _in_ranges(rows: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
+    return rows.repartitionByRange(ranges, *map(F.expr, order)) if ranges > 1 else rows.coalesce(1)
 
 
 def in_order(rows: Staged, order: Sequence[str]) -> DataFrame:
     """The rows sorted into task-sized ranges, so that the files written from them are in order."""
-    return _in_ranges(rows, order).sortWithinPartitions(*map(F.expr, order))
+    ranges = max(_range_count(rows), min(rows.tasks, rows.size // SMALLEST_FILE_BYTES))
+    return _in_ranges(rows.frame, order, ranges).sortWithinPartitions(*map(F.expr, order))
 
 
 def with_offsets(rows: Staged, order: Sequence[str], name: str, weight: str = "1") -> Staged:
@@ -34,9 +35,10 @@ def with_offsets(rows: Staged, order: Sequence[str], name: str, weight: str = "1
     ``order`` lists ascending expressions that tell all rows apart. Rows are cut into sorted ranges;
     each is summed by its own window and shifted by the totals of the ranges before it.
     """
-    ranged = _in_ranges(rows, order).selectExpr("*", "spark_partition_id() AS _range")
+    ranges = _range_count(rows)
+    ranged = _in_ranges(rows.frame, order, ranges).selectExpr("*", "spark_partition_id() AS _range")
     starts = [0]
-    if _range_count(rows) > 1:
+    if ranges > 1:
         # Range borders come from a sample, so both passes must read the same stored copy.
         ranged = checkpoint(ranged)
         totals = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())

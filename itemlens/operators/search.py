@@ -151,8 +151,9 @@ def _search_cells(queries: DataFrame, targets: DataFrame, cells: Cells, scoring:
 
 
 def merge_hits(hits: DataFrame, scoring: Scoring, longest: int) -> DataFrame:
-    """``best_hits`` for hits that may have been found in several cells, in a single shuffle."""
-    return best_hits(hits.repartition("id").dropDuplicates(["id", "other_id"]), scoring, longest)
+    """``best_hits`` for pairs that may have been scored in several cells; the highest score is the true one."""
+    pairs = hits.repartition("id").groupBy("id", "other_id", "k").agg(F.expr("max(similarity) AS similarity"))
+    return best_hits(pairs, scoring, longest)
 
 
 def _fingerprinted(rows: DataFrame) -> DataFrame:
