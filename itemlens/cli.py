@@ -13,8 +13,9 @@ from itemlens import models, plans, streaming
 from itemlens.catalogue import Catalogue
 from itemlens.errors import ItemlensError
 from itemlens.operators import page_tables, recommend
-from itemlens.operators.encoders import Encoder, WordVectorEncoder
+from itemlens.operators.encoders import Encoder, HashedEncoder, WordVectorEncoder
 from itemlens.operators.links import DEFAULT_SITE, Site
+from itemlens.operators.term_vectors import TermVectors, as_texts, choose_text_column
 from itemlens.operators.text_preparation import Lexicon
 from itemlens.plans import ingest
 from itemlens.plans.text import run_preprocessing
@@ -64,8 +65,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
-    words = _parquet(spark, args.lexicon) if args.lexicon else Lexicon.portuguese(spark).words
-    lexicon = Lexicon(words, args.suffix_rules and _parquet(spark, args.suffix_rules), args.stopwords)
+    words = read_dataset(spark, args.lexicon) if args.lexicon else Lexicon.portuguese(spark).words
+    lexicon = Lexicon(words, args.suffix_rules and read_dataset(spark, args.suffix_rules), args.stopwords)
     output = Table(spark, args.output, file_format=CSV if args.format == "csv" else PARQUET)
     run_preprocessing(read_dataset(spark, args.dataset, args.id_col), args.id_col, lexicon, output)
 
@@ -98,13 +99,12 @@ def _site(args: argparse.Namespace) -> Site:
     return Site(args.base_url, args.link_prefix, args.start_path, args.table_id)
 
 
-def _parquet(spark: SparkSession, path: str) -> DataFrame:
-    return PARQUET.read(spark, filesystem.require(spark, path), None)
-
-
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder | None:
     if args.word_vectors:
-        return WordVectorEncoder(_parquet(spark, args.word_vectors), width=args.width)
+        return WordVectorEncoder(read_dataset(spark, args.word_vectors), width=args.width)
+    if args.hashed:
+        items = read_dataset(spark, args.dataset, args.id_col)
+        return HashedEncoder(TermVectors.fit(as_texts(items, args.id_col, choose_text_column(items, args.text_col))))
     return models.sentence_transformer(args.model_name) if args.model_name else None
 
 
@@ -122,9 +122,11 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups["dataset"].add_argument("--id-col", default="item_id", help="made from row positions if absent")
 
     groups["vectors"].add_argument("--text-col", help="default: lemmas, else texto_normalizado")
-    groups["vectors"].add_argument("--word-vectors", help="a Parquet table of word, word_vector for dense vectors")
     groups["vectors"].add_argument("--width", type=int, default=64, help="numbers per word vector")
-    groups["vectors"].add_argument(
+    encoders = groups["vectors"].add_mutually_exclusive_group()
+    encoders.add_argument("--word-vectors", help="a Parquet table of word, word_vector for dense vectors")
+    encoders.add_argument("--hashed", action="store_true", help="fold TF-IDF into dense vectors, with no model")
+    encoders.add_argument(
         "--model-name", nargs="?", const=models.MULTILINGUAL_SENTENCE_MODEL, help="a sentence model for dense vectors"
     )
 

@@ -125,5 +125,11 @@ def cell_texts(markup: str, tag: str) -> str:
     return f"transform(regexp_extract_all({broken}, {literal(pattern)}, 1), raw -> {text})"
 
 
+def header_texts(table: str) -> str:
+    """The text of all of a table's ``th``. They are cut out first, so the body is not cleaned for nothing."""
+    pattern = rf"(?i)<th{_NAME_END}{_TAG_REST}{_until('/?t[dhr]')}"
+    return cell_texts(f"array_join(regexp_extract_all({table}, {literal(pattern)}, 0), '')", "th")
+
+
 def _collapsed(text: str) -> str:
     return f"regexp_replace({text}, {literal(_UNEVEN_SPACE)}, ' ')"

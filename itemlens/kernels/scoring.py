@@ -74,27 +74,24 @@ def dense_kernel(
         yield live[rows], columns, cosines
 
 
-def substitute_kernel(tolerance: float) -> Kernel:
-    """A dense kernel for vectors with a trimmed ``voc`` and a ``level``, that scores only fitting pairs."""
-
-    def too_far(own_levels: np.ndarray, other_levels: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        distinct, which = np.unique(own_levels[rows], return_inverse=True)
-        return (np.abs(distinct[:, None] - other_levels) > tolerance)[which]
-
-    def kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, floor: np.ndarray) -> Shortlists:
-        names = pa.chunked_array([[""], *queries["voc"].chunks, *targets["voc"].chunks], queries["voc"].type)
-        codes = names.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        blank, wanted, offered = codes[0], codes[1 : len(queries) + 1], codes[len(queries) + 1 :]
-        for code in np.unique(wanted):
-            rows, columns = np.flatnonzero(wanted == code), np.flatnonzero((offered == code) | (code == blank))
-            if not len(columns):
-                continue
-            bases, others = queries.take(rows), targets.take(columns)
-            barred = partial(too_far, bases["level"].to_numpy(), others["level"].to_numpy())
-            for row, column, cosines in dense_kernel(bases, others, k[rows], floor[rows], barred):
-                yield rows[row], columns[column], cosines
+def substitute_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray, floor: np.ndarray) -> Shortlists:
+    """Score only the targets of a query's trimmed ``voc`` whose ``level`` is within its ``tolerance``."""
+    names = pa.chunked_array([[""], *queries["voc"].chunks, *targets["voc"].chunks], queries["voc"].type)
+    codes = names.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    blank, wanted, offered = codes[0], codes[1 : len(queries) + 1], codes[len(queries) + 1 :]
+    for code in np.unique(wanted):
+        rows, columns = np.flatnonzero(wanted == code), np.flatnonzero((offered == code) | (code == blank))
+        if not len(columns):
+            continue
+        bases, others = queries.take(rows), targets.take(columns)
+        barred = partial(_too_far, bases["level"].to_numpy(), bases["tolerance"].to_numpy(), others["level"].to_numpy())
+        for row, column, cosines in dense_kernel(bases, others, k[rows], floor[rows], barred):
+            yield rows[row], columns[column], cosines
+
 
-    return kernel
+def _too_far(own_levels: np.ndarray, tolerances: np.ndarray, other_levels: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which pairs fail the level test. A missing level is NaN, and so is never too far."""
+    return np.abs(own_levels[rows, None] - other_levels) > tolerances[rows, None]
 
 
 class _SparseProducts:
@@ -161,7 +158,10 @@ def sparse_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, fl
 
 @dataclass(frozen=True)
 class Scoring:
-    """A kernel and the rules that turn its shortlists into ranked hits."""
+    """A kernel and the rules that turn its shortlists into ranked hits.
+
+    With ``skip_self``, a query does not find the target that has its ``own_id``, by default its ``id``.
+    """
 
     kernel: Kernel
     skip_self: bool = True
@@ -171,6 +171,7 @@ class Scoring:
         """Each query's hits in each tile. A full list raises the floor for the tiles that follow."""
         ids, floor = queries["id"].to_numpy(), queries["floor"].to_numpy().copy()
         k = queries["k"].to_numpy().astype(np.int64) if "k" in queries.column_names else None
+        own_ids = queries["own_id"].to_numpy() if "own_id" in queries.column_names else ids
         for tile in target_tiles:
             if not len(tile) or not len(queries):
                 continue
@@ -178,7 +179,7 @@ class Scoring:
             other_ids = targets["id"].to_numpy()
             for rows, columns, cosines in self.kernel(queries, targets, None if k is None else k + 1, floor):
                 keys = np.rint(cosines * SCORE_SCALE).astype(np.int64)
-                allowed = ids[rows] != other_ids[columns] if self.skip_self else True
+                allowed = own_ids[rows] != other_ids[columns] if self.skip_self else True
                 chosen = np.flatnonzero(allowed & (keys >= np.rint(floor[rows] * SCORE_SCALE)))
                 ranks = wanted = np.zeros(len(chosen), np.int64)
                 if k is not None:

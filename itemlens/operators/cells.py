@@ -20,6 +20,7 @@ from itemlens.functions import vectors
 from itemlens.kernels.centres import bordering_cells, closest_cells, spread_directions
 from itemlens.kernels.rows import DenseRows
 from itemlens.settings import TILE_ROWS
+from itemlens.sources.inputs import VECTOR_WIDTH
 from itemlens.staging import Staged, checkpoint
 
 
@@ -62,6 +63,8 @@ class DirectionCells:
     @classmethod
     def fit(cls, targets: Staged, count: int | None = None) -> DirectionCells:
         """Place ``count`` centres; by default, enough for a cell to fill an eighth of a tile."""
+        if not targets.rows:
+            return cls(np.eye(1, VECTOR_WIDTH))
         count = min(count or math.ceil(8 * targets.rows / TILE_ROWS.of(targets.spark)), cls.MOST_CELLS)
         wanted = min(max(48 * count, 2_048), cls.LARGEST_SAMPLE)
         sample = hash_sample(targets.select("id", "vector"), wanted).toArrow().sort_by("draw")

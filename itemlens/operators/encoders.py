@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
@@ -18,7 +18,7 @@ from itemlens.functions import text, vectors
 from itemlens.kernels.rows import as_lists, flattened, unit_rows
 from itemlens.kernels.words import SentenceModel, summed_passages, summed_word_vectors
 from itemlens.operators.joins import lookup_join
-from itemlens.operators.term_vectors import TermVectors
+from itemlens.operators.term_vectors import TermVectors, count_terms
 from itemlens.settings import DICTIONARY_ROWS
 from itemlens.sources.inputs import VECTOR_WIDTH
 from itemlens.staging import checkpoint, collect_at_most, stage
@@ -87,6 +87,22 @@ class WordVectorEncoder:
         )
 
 
+@dataclass(frozen=True)
+class HashedEncoder:
+    """Folds a text's TF-IDF vector under a fitted vocabulary into signed buckets. It needs no model."""
+
+    model: TermVectors
+    buckets: int = 256
+    name: str = "hashed-tfidf"
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        counted = checkpoint(count_terms(texts))
+        parts = replace(self.model, corpus=counted).hashed(self.buckets).groupBy("id")
+        filled = parts.agg(F.expr("map_from_entries(collect_list(struct(dim, component))) AS _filled"))
+        vector = f"transform(sequence(0, {self.buckets - 1}), dim -> coalesce(_filled[dim], 0D)) AS vector"
+        return counted.drop("terms").join(filled, "id", "left").selectExpr("* EXCEPT (_filled)", vector)
+
+
 @dataclass(frozen=True)
 class ModelEncoder:
     """Runs a caller's sentence model. ``load`` is called once per task and returns the model.

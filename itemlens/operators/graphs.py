@@ -1,7 +1,5 @@
 """Reachability and connected components, as repeated joins with a checkpoint after each pass."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +21,29 @@ def distances_from(edges: Staged, start: str) -> DataFrame:
     inner = stage(lookup_join(edges.frame, sources, ["target"]).where("source != target"))
     hops = _BROADCAST_HOPS if inner.is_small else 1
 
-    frontier = edges.spark.sql(f"SELECT {literal(start)} AS source, 0 AS depth")
-    visited, depth = frontier, 0
+    nodes, depth = edges.spark.sql(f"SELECT {literal(start)} AS source, 0 AS depth"), 0
     while True:
-        levels = []
-        for _ in range(hops):
-            depth += 1
-            onward = frontier.join(inner.for_join(), "source").selectExpr("target AS source")
-            frontier = onward.distinct()
-            levels.append(frontier.selectExpr("source", f"{depth} AS depth"))
-        nearest = reduce(DataFrame.union, levels, visited).groupBy("source").agg(F.expr("min(depth) AS depth"))
-        reached = stage(nearest, open_ends=f"count_if(depth = {depth})")
+        for depth in range(depth + 1, depth + hops + 1):
+            nodes = _one_hop_further(nodes, inner, depth).groupBy("source").agg(F.expr("min(depth) AS depth"))
+        reached = stage(nodes, open_ends=f"count_if(depth = {depth})")
         if not reached.totals["open_ends"]:
             break
-        visited, frontier = reached.frame, reached.frame.where(f"depth = {depth}")
-        if not inner.is_small:
-            frontier = stage(frontier).for_join()
+        nodes = reached.frame
 
     beyond = lookup_join(edges.frame, reached, ["source"]).selectExpr("target", "depth + 1")
     return reached.frame.union(beyond).groupBy(F.expr("source AS node")).agg(F.expr("min(depth) AS depth"))
 
 
+def _one_hop_further(nodes: DataFrame, edges: Staged, depth: int) -> DataFrame:
+    """The nodes reached so far, and at ``depth`` those that the newest of them link to."""
+    if edges.is_small:
+        # This form reads the nodes once, so several hops can share a plan.
+        both = f"stack(2, source, depth, if(depth = {depth - 1}, target, NULL), {depth}) AS (source, depth)"
+        return nodes.join(edges.for_join(), "source", "left").selectExpr(both).where("source IS NOT NULL")
+    frontier = stage(nodes.where(f"depth = {depth - 1}"))
+    return nodes.union(lookup_join(edges.frame, frontier, ["source"]).selectExpr("target", "depth + 1"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the undirected ``node, other`` edges.
 

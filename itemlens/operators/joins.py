@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import IntegralType, StringType
 
 from itemlens.functions.sql import quoted
 from itemlens.settings import TASK_ROWS
@@ -34,9 +34,9 @@ def lookup_join(
         marked = side.selectExpr("*", _key_hash(keys)).join(hot.for_join(), "_key", "left")
         return marked.selectExpr("* EXCEPT (_key, _shares)", f"{salt} AS _salt")
 
-    # The salt comes from the row's own values, so a retried task sends each row to the same place.
-    scalars = ", ".join(quoted(column.name) for column in facts.schema if isinstance(column.dataType, AtomicType))
-    shares = salted(facts, f"pmod(xxhash64({scalars}), coalesce(_shares, 1))")
+    # A retried task must send each row to the same place, so the salt comes from the row's exact values.
+    exact = (quoted(column.name) for column in facts.schema if isinstance(column.dataType, (IntegralType, StringType)))
+    shares = salted(facts, f"pmod(xxhash64({', '.join(exact)}), coalesce(_shares, 1))")
     repeats = salted(lookup.frame, "explode(sequence(0, coalesce(_shares, 1) - 1))")
     return shares.join(repeats, [*keys, "_salt"], how).drop("_salt")
 

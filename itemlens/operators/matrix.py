@@ -16,6 +16,7 @@ from itemlens.kernels.rows import DenseRows, Rows, SparseRows, as_lists
 from itemlens.operators.ordering import with_offsets
 from itemlens.operators.term_vectors import TERM_VALUES, TermVectors
 from itemlens.settings import BROADCAST_BYTES, MODEL_COLUMNS
+from itemlens.sources.inputs import VECTOR_WIDTH
 from itemlens.staging import Staged, stage
 
 
@@ -35,7 +36,7 @@ class ItemMatrix:
         """From ``id, vector``, with the vectors as they are."""
         sized = rows.selectExpr("id", "vector", f"{vectors.squared_length('vector')} AS squared_length")
         points = stage(sized, energy="sum(squared_length)", width="max(size(vector))")
-        return cls(points, points.totals["width"] or 1)
+        return cls(points, points.totals["width"] or VECTOR_WIDTH)
 
     @classmethod
     def sparse(cls, model: TermVectors, method: str) -> ItemMatrix:

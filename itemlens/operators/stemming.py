@@ -9,9 +9,9 @@ from itemlens.functions.sql import literal, literals, once
 # nasal vowels ã and õ are spelt a~ and o~ while a word is being cut.
 _VOWEL = "[aeiouáéíóúâêô]"
 _OTHER = "[^aeiouáéíóúâêô]"
-_NOUN_ENDINGS = """eza ezas ico ica icos icas ismo ismos ável ível ista istas oso osa osos osas amento amentos
+NOUN_ENDINGS = """eza ezas ico ica icos icas ismo ismos ável ível ista istas oso osa osos osas amento amentos
     imento imentos adora ador aça~o adoras adores aço~es ante antes ância"""
-_VERB_ENDINGS = """ada ida ia aria eria iria ará ara erá era irá ava asse esse isse aste este iste ei arei erei
+VERB_ENDINGS = """ada ida ia aria eria iria ará ara erá era irá ava asse esse isse aste este iste ei arei erei
     irei am iam ariam eriam iriam aram eram iram avam em arem erem irem assem essem issem ado ido ando endo indo
     ara~o era~o ira~o ar er ir as adas idas ias arias erias irias arás aras erás eras irás avas es ardes erdes
     irdes ares eres ires asses esses isses astes estes istes is ais eis íeis aríeis eríeis iríeis áreis areis
@@ -40,7 +40,7 @@ def _cut(word: str, region: str, endings: str) -> str:
 
 # Derivational endings, the region each must lie in, and what becomes of the root before it.
 _DERIVATIONS = (
-    (_NOUN_ENDINGS, "r2", "root"),
+    (NOUN_ENDINGS, "r2", "root"),
     ("logia logias", "r2", "root || 'log'"),
     ("uça~o uço~es", "r2", "root || 'u'"),
     ("ência ências", "r2", "root || 'ente'"),
@@ -67,7 +67,7 @@ def with_snowball_stems(tokens: DataFrame) -> DataFrame:
     steps = (
         once(word="replace(replace(token, 'ã', 'a~'), 'õ', 'o~')"),
         once(root=f"regexp_replace(word, {any_derivation}, '')", **regions),
-        once(altered=f"coalesce(CASE {derivation} END, nullif({_cut('word', 'rv', _VERB_ENDINGS)}, word))"),
+        once(altered=f"coalesce(CASE {derivation} END, nullif({_cut('word', 'rv', VERB_ENDINGS)}, word))"),
         once(
             bare=f"""CASE WHEN altered IS NULL THEN {_cut("word", "rv", _RESIDUAL_ENDINGS)}
                 WHEN endswith(altered, 'ci') THEN {_cut("altered", "rv", "i")} ELSE altered END"""

@@ -21,6 +21,7 @@ Tagger = Callable[[list[str]], Iterable[list[tuple[str, str]]]]
 
 _LONGEST_ENDING = 6
 _CONTEXT_LETTERS = 2
+_SETTING = ("token", "previous", "next")
 
 # How much likelier an inflection is when the lemma it leads to is a known word.
 _KNOWN_LEMMA_ODDS = 20
@@ -37,25 +38,29 @@ def lemmas_in_context(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     neighbours, so the same word can have different lemmas in different places.
     """
     split = checkpoint(texts.selectExpr("id", "text", f"{text.tokens('text')} AS tokens"))
-    neighbour = f"right(coalesce(get(tokens, i + %d), ''), {_CONTEXT_LETTERS})"
-    setting = f"struct(token, '<' || {neighbour % -1} AS previous, '>' || {neighbour % 1} AS next)"
-    uses = split.selectExpr("id", f"posexplode(transform(tokens, (token, i) -> {setting})) AS (place, use)")
-    uses = uses.select("id", "place", "use.*")
+    neighbour = f"right(coalesce(get(tokens, place + %d), ''), {_CONTEXT_LETTERS})"
+    uses = split.selectExpr("id", "tokens", "posexplode(tokens) AS (place, token)").selectExpr(
+        "id", "place", "token", f"'<' || {neighbour % -1} AS previous", f"'>' || {neighbour % 1} AS next"
+    )
 
-    settings = checkpoint(uses.select("token", "previous", "next").distinct())
-    words = stage(lexicon.look_up(settings.select("token").distinct()).where("NOT is_stopword").select("token"))
     examples = stage(_inflections(lexicon.words))
     candidates, evidence = concurrently(
-        texts.sparkSession, lambda: _candidates(words, examples), lambda: _context_evidence(settings, examples)
+        texts.sparkSession,
+        lambda: _candidates(_kept_words(uses, lexicon), examples),
+        lambda: _context_evidence(uses, examples),
     )
+    options = candidates.frame.groupBy("token").agg(F.expr("count(1) AS options"), F.expr("min(lemma) AS only_lemma"))
+    kept = lookup_join(uses, stage(options), ["token"])
 
-    scored = lookup_join(settings, candidates, ["token"])
+    settings = kept.where("options > 1").select(*_SETTING).distinct()
+    scored = lookup_join(settings, candidates, ["token"], costly=True)
     for side in ("previous", "next"):
         weights = evidence.select("removed", "added", f"context AS {side}", f"weight AS from_{side}")
         scored = lookup_join(scored, weights, ["removed", "added", side], "left")
     score = "rint(1e9 * (prior + coalesce(from_previous, 0) + coalesce(from_next, 0)))"
-    best = scored.groupBy("token", "previous", "next").agg(F.expr(f"max(struct({score}, lemma)).lemma AS lemma"))
-    return _joined(split, lookup_join(uses, stage(best), ["token", "previous", "next"]))
+    best = scored.groupBy(*_SETTING).agg(F.expr(f"max(struct({score}, lemma)).lemma AS best_lemma"))
+    decided = lookup_join(kept, stage(best), _SETTING, "left")
+    return _joined(split, decided.selectExpr("id", "place", "coalesce(best_lemma, only_lemma) AS lemma"))
 
 
 def lemmas_from_model(texts: DataFrame, lexicon: Lexicon, load: Callable[[], Tagger]) -> DataFrame:
@@ -71,9 +76,13 @@ def lemmas_from_model(texts: DataFrame, lexicon: Lexicon, load: Callable[[], Tag
 
     tagged = checkpoint(texts.mapInArrow(tag, "id bigint, pairs array<struct<token:string, tagged:string>>"))
     uses = tagged.selectExpr("id", "posexplode(pairs) AS (place, pair)").select("id", "place", "pair.*")
-    words = stage(lexicon.look_up(uses.select("token").distinct()).where("NOT is_stopword").select("token"))
-    kept = lookup_join(uses, words, ["token"]).selectExpr("*", "lower(coalesce(nullif(tagged, ''), token)) AS lemma")
-    return _joined(tagged.selectExpr("id", "array_join(pairs.token, ' ') AS text"), kept)
+    kept = lookup_join(uses, _kept_words(uses, lexicon), ["token"])
+    lemmas = kept.selectExpr("*", "lower(coalesce(nullif(tagged, ''), token)) AS lemma")
+    return _joined(tagged.selectExpr("id", "array_join(pairs.token, ' ') AS text"), lemmas)
+
+
+def _kept_words(uses: DataFrame, lexicon: Lexicon) -> Staged:
+    return stage(lexicon.look_up(uses.select("token").distinct()).where("NOT is_stopword").select("token"))
 
 
 def _inflections(words: DataFrame) -> DataFrame:
@@ -110,12 +119,13 @@ def _candidates(words: Staged, examples: Staged) -> Staged:
     return stage(guessed.union(examples.frame.selectExpr("*", "0D")))
 
 
-def _context_evidence(settings: DataFrame, examples: Staged) -> Staged:
+def _context_evidence(uses: DataFrame, examples: Staged) -> Staged:
     """``removed, added, context, weight``: the log of how much more often than chance the two go together."""
-    sightings = lookup_join(settings, examples, ["token"]).selectExpr(
-        "removed", "added", "explode(array(previous, next)) AS context"
+    # A word counts once per neighbouring ending, so neither a common word nor a copied text sets the odds.
+    sightings = lookup_join(uses, examples, ["token"]).selectExpr(
+        "token", "removed", "added", "explode(array(previous, next)) AS context"
     )
-    counts = stage(sightings.groupBy("removed", "added", "context").count(), total="coalesce(sum(count), 1)")
+    counts = stage(sightings.distinct().groupBy("removed", "added", "context").count(), total="coalesce(sum(count), 1)")
     share = f"sum(count) OVER (PARTITION BY context) / {counts.totals['total']}"
     expected = f"{share} * sum(count) OVER (PARTITION BY removed, added)"
     weight = f"ln((count + {_CONTEXT_SMOOTHING}) / ({expected} + {_CONTEXT_SMOOTHING})) AS weight"

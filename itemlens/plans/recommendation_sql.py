@@ -43,6 +43,11 @@ DENSE_NAME_ANSWERS = f"WITH {_DENSE} SELECT request_id, {_NEAREST}"
 
 DENSE_SUBSTITUTE_ANSWERS = f"WITH {_DENSE} SELECT request_id, {_FITTING}"
 
+PREFILTERED_SUBSTITUTE_ANSWERS = f"""WITH {_DENSE},
+fitting AS (SELECT request_id, {_ANSWER}, k, row_number() OVER (PARTITION BY request_id ORDER BY rank) AS place
+    {_CANDIDATES} WHERE kind = 'substitutes' AND {fits("coalesce(lvl_tolerance, 20)")})
+SELECT * EXCLUDE (k, place) REPLACE (place::INT AS rank) FROM fitting WHERE place <= k"""
+
 SPARSE_NAME_ANSWERS = f"WITH {_SPARSE} SELECT request_id, vector_method, {_NEAREST}"
 
 SPARSE_SUBSTITUTE_ANSWERS = f"WITH {_SPARSE} SELECT request_id, vector_method, {_FITTING}"

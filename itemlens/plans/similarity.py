@@ -47,7 +47,7 @@ def similar_pairs_tfidf(
 ) -> DataFrame:
     """Store the TF-IDF vectors and, with them, every pair of items whose texts are close."""
     folder = Outputs(spark, output_dir)
-    run = VectorRun("lemmas", representations=("tfidf",), similarity="tfidf", threshold=threshold)
+    run = VectorRun("lemmas", representations=("tfidf",), similarity="tfidf", threshold=threshold, needs_terms=False)
     run_vectors(spark, Inputs(spark, data_dir).path("prepared_items"), folder, run)
     return saved_pairs(folder, "tfidf").read()
 

@@ -17,8 +17,9 @@ class Format:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Write to a folder that must not exist yet."""
-        rows.write.save(path, self.source, partitionBy=list(partition_by) or None, **self.options)
+        """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(path, self.source, partitionBy=list(partition_by) or None, **self.options)
 
     def read(self, spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
         """Read files or folders; without a schema, the files supply it."""

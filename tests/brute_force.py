@@ -11,6 +11,8 @@ from itertools import count
 
 import numpy as np
 
+from itemlens.operators.stemming import NOUN_ENDINGS, VERB_ENDINGS
+
 BASE_URL = "https://catalogo.example"
 MISSING_MARKS = {"NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"}
 
@@ -117,7 +119,7 @@ def summary(cells: dict) -> tuple:
 def csv_records(text: str | None) -> list[dict] | None:
     """A file's records, by the standard library's reader, or None if the file is rejected."""
     try:
-        lines = list(filter(None, csv.reader(io.StringIO((text or "").removeprefix("﻿"), ""), strict=True)))
+        lines = list(filter(None, csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), ""), strict=True)))
     except csv.Error:
         return None
     if not lines or max(map(len, lines)) > len(lines[0]):
@@ -170,6 +172,50 @@ class Language:
         return sum(map(np.array, filter(is_usable, found)), np.zeros(64))
 
 
+def snowball_stem(token: str) -> str:
+    """The published Portuguese algorithm, one step after another."""
+    word = token.replace("ã", "a~").replace("õ", "o~")
+    shape = "".join("v" if letter in "aeiouáéíóúâêô" else "c" for letter in word)
+
+    def after(pattern: str, start: int) -> int:
+        found = shape.find(pattern, start)
+        return len(shape) if found < 0 else found + len(pattern)
+
+    r1 = after("vc", 0)
+    r2 = after("vc", r1)
+    rv = {"cv": 3, "vv": after("c", 2)}.get(shape[:2], after("v", 2))
+
+    def swap(endings: str, region: int, replacement: str = "") -> bool:
+        nonlocal word
+        ending = max((e for e in endings.split() if word[region:].endswith(e)), key=len, default="")
+        word = word.removesuffix(ending) + (replacement if ending else "")
+        return bool(ending)
+
+    steps = {
+        NOUN_ENDINGS: lambda ending: swap(ending, r2),
+        "logia logias": lambda ending: swap(ending, r2, "log"),
+        "uça~o uço~es": lambda ending: swap(ending, r2, "u"),
+        "ência ências": lambda ending: swap(ending, r2, "ente"),
+        "amente": lambda ending: swap(ending, r1) and [swap("at", r2) if swap("iv", r2) else swap("os ic ad", r2)],
+        "mente": lambda ending: swap(ending, r2) and [swap("ante avel ível", r2)],
+        "idade idades": lambda ending: swap(ending, r2) and [swap("abil ic iv", r2)],
+        "iva ivo ivas ivos": lambda ending: swap(ending, r2) and [swap("at", r2)],
+        "ira iras": lambda ending: word.endswith("e" + ending) and swap(ending, rv, "ir"),
+    }
+    step_of = {ending: step for endings, step in steps.items() for ending in endings.split() if word.endswith(ending)}
+    longest = max(step_of, key=len, default=None)
+    if longest and step_of[longest](longest) or swap(VERB_ENDINGS, rv):
+        if word.endswith("ci"):
+            swap("i", rv)
+    else:
+        swap("os a i o á í ó", rv)
+    if not swap("e é ê", rv):
+        swap("ç", 0, "c")
+    elif word.endswith(("gu", "ci")):
+        swap("u i", rv)
+    return word.replace("a~", "ã").replace("o~", "õ")
+
+
 def is_usable(vector: list | None) -> bool:
     return vector is not None and len(vector) == 64 and None not in vector and np.isfinite(vector).all()
 

@@ -173,11 +173,9 @@ def test_default_cluster_count():
 
 def test_seeded_clusters_do_not_depend_on_partitioning(spark, tight):
     points = list(enumerate(np.random.default_rng(1).normal(size=(9_000, 4)).tolist()))
-    centres = [
-        analysis.fit_clusters(ItemMatrix.dense(frame(session, points, "id bigint, vector array<double>").repartition(n)))
-        for session, n in ((spark, 1), (tight, 13))
-    ]
-    np.testing.assert_allclose(centres[0].anchors, centres[1].anchors, atol=1e-12)
+    rows = [frame(session, points, "id bigint, vector array<double>") for session in (spark, tight)]
+    one, other = (analysis.fit_clusters(ItemMatrix.dense(r)) for r in (rows[0].coalesce(1), rows[1].repartition(13)))
+    np.testing.assert_allclose(one.anchors, other.anchors, atol=1e-12)
 
 
 def test_distances_stay_exact_when_rare_terms_share_columns(spark, data, sparse):

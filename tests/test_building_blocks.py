@@ -26,8 +26,8 @@ def test_literals_survive_the_parser(spark):
 
 
 def test_size_is_measured_in_bytes(spark):
-    rows = frame(spark, [("é" * 500, ["x" * 1_000], {"k": "y" * 1_000})], "a string, b array<string>, c map<string,string>")
-    staged = stage(rows, longest="max(length(a))")
+    row = ("é" * 500, ["x" * 1_000], {"k": "y" * 1_000})
+    staged = stage(frame(spark, [row], "a string, b array<string>, c map<string,string>"), longest="max(length(a))")
     assert (staged.rows, staged.totals) == (1, {"longest": 500})
     assert 3_000 < staged.size < 3_200
 

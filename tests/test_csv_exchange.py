@@ -37,7 +37,7 @@ def test_each_file_chooses_its_own_text_columns(result, data):
 def test_odd_files_are_read_or_quarantined(spark, own_data, tmp_path):
     # Files made up for this test; the last five are broken on purpose.
     readable = [
-        '﻿"a",,a,a\r\n"x,""y""\r\nz", 5" nail ,NA,\\\r\n\r\n"N/A"\r\n,,,',
+        '\ufeff"a",,a,a\r\n"x,""y""\r\nz", 5" nail ,NA,\\\r\n\r\n"N/A"\r\n,,,',
         'a\n""\n\n"' + 'long, ""text""\n' * 5_000 + '"\n',
         "header,only\n",
     ]
@@ -52,18 +52,19 @@ def test_odd_files_are_read_or_quarantined(spark, own_data, tmp_path):
 def test_export_keeps_every_character(spark, own_data):
     # Cells made up to upset a CSV writer.
     cells = [" ", "\t", " a ", '"', '""', '"a"', 'a"', "\\", '\\"', "a,b", "\n", "a\r\nb", "a\rb", "\r", "#x", "1.50"]
-    cells += ["é", "﻿a", "a\x00b", " NA", "\xa0", 'x",\n"y']
-    own_data.add("raw_items", [(i, c, None, "NA", c) for i, c in enumerate(cells)], "row_id bigint, a string, b string, c string, `d.e` string")
+    cells += ["e\u0301", "\ufeffa", "a\x00b", " NA", "\xa0", 'x",\n"y']
+    schema = "row_id bigint, a string, b string, c string, `d.e` string"
+    own_data.add("raw_items", [(i, cell, None, "NA", cell) for i, cell in enumerate(cells)], schema)
     expected = [(i, name, cell) for i, cell in enumerate(cells) for name in ("a", "d.e")]
     assert_same_rows(csv_exchange.export_items_csv(spark, own_data.folder), expected)
 
 
 def test_a_csv_dataset_is_numbered_by_position_and_can_be_typed(spark, tmp_path):
-    (tmp_path / "b.csv").write_text("Nome,,Lvl,Peso\nTerceiro,,7,1\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Nome,,Lvl,Peso\nAnel,,7,1\n", encoding="utf-8")
     (tmp_path / "a.csv").write_text('Nome,,Lvl,Peso\n"Pri\nmeiro",, 35 ,2.5\nN/A,x,,3\n', encoding="utf-8")
     items = read_dataset(spark, str(tmp_path), "item_id")
     assert items.columns == ["item_id", "Nome", "Unnamed: 1", "Lvl", "Peso"]
-    assert rows_of(items) == [(0, "Pri\nmeiro", "", " 35 ", "2.5"), (1, "", "x", "", "3"), (2, "Terceiro", "", "7", "1")]
+    assert rows_of(items) == [(0, "Pri\nmeiro", "", " 35 ", "2.5"), (1, "", "x", "", "3"), (2, "Anel", "", "7", "1")]
     typed = with_inferred_types(items, items.columns[1:])
     assert [kind for _, kind in typed.dtypes] == ["bigint", "string", "string", "bigint", "double"]
     assert rows_of(typed)[:2] == [(0, "Pri\nmeiro", None, 35, 2.5), (1, None, "x", None, 3.0)]

@@ -53,7 +53,8 @@ def test_neighbours(either, space, make):
 @both_spaces
 def test_pairs(either, space, make):
     points = make()
-    assert_same_rows(similar_pairs(as_rows(either, points, space), space, 0.8), close_pairs(cosines(points, points), 0.8))
+    found = similar_pairs(as_rows(either, points, space), space, 0.8)
+    assert_same_rows(found, close_pairs(cosines(points, points), 0.8))
 
 
 @both_spaces
@@ -74,8 +75,8 @@ def test_fitting_neighbours(either):
     fits = np.array([[base in ("", other) for other in trimmed] for base in trimmed])
     fits &= ~(np.abs(levels[:, None] - levels) > 20)
     rows = zip(range(len(points)), points.tolist(), classes, texts)
-    found = recommend.fitting_neighbours(frame(either, rows, "id bigint, vector array<double>, voc string, lvl string"), 3)
-    assert_same_rows(found, top_k(np.where(fits, cosines(points, points), np.nan), 3))
+    items = frame(either, rows, "id bigint, vector array<double>, voc string, lvl string")
+    assert_same_rows(recommend.fitting_neighbours(items, 3), top_k(np.where(fits, cosines(points, points), np.nan), 3))
 
 
 def test_families_follow_chains_and_leave_zero_vectors_alone(spark):
