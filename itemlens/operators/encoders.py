@@ -146,8 +146,9 @@ def learn_word_vectors(texts: DataFrame, model: TermVectors, window: int = 2) ->
 
     vocabulary = model.vocabulary
     total = vocabulary.frame.selectExpr("coalesce(sum(occurrences), 0)").collect()[0][0]
-    pairs = lookup_join(pairs, vocabulary.select("term AS word", "occurrences AS word_uses", "idf"), ["word"])
-    pairs = lookup_join(pairs, vocabulary.select("term AS context", "occurrences AS context_uses"), ["context"])
+    for end, *further in (["word", "idf"], ["context"]):
+        uses = vocabulary.select(f"term AS {end}", f"occurrences AS {end}_uses", *further)
+        pairs = lookup_join(pairs, uses, [end], costly=True)
     information = f"greatest(ln(count / word_uses / context_uses * {total / (2 * window)}D), 0D) AS strength"
 
     # Each term is also its own context, so one without kept neighbours still has a direction.

@@ -44,7 +44,7 @@ def _one_hop_further(nodes: DataFrame, edges: Staged, depth: int) -> DataFrame:
     return nodes.union(lookup_join(edges.frame, frontier, ["source"]).selectExpr("target", "depth + 1"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Staged:
     """``node, component`` for every node of the undirected ``node, other`` edges.
 
     Each pass merges every node into its neighbour of lowest random priority and rewrites the edges
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes about log n passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
     A component is named after an arbitrary member.
     """
-    remaining = stage(edges.where("node != other"))
+    remaining = stage(edges.select("node", "other").where("node != other"))
     merges = []
     while remaining.rows:
         ends = remaining.frame.selectExpr("explode(array(node, other)) AS member", "node", "other")
@@ -68,10 +68,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = stage(between.distinct())
 
     if not merges:
-        return remaining.frame.selectExpr("node", "other AS component")
+        return remaining.select("node", "other AS component")
     resolved = merges.pop()
     while merges:
         later = resolved.select("member AS leader", "leader AS final")
         chained = lookup_join(merges.pop().frame, later, ["leader"], "left")
         resolved = stage(chained.selectExpr("member", "coalesce(final, leader) AS leader"))
-    return resolved.frame.selectExpr("member AS node", "leader AS component")
+    return resolved.select("member AS node", "leader AS component")

@@ -11,20 +11,25 @@ from itemlens.staging import Staged, checkpoint, stage
 
 
 def lookup_join(
-    facts: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "inner", costly: bool = False
+    facts: DataFrame,
+    lookup: Staged,
+    keys: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
+    share: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to ``lookup`` (``inner`` or ``left``).
 
     A lookup that measured small is broadcast. Otherwise the facts' keys are counted, each hot key
-    is salted into task-sized shares, and only the lookup rows of those keys are repeated. That reads
-    the facts twice, so they are checkpointed first if they are ``costly`` to compute.
+    is salted into parts of ``share`` rows, and only the lookup rows of those keys are repeated. That
+    reads the facts twice, so they are checkpointed first if they are ``costly`` to compute.
     """
     keys = list(keys)
     if lookup.is_small:
         return facts.join(lookup.for_join(), keys, how)
 
     facts = checkpoint(facts) if costly else facts
-    share = TASK_ROWS.of(lookup.spark)
+    share = share or TASK_ROWS.of(lookup.spark)
     counts = facts.selectExpr(_key_hash(keys)).groupBy("_key").count().where(f"count > {share}")
     hot = stage(counts.selectExpr("_key", f"ceil(count / {share}) AS _shares"))
     if not hot.rows:

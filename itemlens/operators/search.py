@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlens.errors import InvalidInputError
-from itemlens.functions import vectors
 from itemlens.kernels.scoring import Kernel, Scoring, dense_kernel, sparse_kernel
 from itemlens.operators.cells import Cells, DirectionCells, TermCells
+from itemlens.operators.copies import CopyGroups, first_copies, lists_through_copies, pairs_through_copies
 from itemlens.operators.graphs import connected_components
 from itemlens.operators.joins import lookup_join
-from itemlens.operators.ordering import top_per_group
 from itemlens.operators.tiles import HIT_COLUMNS, best_hits, score_cells, score_in_place, score_one_cell
 from itemlens.settings import TILE_ROWS
 from itemlens.staging import Staged, checkpoint, stage
@@ -54,7 +53,7 @@ def nearest(
     if queries.is_small and queries.rows <= tile_rows:
         return best_hits(score_in_place(asking, targets, scoring), scoring, longest).select(*HIT_COLUMNS)
 
-    offered = _first_copies(targets, longest + 1, high_ids_first).select(*targets.columns)
+    offered = first_copies(targets, longest + 1, high_ids_first).select(*targets.columns)
     if offered.rows <= tile_rows:
         return score_one_cell(asking, offered.frame, scoring).select(*HIT_COLUMNS)
     cells = space.divide(offered)
@@ -74,41 +73,24 @@ def neighbours(rows: DataFrame, space: Space, k: int) -> DataFrame:
         placed = cells.promising(points.frame)
         return _search_cells(placed.selectExpr(*asking), placed, cells, scoring, min(k, points.rows))
 
-    return share_between_copies(rows, k, search)
-
-
-def share_between_copies(rows: DataFrame, k: int, search: Callable[[Staged], DataFrame]) -> DataFrame:
-    """Run a top-k ``search`` of vectors among themselves without paying for large groups of copies.
-
-    Only the first k + 1 copies of a vector can be on any list, and every later copy has the same list
-    as the last of them. So only those take part, and the others inherit.
-    """
-    points = stage(rows)
-    if points.rows <= TILE_ROWS.of(points.spark):
-        return search(points)
-    copies = _first_copies(points.frame, k + 1)
-    lists = search(copies.select(*rows.columns))
-    if copies.rows == points.rows:
-        return lists
-    last_copies = stage(copies.frame.where(f"copy_no = {k + 1}").selectExpr("fingerprint", "id AS source"))
-    known = lookup_join(_fingerprinted(points.frame).select("id", "fingerprint"), last_copies, ["fingerprint"], "left")
-    sources = known.selectExpr("id", "least(id, source) AS source")
-    return lookup_join(sources, stage(lists.withColumnRenamed("id", "source")), ["source"]).select(*HIT_COLUMNS)
+    return lists_through_copies(rows, k, search)
 
 
 def similar_pairs(rows: DataFrame, space: Space, threshold: float) -> DataFrame:
     """``id, other_id, similarity`` for every pair with ``id < other_id`` and a cosine of at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise InvalidInputError(f"A similarity threshold must be above 0 and at most 1, not {threshold}.")
-    points = stage(rows.where(vectors.is_nonzero("vector")))
     scoring, floor = Scoring(space.kernel), f"{threshold}D AS floor"
-    tile_rows = TILE_ROWS.of(points.spark)
-    if points.rows <= tile_rows:
-        hits = score_one_cell(points.select("*", floor), points.frame, scoring)
-        return hits.where("id < other_id").select("id", "other_id", "similarity")
-    queries, targets = space.divide(points).for_pairs(points.frame, threshold)
-    # Every pair of a tile of copies is a hit, so these tiles are kept smaller.
-    return each_pair_once(score_cells(queries.selectExpr("*", floor), targets, scoring, max(tile_rows // 4, 1)))
+    tile_rows = TILE_ROWS.of(rows.sparkSession)
+
+    def search(points: Staged) -> DataFrame:
+        if points.rows <= tile_rows:
+            hits = score_one_cell(points.select("*", floor), points.frame, scoring)
+            return hits.where("id < other_id").select("id", "other_id", "similarity")
+        queries, targets = space.divide(points).for_pairs(points.frame, threshold)
+        return each_pair_once(score_cells(queries.selectExpr("*", floor), targets, scoring))
+
+    return pairs_through_copies(rows, search)
 
 
 def each_pair_once(hits: DataFrame) -> DataFrame:
@@ -120,33 +102,28 @@ def each_pair_once(hits: DataFrame) -> DataFrame:
 def families(rows: DataFrame, space: Space, threshold: float) -> DataFrame:
     """``id, family_id, family_size``: the groups joined by chains of cosines of at least ``threshold``.
 
-    Copies are tied to their first copy and only that one is searched, so no group of copies is
-    ever expanded into its pairs.
+    Only the first copy of each vector is searched and linked, and the others follow it, so no group of
+    copies is ever expanded into its pairs.
     """
-    marked = checkpoint(_fingerprinted(rows))
-    linkable = marked.where(vectors.is_nonzero("vector"))
-    firsts = _first_copies(linkable.drop("fingerprint"), 1)
-    first_ids = firsts.select("fingerprint", "id AS first")
-    ties = lookup_join(linkable.select("id", "fingerprint"), first_ids, ["fingerprint"])
-    pairs = similar_pairs(firsts.frame.select(*rows.columns), space, threshold)
-    linked = connected_components(pairs.selectExpr("id AS node", "other_id AS other").union(ties.select("id", "first")))
-
-    everyone = marked.selectExpr("id AS node").join(linked, "node", "left")
-    members = checkpoint(everyone.selectExpr("node AS id", "coalesce(component, node) AS component"))
+    points = checkpoint(rows)
+    firsts, copies = CopyGroups.of(points)
+    linked = connected_components(similar_pairs(firsts.frame, space, threshold).toDF("node", "other", "similarity"))
+    known = points.select("id").join(copies.for_join(), "id", "left").selectExpr("id", "coalesce(first, id) AS node")
+    placed = lookup_join(known, linked, ["node"], "left", costly=True)
+    members = checkpoint(placed.selectExpr("id", "coalesce(component, node) AS component"))
     sizes = members.groupBy("component").agg(F.expr("min(id) AS family_id"), F.expr("count(1) AS family_size"))
     return lookup_join(members, stage(sizes), ["component"]).select("id", "family_id", "family_size")
 
 
 def _search_cells(queries: DataFrame, targets: DataFrame, cells: Cells, scoring: Scoring, longest: int) -> DataFrame:
     """Take each query's k-th best in its promising cells as its floor, then visit what can beat it."""
-    tile_rows = TILE_ROWS.of(queries.sparkSession)
-    first = checkpoint(merge_hits(score_cells(queries, targets, scoring, tile_rows), scoring, longest))
+    first = checkpoint(merge_hits(score_cells(queries, targets, scoring), scoring, longest))
     floors = first.where("rank = k").selectExpr("id", "similarity AS kth_best")
     raised = queries.join(floors, "id", "left").selectExpr(
         "* EXCEPT (floor, kth_best)", "coalesce(kth_best, floor) AS floor"
     )
     listed = cells.listed(targets, longest, scoring.high_ids_first)
-    further = score_cells(cells.within_reach(raised), listed, scoring, tile_rows)
+    further = score_cells(cells.within_reach(raised), listed, scoring)
     return merge_hits(first.unionByName(further), scoring, longest).select(*HIT_COLUMNS)
 
 
@@ -154,15 +131,3 @@ def merge_hits(hits: DataFrame, scoring: Scoring, longest: int) -> DataFrame:
     """``best_hits`` for pairs that may have been scored in several cells; the highest score is the true one."""
     pairs = hits.repartition("id").groupBy("id", "other_id", "k").agg(F.expr("max(similarity) AS similarity"))
     return best_hits(pairs, scoring, longest)
-
-
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    """Add 128 bits that are equal for rows that differ in nothing but ``id``."""
-    # A hash skips nulls, so each column is preceded by whether it is null.
-    content = ", ".join(f"isnull({name}), {name}" for name in rows.columns if name != "id")
-    return rows.selectExpr("*", f"struct(xxhash64({content}) AS low, xxhash64(1, {content}) AS high) AS fingerprint")
-
-
-def _first_copies(rows: DataFrame, count: int, high_ids_first: bool = False) -> Staged:
-    order = "id DESC" if high_ids_first else "id"
-    return stage(top_per_group(_fingerprinted(rows), "fingerprint", order, count, "copy_no"))

@@ -22,13 +22,15 @@ from itemlens.staging import Staged, stage
 HIT_COLUMNS = ("id", "rank", "other_id", "similarity")
 
 
-def score_cells(queries: DataFrame, targets: DataFrame, scoring: Scoring, tile_rows: int) -> DataFrame:
+def score_cells(queries: DataFrame, targets: DataFrame, scoring: Scoring) -> DataFrame:
     """Score each query against the targets that share one of its ``cells``.
 
     The rows bound for each cell are counted first. A crowded cell is cut into a grid of tiles by the
-    hash of the ids, so that no task holds much more than ``tile_rows`` of either side, even when a
-    third of all vectors are equal.
+    hash of the ids, so that no tile holds much more than the limit on either side, even when a third
+    of all vectors are alike.
     """
+    # Without a k, every pair of a tile can be a hit, so such tiles are kept smaller.
+    tile_rows = math.ceil(TILE_ROWS.of(queries.sparkSession) / (1 if "k" in queries.columns else 4))
     rows = _both_sides(queries, targets).selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
     counts = rows.groupBy("cell").agg(F.expr("count_if(is_query) AS queries"), F.expr("count_if(!is_query) AS targets"))
     grids = counts.where("queries > 0 AND targets > 0").selectExpr(

@@ -69,7 +69,7 @@ def test_distances_along_a_chain_with_cycles(either):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, leaf) for leaf in range(101, 150)]
-    component = dict(rows_of(connected_components(frame(spark, edges, "node bigint, other bigint"))))
+    component = dict(rows_of(connected_components(frame(spark, edges, "node bigint, other bigint")).frame))
     assert component == {node: component[0 if node < 100 else 100] for edge in edges for node in edge}
     assert component[0] != component[100]
 

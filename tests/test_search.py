@@ -9,6 +9,7 @@ from itemlens.operators import recommend
 from itemlens.operators.cells import DirectionCells
 from itemlens.operators.search import DENSE, SPARSE, families, nearest, neighbours, similar_pairs
 from itemlens.operators.tiles import score_cells
+from itemlens.settings import TILE_ROWS
 from itemlens.staging import stage
 from tests.brute_force import close_pairs, cosines, top_k
 from tests.support import assert_same_rows, frame, rows_of
@@ -86,15 +87,15 @@ def test_families_follow_chains_and_leave_zero_vectors_alone(spark):
     assert rows_of(families(as_rows(spark, points, DENSE), DENSE, 0.9)) == expected
 
 
-def test_a_crowded_cell_is_cut_into_bounded_tiles(spark):
+def test_a_crowded_cell_is_cut_into_bounded_tiles(tight):
     def tile_size(queries, targets, k, floor):
         yield np.array([0]), np.array([0]), np.array([len(queries) * len(targets) / 1e6])
 
-    rows = spark.range(1_000).selectExpr("id", "array(7L) AS cells", "0D AS floor")
-    tiles = score_cells(rows, rows, Scoring(tile_size, skip_self=False), tile_rows=100).toArrow()
+    rows = tight.range(1_000).selectExpr("id", "array(7L) AS cells", "0D AS floor", "1 AS k")
+    tiles = score_cells(rows, rows, Scoring(tile_size, skip_self=False)).toArrow()
     pairs = np.rint(tiles["similarity"].to_numpy() * 1e6)
     assert pairs.sum() == 1_000 * 1_000
-    assert pairs.max() < 2 * 100 * 100
+    assert pairs.max() < 2 * TILE_ROWS.of(tight) ** 2
 
 
 def test_close_pairs_of_clustered_vectors_need_few_cells(spark):
