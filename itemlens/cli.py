@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemlens import models, plans, streaming
 from itemlens.catalogue import Catalogue
+from itemlens.conventions import LEVEL_TOLERANCE, REPRESENTATIONS, TOP_K
 from itemlens.errors import ItemlensError
-from itemlens.operators import page_tables, recommend
+from itemlens.operators import page_tables
 from itemlens.operators.encoders import Encoder, HashedEncoder, WordVectorEncoder
 from itemlens.operators.links import DEFAULT_SITE, Site
 from itemlens.operators.term_vectors import TermVectors, as_texts, choose_text_column
@@ -25,7 +26,6 @@ from itemlens.sources import filesystem
 from itemlens.sources.files import read_dataset, read_saved_pages
 from itemlens.sources.formats import CSV, PARQUET
 from itemlens.sources.tables import Outputs, Table
-from itemlens.sources.vector_store import REPRESENTATIONS
 from itemlens.streaming.runner import Schedule
 
 
@@ -173,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     vectorize.add_argument("--run", nargs="+", default=REPRESENTATIONS, help="any of bow, tfidf and dense")
     vectorize.add_argument("--similarity", help="also save the close pairs under this method")
     vectorize.add_argument("--query", help="also search for this text")
-    vectorize.add_argument("--top-k", type=int, default=recommend.TOP_K)
+    vectorize.add_argument("--top-k", type=int, default=TOP_K)
 
     analyze = command("analyze", _analyze, "save clusters, a map and close pairs", "dataset", "vectors", "catalogue")
     analyze.add_argument("--clusters", type=int, help="default: 3 to 6, by the number of items")
@@ -188,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--query", help="items that match this text")
     question.add_argument("--substitutes", help="substitutes for this item")
     ask.add_argument("--top-k", type=int)
-    ask.add_argument("--lvl-tolerance", type=float, default=recommend.LEVEL_TOLERANCE)
+    ask.add_argument("--lvl-tolerance", type=float, default=LEVEL_TOLERANCE)
     return parser
 
 

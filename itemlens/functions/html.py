@@ -9,7 +9,7 @@ import re
 from html.entities import html5
 
 from itemlens.functions.sql import let, literal
-from itemlens.functions.text import SPACE, stripped
+from itemlens.functions.text import SPACE
 
 _NAME_END = r"(?=[\s/>])"
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
@@ -51,19 +51,14 @@ def visible(html: str) -> str:
 
 
 def decoded(text: str) -> str:
-    """``text`` with named and numbered character entities replaced by their characters."""
+    """The column ``text`` with named and numbered character entities replaced by their characters."""
     named = f"from_json({literal(json.dumps(_NAMED_ENTITIES, ensure_ascii=False))}, 'map<string,string>')"
     piece = f"""CASE
         WHEN NOT startswith(piece, '&') THEN piece
         WHEN startswith(piece, '&#') THEN {_numbered_character("piece")}
         ELSE coalesce(try_element_at({named}, substr(piece, 2)), piece) END"""
     pieces = f"regexp_extract_all({text}, {literal(_ENTITY_OR_TEXT)}, 0)"
-    return f"array_join(transform({pieces}, piece -> {piece}), '')"
-
-
-def decoded_if_needed(column: str) -> str:
-    """Like ``decoded``, for a column in which entities are rare."""
-    return f"if(contains({column}, '&'), {decoded(column)}, {column})"
+    return f"if(contains({text}, '&'), array_join(transform({pieces}, piece -> {piece}), ''), {text})"
 
 
 def _numbered_character(entity: str) -> str:
@@ -88,9 +83,9 @@ def anchors(markup: str) -> str:
     return let("page", markup, f"zip_with({group % 1}, {group % 2}, (href, label) -> struct(href, label))")
 
 
-def label_text(label: str) -> str:
-    """The text of an anchor: nested tags dropped, entities decoded, ends trimmed."""
-    return stripped(decoded(f"regexp_replace({label}, {literal(_ANY_TAG)}, '')"))
+def without_tags(markup: str) -> str:
+    """The undecoded text of some markup."""
+    return f"regexp_replace({markup}, {literal(_ANY_TAG)}, '')"
 
 
 def table_by_id(markup: str, table_id: str) -> str:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import vectors
 from itemlens.kernels.centres import bordering_cells, closest_cells, spread_directions
 from itemlens.kernels.rows import DenseRows
 from itemlens.settings import TILE_ROWS
-from itemlens.sources.inputs import VECTOR_WIDTH
 from itemlens.staging import Staged, checkpoint
 
 

@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemlens.conventions import PROVENANCE_COLUMNS
 from itemlens.functions import attributes, text
 from itemlens.functions.sql import array_of, literals, quoted
-from itemlens.sources.inputs import PROVENANCE_COLUMNS
 
 
 def page_columns(items: DataFrame, id_column: str) -> list[str]:

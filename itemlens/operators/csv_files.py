@@ -1,11 +1,10 @@
 """Delivered CSV files, one whole file per row of ``file_id, csv_text``, each with its own header."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from itemlens.conventions import PROVENANCE_COLUMNS
 from itemlens.functions import delimited, text
 from itemlens.functions.sql import literals, once
-from itemlens.sources.inputs import PROVENANCE_COLUMNS
 from itemlens.staging import Staged
 
 
@@ -45,10 +44,9 @@ def with_text_columns(parsed: DataFrame) -> DataFrame:
 def file_records(parsed: Staged) -> DataFrame:
     """One row per data record, with ``record_no`` from 1 and ``fields`` as wide as the header.
 
-    Absent fields and missing marks are empty. Records are dealt out evenly, whichever file holds them.
+    Absent fields and missing marks are empty.
     """
     records = parsed.frame.selectExpr("* EXCEPT (reason, csv_text, records)", "posexplode(records) AS (place, record)")
     fields = f"transform(column_names, (_, i) -> {text.or_empty('get(record, i)')}) AS fields"
-    return records.repartition(parsed.tasks, F.expr("file_id"), F.expr("place")).selectExpr(
-        "* EXCEPT (place, record)", "place + 1 AS record_no", fields
-    )
+    dealt = parsed.balance(records, "file_id", "place")
+    return dealt.selectExpr("* EXCEPT (place, record)", "place + 1 AS record_no", fields)

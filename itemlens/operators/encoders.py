@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
+from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import text, vectors
 from itemlens.kernels.rows import as_lists, flattened, unit_rows
 from itemlens.kernels.words import SentenceModel, summed_passages, summed_word_vectors
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.term_vectors import TermVectors, count_terms
 from itemlens.settings import DICTIONARY_ROWS
-from itemlens.sources.inputs import VECTOR_WIDTH
 from itemlens.staging import checkpoint, collect_at_most, stage
 
 

@@ -40,9 +40,8 @@ def category_links(fetches: DataFrame, categories: DataFrame, site: Site = DEFAU
     The text must equal the category exactly once trimmed; the href is taken as written, untrimmed.
     """
     anchors = fetches.selectExpr("fetch_id", "fetched_at", f"inline({html.anchors(html.visible('html'))})")
-    read = anchors.selectExpr(
-        "fetch_id", "fetched_at", once(category=html.label_text("label"), path=html.decoded("href"))
-    )
+    plain = anchors.selectExpr("* EXCEPT (label)", f"{html.without_tags('label')} AS label")
+    read = plain.selectExpr("*", once(category=text.stripped(html.decoded("label")), path=html.decoded("href")))
     listed = read.where(site.is_internal("path")).join(categories, "category", "left_semi")
     return listed.selectExpr("fetch_id", "fetched_at", "category", f"{site.resolved('path')} AS url")
 
@@ -50,7 +49,7 @@ def category_links(fetches: DataFrame, categories: DataFrame, site: Site = DEFAU
 def page_links(fetches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The distinct ``page_url, link_url`` of all internal anchors, whatever their text."""
     written = fetches.selectExpr("url AS page_url", f"explode({html.hrefs(html.visible('html'))}) AS href")
-    paths = written.selectExpr("page_url", once(path=text.stripped(html.decoded_if_needed("href"))))
+    paths = written.selectExpr("page_url", once(path=text.stripped(html.decoded("href"))))
     internal = paths.where(site.is_internal("path"))
     return internal.selectExpr("page_url", f"{site.resolved('path')} AS link_url").distinct()
 

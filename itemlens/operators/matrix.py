@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import vectors
 from itemlens.kernels.rows import DenseRows, Rows, SparseRows, as_lists
 from itemlens.operators.ordering import with_offsets
 from itemlens.operators.term_vectors import TERM_VALUES, TermVectors
 from itemlens.settings import BROADCAST_BYTES, MODEL_COLUMNS
-from itemlens.sources.inputs import VECTOR_WIDTH
 from itemlens.staging import Staged, stage
 
 

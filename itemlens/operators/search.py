@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemlens.conventions import known_method
 from itemlens.errors import InvalidInputError
 from itemlens.kernels.scoring import Kernel, Scoring, dense_kernel, sparse_kernel
 from itemlens.operators.cells import Cells, DirectionCells, TermCells
@@ -35,20 +36,20 @@ DENSE = Space(dense_kernel, DirectionCells.fit)
 SPARSE = Space(sparse_kernel, TermCells.fit)
 
 
+def space_of(method: str) -> Space:
+    """The kind of search that suits a representation."""
+    return DENSE if known_method(method) == "dense" else SPARSE
+
+
 def nearest(
-    queries: Staged,
-    targets: DataFrame,
-    space: Space,
-    longest: int,
-    skip_self: bool = True,
-    high_ids_first: bool = False,
+    queries: Staged, targets: DataFrame, space: Space, skip_self: bool = True, high_ids_first: bool = False
 ) -> DataFrame:
-    """For each query, its ``k`` (a column, at most ``longest``) most similar targets.
+    """For each query, its ``k`` (a column) most similar targets. Stage the queries with ``longest="max(k)"``.
 
     Few queries are broadcast to the targets. Many are shuffled to the cells that can hold their hits.
     """
     scoring = Scoring(space.kernel, skip_self, high_ids_first)
-    asking = queries.select("*", NO_FLOOR)
+    asking, longest = queries.select("*", NO_FLOOR), queries.totals["longest"] or 1
     tile_rows = TILE_ROWS.of(queries.spark)
     if queries.is_small and queries.rows <= tile_rows:
         return best_hits(score_in_place(asking, targets, scoring), scoring, longest).select(*HIT_COLUMNS)

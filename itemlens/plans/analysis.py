@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from itemlens.conventions import CLOSE_SIMILARITY
 from itemlens.operators import clustering, projection
 from itemlens.operators.matrix import ItemMatrix
 from itemlens.operators.search import DENSE, similar_pairs
 from itemlens.plans.reporting import set_aside
 from itemlens.plans.similarity import save_named_pairs
-from itemlens.plans.vector_run import CLOSE_SIMILARITY
 from itemlens.plans.vectors import VECTOR_DEFECT, catalogue_terms
 from itemlens.sources.formats import SEMICOLON_CSV
 from itemlens.sources.inputs import Inputs

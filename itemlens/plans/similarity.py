@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itemlens.conventions import CLOSE_SIMILARITY, TOP_K, VECTOR_WIDTH
 from itemlens.operators import similarity_summaries
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.matrix import ItemMatrix
 from itemlens.operators.search import DENSE, SPARSE, families, neighbours, similar_pairs
 from itemlens.operators.term_vectors import sparse_vectors
-from itemlens.plans.vector_run import CLOSE_SIMILARITY, VectorRun, run_vectors, saved_pairs
+from itemlens.plans.vector_run import VectorRun, run_vectors, saved_pairs
 from itemlens.plans.vectors import catalogue_terms
 from itemlens.sources.formats import SEMICOLON_CSV
-from itemlens.sources.inputs import VECTOR_WIDTH, Inputs
+from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
 from itemlens.staging import Staged, checkpoint, concurrently, stage
 
-NEIGHBOURS = 5
-
 
 def with_both_names(hits: DataFrame, names: Staged) -> DataFrame:
     """Add ``nome`` and ``other_nome`` from ``id, nome``."""
@@ -66,7 +65,7 @@ def similar_pairs_bow(
     return saved.replace(with_both.selectExpr("id AS item_id", "other_id", "similarity", shared)).read()
 
 
-def neighbours_dense(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def neighbours_dense(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find the exact nearest items of every item by its stored dense vector."""
     return neighbours(Inputs(spark, data_dir).item_vectors(), DENSE, k).withColumnRenamed("id", "item_id")
 
@@ -76,17 +75,17 @@ def _neighbours_by_terms(inputs: Inputs, method: str, k: int) -> DataFrame:
     return neighbours(rows, SPARSE, k).withColumnRenamed("id", "item_id")
 
 
-def neighbours_tfidf(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def neighbours_tfidf(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find the exact nearest items of every item by TF-IDF; short lists fill up at similarity 0."""
     return _neighbours_by_terms(Inputs(spark, data_dir), "tfidf", k)
 
 
-def neighbours_bow(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def neighbours_bow(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Find the exact nearest items of every item by its term counts; short lists fill up at similarity 0."""
     return _neighbours_by_terms(Inputs(spark, data_dir), "bow", k)
 
 
-def method_agreement(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def method_agreement(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Count for each item the neighbours on which each two methods agree, to choose among the methods."""
     inputs = Inputs(spark, data_dir)
     dense = inputs.item_vectors()
@@ -124,7 +123,7 @@ def item_families(spark: SparkSession, data_dir: str, threshold: float = CLOSE_S
     return families(Inputs(spark, data_dir).item_vectors(), DENSE, threshold).withColumnRenamed("id", "item_id")
 
 
-def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Count how often each item is on other items' lists, to find hubs and items that are never shown."""
     items = Inputs(spark, data_dir).item_vectors("url_origem")
     lists = neighbours(items.select("id", "vector"), DENSE, k)

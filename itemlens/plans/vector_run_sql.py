@@ -14,13 +14,6 @@ ENCODED_PHRASES = encoded("phrases", "SELECT DISTINCT phrase, phrase FROM user_r
 
 ITEM_VECTOR_SUMMARIES = f"WITH {_SUMMARIES} SELECT * FROM summaries"
 
-FOLDER_VECTOR_TOTALS = f"""WITH {_SUMMARIES}
-SELECT folder_state, representation, origin, count(*) FILTER (total > 0) AS nonzero_items, sum(total) AS abs_sum
-FROM (SELECT unnest(['bow', 'tfidf', 'dense']) AS representation, unnest([bow_sum, tfidf_sum, dense_abs_sum]) AS total
-        FROM summaries),
-    (VALUES ('empty', 'computed'), ('incomplete', 'computed'), ('complete', 'stored')) t(folder_state, origin)
-GROUP BY ALL"""
-
 
 def phrase_ranks(items: str) -> str:
     """The table ``phrase_ranks``: all ``items`` ranked for each query phrase that has a direction."""

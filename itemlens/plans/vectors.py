@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import text, vectors
 from itemlens.operators import term_matrix
 from itemlens.operators.encoders import WordVectorEncoder, learn_word_vectors
@@ -11,7 +12,7 @@ from itemlens.operators.term_vectors import TermVectors, as_texts
 from itemlens.plans.reporting import set_aside
 from itemlens.sources.files import with_positions
 from itemlens.sources.formats import CSV, SEMICOLON_CSV
-from itemlens.sources.inputs import VECTOR_WIDTH, Inputs
+from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
 from itemlens.staging import concurrently, stage
 

@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from itemlens.errors import MissingInputError
 
@@ -33,7 +33,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(located)]
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
-    filesystem, located = _locate(spark, unquote(uri))
-    return filesystem.getFileStatus(located).getLen()
+def small_input(scan: DataFrame, most_bytes: int, most_files: int = 256) -> list[int] | None:
+    """The sizes of the files that a frame reads, or None if they exceed either limit."""
+    uris = scan._jdf.inputFiles()
+    if len(uris) > most_files:
+        return None
+    located = (_locate(scan.sparkSession, unquote(uri)) for uri in uris)
+    sizes = [filesystem.getFileStatus(path).getLen() for filesystem, path in located]
+    return sizes if sum(sizes) <= most_bytes else None

@@ -4,16 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import vectors
+from itemlens.settings import BROADCAST_BYTES
 from itemlens.sources import filesystem
 from itemlens.sources.formats import PARQUET
-from itemlens.staging import spread
-
-# Numbers per stored sentence vector and per lexicon word vector.
-VECTOR_WIDTH = 64
-
-# The columns of an item row that say where it came from rather than what it is.
-PROVENANCE_COLUMNS = ("tabela_origem", "url_origem")
+from itemlens.staging import spread, stage
 
 _FETCHES = "fetch_id bigint, url string, fetched_at timestamp, html string"
 _ITEM_STATE = "url_origem string, nome string, voc string, lvl string, lemmas string"
@@ -69,7 +65,7 @@ class Inputs:
         # The file source refuses a path that names a single file, but accepts a pattern for it.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         rows = reader.parquet(f"{folder}/{{{name}.parquet}}")
-        return spread(rows, spread_by, present.inputFiles()) if spread_by else rows
+        return spread(rows, spread_by, like=present) if spread_by else rows
 
     def stored_vectors(self) -> DataFrame:
         """``id, vector`` for every usable stored embedding, whether or not its item is known."""
@@ -81,7 +77,12 @@ class Inputs:
 
     def item_vectors(self, *columns: str) -> DataFrame:
         """``id, vector`` and the given catalogue columns for the items that have a usable stored embedding."""
-        return self.stored_vectors().join(self.items(*columns), "id", "inner" if columns else "left_semi")
+        items = self.items(*columns)
+        if columns or filesystem.small_input(items, BROADCAST_BYTES.of(self.spark)):
+            return self.stored_vectors().join(items, "id", "inner" if columns else "left_semi")
+        # Few vectors lack an item. Finding them shuffles ids only, and the vectors can then stay in place.
+        orphans = stage(self.table("item_vectors").selectExpr("item_id AS id").join(items, "id", "left_anti"))
+        return self.stored_vectors().join(orphans.for_join(), "id", "left_anti")
 
 
 def usable_vectors(rows: DataFrame, *carry: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from itemlens.errors import SetupError
 from itemlens.functions.sql import quoted
 from itemlens.settings import BROADCAST_BYTES
-from itemlens.sources.filesystem import file_size
+from itemlens.sources.filesystem import small_input
 
 # Below the first size a share of the data is not worth a task; above the second it is too much.
 SMALLEST_TASK_BYTES = 96 << 10
@@ -71,6 +71,12 @@ class Staged:
         """The frame, marked for broadcast only if it is small."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def balance(self, exploded: DataFrame, *keys: str) -> DataFrame:
+        """Deal out rows exploded from this frame, if it is so small that one long row would hold up the rest."""
+        if self.tasks > self.spark.sparkContext.defaultParallelism:
+            return exploded
+        return exploded.repartition(self.tasks, *map(F.expr, keys))
+
     def derive(self, frame: DataFrame) -> Staged:
         """Let the measurements stand as bounds for a filter or projection of this frame."""
         return replace(self, frame=frame)
@@ -107,18 +113,17 @@ def collect_at_most(frame: DataFrame, rows: int) -> pa.Table | None:
     return table if table.num_rows <= rows else None
 
 
-def spread(frame: DataFrame, key: str, files: list[str] | None = None) -> DataFrame:
+def spread(frame: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Share a few small files among all cores before costly per-row work.
 
-    Inputs that are large enough to occupy the cluster by themselves are not shuffled.
+    Inputs that are large enough to occupy the cluster by themselves are not shuffled. A stream is
+    judged by the files of the batch frame it is ``like``.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = frame.inputFiles() if files is None else files
-    if not 0 < len(files) < cores:
-        return frame
-    tasks = _tasks_for(spark, sum(file_size(spark, uri) for uri in files))
-    return frame.repartition(tasks, F.expr(quoted(key))) if len(files) < tasks <= cores else frame
+    sizes = small_input(frame if like is None else like, cores * LARGEST_TASK_BYTES // 4, cores - 1)
+    tasks = _tasks_for(spark, sum(sizes or ()))
+    return frame.repartition(tasks, F.expr(quoted(key))) if sizes and tasks > len(sizes) else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

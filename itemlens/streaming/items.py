@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import vectors
 from itemlens.functions.sql import let
 from itemlens.operators import columns, projection, updates
@@ -12,7 +13,7 @@ from itemlens.operators.text_preparation import TEXT_COLUMNS, with_unified_text
 from itemlens.plans.analysis import fixed_start_clusters
 from itemlens.plans.refresh import StoredFrequencies
 from itemlens.plans.text import load_lexicon
-from itemlens.sources.inputs import VECTOR_WIDTH, Inputs
+from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs, Table
 from itemlens.staging import Staged, concurrently, stage
 from itemlens.streaming.runner import CATCH_UP, Schedule, run_stream

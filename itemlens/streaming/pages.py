@@ -49,7 +49,7 @@ def stream_upsert_page_items(
     def replace_pages(tables: Staged, batch: int) -> None:
         newest = stage(latest_per_key(tables.frame.where("status = 'ok'"), "url", FETCH_ORDER))
         deciding = superseding(newest, items.read_or_empty(), "url", FETCH_ORDER)
-        items.upsert(page_tables.table_rows(deciding, ["url", *FETCH_ORDER], newest.tasks), batch=batch)
+        items.upsert(page_tables.table_rows(deciding, ["url", *FETCH_ORDER], newest), batch=batch)
 
     def store(tables: Staged, batch: int) -> None:
         failed = tables.frame.where("status != 'ok'").selectExpr("fetch_id", "url", "status AS reason").distinct()

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemlens.operators import recommend
+from itemlens.operators import recommend, text_search
 from itemlens.operators.encoders import WordVectorEncoder
 from itemlens.operators.joins import lookup_join
-from itemlens.operators.search import DENSE
+from itemlens.operators.requests import NAMES_AN_ITEM, distinct_requests, resolve
 from itemlens.plans.recommendation import dense_catalogue
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
-from itemlens.staging import Staged, checkpoint, concurrently, stage
+from itemlens.staging import Staged, concurrently, stage
 from itemlens.streaming.runner import CATCH_UP, Schedule, run_stream
 
 _ANSWER = ("request_id", "kind", "rank", "item_id", "nome", "similarity")
@@ -24,19 +24,19 @@ def stream_answer_requests(
     schema = "request_id bigint, kind string, rank int, item_id bigint, nome string, similarity double"
     answers = outputs.table("answers", schema)
     unanswered = outputs.table("unanswered", "request_id bigint, kind string, phrase string, reason string")
-    catalogue, encoder = checkpoint(dense_catalogue(inputs)), WordVectorEncoder(inputs.table("lexicon"))
+    catalogue, encoder = dense_catalogue(inputs), WordVectorEncoder(inputs.table("lexicon"))
 
     def by_name(requests: Staged) -> tuple[DataFrame, DataFrame]:
-        resolution = recommend.resolve(requests.where("NOT kind <=> 'query'"), catalogue, methods=("dense",))
-        return recommend.recommend(resolution, catalogue, DENSE).select(*_ANSWER), resolution.refused()
+        resolution = resolve(requests.where("NOT kind <=> 'query'"), catalogue, methods=("dense",))
+        return recommend.recommend(resolution, catalogue).select(*_ANSWER), resolution.refused()
 
     def by_text(requests: Staged) -> tuple[DataFrame, DataFrame]:
-        queries = recommend.dense_queries(recommend.query_phrases(requests), encoder)
-        found = recommend.answer_queries(requests, recommend.search_phrases(queries, catalogue, DENSE))
-        return found.select(*_ANSWER), recommend.refused_queries(requests, queries)
+        queries = text_search.dense_queries(text_search.distinct_phrases(requests.frame), encoder)
+        found = text_search.answer_queries(requests, text_search.search_phrases(queries, catalogue))
+        return found.select(*_ANSWER), text_search.refused_queries(requests, queries)
 
     def store(rows: Staged, batch: int) -> None:
-        requests = recommend.distinct_requests(rows.frame)
+        requests = distinct_requests(rows.frame)
         halves = concurrently(spark, lambda: by_name(requests), lambda: by_text(requests))
         found, refused = (named.union(searched) for named, searched in zip(*halves))
         concurrently(spark, lambda: answers.append(found, batch), lambda: unanswered.append(refused, batch))
@@ -58,7 +58,7 @@ def stream_unknown_names(
     near = names.derive(names.frame.groupBy(F.expr(loose)).agg(F.expr("min(id) AS near_item_id")))
 
     arriving = inputs.stream("user_requests", files_per_batch=schedule.files_per_batch)
-    naming = arriving.where(f"{recommend.NAMES_AN_ITEM} AND phrase IS NOT NULL")
+    naming = arriving.where(f"{NAMES_AN_ITEM} AND phrase IS NOT NULL")
     if names.is_small:
         # Known names then never enter the state. A shuffle join here would pile up the popular ones.
         naming = naming.join(names.for_join(), "phrase", "left").where("id IS NULL")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from itemlens.sources.inputs import SCHEMAS, VECTOR_WIDTH
+from itemlens.conventions import VECTOR_WIDTH
+from itemlens.sources.inputs import SCHEMAS
 
 
 def runs(*jobs):

@@ -62,8 +62,9 @@ def test_pairs(either, space, make):
 def test_outside_queries_with_their_own_k_and_later_ids_first(either, space, make):
     queries, targets = make(12, seed=1), make()
     k = [1, 7, 1_000] * 4
-    asked = stage(as_rows(either, queries, space).selectExpr("*", "array(1, 7, 1000)[int(id % 3)] AS k"))
-    found = nearest(asked, as_rows(either, targets, space), space, 1_000, skip_self=False, high_ids_first=True)
+    rows = as_rows(either, queries, space).selectExpr("*", "array(1, 7, 1000)[int(id % 3)] AS k")
+    asked = stage(rows, longest="max(k)")
+    found = nearest(asked, as_rows(either, targets, space), space, skip_self=False, high_ids_first=True)
     assert_same_rows(found, top_k(cosines(queries, targets), k, skip_self=False, high_ids_first=True))
 
 

@@ -80,6 +80,8 @@ def test_only_a_finished_run_replaces_the_stored_vectors(spark, tmp_path):
         store.load().of("dense")
 
     others = frame(spark, enumerate(["cc", "cc", "dd", "ee"]), TEXTS)
+    assert load_or_compute(store, others.limit(3), run)[1] == "stored"
+    assert load_or_compute(store, others.limit(3), VectorRun(representations=["bow", "tfidf"]))[1] == "computed"
     assert load_or_compute(store, others, run)[1] == "computed"
     store.write(compute_vectors(others, run)[0])
     assert set(store.load().bow.toArrow()["term"].to_pylist()) == {"aa", "bb"}
