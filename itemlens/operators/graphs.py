@@ -1,9 +1,9 @@
 """Reachability and connected components, as repeated joins with a checkpoint after each pass."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlens.functions.sql import literal
 from itemlens.operators.joins import lookup_join
 from itemlens.staging import Staged, stage
 
@@ -21,7 +21,7 @@ def distances_from(edges: Staged, start: str) -> DataFrame:
     inner = stage(lookup_join(edges.frame, sources, ["target"]).where("source != target"))
     hops = _BROADCAST_HOPS if inner.is_small else 1
 
-    nodes, depth = edges.spark.sql(f"SELECT {literal(start)} AS source, 0 AS depth"), 0
+    nodes, depth = edges.spark.createDataFrame(pa.table({"source": [start]})).selectExpr("*", "0 AS depth"), 0
     while True:
         for depth in range(depth + 1, depth + hops + 1):
             nodes = _one_hop_further(nodes, inner, depth).groupBy("source").agg(F.expr("min(depth) AS depth"))
