@@ -35,7 +35,7 @@ def sentence_transformer(name: str = MULTILINGUAL_SENTENCE_MODEL) -> ModelEncode
 
 
 def spacy_tagger(name: str = PORTUGUESE_TAGGER) -> Callable[[], Tagger]:
-    """A loader of a spaCy pipeline, for ``lemmas_from_model``."""
+    """A loader of a spaCy model, for ``lemmas_from_model``."""
     _optional("spacy")
 
     def load() -> Tagger:

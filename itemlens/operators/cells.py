@@ -13,7 +13,6 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from itemlens.conventions import VECTOR_WIDTH
@@ -21,7 +20,7 @@ from itemlens.functions import vectors
 from itemlens.kernels.centres import bordering_cells, closest_cells, spread_directions
 from itemlens.kernels.rows import DenseRows
 from itemlens.settings import TILE_ROWS
-from itemlens.staging import Staged, checkpoint
+from itemlens.staging import Staged, checkpoint, stage
 
 
 class Cells(Protocol):
@@ -30,11 +29,13 @@ class Cells(Protocol):
     def promising(self, rows: DataFrame) -> DataFrame:
         """The few cells in which a vector is likely to meet close partners."""
 
-    def within_reach(self, queries: DataFrame) -> DataFrame:
-        """From ``promising`` queries with a ``floor``: the further cells that may hold a hit."""
+    def within_reach(
+        self, queries: DataFrame, targets: DataFrame, first_targets: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """From ``promising`` rows: the further cells in which each query meets all targets above its ``floor``.
 
-    def listed(self, targets: DataFrame, longest: int, high_ids_first: bool) -> DataFrame:
-        """From ``promising`` targets: all cells in which a query ``within_reach`` must find them."""
+        ``first_targets`` are those that win ties, enough of them to fill the longest list.
+        """
 
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
         """Queries and targets such that every pair at the threshold meets, at least one way."""
@@ -57,15 +58,17 @@ class DirectionCells:
 
     centres: np.ndarray
 
+    CELLS_PER_TILE = 8
     MOST_CELLS = 32_768
     LARGEST_SAMPLE = 262_144
 
     @classmethod
     def fit(cls, targets: Staged, count: int | None = None) -> DirectionCells:
-        """Place ``count`` centres; by default, enough for a cell to fill an eighth of a tile."""
+        """Place ``count`` centres; by default, enough for several cells to fit one tile."""
         if not targets.rows:
             return cls(np.eye(1, VECTOR_WIDTH))
-        count = min(count or math.ceil(8 * targets.rows / TILE_ROWS.of(targets.spark)), cls.MOST_CELLS)
+        tiles = math.ceil(targets.rows / TILE_ROWS.of(targets.spark))
+        count = min(count or tiles * cls.CELLS_PER_TILE, cls.MOST_CELLS)
         wanted = min(max(48 * count, 2_048), cls.LARGEST_SAMPLE)
         sample = hash_sample(targets.select("id", "vector"), wanted).toArrow().sort_by("draw")
         return cls(spread_directions(DenseRows.of(sample).values, count))
@@ -78,24 +81,28 @@ class DirectionCells:
     def promising(self, rows: DataFrame) -> DataFrame:
         return checkpoint(self.closest(rows, 1))
 
-    def within_reach(self, queries: DataFrame) -> DataFrame:
+    def within_reach(
+        self, queries: DataFrame, targets: DataFrame, first_targets: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
         reach = "if(floor > 0, sqrt(greatest(1 - pow(floor - 1e-8, 2), 0)), 2D) AS reach"
         routed = self._bordering(queries.selectExpr("* EXCEPT (cells)", "cells[0] AS home", reach))
-        return routed.selectExpr("* EXCEPT (cells, home)", "array_remove(cells, home) AS cells")
-
-    def listed(self, targets: DataFrame, longest: int, high_ids_first: bool) -> DataFrame:
-        return targets
+        if routed.totals["visits"] <= 0.8 * routed.rows * len(self.centres):
+            return routed.frame.selectExpr("* EXCEPT (cells, home)", "array_remove(cells, home) AS cells"), targets
+        # The bound rules out little here, so cells are joined into full tiles, which moves far fewer rows.
+        joined = f"array_distinct(transform(cells, cell -> cell div {self.CELLS_PER_TILE})) AS cells"
+        return routed.frame.selectExpr("* EXCEPT (cells, home)", joined), targets.selectExpr("* EXCEPT (cells)", joined)
 
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
         # The border lies between the two vectors of a pair, so one is within half their distance of it.
         reach = math.sqrt(2 - 2 * (threshold - 1e-8)) / 2
         homed = self.closest(rows, 1).selectExpr("* EXCEPT (cells)", "cells AS home", f"{reach}D AS reach")
-        routed = self._bordering(homed)
+        routed = self._bordering(homed).frame
         return routed.drop("home"), routed.selectExpr("* EXCEPT (cells, home)", "home AS cells")
 
-    def _bordering(self, rows: DataFrame) -> DataFrame:
+    def _bordering(self, rows: DataFrame) -> Staged:
         centres = self.centres
-        return checkpoint(_with_cells(rows, lambda batch: bordering_cells(batch, centres)).drop("reach"))
+        routed = _with_cells(rows, lambda batch: bordering_cells(batch, centres))
+        return stage(routed.drop("reach"), visits="coalesce(sum(size(cells)), 0)")
 
 
 def _with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
@@ -131,16 +138,15 @@ class TermCells:
     def promising(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self._prefix(f'{self.PROMISING}D')} AS cells")
 
-    def within_reach(self, queries: DataFrame) -> DataFrame:
-        filler = f"if(floor < 1e-8, array({self.FILLER_CELL}L), array())"
-        cells = f"concat({self._prefix('greatest(floor, 0D)')}, {filler}) AS cells"
-        return queries.where(f"floor < {self.PROMISING}").selectExpr("* EXCEPT (cells)", cells)
-
-    def listed(self, targets: DataFrame, longest: int, high_ids_first: bool) -> DataFrame:
-        plain = targets.drop("cells")
-        first_ids = checkpoint(plain.orderBy(F.desc("id") if high_ids_first else "id").limit(longest + 1))
-        everywhere = plain.selectExpr("*", f"{self._cells_of('terms')} AS cells")
-        return everywhere.union(first_ids.selectExpr("*", f"array({self.FILLER_CELL}L)"))
+    def within_reach(
+        self, queries: DataFrame, targets: DataFrame, first_targets: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        filler = f"array({self.FILLER_CELL}L)"
+        cells = f"concat({self._prefix('greatest(floor, 0D)')}, if(floor < 1e-8, {filler}, array())) AS cells"
+        unfinished = queries.where(f"floor < {self.PROMISING}").selectExpr("* EXCEPT (cells)", cells)
+        everywhere = targets.selectExpr("* EXCEPT (cells)", f"{self._cells_of('terms')} AS cells")
+        fillers = checkpoint(first_targets).selectExpr("* EXCEPT (cells)", f"{filler} AS cells")
+        return unfinished, everywhere.unionByName(fillers)
 
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
         routed = rows.selectExpr("*", f"{self._prefix(f'{threshold}D')} AS cells")

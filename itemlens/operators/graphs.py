@@ -1,5 +1,7 @@
 """Reachability and connected components, as repeated joins with a checkpoint after each pass."""
 
+from itertools import count
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +23,11 @@ def distances_from(edges: Staged, start: str) -> DataFrame:
     inner = stage(lookup_join(edges.frame, sources, ["target"]).where("source != target"))
     hops = _BROADCAST_HOPS if inner.is_small else 1
 
-    nodes, depth = edges.spark.createDataFrame(pa.table({"source": [start]})).selectExpr("*", "0 AS depth"), 0
-    while True:
-        for depth in range(depth + 1, depth + hops + 1):
-            nodes = _one_hop_further(nodes, inner, depth).groupBy("source").agg(F.expr("min(depth) AS depth"))
+    nodes = edges.spark.createDataFrame(pa.table({"source": [start]})).selectExpr("*", "0 AS depth")
+    for depth in count(1):
+        nodes = _one_hop_further(nodes, inner, depth).groupBy("source").agg(F.expr("min(depth) AS depth"))
+        if depth % hops:
+            continue
         reached = stage(nodes, open_ends=f"count_if(depth = {depth})")
         if not reached.totals["open_ends"]:
             break

@@ -123,8 +123,8 @@ def _search_cells(queries: DataFrame, targets: DataFrame, cells: Cells, scoring:
     raised = queries.join(floors, "id", "left").selectExpr(
         "* EXCEPT (floor, kth_best)", "coalesce(kth_best, floor) AS floor"
     )
-    listed = cells.listed(targets, longest, scoring.high_ids_first)
-    further = score_cells(cells.within_reach(raised), listed, scoring)
+    first_targets = targets.orderBy("id", ascending=not scoring.high_ids_first).limit(longest + 1)
+    further = score_cells(*cells.within_reach(raised, targets, first_targets), scoring)
     return merge_hits(first.unionByName(further), scoring, longest).select(*HIT_COLUMNS)
 
 

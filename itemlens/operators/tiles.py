@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from itemlens.functions import vectors
 from itemlens.kernels.scoring import HIT_SCHEMA, Scoring
 from itemlens.operators.joins import lookup_join
-from itemlens.operators.ordering import top_per_group
+from itemlens.operators.ordering import top_per_group, with_offsets
 from itemlens.settings import TILE_ROWS
 from itemlens.staging import Staged, stage
 
@@ -39,19 +39,20 @@ def score_cells(queries: DataFrame, targets: DataFrame, scoring: Scoring) -> Dat
     grids = stage(grids, moved="coalesce(sum(queries * target_parts + targets * query_parts), 0)")
     layout = grids.select("cell", "query_parts", "target_parts")
     if layout.is_small:
-        placed = rows.join(layout.for_join(), "cell")
+        numbered = with_offsets(layout, ["cell"], "first_tile", weight="query_parts * target_parts")
+        placed = rows.join(numbered.for_join(), "cell")
     else:
         crowded = stage(layout.frame.where("query_parts * target_parts > 1"))
         placed = lookup_join(rows, crowded, ["cell"], "left").fillna(1, ["query_parts", "target_parts"])
+        placed = placed.selectExpr("*", "hash(cell) AS first_tile")
     busy = min(2 * grids.spark.sparkContext.defaultParallelism, grids.rows)
     return _score_tiles(placed, scoring, max(busy, math.ceil(grids.totals["moved"] / (2 * tile_rows)), 1))
 
 
 def score_one_cell(queries: Staged, targets: DataFrame, scoring: Scoring) -> DataFrame:
     """Score queries against targets that were counted and fit one tile. The ranks are final."""
-    rows = _both_sides(queries.frame, targets)
-    placed = rows.selectExpr("*", "0 AS cell", f"{queries.tasks} AS query_parts", "1 AS target_parts")
-    return _score_tiles(placed, scoring, queries.tasks)
+    layout = "0 AS cell", "0 AS first_tile", f"{queries.tasks} AS query_parts", "1 AS target_parts"
+    return _score_tiles(_both_sides(queries.frame, targets).selectExpr("*", *layout), scoring, queries.tasks)
 
 
 def score_in_place(queries: Staged, targets: DataFrame, scoring: Scoring) -> DataFrame:
@@ -82,7 +83,8 @@ def _score_tiles(placed: DataFrame, scoring: Scoring, tasks: int) -> DataFrame:
     grid_column = "sequence(pmod(xxhash64(id), target_parts), query_parts * target_parts - 1, target_parts)"
     tile = f"explode(if(is_query, {grid_row}, {grid_column})) AS tile"
     tiled = placed.selectExpr("* EXCEPT (query_parts, target_parts)", tile)
-    dealt = tiled.selectExpr("*", f"int(pmod(hash(cell) + tile, {tasks})) AS task").repartitionById(tasks, "task")
+    task = f"int(pmod(first_tile + tile, {tasks})) AS task"
+    dealt = tiled.selectExpr("* EXCEPT (first_tile)", task).repartitionById(tasks, "task")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)

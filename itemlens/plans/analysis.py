@@ -137,7 +137,7 @@ def cluster_top_terms(spark: SparkSession, data_dir: str, count: int = 10) -> Da
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well every item fits its cluster, to judge the clustering and find borderline items."""
+    """Score how well every item fits its cluster, to assess the clustering and find borderline items."""
     matrix = ItemMatrix.dense(Inputs(spark, data_dir).item_vectors())
     return clustering.silhouettes(matrix, fixed_start_clusters(matrix)).withColumnRenamed("id", "item_id")
 

@@ -117,7 +117,7 @@ def spread(frame: DataFrame, key: str, like: DataFrame | None = None) -> DataFra
     """Share a few small files among all cores before costly per-row work.
 
     Inputs that are large enough to occupy the cluster by themselves are not shuffled. A stream is
-    judged by the files of the batch frame it is ``like``.
+    sized by the files of the batch frame it is ``like``.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from itemlens.sources.tables import Outputs
 from itemlens.staging import Staged, stage
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -30,8 +32,16 @@ def run_stream(
 
     def handle(batch: DataFrame, number: int) -> None:
         staged = stage(batch)
-        if staged.rows:
+        if not staged.rows:
+            return
+        # A stream with state runs without adaptive execution, but the batch work on its stored rows needs it.
+        settings = batch.sparkSession.conf
+        for_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, outputs.spark.conf.get(_ADAPTIVE))
+        try:
             store(staged, number)
+        finally:
+            settings.set(_ADAPTIVE, for_stream)
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{outputs.path}/progress")

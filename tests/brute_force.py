@@ -73,8 +73,9 @@ class Page(HTMLParser):
         self._in_table = self._in_table and tag != "table"
 
     def handle_data(self, data):
-        for collected in filter(None, (self._anchor, self._cell)):
-            collected[-1] += data
+        if self.cdata_elem not in ("script", "style"):
+            for collected in filter(None, (self._anchor, self._cell)):
+                collected[-1] += data
 
 
 def fetches(rows: list[dict]) -> list[dict]:

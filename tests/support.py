@@ -39,6 +39,10 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, sorted by everything but their floating-point values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

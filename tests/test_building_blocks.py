@@ -13,11 +13,7 @@ from itemlens.operators.joins import lookup_join
 from itemlens.operators.ordering import with_offsets
 from itemlens.sources.tables import Outputs
 from itemlens.staging import shared_folder, stage
-from tests.support import frame, rows_of
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import frame, plan_of, rows_of
 
 
 def test_literals_survive_the_parser(spark):

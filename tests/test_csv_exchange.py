@@ -1,5 +1,9 @@
 """Delivered and exported CSV files, against the standard library's reader."""
 
+import csv
+import io
+from random import Random
+
 import pyarrow.parquet as pq
 
 from itemlens.operators.columns import with_inferred_types
@@ -49,6 +53,22 @@ def test_odd_files_are_read_or_quarantined(spark, own_data, tmp_path):
     assert {file["csv_text"]: file["reason"] for file in rejected} == broken
 
 
+def test_random_files_survive_reading_and_export(spark, own_data):
+    random = Random(0)
+    pieces = ["a", " ", ",", '"', "\\", "\n", "\r\n", "é", "NA", ";", "#"]
+    records = [["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3)] for _ in range(3_000)]
+    files = [io.StringIO() for _ in range(500)]
+    for index, file in enumerate(files):
+        csv.writer(file, lineterminator=random.choice(["\n", "\r\n"])).writerows(records[index :: len(files)])
+    own_data.add("csv_exports", enumerate(file.getvalue() for file in files))
+    assert_same_rows(csv_exchange.read_item_csv_files(spark, own_data.folder), expected_cells(own_data))
+
+    numbered = list(enumerate(records))
+    own_data.add("raw_items", [(i, *cells) for i, cells in numbered], "row_id bigint, a string, b string, c string")
+    expected = [(i, name, cell) for i, cells in numbered for name, cell in zip("abc", cells) if cell not in ("", "NA")]
+    assert_same_rows(csv_exchange.export_items_csv(spark, own_data.folder), expected)
+
+
 def test_export_keeps_every_character(spark, own_data):
     # Cells made up to upset a CSV writer.
     cells = [" ", "\t", " a ", '"', '""', '"a"', 'a"', "\\", '\\"', "a,b", "\n", "a\r\nb", "a\rb", "\r", "#x", "1.50"]

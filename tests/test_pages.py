@@ -4,6 +4,7 @@ import csv
 from collections import defaultdict
 from itertools import pairwise
 from pathlib import Path
+from random import Random
 from urllib.parse import quote
 
 import pytest
@@ -194,6 +195,21 @@ def test_odd_tables_read_as_the_tokeniser_reads_them(spark):
         "<!-- <table id='tabelaDPL'> --><TABLE ID=tabelaDPL><TR><TH>h<TD colspan=2>1<TR><TH>i<TD>2</TABLE>",
         None,
     ]
+    assert_read_like_the_tokeniser(spark, pages)
+
+
+def test_random_cell_markup_reads_as_the_tokeniser_reads_it(spark):
+    pieces = [" ", "\n", "\xa0", "\u2003", "a", "É", "🗡", "<br>", "<BR />", "<b>", "</b>", "<i title='>'>", " < ", ">"]
+    pieces += ["&amp;", "&nbsp;", "&#10;", "&#x41;", "&lt;br&gt;", "& ", "<!-- <td> -->", "<script>'<br>'</script>"]
+    random = Random(0)
+
+    def cells() -> list[str]:
+        return ["".join(random.choices(pieces, k=random.randrange(7))) for _ in range(random.randrange(5))]
+
+    assert_read_like_the_tokeniser(spark, [item_page(cells(), [cells(), cells()]) for _ in range(1_500)])
+
+
+def assert_read_like_the_tokeniser(spark, pages):
     tables = page_tables.item_tables(fetched(spark, *pages))
     expected = list(enumerate(map(brute_force.Page, pages)))
     assert rows_of(tables.select("fetch_id", "status")) == [(i, page.status) for i, page in expected]

@@ -51,6 +51,11 @@ def test_neighbours(either, space, make):
     assert_same_rows(neighbours(as_rows(either, points, space), space, 4), top_k(cosines(points, points), 4))
 
 
+def test_neighbours_of_vectors_without_any_clusters(tight):
+    points = np.random.default_rng(4).normal(size=(200, 32))
+    assert_same_rows(neighbours(as_rows(tight, points, DENSE), DENSE, 4), top_k(cosines(points, points), 4))
+
+
 @both_spaces
 def test_pairs(either, space, make):
     points = make()
