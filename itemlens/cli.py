@@ -18,6 +18,7 @@ from itemlens.operators.encoders import Encoder, HashedEncoder, WordVectorEncode
 from itemlens.operators.links import DEFAULT_SITE, Site
 from itemlens.operators.term_vectors import TermVectors, as_texts, choose_text_column
 from itemlens.operators.text_preparation import Lexicon
+from itemlens.operators.text_search import distinct_phrases
 from itemlens.plans import ingest
 from itemlens.plans.text import run_preprocessing
 from itemlens.plans.vector_run import VectorRun, run_vectors, saved_hits
@@ -74,8 +75,8 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
 def _vectorize(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     queries = None
     if args.query is not None:
-        values = {"query": args.query, "k": args.top_k}
-        queries = spark.sql("SELECT 0L AS id, :query AS text, :query AS phrase, :k AS k", values)
+        request = "SELECT 0L AS request_id, 'query' AS kind, ? AS phrase, ? AS wanted"
+        queries = distinct_phrases(spark.sql(request, [args.query, args.top_k]))
     encoder = _encoder(spark, args)
     run = VectorRun(args.text_col, args.id_col, args.run, encoder, args.similarity, args.threshold, queries)
     store = run_vectors(spark, args.dataset, Outputs(spark, args.output_dir), run)

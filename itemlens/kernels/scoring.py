@@ -30,7 +30,7 @@ _MOST_COMMON_TERMS = 256
 
 
 def _steps(queries: int, targets: int) -> Iterator[slice]:
-    step = max(64, _SCORES_AT_ONCE // targets)
+    step = max(128, _SCORES_AT_ONCE // targets)
     return (slice(start, min(start + step, queries)) for start in range(0, queries, step))
 
 

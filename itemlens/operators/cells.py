@@ -42,9 +42,14 @@ class Cells(Protocol):
 
 
 def hash_sample(rows: Staged, count: int) -> DataFrame:
-    """About ``count`` rows, the same on every run, with ``draw``, a random number to order them by."""
+    """About ``count`` rows, the same on every run, with a random ``draw`` and the ``weight`` that each stands for.
+
+    Rows that were staged with the total of their ``uses`` are drawn in proportion to those.
+    """
+    uses, total = ("uses", rows.totals["uses"]) if "uses" in rows.totals else ("1", rows.rows)
+    chance = f"least({uses} * {count / (total or 1)}D, 1D)"
     drawn = rows.frame.selectExpr("*", "xxhash64(id, 'sample') / pow(2, 64) + 0.5 AS draw")
-    return drawn.where(f"draw <= {count / max(rows.rows, 1)}")
+    return drawn.where(f"draw <= {chance}").selectExpr("*", f"{uses} / {chance} AS weight")
 
 
 @dataclass(frozen=True)

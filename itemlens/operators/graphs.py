@@ -72,9 +72,9 @@ def connected_components(edges: DataFrame) -> Staged:
 
     if not merges:
         return remaining.select("node", "other AS component")
-    resolved = merges.pop()
-    while merges:
-        later = resolved.select("member AS leader", "leader AS final")
-        chained = lookup_join(merges.pop().frame, later, ["leader"], "left")
-        resolved = stage(chained.selectExpr("member", "coalesce(final, leader) AS leader"))
-    return resolved.select("member AS node", "leader AS component")
+    resolved = merges[0].frame.toDF("node", "component")
+    for later in merges[1:]:
+        moves = later.select("member AS component", "leader")
+        chained = lookup_join(resolved, moves, ["component"], "left", costly=True)
+        resolved = chained.selectExpr("node", "coalesce(leader, component) AS component")
+    return stage(resolved)

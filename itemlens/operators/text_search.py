@@ -1,4 +1,4 @@
-"""Free-text search. A phrase is ``id, text, phrase, k``; a query is a phrase with its vector."""
+"""Free-text search. A phrase is ``id, text, phrase, k, uses``; a query is a phrase with its vector."""
 
 from dataclasses import replace
 
@@ -18,8 +18,8 @@ from itemlens.staging import Staged, checkpoint, stage
 def distinct_phrases(requests: DataFrame) -> DataFrame:
     """Each phrase of the free-text requests once, with the most answers that any of them ``wanted``."""
     asked = requests.where("kind = 'query' AND phrase IS NOT NULL AND wanted > 0")
-    distinct = asked.groupBy("phrase").agg(F.expr("min(request_id) AS id"), F.expr("max(wanted) AS k"))
-    return distinct.selectExpr("id", "phrase AS text", "phrase", "k")
+    totals = F.expr("min(request_id) AS id"), F.expr("max(wanted) AS k"), F.expr("count(1) AS uses")
+    return asked.groupBy("phrase").agg(*totals).selectExpr("id", "phrase AS text", "phrase", "k", "uses")
 
 
 def lemmatized(phrases: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -33,7 +33,7 @@ def lemmatized(phrases: DataFrame, lexicon: Lexicon) -> DataFrame:
 def dense_queries(phrases: DataFrame, encoder: Encoder) -> Staged:
     """The phrases that the encoder can give a direction, with their vectors."""
     encoded = encoder.encode(phrases).where(vectors.is_nonzero("vector"))
-    return stage(encoded.select("id", "phrase", "k", "vector"), longest="max(k)")
+    return stage(encoded.select("id", "phrase", "k", "uses", "vector"), longest="max(k)", uses="sum(uses)")
 
 
 def tfidf_queries(phrases: DataFrame, model: TermVectors) -> Staged:

@@ -6,7 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from itemlens.operators.cells import hash_sample
 from itemlens.plans import approximate, recommendation_sql, similarity_sql, vectors, vectors_sql
+from itemlens.staging import stage
 from tests import brute_force
 from tests.support import rows_of, runs
 
@@ -107,3 +109,10 @@ def test_learned_vectors_keep_close_texts_close(result, sql):
         if rank == 1 and similarity >= 0.5
     ]
     assert np.mean(np.array(nearer) < 0.1) >= 0.9
+
+
+def test_a_frequent_query_is_always_in_the_tuning_sample_and_weighs_its_share(spark):
+    queries = stage(spark.range(20_000).selectExpr("id", "if(id = 7, 10000, 1) AS uses"), uses="sum(uses)")
+    weights = dict(rows_of(hash_sample(queries, 600).select("id", "weight")))
+    assert len(weights) < 600
+    assert weights[7] / sum(weights.values()) == pytest.approx(1 / 3, abs=0.04)

@@ -10,8 +10,10 @@ import pytest
 
 from itemlens.plans import refresh
 from itemlens.plans.end_to_end import pages_to_recommendations
+from itemlens.settings import COMPACT_AFTER
 from itemlens.sources.formats import Format
 from itemlens.streaming import items, pages, requests
+from itemlens.streaming.runner import Schedule
 from tests import brute_force
 from tests.support import assert_same_rows, runs
 
@@ -64,6 +66,18 @@ def test_late_and_repeated_deliveries_and_a_stop_change_nothing(
     assert_same_rows(job(spark, own_data.folder, tmp_path).toArrow(), result)
 
 
+@runs(items.stream_document_frequencies)
+def test_many_batches_in_one_run_are_compacted(spark, data, own_data, tmp_path, job, result):
+    session = spark.newSession()
+    session.conf.set(COMPACT_AFTER.key, "2")
+    rows = pq.read_table(f"{data.folder}/item_updates.parquet")
+    own_data.copy_from(data, "prepared_items")
+    for part in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3):
+        own_data.add("item_updates", rows.take(part))
+    assert_same_rows(job(session, own_data.folder, tmp_path, Schedule(files_per_batch=1)).toArrow(), result)
+    assert len(list(tmp_path.glob("frequencies/*-full"))) == 2
+
+
 @runs(pages_to_recommendations)
 def test_the_whole_chain_equals_its_steps_done_by_hand(result, data):
     language, cells = brute_force.Language(data), [cells for _, cells in brute_force.ingested_items(data)]
