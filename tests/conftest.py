@@ -8,6 +8,7 @@ import pytest
 
 from itemlens import settings
 from itemlens.session import get_session
+from tests import odd_catalogue
 from tests.support import Dataset
 
 # Limits so low that a few hundred rows take the routes that are meant for very large tables.
@@ -49,9 +50,17 @@ def either(request):
 
 
 @pytest.fixture(scope="session")
-def data(request):
-    """The sample tables."""
-    return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--dataset")))
+def datasets(request, spark, tmp_path_factory):
+    return {
+        "sample": Dataset(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--dataset"))),
+        "made-up": odd_catalogue.build(str(tmp_path_factory.mktemp("catalogue"))),
+    }
+
+
+@pytest.fixture(scope="module")
+def data(request, datasets):
+    """The sample tables, unless the test asks for the made-up ones."""
+    return datasets[getattr(request, "param", "sample")]
 
 
 @pytest.fixture
@@ -60,25 +69,30 @@ def own_data(tmp_path):
     return Dataset(str(tmp_path / "data"))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def sql(data):
-    """Runs DuckDB SQL over the sample tables."""
+    """Runs DuckDB SQL over the tables in ``data``."""
     with duckdb.connect() as connection:
         data.register(connection)
         yield lambda statement: connection.sql(statement).to_arrow_table()
 
 
 @pytest.fixture(scope="session")
-def running_jobs(request, spark, tight, data):
+def running_jobs(request, spark, tight, datasets):
     """Starts the job of every selected test, a few at a time, since one small job cannot fill the cores."""
     session = tight if request.config.getoption("--tight-limits") else spark
-    jobs = dict.fromkeys(test.callspec.params["job"] for test in request.session.items if "result" in test.fixturenames)
+
+    def run(job, data):
+        return job(session, data.folder).toArrow()
+
+    selected = (test.callspec.params for test in request.session.items if "result" in test.fixturenames)
+    wanted = dict.fromkeys((given["job"], datasets[given.get("data", "sample")]) for given in selected)
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(lambda job=job: job(session, data.folder).toArrow()) for job in jobs}
+    yield {key: pool.submit(run, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(job, running_jobs):
-    """What the test's ``job`` parameter returns for the sample tables, as an Arrow table."""
-    return running_jobs[job].result()
+def result(job, data, running_jobs):
+    """What the test's ``job`` parameter returns for ``data``, as an Arrow table."""
+    return running_jobs[job, data].result()

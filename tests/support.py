@@ -21,6 +21,11 @@ def runs(*jobs):
     return pytest.mark.parametrize("job", jobs)
 
 
+def runs_on_both(*jobs):
+    """Like ``runs``, on the sample tables and again on the made-up catalogue."""
+    return lambda test: runs(*jobs)(pytest.mark.parametrize("data", ["sample", "made-up"], indirect=True)(test))
+
+
 def day(number: float) -> datetime:
     return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(days=number)
 

@@ -14,7 +14,7 @@ from itemlens.settings import MODEL_COLUMNS
 from itemlens.streaming.items import stream_place_new_items
 from tests import brute_force
 from tests.brute_force import distances
-from tests.support import assert_same_rows, frame, rows_of, runs
+from tests.support import assert_same_rows, frame, rows_of, runs_on_both
 
 
 @pytest.fixture(scope="module")
@@ -64,12 +64,12 @@ def assert_good_clusters(points, labels, k):
     return own
 
 
-@runs(analysis.kmeans_fixed_start)
+@runs_on_both(analysis.kmeans_fixed_start)
 def test_clusters_from_a_fixed_start(result, dense, spaced):
     assert_same_rows(result, zip(dense[0], *spaced))
 
 
-@runs(analysis.kmeans_by_k)
+@runs_on_both(analysis.kmeans_by_k)
 def test_clusters_for_several_counts(result, dense):
     for k in (3, 4, 5, 6):
         part = result.filter(result["k"].to_numpy() == k)
@@ -77,18 +77,18 @@ def test_clusters_for_several_counts(result, dense):
         np.testing.assert_allclose(by_item(part, "squared_distance"), own, atol=1e-9)
 
 
-@runs(analysis.kmeans_tfidf)
+@runs_on_both(analysis.kmeans_tfidf)
 def test_clusters_of_tfidf_vectors(result, sparse):
     own = assert_good_clusters(sparse["tfidf"], by_item(result, "cluster"), 6)
     np.testing.assert_allclose(by_item(result, "squared_distance"), own, atol=1e-9)
 
 
-@runs(analysis.kmeans_bow)
+@runs_on_both(analysis.kmeans_bow)
 def test_clusters_of_term_counts(result, sparse):
     assert_good_clusters(sparse["bow"], by_item(result, "cluster"), 6)
 
 
-@runs(analysis.analyze_items)
+@runs_on_both(analysis.analyze_items)
 def test_whole_analysis(result, dense):
     ids, points = dense
     assert by_item(result, "item_id").tolist() == ids.tolist()
@@ -99,7 +99,7 @@ def test_whole_analysis(result, dense):
     assert by_item(result, "similar_items").tolist() == is_close.sum(axis=1).tolist()
 
 
-@runs(analysis.cluster_profiles)
+@runs_on_both(analysis.cluster_profiles)
 def test_profiles(result, data, dense, spaced):
     items, expected = {item["item_id"]: item for item in data.rows("prepared_items")}, []
     for label in set(spaced[0]):
@@ -112,7 +112,7 @@ def test_profiles(result, data, dense, spaced):
     assert_same_rows(result, expected)
 
 
-@runs(analysis.cluster_top_terms)
+@runs_on_both(analysis.cluster_top_terms)
 def test_telling_terms(result, dense, spaced, sparse):
     weights, expected = sparse["tfidf"][[sparse["row_of"][item] for item in dense[0]]], []
     for label in set(spaced[0]):
@@ -123,7 +123,7 @@ def test_telling_terms(result, dense, spaced, sparse):
     assert_same_rows(result, expected)
 
 
-@runs(analysis.cluster_silhouette)
+@runs_on_both(analysis.cluster_silhouette)
 def test_silhouettes_equal_those_from_all_pairs(result, dense, spaced):
     (ids, points), labels, expected = dense, spaced[0], []
     for item, point, own in zip(ids, points, labels):
@@ -134,7 +134,7 @@ def test_silhouettes_equal_those_from_all_pairs(result, dense, spaced):
     assert_same_rows(result, expected)
 
 
-@runs(analysis.pca_axes)
+@runs_on_both(analysis.pca_axes)
 def test_dense_axes(result, dense):
     (variances, axes), mean = brute_force.principal_axes(dense[1]), dense[1].mean(axis=0)
     expected = [
@@ -144,7 +144,7 @@ def test_dense_axes(result, dense):
     assert_same_rows(result, expected)
 
 
-@runs(analysis.pca_tfidf, analysis.pca_bow)
+@runs_on_both(analysis.pca_tfidf, analysis.pca_bow)
 def test_sparse_axes_explain_nearly_all_they_can(job, result, sparse):
     best = brute_force.principal_axes(sparse[job.__name__.removeprefix("pca_")])[0][:2]
     plane = np.column_stack([by_item(result, "pc1"), by_item(result, "pc2")])
@@ -153,7 +153,7 @@ def test_sparse_axes_explain_nearly_all_they_can(job, result, sparse):
     assert (shares >= 0.99).all() and (shares <= 1 + 1e-9).all()
 
 
-@runs(stream_place_new_items)
+@runs_on_both(stream_place_new_items)
 def test_updates_are_placed_under_the_fixed_model(result, data, dense):
     points = dense[1]
     centres, axes = brute_force.spaced_start_centres(points, 6), brute_force.principal_axes(points)[1]

@@ -10,7 +10,7 @@ from itemlens.operators.cells import hash_sample
 from itemlens.plans import approximate, recommendation_sql, similarity_sql, vectors, vectors_sql
 from itemlens.staging import stage
 from tests import brute_force
-from tests.support import rows_of, runs
+from tests.support import rows_of, runs_on_both
 
 
 def lists_by(table, owner):
@@ -44,24 +44,24 @@ def assert_true_cosines(result, all_cosines):
     np.testing.assert_allclose(result["similarity"].to_numpy(), cosines[*ends], atol=1e-12)
 
 
-@runs(approximate.approx_neighbours_dense)
+@runs_on_both(approximate.approx_neighbours_dense)
 def test_dense_neighbours(result, sql, all_cosines):
     assert_true_cosines(result, all_cosines)
     assert recall(result, sql(similarity_sql.DENSE_NEIGHBOURS), "item_id") >= 0.93
 
 
-@runs(approximate.approx_neighbours_tfidf)
+@runs_on_both(approximate.approx_neighbours_tfidf)
 def test_no_close_tfidf_neighbour_is_missed(result, sql):
     assert min(result["similarity"].to_pylist()) > 0
     assert recall(result, sql(similarity_sql.TFIDF_NEIGHBOURS), "item_id", at_least=0.5) == 1
 
 
-@runs(approximate.approx_search_index)
+@runs_on_both(approximate.approx_search_index)
 def test_search_from_the_stored_index(result, sql):
     assert recall(result, sql(recommendation_sql.DENSE_QUERY_ANSWERS), "request_id") >= 0.92
 
 
-@runs(approximate.approx_similar_pairs)
+@runs_on_both(approximate.approx_similar_pairs)
 def test_close_pairs(result, all_cosines):
     ids, cosines = all_cosines
     assert_true_cosines(result, all_cosines)
@@ -71,7 +71,7 @@ def test_close_pairs(result, all_cosines):
     assert len(result) == len(found) >= 0.97 * len(close)
 
 
-@runs(approximate.approx_similarity_quantiles)
+@runs_on_both(approximate.approx_similarity_quantiles)
 def test_quantiles(result, all_cosines):
     population = all_cosines[1][np.triu_indices(len(all_cosines[0]), 1)].round(9)
     assert result["percent"].to_pylist() == [1, 5, 10, 25, 50, 75, 90, 95, 99]
@@ -80,7 +80,7 @@ def test_quantiles(result, all_cosines):
         assert 100 * np.mean(population <= round(estimate, 9)) >= percent - 0.5
 
 
-@runs(approximate.approx_vocabulary_size)
+@runs_on_both(approximate.approx_vocabulary_size)
 def test_vocabulary_size(result, data):
     texts = defaultdict(list)
     for item in data.rows("prepared_items"):
@@ -93,7 +93,7 @@ def test_vocabulary_size(result, data):
         assert distinct == pytest.approx(len(set(terms)), rel=0.05)
 
 
-@runs(vectors.learned_item_vectors)
+@runs_on_both(vectors.learned_item_vectors)
 def test_learned_vectors_keep_close_texts_close(result, sql):
     ids, used, embeddings = zip(*rows_of(result))
     counts = defaultdict(int)
