@@ -100,9 +100,8 @@ class DirectionCells:
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
         # The border lies between the two vectors of a pair, so one is within half their distance of it.
         reach = math.sqrt(2 - 2 * (threshold - 1e-8)) / 2
-        homed = self.closest(rows, 1).selectExpr("* EXCEPT (cells)", "cells AS home", f"{reach}D AS reach")
-        routed = self._bordering(homed).frame
-        return routed.drop("home"), routed.selectExpr("* EXCEPT (cells, home)", "home AS cells")
+        routed = self._bordering(rows.selectExpr("*", f"{reach}D AS reach")).frame
+        return routed, routed.selectExpr("* EXCEPT (cells)", "slice(cells, 1, 1) AS cells")
 
     def _bordering(self, rows: DataFrame) -> Staged:
         centres = self.centres

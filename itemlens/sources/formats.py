@@ -1,6 +1,6 @@
 """The file formats that jobs exchange, with options that keep every character of a cell."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,10 @@ class Format:
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    def write(self, rows: DataFrame, path: str) -> None:
         """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self.source, partitionBy=list(partition_by) or None, **self.options)
+        writer.save(path, self.source, **self.options)
 
     def read(self, spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
         """Read files or folders; without a schema, the files supply it."""

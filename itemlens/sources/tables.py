@@ -64,17 +64,16 @@ class Table:
         """The table's rows, read with its declared schema."""
         return self.file_format.read(self.spark, [version.path for version in self._required(as_of)], self.schema)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+    def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the table's content."""
-        self.file_format.write(rows, self._next_path("full"), partition_by)
+        self.file_format.write(rows, self._next_path("full"))
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Add ``rows``. A micro-batch that is replayed after a restart is added only once."""
-        if batch is None:
-            self.file_format.write(rows, self._next_path("part"))
-        elif not any(version.batch == batch and self._is_complete(version) for version in self._attempts()):
-            self.file_format.write(rows, self._next_path(f"part-batch{batch}"))
+        earlier = (version for version in self._attempts() if version.batch == batch)
+        if batch is None or not any(map(self._is_complete, earlier)):
+            self.file_format.write(rows, self._next_path("part", batch))
         return self
 
     def read_or_empty(self) -> DataFrame:
@@ -99,9 +98,9 @@ class Table:
     def _is_complete(self, version: Version) -> bool:
         return filesystem.exists(self.spark, f"{version.path}/_SUCCESS")
 
-    def _next_path(self, kind: str) -> str:
+    def _next_path(self, kind: str, batch: int | None = None) -> str:
         number = max((version.number for version in self._attempts()), default=0) + 1
-        return f"{self.path}/{number:06d}-{kind}"
+        return f"{self.path}/{number:06d}-{kind}" + ("" if batch is None else f"-batch{batch}")
 
 
 class KeyedTable(Table):
@@ -134,7 +133,8 @@ class KeyedTable(Table):
             rows = rows.unionByName(delete.selectExpr(*self.key, "true AS _deleted"), allowMissingColumns=True)
         self.append(rows, batch)
         if len(self.versions()) > COMPACT_AFTER.of(self.spark):
-            self.replace(self.read())
+            # The merged version carries the batch number, so a replay is noticed even without the older parts.
+            PARQUET.write(self.read(), self._next_path("full", batch))
         return self
 
     def _read_part(self, version: Version) -> DataFrame:

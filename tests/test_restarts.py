@@ -25,10 +25,10 @@ def stopped_at(table, once_written: bool):
     """Expect the job inside to be stopped at its next write to ``table``, half-way or just after it."""
     write = Format.write
 
-    def failing(self, rows, path, *options):
+    def failing(self, rows, path):
         if not path.startswith(f"{table}/"):
-            return write(self, rows, path, *options)
-        write(self, rows, path if once_written else f"{path}/_temporary", *options)
+            return write(self, rows, path)
+        write(self, rows, path if once_written else f"{path}/_temporary")
         raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
@@ -75,7 +75,7 @@ def test_many_batches_in_one_run_are_compacted(spark, data, own_data, tmp_path,
     for part in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3):
         own_data.add("item_updates", rows.take(part))
     assert_same_rows(job(session, own_data.folder, tmp_path, Schedule(files_per_batch=1)).toArrow(), result)
-    assert len(list(tmp_path.glob("frequencies/*-full"))) == 2
+    assert len(list(tmp_path.glob("frequencies/*-full*"))) == 2
 
 
 @runs(pages_to_recommendations)
