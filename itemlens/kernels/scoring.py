@@ -156,6 +156,22 @@ def sparse_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, fl
         yield live[rows], longest_first[columns], scores[rows, columns]
 
 
+def links_only(kernel: Kernel, queries: pa.Table, targets: pa.Table, k: None, floor: np.ndarray) -> Shortlists:
+    """Just enough of a kernel's hits to connect the same items.
+
+    Each target is tied to one query that hits it, its anchor. Any other query needs only one hit per anchor.
+    """
+    anchors = np.full(len(targets), len(queries))
+    for shortlist in kernel(queries, targets, k, floor):
+        is_hit = np.rint(shortlist[2] * SCORE_SCALE) >= np.rint(floor[shortlist[0]] * SCORE_SCALE)
+        rows, columns, cosines = (part[is_hit] for part in shortlist)
+        is_free = anchors[columns] == len(queries)
+        np.minimum.at(anchors, columns[is_free], rows[is_free])
+        keep = anchors[columns] == rows
+        keep[np.unique(rows * len(queries) + anchors[columns], return_index=True)[1]] = True
+        yield rows[keep], columns[keep], cosines[keep]
+
+
 @dataclass(frozen=True)
 class Scoring:
     """A kernel and the rules that turn its shortlists into ranked hits.

@@ -5,14 +5,15 @@ similarity``. Cosines are compared at nine decimals, ties go by id, and a zero v
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlens.conventions import known_method
 from itemlens.errors import InvalidInputError
-from itemlens.kernels.scoring import Kernel, Scoring, dense_kernel, sparse_kernel
+from itemlens.kernels.scoring import Kernel, Scoring, dense_kernel, links_only, sparse_kernel
 from itemlens.operators.cells import Cells, DirectionCells, TermCells
 from itemlens.operators.copies import CopyGroups, first_copies, lists_through_copies, pairs_through_copies
 from itemlens.operators.graphs import connected_components
@@ -79,19 +80,18 @@ def neighbours(rows: DataFrame, space: Space, k: int) -> DataFrame:
 
 def similar_pairs(rows: DataFrame, space: Space, threshold: float) -> DataFrame:
     """``id, other_id, similarity`` for every pair with ``id < other_id`` and a cosine of at least ``threshold``."""
+    return pairs_through_copies(rows, lambda points: each_pair_once(_close_hits(points, space, threshold)))
+
+
+def _close_hits(points: Staged, space: Space, threshold: float) -> DataFrame:
+    """The hits of vectors among themselves. A pair can come from either end, and more than once."""
     if not 0 < threshold <= 1:
         raise InvalidInputError(f"A similarity threshold must be above 0 and at most 1, not {threshold}.")
     scoring, floor = Scoring(space.kernel), f"{threshold}D AS floor"
-    tile_rows = TILE_ROWS.of(rows.sparkSession)
-
-    def search(points: Staged) -> DataFrame:
-        if points.rows <= tile_rows:
-            hits = score_one_cell(points.select("*", floor), points.frame, scoring)
-            return hits.where("id < other_id").select("id", "other_id", "similarity")
-        queries, targets = space.divide(points).for_pairs(points.frame, threshold)
-        return each_pair_once(score_cells(queries.selectExpr("*", floor), targets, scoring))
-
-    return pairs_through_copies(rows, search)
+    if points.rows <= TILE_ROWS.of(points.spark):
+        return score_one_cell(points.select("*", floor), points.frame, scoring)
+    queries, targets = space.divide(points).for_pairs(points.frame, threshold)
+    return score_cells(queries.selectExpr("*", floor), targets, scoring)
 
 
 def each_pair_once(hits: DataFrame) -> DataFrame:
@@ -103,12 +103,13 @@ def each_pair_once(hits: DataFrame) -> DataFrame:
 def families(rows: DataFrame, space: Space, threshold: float) -> DataFrame:
     """``id, family_id, family_size``: the groups joined by chains of cosines of at least ``threshold``.
 
-    Only the first copy of each vector is searched and linked, and the others follow it, so no group of
-    copies is ever expanded into its pairs.
+    Only the first copy of each vector is searched, and each tile gives just enough links to connect its
+    items, so not even a huge family is ever expanded into its pairs.
     """
     points = checkpoint(rows)
     firsts, copies = CopyGroups.of(points)
-    linked = connected_components(similar_pairs(firsts.frame, space, threshold).toDF("node", "other", "similarity"))
+    links = _close_hits(firsts, replace(space, kernel=partial(links_only, space.kernel)), threshold)
+    linked = connected_components(links.selectExpr("id AS node", "other_id AS other"))
     known = points.select("id").join(copies.for_join(), "id", "left").selectExpr("id", "coalesce(first, id) AS node")
     placed = lookup_join(known, linked, ["node"], "left", costly=True)
     members = checkpoint(placed.selectExpr("id", "coalesce(component, node) AS component"))

@@ -1,10 +1,13 @@
 """Exact search equals a full matrix, by every route, on vectors full of copies, ties and zeros."""
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from itemlens.errors import InvalidInputError
-from itemlens.kernels.scoring import Scoring
+from itemlens.kernels.scoring import Scoring, dense_kernel, links_only
 from itemlens.operators import recommend
 from itemlens.operators.cells import DirectionCells
 from itemlens.operators.search import DENSE, SPARSE, families, nearest, neighbours, similar_pairs
@@ -93,6 +96,21 @@ def test_families_follow_chains_and_leave_zero_vectors_alone(spark):
     assert rows_of(families(as_rows(spark, points, DENSE), DENSE, 0.9)) == expected
 
 
+def test_families_of_many_near_copies(either):
+    points = dense_points(150) + 0.01 * np.random.default_rng(5).normal(size=(150, 8))
+    reach = cosines(points, points).round(9) >= 0.9
+    for _ in range(8):
+        reach = reach @ reach
+    expected = [(item, family.argmax(), family.sum()) for item, family in enumerate(reach)]
+    assert rows_of(families(as_rows(either, points, DENSE), DENSE, 0.9)) == expected
+
+
+def test_a_tile_of_near_copies_gives_links_and_not_all_pairs():
+    points = 1 + 0.01 * np.random.default_rng(6).normal(size=(2_000, 8))
+    tile = pa.table({"id": np.arange(2_000), "vector": points.tolist(), "floor": np.full(2_000, 0.9)})
+    assert sum(map(len, Scoring(partial(links_only, dense_kernel)).hits(tile, [tile]))) < 2 * 2_000
+
+
 def test_a_crowded_cell_is_cut_into_bounded_tiles(tight):
     def tile_size(queries, targets, k, floor):
         yield np.array([0]), np.array([0]), np.array([len(queries) * len(targets) / 1e6])
