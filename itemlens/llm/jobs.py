@@ -1,31 +1,83 @@
 """Each corpus operator, with production parameters, applied to a whole table of a data folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from itemlens.functions.sql import literals
+from itemlens.llm.capture_index import capture_histories
+from itemlens.llm.decontamination import find_contamination
 from itemlens.llm.language import LanguageModel, identify_languages
+from itemlens.llm.mixing import Recipe, Source, plan_mix
+from itemlens.llm.pivot_search import PivotIndex, quantised
 from itemlens.llm.repeats import remove_repeats
+from itemlens.llm.scratch import new_folder
+from itemlens.llm.secrets import SHAPES, find_secrets
 from itemlens.llm.simhash import near_duplicate_groups
+from itemlens.llm.tokens import Vocabulary, count_by_section
+from itemlens.llm.urls import judge_urls
+from itemlens.llm.warc import read_captures, write_archive
 from itemlens.sources.inputs import Inputs
 
 # The third of the documents that language models never learn from, so that they can be scored on it.
 HELD_OUT = "(crc32(string(doc_id)) % 3 <=> 1)"
 
+# Host, path and verdict. The rules with a path come first in rank; those without one are a blocklist of sites.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+    *(
+        (f"{site}.example.{ending}", "", "block")
+        for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+        for ending in ("com", "net", "org")
+    ),
+)
+
+# A sentence ends with its closing mark and the white space after it, or with its line.
+SENTENCE_END = r"[.!?]\s+|\n\s*"
+
+
+def alternating_weights(sources: Sequence[Source]) -> list[int]:
+    """5, 2 and 1 in turn."""
+    return [(5, 2, 1)[number % 3] for number in range(len(sources))]
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, shared among all cores even if it is a single small file."""
-    return Inputs(spark, data_dir).table("documents", spread_by="doc_id")
+
+TRAINING_MIX = Recipe(alternating_weights, volume=1.5, max_epochs=2)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, in hexadecimal, and its group of near duplicates."""
-    return near_duplicate_groups(documents(spark, data_dir)).selectExpr(
+    return near_duplicate_groups(_documents(spark, data_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "component_size"
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest integer inner products, among all embeddings, of each whose id is divisible by 100."""
+    vectors = quantised(Inputs(spark, data_dir).table("embeddings"), "vec_id", "embedding", scale=1024)
+    return PivotIndex.build(vectors).search(vectors.where("id % 100 = 0"), k=10).withColumnRenamed("id", "vec_id")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used: by its longest path ``rule``, else by the blocklist of sites."""
+    rules = spark.createDataFrame(pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"]))
+    return judge_urls(Inputs(spark, data_dir).table("pages"), rules).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(rule_path != '', concat(rule_host, rule_path), NULL) AS rule",
+        "verdict",
+        "if(rule_path = '', rule_host, NULL) AS listed_site",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when all repeated strings of 200 bytes go, and a digest of the rest."""
-    return remove_repeats(documents(spark, data_dir)).selectExpr(
+    return remove_repeats(_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -34,8 +86,70 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of those of a known shape, and the places of all."""
+    kinds = [shape.kind for shape in SHAPES]
+
+    def listing(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
+
+    return find_secrets(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listing(f'filter(spans, span -> span.kind IN ({literals(kinds)}))')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens, in all and by sentence; a token across a border goes where most of it lies."""
+    return count_by_section(_documents(spark, data_dir), Vocabulary.load(folder=tokenizer_dir), SENTENCE_END).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_crossing",
+        "bigint(size(sections)) AS n_sentences",
+        "CAST(sections.tokens AS array<int>) AS sentence_tokens",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the training mix takes of every document, beside the size and target of its source."""
+    return plan_mix(_documents(spark, data_dir), TRAINING_MIX).selectExpr(
+        "doc_id",
+        "size",
+        "sources[0].source_size AS source_size",
+        "sources[0].target AS target",
+        "aggregate(draws, 0L, (sum, draw) -> sum + draw.words) AS taken",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the highest similarity among them."""
+    return find_contamination(_documents(spark, data_dir), Inputs(spark, data_dir).table("benchmark")).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "bigint(size(matches)) AS n_items",
+        "coalesce(array_max(matches.similarity), 0D) AS similarity",
+        "array_join(CAST(matches.item_id AS array<string>), ',') AS items",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model learned from the documents that are not held out."""
     model = LanguageModel.fit(Inputs(spark, data_dir).table("documents").where(f"NOT {HELD_OUT}"))
-    predicted = identify_languages(documents(spark, data_dir), model)
+    predicted = identify_languages(_documents(spark, data_dir), model)
     return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "byte_share")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to a WARC archive, read it back, and give each capture its place in the merged index."""
+    pages = Inputs(spark, data_dir).table("pages", spread_by="page_id")
+    files = write_archive(pages, output_dir or new_folder(spark, "archive"))
+    return capture_histories(read_captures(files, with_payload=False)).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "timestamp", "position", "capture_number"),
+    )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).table("documents", spread_by="doc_id")
