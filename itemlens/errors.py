@@ -13,5 +13,9 @@ class InvalidInputError(ItemlensError, ValueError):
     """An argument or dataset cannot be used: an unknown method, a missing column, no terms."""
 
 
+class ConvergenceError(ItemlensError, ArithmeticError):
+    """An iterative fit did not reach its tolerance, so there is no result that could be trusted."""
+
+
 class SetupError(ItemlensError, RuntimeError):
     """The session or its environment lacks something that the job needs."""

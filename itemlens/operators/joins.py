@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from itemlens.functions.sql import quoted
-from itemlens.settings import TASK_ROWS
+from itemlens.settings import BROADCAST_BYTES, TASK_ROWS
 from itemlens.staging import Staged, checkpoint, stage
 
 
@@ -17,21 +18,26 @@ def lookup_join(
     how: str = "inner",
     costly: bool = False,
     share: int | None = None,
+    uses: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to ``lookup`` (``inner`` or ``left``).
 
     A lookup that measured small is broadcast. Otherwise the facts' keys are counted, each hot key
     is salted into parts of ``share`` rows, and only the lookup rows of those keys are repeated. That
-    reads the facts twice, so they are checkpointed first if they are ``costly`` to compute.
+    reads the facts twice, so they are checkpointed first if they are ``costly`` to compute. If a
+    column of the lookup already says how many facts a key has, name it as ``uses`` and nothing is counted.
     """
     keys = list(keys)
     if lookup.is_small:
         return facts.join(lookup.for_join(), keys, how)
 
-    facts = checkpoint(facts) if costly else facts
+    facts = checkpoint(facts) if costly and not uses else facts
     share = share or TASK_ROWS.of(lookup.spark)
-    counts = facts.selectExpr(_key_hash(keys)).groupBy("_key").count().where(f"count > {share}")
-    hot = stage(counts.selectExpr("_key", f"ceil(count / {share}) AS _shares"))
+    if uses:
+        counts = lookup.frame.groupBy(F.expr(_key_hash(keys))).agg(F.expr(f"max({uses}) AS count"))
+    else:
+        counts = facts.selectExpr(_key_hash(keys)).groupBy("_key").count()
+    hot = stage(counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _shares"))
     if not hot.rows:
         return facts.join(lookup.frame, keys, how)
 
@@ -51,6 +57,17 @@ def narrowed(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
     return rows.join(wanted.for_join(), list(keys), "left_semi") if wanted.is_small else rows
 
 
+def sieved(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not wanted, if the keys are too many to broadcast, by a bitmap that is not."""
+    if wanted.is_small:
+        return rows
+    word = f"pmod(shiftright(_key, 6), {max(BROADCAST_BYTES.of(wanted.spark) // 32, 1)}) AS _word"
+    bit = "shiftleft(1L, int(_key & 63))"
+    bitmap = wanted.frame.selectExpr(_key_hash(keys)).groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    probed = rows.selectExpr("*", _key_hash(keys)).selectExpr("*", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(f"(_bits & {bit}) != 0").drop("_key", "_word", "_bits")
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     """A fixed-width stand-in for a key; it also lets null keys be counted and salted."""
     return f"xxhash64({', '.join(map(quoted, keys))}) AS _key"

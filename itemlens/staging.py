@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import re
-import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -31,14 +30,14 @@ LARGEST_TASK_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse if all executors can reach that."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SetupError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="itemlens-")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

@@ -9,7 +9,7 @@ import pytest
 from itemlens.errors import MissingInputError, SetupError
 from itemlens.functions.sql import literal
 from itemlens.operators.graphs import connected_components, distances_from
-from itemlens.operators.joins import lookup_join
+from itemlens.operators.joins import lookup_join, sieved
 from itemlens.operators.ordering import with_offsets
 from itemlens.sources.tables import Outputs
 from itemlens.staging import shared_folder, stage
@@ -31,7 +31,13 @@ def test_size_is_measured_in_bytes(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"}))
+
+
+def test_without_a_checkpoint_folder_a_shared_warehouse_serves():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"})
+    assert shared_folder(session) == "hdfs:/warehouse/checkpoints"
 
 
 def test_outputs_default_to_a_new_folder_in_the_shared_one(spark):
@@ -50,6 +56,12 @@ def test_hot_and_null_keys_are_salted_and_nothing_large_is_broadcast(spark, tigh
     assert rows_of(joined(tight)) == rows_of(joined(spark))
 
 
+def test_a_bitmap_drops_most_unwanted_rows_and_no_wanted_one(tight):
+    wanted = stage(tight.range(0, 6_000, 100))
+    kept = {number for (number,) in rows_of(sieved(tight.range(6_000), wanted, ["id"]))}
+    assert kept >= set(range(0, 6_000, 100)) and len(kept) < 1_000
+
+
 def test_offsets_are_running_totals(either):
     weights = np.random.default_rng(0).integers(5, size=500)
     rows = stage(frame(either, enumerate(weights.tolist()), "key bigint, weight int").repartition(3))
