@@ -74,13 +74,13 @@ def closest_cells(batch: pa.RecordBatch, centres: np.ndarray, count: int) -> pa.
     return as_lists(np.vstack(lists))
 
 
-def bordering_cells(batch: pa.RecordBatch, centres: np.ndarray) -> pa.Array:
-    """For each vector, its own cell and then those whose border with it is no further than its ``reach``."""
-    reach, cells, lengths = batch["reach"].to_numpy(), [], []
-    for part, cosines in _closeness(unit_rows(DenseRows.of(batch).values), centres):
+def bordering_cells(batch: pa.RecordBatch, centres: np.ndarray, reach: float) -> pa.Array:
+    """For each vector, its own cell and then those whose border with it is no further than ``reach``."""
+    cells, lengths = [], []
+    for _, cosines in _closeness(unit_rows(DenseRows.of(batch).values), centres):
         own = cosines.argmax(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0))
-        rows, near = np.nonzero(cosines.max(axis=1, keepdims=True) - cosines <= reach[part, None] * apart + 1e-7)
+        rows, near = np.nonzero(cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + 1e-7)
         cells.append(near[np.lexsort((near != own[rows], rows))])
         lengths.append(np.bincount(rows))
     return as_lists(np.concatenate(cells), np.concatenate(lengths))

@@ -76,11 +76,9 @@ class SparseRows:
         """The Euclidean length of each row."""
         return np.sqrt(np.bincount(self.rows, self.values**2, self.height))
 
-    def unit_tails(self, first_column: int) -> SparseRows:
-        """What is left from ``first_column`` on, once every row is scaled to length one."""
-        kept = self.columns >= first_column
-        rows = self.rows[kept]
-        return replace(self, rows=rows, columns=self.columns[kept], values=self.values[kept] / self.lengths()[rows])
+    def unit(self) -> SparseRows:
+        """The rows scaled to length one."""
+        return replace(self, values=self.values / self.lengths()[self.rows])
 
     def reordered(self, order: np.ndarray) -> SparseRows:
         """The same rows in another order."""

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,13 @@ HIT_SCHEMA = "id bigint, rank int, other_id bigint, similarity double, k bigint"
 Shortlists = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 Kernel = Callable[[pa.Table, pa.Table, np.ndarray | None, np.ndarray], Shortlists]
 
+# Says for some query rows and a range of target rows which pairs must not be hits.
+Barred = Callable[[np.ndarray, slice], np.ndarray]
+Barring = Callable[[pa.Table, pa.Table], Barred]
+
+# Added to the score of such a pair, it puts the pair below every floor.
+BARRED = np.float32(-8)
+
 _SCORES_AT_ONCE = 1 << 19
 _TIE_WIDTH = 2 / SCORE_SCALE
 
@@ -34,7 +40,12 @@ def _steps(queries: int, targets: int) -> Iterator[slice]:
     return (slice(start, min(start + step, queries)) for start in range(0, queries, step))
 
 
-def _cutoffs(scores: np.ndarray, k: np.ndarray | None, floor: np.ndarray) -> np.ndarray:
+def screening_error(width: int) -> float:
+    """A bound on how far a single-precision cosine lies from the true one."""
+    return 2 * (width + 4) * float(np.finfo(np.float32).eps)
+
+
+def cutoffs(scores: np.ndarray, k: np.ndarray | None, floor: np.ndarray) -> np.ndarray:
     """For each row, a score that its k-th best reaches: the k-th best of a few column groups' maxima."""
     height, width = scores.shape
     if k is None:
@@ -50,12 +61,12 @@ def dense_kernel(
     targets: pa.Table,
     k: np.ndarray | None,
     floor: np.ndarray,
-    barred: Callable[[np.ndarray], np.ndarray] | None = None,
+    barred: Barred | None = None,
 ) -> Shortlists:
     """Screen in single precision, allowing for its error, and score the survivors in double."""
     left, right = unit_rows(DenseRows.of(queries).values), unit_rows(DenseRows.of(targets).values)
     rough_left, rough_right = left.astype(np.float32), right.astype(np.float32).T
-    error = 2 * (left.shape[1] + 4) * np.finfo(np.float32).eps
+    error = screening_error(left.shape[1])
     for part in _steps(len(left), len(right)):
         screen = rough_left[part] @ rough_right
         has_hit = screen.max(axis=1) >= floor[part] - error
@@ -64,9 +75,9 @@ def dense_kernel(
             continue
         screen = screen if has_hit.all() else screen[has_hit]
         if barred:
-            screen -= np.float32(8) * barred(live)
-        cutoffs = _cutoffs(screen, None if k is None else k[live], floor[live]) - error
-        rows, columns = np.divmod(np.flatnonzero(screen >= cutoffs.astype(np.float32)[:, None]), len(right))
+            screen += BARRED * barred(live, slice(None))
+        least = cutoffs(screen, None if k is None else k[live], floor[live]) - error
+        rows, columns = np.divmod(np.flatnonzero(screen >= least.astype(np.float32)[:, None]), len(right))
         if len(rows) * 32 > screen.size:
             cosines = (left[live] @ right.T)[rows, columns]
         else:
@@ -74,24 +85,27 @@ def dense_kernel(
         yield live[rows], columns, cosines
 
 
-def substitute_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray, floor: np.ndarray) -> Shortlists:
-    """Score only the targets of a query's trimmed ``voc`` whose ``level`` is within its ``tolerance``."""
+def unfit_substitutes(queries: pa.Table, targets: pa.Table) -> Barred:
+    """Bars targets of another ``voc`` than a query's, unless that is blank, or of a ``level`` beyond its tolerance."""
     names = pa.chunked_array([[""], *queries["voc"].chunks, *targets["voc"].chunks], queries["voc"].type)
     codes = names.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-    blank, wanted, offered = codes[0], codes[1 : len(queries) + 1], codes[len(queries) + 1 :]
-    for code in np.unique(wanted):
-        rows, columns = np.flatnonzero(wanted == code), np.flatnonzero((offered == code) | (code == blank))
-        if not len(columns):
-            continue
-        bases, others = queries.take(rows), targets.take(columns)
-        barred = partial(_too_far, bases["level"].to_numpy(), bases["tolerance"].to_numpy(), others["level"].to_numpy())
-        for row, column, cosines in dense_kernel(bases, others, k[rows], floor[rows], barred):
-            yield rows[row], columns[column], cosines
+    blank, wanted, offered = codes[0], codes[1 : len(queries) + 1, None], codes[len(queries) + 1 :]
+    own_levels, tolerances = (queries[name].to_numpy()[:, None] for name in ("level", "tolerance"))
+    levels = targets["level"].to_numpy()
+
+    def barred(rows: np.ndarray, columns: slice) -> np.ndarray:
+        # A missing level is NaN, and so is never too far.
+        is_too_far = np.abs(own_levels[rows] - levels[columns]) > tolerances[rows]
+        return is_too_far | (wanted[rows] != offered[columns]) & (wanted[rows] != blank)
+
+    return barred
 
 
-def _too_far(own_levels: np.ndarray, tolerances: np.ndarray, other_levels: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Which pairs fail the level test. A missing level is NaN, and so is never too far."""
-    return np.abs(own_levels[rows, None] - other_levels) > tolerances[rows, None]
+def not_valid_then(queries: pa.Table, targets: pa.Table) -> Barred:
+    """Bars the targets whose time from ``since`` up to ``until`` does not hold a query's ``moment``."""
+    moments = queries["moment"].to_numpy()[:, None]
+    since, until = targets["since"].to_numpy(), targets["until"].to_numpy()
+    return lambda rows, columns: (moments[rows] < since[columns]) | (moments[rows] >= until[columns])
 
 
 class _SparseProducts:
@@ -133,11 +147,11 @@ class _SparseProducts:
 def sparse_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, floor: np.ndarray) -> Shortlists:
     """Score sparse vectors, leaving out the targets that are too short to reach a query's floor.
 
-    In a tile of a ``cell``, only the terms from that key on are used. A pair thus has its true cosine in
-    the cell of its first shared term and a lower one in later cells.
+    Rows with a ``reach`` are the tails of unit vectors and are taken as they are.
     """
-    first_term = queries["cell"][0].as_py() if "cell" in queries.column_names else 0
-    left, right = (SparseRows.of(side).unit_tails(first_term) for side in (queries, targets))
+    left, right = SparseRows.of(queries), SparseRows.of(targets)
+    if "reach" not in queries.column_names:
+        left, right = left.unit(), right.unit()
     longest_first = np.argsort(-right.lengths(), kind="stable")
     needed = (floor - _TIE_WIDTH) / np.maximum(left.lengths(), _TIE_WIDTH)
     widths = np.searchsorted(-right.lengths()[longest_first], -needed, "right")
@@ -147,11 +161,11 @@ def sparse_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, fl
     for part in _steps(np.count_nonzero(widths), len(right)):
         live = widest_first[part]
         scores = products.block(part, widths[live[0]])
-        cutoffs = _cutoffs(scores, None if k is None else k[live], floor[live]) - _TIE_WIDTH
-        keep = scores > np.maximum(cutoffs, 0)[:, None]
+        least = cutoffs(scores, None if k is None else k[live], floor[live]) - _TIE_WIDTH
+        keep = scores > np.maximum(least, 0)[:, None]
         if k is not None:
             # Targets that share no term all tie at zero, so only the first few can fill a short list.
-            keep[np.ix_(cutoffs < 0, longest_first[: scores.shape[1]] < k[live].max())] = True
+            keep[np.ix_(least < 0, longest_first[: scores.shape[1]] < k[live].max())] = True
         rows, columns = np.divmod(np.flatnonzero(keep), scores.shape[1])
         yield live[rows], longest_first[columns], scores[rows, columns]
 
@@ -177,11 +191,13 @@ class Scoring:
     """A kernel and the rules that turn its shortlists into ranked hits.
 
     With ``skip_self``, a query does not find the target that has its ``own_id``, by default its ``id``.
+    A dense search can be given a ``barring`` test for pairs.
     """
 
     kernel: Kernel
     skip_self: bool = True
     high_ids_first: bool = False
+    barring: Barring | None = None
 
     def hits(self, queries: pa.Table, target_tiles: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         """Each query's hits in each tile. A full list raises the floor for the tiles that follow."""
@@ -193,7 +209,8 @@ class Scoring:
                 continue
             targets = tile.sort_by([("id", "descending" if self.high_ids_first else "ascending")])
             other_ids = targets["id"].to_numpy()
-            for rows, columns, cosines in self.kernel(queries, targets, None if k is None else k + 1, floor):
+            barred = [self.barring(queries, targets)] if self.barring else []
+            for rows, columns, cosines in self.kernel(queries, targets, None if k is None else k + 1, floor, *barred):
                 keys = np.rint(cosines * SCORE_SCALE).astype(np.int64)
                 allowed = own_ids[rows] != other_ids[columns] if self.skip_self else True
                 chosen = np.flatnonzero(allowed & (keys >= np.rint(floor[rows] * SCORE_SCALE)))

@@ -20,7 +20,7 @@ from itemlens.functions import vectors
 from itemlens.kernels.centres import bordering_cells, closest_cells, spread_directions
 from itemlens.kernels.rows import DenseRows
 from itemlens.settings import TILE_ROWS
-from itemlens.staging import Staged, checkpoint, stage
+from itemlens.staging import Staged, checkpoint
 
 
 class Cells(Protocol):
@@ -29,14 +29,6 @@ class Cells(Protocol):
     def promising(self, rows: DataFrame) -> DataFrame:
         """The few cells in which a vector is likely to meet close partners."""
 
-    def within_reach(
-        self, queries: DataFrame, targets: DataFrame, first_targets: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """From ``promising`` rows: the further cells in which each query meets all targets above its ``floor``.
-
-        ``first_targets`` are those that win ties, enough of them to fill the longest list.
-        """
-
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
         """Queries and targets such that every pair at the threshold meets, at least one way."""
 
@@ -86,28 +78,12 @@ class DirectionCells:
     def promising(self, rows: DataFrame) -> DataFrame:
         return checkpoint(self.closest(rows, 1))
 
-    def within_reach(
-        self, queries: DataFrame, targets: DataFrame, first_targets: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        reach = "if(floor > 0, sqrt(greatest(1 - pow(floor - 1e-8, 2), 0)), 2D) AS reach"
-        routed = self._bordering(queries.selectExpr("* EXCEPT (cells)", "cells[0] AS home", reach))
-        if routed.totals["visits"] <= 0.8 * routed.rows * len(self.centres):
-            return routed.frame.selectExpr("* EXCEPT (cells, home)", "array_remove(cells, home) AS cells"), targets
-        # The bound rules out little here, so cells are joined into full tiles, which moves far fewer rows.
-        joined = f"array_distinct(transform(cells, cell -> cell div {self.CELLS_PER_TILE})) AS cells"
-        return routed.frame.selectExpr("* EXCEPT (cells, home)", joined), targets.selectExpr("* EXCEPT (cells)", joined)
-
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
         # The border lies between the two vectors of a pair, so one is within half their distance of it.
-        reach = math.sqrt(2 - 2 * (threshold - 1e-8)) / 2
-        routed = self._bordering(rows.selectExpr("*", f"{reach}D AS reach")).frame
+        centres, reach = self.centres, math.sqrt(2 - 2 * (threshold - 1e-8)) / 2
+        routed = checkpoint(_with_cells(rows, lambda batch: bordering_cells(batch, centres, reach)))
         return routed, routed.selectExpr("* EXCEPT (cells)", "slice(cells, 1, 1) AS cells")
 
-    def _bordering(self, rows: DataFrame) -> Staged:
-        centres = self.centres
-        routed = _with_cells(rows, lambda batch: bordering_cells(batch, centres))
-        return stage(routed.drop("reach"), visits="coalesce(sum(size(cells)), 0)")
-
 
 def _with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,26 +111,47 @@ class TermCells:
     # Holds the first ids, which fill up the lists of queries that share terms with too few targets.
     FILLER_CELL = -1
 
+    # A text of more terms than this would be sent to too many cells. Instead it goes, whole, to one that
+    # all queries visit, and as a query to one that holds all other targets.
+    LONG_TERMS = 128
+    LONG_TARGETS_CELL = -2
+    LONG_QUERIES_CELL = -3
+
     @classmethod
     def fit(cls, targets: Staged) -> TermCells:
         return cls(max(TILE_ROWS.of(targets.spark) // 32, 16))
 
     def promising(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self._prefix(f'{self.PROMISING}D')} AS cells")
+        return rows.selectExpr("*", f"if({self._is_long}, array(), {self._prefix(f'{self.PROMISING}D')}) AS cells")
 
     def within_reach(
         self, queries: DataFrame, targets: DataFrame, first_targets: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
+        """From ``promising`` rows: the further cells in which each query meets all targets above its ``floor``.
+
+        ``first_targets`` are those that win ties, enough of them to fill the longest list.
+        """
         filler = f"array({self.FILLER_CELL}L)"
-        cells = f"concat({self._prefix('greatest(floor, 0D)')}, if(floor < 1e-8, {filler}, array())) AS cells"
-        unfinished = queries.where(f"floor < {self.PROMISING}").selectExpr("* EXCEPT (cells)", cells)
-        everywhere = targets.selectExpr("* EXCEPT (cells)", f"{self._cells_of('terms')} AS cells")
+        further = f"concat({self._prefix('greatest(floor, 0D)')}, if(floor < 1e-8, {filler}, array()))"
+        asking = self._as_queries(queries.drop("cells"), f"if(floor < {self.PROMISING}, {further}, array())")
         fillers = checkpoint(first_targets).selectExpr("* EXCEPT (cells)", f"{filler} AS cells")
-        return unfinished, everywhere.unionByName(fillers)
+        return asking, self._as_targets(targets.drop("cells"), self._cells_of("terms")).unionByName(fillers)
 
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-        routed = rows.selectExpr("*", f"{self._prefix(f'{threshold}D')} AS cells")
-        return routed, routed
+        cells = self._prefix(f"{threshold}D")
+        return self._as_queries(rows, cells), self._as_targets(rows, cells)
+
+    @property
+    def _is_long(self) -> str:
+        return f"size(terms) > {self.LONG_TERMS}"
+
+    def _as_queries(self, rows: DataFrame, cells: str) -> DataFrame:
+        own = f"if({self._is_long}, array({self.LONG_QUERIES_CELL}L), {cells})"
+        return rows.selectExpr("*", f"array_append({own}, {self.LONG_TARGETS_CELL}L) AS cells")
+
+    def _as_targets(self, rows: DataFrame, cells: str) -> DataFrame:
+        if_short = f"array_append({cells}, {self.LONG_QUERIES_CELL}L)"
+        return rows.selectExpr("*", f"if({self._is_long}, array({self.LONG_TARGETS_CELL}L), {if_short}) AS cells")
 
     def _prefix(self, floor: str) -> str:
         """SQL for the cells of the leading terms, as far as the rest of the vector can reach ``floor``."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from itemlens.conventions import known_method
 from itemlens.errors import InvalidInputError
-from itemlens.kernels.scoring import Kernel, Scoring, dense_kernel, links_only, sparse_kernel
+from itemlens.kernels.scoring import Barring, Kernel, Scoring, dense_kernel, links_only, sparse_kernel
+from itemlens.operators.blocks import Blocks, Routing, score_blocks
 from itemlens.operators.cells import Cells, DirectionCells, TermCells
 from itemlens.operators.copies import CopyGroups, first_copies, lists_through_copies, pairs_through_copies
 from itemlens.operators.graphs import connected_components
@@ -27,10 +28,15 @@ NO_FLOOR = "-2D AS floor"
 
 @dataclass(frozen=True)
 class Space:
-    """How a kind of vector is scored and how a large set of them is divided."""
+    """How a kind of vector is scored and how a large set of them is divided.
+
+    Dense vectors may have to pass a test as well: ``barring`` applies it to pairs, ``routing`` to whole blocks.
+    """
 
     kernel: Kernel
     divide: Callable[[Staged], Cells]
+    barring: Barring | None = None
+    routing: Routing = Routing()
 
 
 DENSE = Space(dense_kernel, DirectionCells.fit)
@@ -47,9 +53,9 @@ def nearest(
 ) -> DataFrame:
     """For each query, its ``k`` (a column) most similar targets. Stage the queries with ``longest="max(k)"``.
 
-    Few queries are broadcast to the targets. Many are shuffled to the cells that can hold their hits.
+    Few queries are broadcast to the targets. Many meet them in the cells or blocks that can hold their hits.
     """
-    scoring = Scoring(space.kernel, skip_self, high_ids_first)
+    scoring = Scoring(space.kernel, skip_self, high_ids_first, space.barring)
     asking, longest = queries.select("*", NO_FLOOR), queries.totals["longest"] or 1
     tile_rows = TILE_ROWS.of(queries.spark)
     if queries.is_small and queries.rows <= tile_rows:
@@ -60,12 +66,17 @@ def nearest(
         return score_one_cell(asking, offered.frame, scoring).select(*HIT_COLUMNS)
     cells = space.divide(offered)
     promising = cells.promising(asking.frame), cells.promising(offered.frame)
-    return _search_cells(*promising, cells, scoring, min(longest, offered.rows))
+    if isinstance(cells, TermCells):
+        return _search_terms(*promising, cells, scoring, min(longest, offered.rows))
+    first, raised = _first_pass(*promising, scoring, longest)
+    hosts = Blocks.pack(asking.derive(raised), scoring, space.routing, is_offering=False)
+    visitors = Blocks.pack(offered.derive(promising[1]), scoring, space.routing, is_offering=True)
+    return merge_hits(first.unionByName(score_blocks(hosts, visitors, scoring)), scoring, longest).select(*HIT_COLUMNS)
 
 
 def neighbours(rows: DataFrame, space: Space, k: int) -> DataFrame:
     """For every vector, the ``k`` most similar others."""
-    scoring = Scoring(space.kernel)
+    scoring = Scoring(space.kernel, barring=space.barring)
     asking = ("*", f"{k} AS k", NO_FLOOR)
 
     def search(points: Staged) -> DataFrame:
@@ -73,17 +84,21 @@ def neighbours(rows: DataFrame, space: Space, k: int) -> DataFrame:
             return score_one_cell(points.select(*asking), points.frame, scoring).select(*HIT_COLUMNS)
         cells = space.divide(points)
         placed = cells.promising(points.frame)
-        return _search_cells(placed.selectExpr(*asking), placed, cells, scoring, min(k, points.rows))
+        if isinstance(cells, TermCells):
+            return _search_terms(placed.selectExpr(*asking), placed, cells, scoring, min(k, points.rows))
+        blocks = Blocks.pack(points.derive(placed.selectExpr(*asking)), scoring, space.routing, is_offering=True)
+        hits = blocks.own_hits().union(score_blocks(blocks, blocks, scoring))
+        return best_hits(hits, scoring, k).select(*HIT_COLUMNS)
 
     return lists_through_copies(rows, k, search)
 
 
 def similar_pairs(rows: DataFrame, space: Space, threshold: float) -> DataFrame:
     """``id, other_id, similarity`` for every pair with ``id < other_id`` and a cosine of at least ``threshold``."""
-    return pairs_through_copies(rows, lambda points: each_pair_once(_close_hits(points, space, threshold)))
+    return pairs_through_copies(rows, lambda points: each_pair_once(close_hits(points, space, threshold)))
 
 
-def _close_hits(points: Staged, space: Space, threshold: float) -> DataFrame:
+def close_hits(points: Staged, space: Space, threshold: float) -> DataFrame:
     """The hits of vectors among themselves. A pair can come from either end, and more than once."""
     if not 0 < threshold <= 1:
         raise InvalidInputError(f"A similarity threshold must be above 0 and at most 1, not {threshold}.")
@@ -108,7 +123,7 @@ def families(rows: DataFrame, space: Space, threshold: float) -> DataFrame:
     """
     points = checkpoint(rows)
     firsts, copies = CopyGroups.of(points)
-    links = _close_hits(firsts, replace(space, kernel=partial(links_only, space.kernel)), threshold)
+    links = close_hits(firsts, replace(space, kernel=partial(links_only, space.kernel)), threshold)
     linked = connected_components(links.selectExpr("id AS node", "other_id AS other"))
     known = points.select("id").join(copies.for_join(), "id", "left").selectExpr("id", "coalesce(first, id) AS node")
     placed = lookup_join(known, linked, ["node"], "left", costly=True)
@@ -117,13 +132,19 @@ def families(rows: DataFrame, space: Space, threshold: float) -> DataFrame:
     return lookup_join(members, stage(sizes), ["component"]).select("id", "family_id", "family_size")
 
 
-def _search_cells(queries: DataFrame, targets: DataFrame, cells: Cells, scoring: Scoring, longest: int) -> DataFrame:
-    """Take each query's k-th best in its promising cells as its floor, then visit what can beat it."""
+def _first_pass(queries: DataFrame, targets: DataFrame, scoring: Scoring, longest: int) -> tuple[DataFrame, DataFrame]:
+    """The hits in the promising cells, and the queries with their k-th best there as their floor."""
     first = checkpoint(merge_hits(score_cells(queries, targets, scoring), scoring, longest))
     floors = first.where("rank = k").selectExpr("id", "similarity AS kth_best")
-    raised = queries.join(floors, "id", "left").selectExpr(
-        "* EXCEPT (floor, kth_best)", "coalesce(kth_best, floor) AS floor"
-    )
+    raised = queries.join(floors, "id", "left")
+    return first, raised.selectExpr("* EXCEPT (floor, kth_best)", "coalesce(kth_best, floor) AS floor")
+
+
+def _search_terms(
+    queries: DataFrame, targets: DataFrame, cells: TermCells, scoring: Scoring, longest: int
+) -> DataFrame:
+    """Search the promising cells, then visit what can beat the result."""
+    first, raised = _first_pass(queries, targets, scoring, longest)
     first_targets = targets.orderBy("id", ascending=not scoring.high_ids_first).limit(longest + 1)
     further = score_cells(*cells.within_reach(raised, targets, first_targets), scoring)
     return merge_hits(first.unionByName(further), scoring, longest).select(*HIT_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlens.functions import vectors
+from itemlens.functions.sql import once
 from itemlens.kernels.scoring import HIT_SCHEMA, Scoring
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.ordering import top_per_group, with_offsets
@@ -21,30 +22,39 @@ from itemlens.staging import Staged, stage
 
 HIT_COLUMNS = ("id", "rank", "other_id", "similarity")
 
+# In the size of a tile, a long sparse vector counts as one more row for each so many terms.
+_TERMS_PER_ROW = 64
+
 
 def score_cells(queries: DataFrame, targets: DataFrame, scoring: Scoring) -> DataFrame:
     """Score each query against the targets that share one of its ``cells``.
 
     The rows bound for each cell are counted first. A crowded cell is cut into a grid of tiles by the
     hash of the ids, so that no tile holds much more than the limit on either side, even when a third
-    of all vectors are alike.
+    of all vectors are alike. A target is not sent to a cell where it cannot reach any query's floor.
     """
     # Without a k, every pair of a tile can be a hit, so such tiles are kept smaller.
     tile_rows = math.ceil(TILE_ROWS.of(queries.sparkSession) / (1 if "k" in queries.columns else 4))
-    rows = _both_sides(queries, targets).selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
-    counts = rows.groupBy("cell").agg(F.expr("count_if(is_query) AS queries"), F.expr("count_if(!is_query) AS targets"))
-    grids = counts.where("queries > 0 AND targets > 0").selectExpr(
+    rows = _into_cells(_both_sides(queries, targets))
+    counts = rows.groupBy("cell").agg(
+        F.expr("sum(if(is_query, load, 0)) AS queries"),
+        F.expr("sum(if(is_query, 0, load)) AS targets"),
+        F.expr("min((floor - 1e-8) / greatest(reach, 1e-8)) AS least_reach"),
+    )
+    grids = counts.where(f"least(queries, targets) > 0 OR greatest(queries, targets) > {tile_rows}").selectExpr(
         "*", f"ceil(queries / {tile_rows}) AS query_parts", f"ceil(targets / {tile_rows}) AS target_parts"
     )
     grids = stage(grids, moved="coalesce(sum(queries * target_parts + targets * query_parts), 0)")
-    layout = grids.select("cell", "query_parts", "target_parts")
+    layout = grids.select("cell", "least_reach", "query_parts", "target_parts")
     if layout.is_small:
         numbered = with_offsets(layout, ["cell"], "first_tile", weight="query_parts * target_parts")
         placed = rows.join(numbered.for_join(), "cell")
     else:
-        crowded = stage(layout.frame.where("query_parts * target_parts > 1"))
+        crowded = stage(layout.frame.where("query_parts * target_parts != 1"))
         placed = lookup_join(rows, crowded, ["cell"], "left").fillna(1, ["query_parts", "target_parts"])
         placed = placed.selectExpr("*", "hash(cell) AS first_tile")
+    is_needed = "query_parts * target_parts > 0 AND (is_query OR coalesce(reach >= least_reach, true))"
+    placed = placed.where(is_needed).drop("load", "least_reach")
     busy = min(2 * grids.spark.sparkContext.defaultParallelism, grids.rows)
     return _score_tiles(placed, scoring, max(busy, math.ceil(grids.totals["moved"] / (2 * tile_rows)), 1))
 
@@ -77,6 +87,22 @@ def _both_sides(queries: DataFrame, targets: DataFrame) -> DataFrame:
     return marked[0].unionByName(marked[1], allowMissingColumns=True)
 
 
+def _into_cells(rows: DataFrame) -> DataFrame:
+    """A row per ``cell``, with the ``reach`` (length) of what it takes there and its ``load`` on a tile.
+
+    A sparse vector is scaled to length one and takes only its terms from the cell's key on. A pair thus
+    has its true cosine in the cell of its first shared term, and a lower one in later cells.
+    """
+    if "terms" not in rows.columns:
+        return rows.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell", "1D AS reach", "1 AS load")
+    scaled = rows.selectExpr("* EXCEPT (vector)", once(vector=vectors.unit("vector")))
+    placed = scaled.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    cut = placed.withColumn("terms", F.expr("filter(terms, key -> key >= cell)"))
+    tails = cut.withColumn("vector", F.expr("slice(vector, size(vector) - size(terms) + 1, size(terms))"))
+    load = f"1 + size(terms) DIV {_TERMS_PER_ROW} AS load"
+    return tails.selectExpr("*", f"{vectors.length('vector')} AS reach", load)
+
+
 def _score_tiles(placed: DataFrame, scoring: Scoring, tasks: int) -> DataFrame:
     """A query goes to one row of its cell's grid and a target to one column, so each pair meets once."""
     grid_row = "transform(sequence(0, target_parts - 1), part -> pmod(xxhash64(id), query_parts) * target_parts + part)"

@@ -1,5 +1,6 @@
 """Exact search equals a full matrix, by every route, on vectors full of copies, ties and zeros."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -7,9 +8,11 @@ import pyarrow as pa
 import pytest
 
 from itemlens.errors import InvalidInputError
+from itemlens.kernels.blocks import Block
 from itemlens.kernels.scoring import Scoring, dense_kernel, links_only
 from itemlens.operators import recommend
-from itemlens.operators.cells import DirectionCells
+from itemlens.operators.blocks import Blocks, plan_visits
+from itemlens.operators.cells import DirectionCells, TermCells
 from itemlens.operators.search import DENSE, SPARSE, families, nearest, neighbours, similar_pairs
 from itemlens.operators.tiles import score_cells
 from itemlens.settings import TILE_ROWS
@@ -130,6 +133,65 @@ def test_close_pairs_of_clustered_vectors_need_few_cells(spark):
     assert visitors.selectExpr("avg(size(cells))").first()[0] < 5
 
 
+def test_two_blocks_get_their_lists_from_one_product():
+    points = np.random.default_rng(7).normal(size=(3_000, 6)).round(1)
+    rows = pa.table({"id": np.arange(3_000), "vector": points.tolist(), "k": [3] * 3_000, "floor": [-2.0] * 3_000})
+    one, other = (Block(part, Scoring(dense_kernel)) for part in (rows[:1_700], rows[1_700:]))
+    for host, visitor in ((one, one), (other, other), (one, other)):
+        host.meet(visitor)
+    hits = pa.Table.from_batches([one.hits(), other.hits()]).drop_columns("k")
+    assert_same_rows(hits, top_k(cosines(points, points), 3))
+
+
+def planned_meetings(tight, points, space, *attributes):
+    """The number of blocks, the pairs of them that are scored, and how many blocks are sent to a task."""
+    rows = stage(as_rows(tight, points, DENSE).selectExpr("*", "3 AS k", "-2D AS floor", *attributes))
+    placed = rows.derive(DirectionCells.fit(rows, 10).promising(rows.frame))
+    blocks = Blocks.pack(placed, Scoring(dense_kernel, barring=space.barring), space.routing, is_offering=True)
+    visits = plan_visits(blocks, blocks)
+    pairs = [frozenset((visit.block, host)) for visit in visits.frame.collect() for host in visit.meets]
+    return len(blocks), pairs, visits.rows
+
+
+def test_each_pair_of_blocks_is_scored_once_and_far_fewer_blocks_move(tight):
+    blocks, pairs, moved = planned_meetings(tight, np.random.default_rng(8).normal(size=(2_000, 32)), DENSE)
+    assert len(pairs) == len(set(pairs)) == blocks * (blocks - 1) // 2
+    assert moved < 3 * blocks * math.sqrt(tight.sparkContext.defaultParallelism)
+
+
+def test_substitutes_meet_only_blocks_of_their_class_and_level(tight):
+    attributes = "string(id % 2) AS voc", "double(id) AS level", "20D AS tolerance"
+    points = np.random.default_rng(9).normal(size=(1_000, 32))
+    blocks, pairs, _ = planned_meetings(tight, points, recommend.FITTING, *attributes)
+    assert len(pairs) < 3 * blocks < blocks * (blocks - 1) / 4
+
+
+@pytest.fixture(scope="module")
+def with_long_texts():
+    """Short texts and two of 4,000 terms, as term counts and as rows with a cell for each term."""
+    points = np.random.default_rng(10).poisson(0.002, size=(100, 4_000)).astype(float)
+    points[:2] += 1
+    return points, [(i, (16 * np.flatnonzero(row)).tolist(), row[row > 0].tolist()) for i, row in enumerate(points)]
+
+
+def test_long_texts_are_searched_exactly(tight, with_long_texts):
+    points, rows = with_long_texts
+    found = neighbours(frame(tight, rows, "id bigint, terms array<bigint>, vector array<double>"), SPARSE, 4)
+    assert_same_rows(found, top_k(cosines(points, points), 4))
+
+
+def test_a_long_text_is_not_sent_once_per_term(spark, with_long_texts):
+    def values_received(queries, targets, k, floor):
+        count = sum(len(terms) for side in (queries, targets) for terms in side["terms"])
+        yield np.array([0]), np.array([0]), np.array([count / 1e6])
+
+    points, rows = with_long_texts
+    rows = frame(spark, rows, "id bigint, terms array<bigint>, vector array<double>")
+    queries, targets = TermCells(16).for_pairs(rows, 0.01)
+    tiles = score_cells(queries.selectExpr("*", "0D AS floor"), targets, Scoring(values_received, skip_self=False))
+    assert 1e6 * sum(tiles.toArrow()["similarity"].to_pylist()) < 4 * np.count_nonzero(points)
+
+
 def test_a_threshold_that_every_pair_meets_is_refused(spark):
     with pytest.raises(InvalidInputError, match="threshold"):
         similar_pairs(as_rows(spark, dense_points(), DENSE), DENSE, 0)
