@@ -6,11 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from itemlens.operators.approximate import approximate_pairs
 from itemlens.operators.cells import hash_sample
 from itemlens.plans import approximate, recommendation_sql, similarity_sql, vectors, vectors_sql
+from itemlens.settings import TILE_ROWS
 from itemlens.staging import stage
 from tests import brute_force
-from tests.support import rows_of, runs_on_both
+from tests.support import frame, rows_of, runs_on_both
 
 
 def lists_by(table, owner):
@@ -71,6 +73,17 @@ def test_close_pairs(result, all_cosines):
     assert len(result) == len(found) >= 0.97 * len(close)
 
 
+@pytest.mark.parametrize("tile_rows", [4_096, 32_768])
+def test_close_pairs_are_found_where_few_items_have_a_partner(spark, tile_rows):
+    session, random = spark.newSession(), np.random.default_rng(0)
+    session.conf.set(TILE_ROWS.key, str(tile_rows))
+    points = random.normal(size=(12_000, 64))
+    points[1:100:2] = points[:100:2] + 0.5 * random.normal(size=(50, 64))
+    close = {pair[:2] for pair in brute_force.close_pairs(brute_force.cosines(points[:100], points[:100]), 0.85)}
+    found = approximate_pairs(frame(session, enumerate(points.tolist()), "id bigint, vector array<double>"), 0.85)
+    assert len(close) > 40 and len(close & set(rows_of(found.drop("similarity")))) >= 0.95 * len(close)
+
+
 @runs_on_both(approximate.approx_similarity_quantiles)
 def test_quantiles(result, all_cosines):
     population = all_cosines[1][np.triu_indices(len(all_cosines[0]), 1)].round(9)
