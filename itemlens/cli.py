@@ -14,15 +14,15 @@ from itemlens.catalogue import Catalogue
 from itemlens.conventions import LEVEL_TOLERANCE, REPRESENTATIONS, TOP_K
 from itemlens.errors import ItemlensError
 from itemlens.operators import page_tables
-from itemlens.operators.encoders import Encoder, HashedEncoder, WordVectorEncoder
+from itemlens.operators.encoders import Encoder, WordVectorEncoder
 from itemlens.operators.links import DEFAULT_SITE, Site
-from itemlens.operators.term_vectors import TermVectors, as_texts, choose_text_column
 from itemlens.operators.text_preparation import Lexicon
 from itemlens.operators.text_search import distinct_phrases
-from itemlens.plans import ingest
+from itemlens.plans import csv_exchange, ingest
 from itemlens.plans.text import run_preprocessing
 from itemlens.plans.vector_run import VectorRun, run_vectors, saved_hits
 from itemlens.session import get_session
+from itemlens.settings import STORED_WIDTH
 from itemlens.sources import filesystem
 from itemlens.sources.files import read_dataset, read_saved_pages
 from itemlens.sources.formats import CSV, PARQUET
@@ -49,6 +49,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     job = jobs()[args.job]
     offered = {"output_dir": args.output_dir, "schedule": Schedule(args.interval), "site": _site(args)}
     accepted = inspect.signature(job).parameters
+    if "model" in accepted:
+        offered["model"] = models.sentence_transformer(args.model_name)
+    if args.vector_width:
+        spark.conf.set(STORED_WIDTH.key, str(args.vector_width))
     result = job(spark, args.data_dir, **{name: value for name, value in offered.items() if name in accepted})
     return Table(spark, args.result).replace(result).read() if args.result else result
 
@@ -65,6 +69,16 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.save_extraction(extraction, Outputs(spark, args.output_dir))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return csv_exchange.load_catalogue(args.files, Outputs(spark, args.output_dir))
+
+
+def _substitutes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    outputs = Outputs(spark, args.output_dir)
+    found = csv_exchange.substitutes_from_csv(args.files, outputs, encoder=_encoder(spark, args))
+    return outputs.table("substitutes").replace(found).read()
+
+
 def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     words = read_dataset(spark, args.lexicon) if args.lexicon else Lexicon.portuguese(spark).words
     lexicon = Lexicon(words, args.suffix_rules and read_dataset(spark, args.suffix_rules), args.stopwords)
@@ -103,14 +117,14 @@ def _site(args: argparse.Namespace) -> Site:
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder | None:
     if args.word_vectors:
         return WordVectorEncoder(read_dataset(spark, args.word_vectors), width=args.width)
-    if args.hashed:
-        items = read_dataset(spark, args.dataset, args.id_col)
-        return HashedEncoder(TermVectors.fit(as_texts(items, args.id_col, choose_text_column(items, args.text_col))))
     return models.sentence_transformer(args.model_name) if args.model_name else None
 
 
 def _catalogue(spark: SparkSession, args: argparse.Namespace) -> Catalogue:
     run = VectorRun(args.text_col, args.id_col, [args.method], _encoder(spark, args))
+    if args.exports_dir:
+        items = read_dataset(spark, args.dataset, args.id_col)
+        return Catalogue.from_exports(items, args.exports_dir, run.encoder, args.id_col)
     return Catalogue.open(spark, args.dataset, args.vectors_dir, run)
 
 
@@ -126,12 +140,13 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups["vectors"].add_argument("--width", type=int, default=64, help="numbers per word vector")
     encoders = groups["vectors"].add_mutually_exclusive_group()
     encoders.add_argument("--word-vectors", help="a Parquet table of word, word_vector for dense vectors")
-    encoders.add_argument("--hashed", action="store_true", help="fold TF-IDF into dense vectors, with no model")
+    encoders.add_argument("--hashed", action="store_true", help="fold TF-IDF into dense vectors (the default)")
     encoders.add_argument(
         "--model-name", nargs="?", const=models.MULTILINGUAL_SENTENCE_MODEL, help="a sentence model for dense vectors"
     )
 
     groups["catalogue"].add_argument("--vectors-dir", help="stored vectors; computed on the fly if incomplete")
+    groups["catalogue"].add_argument("--exports-dir", help="semicolon matrices to take the vectors from instead")
     groups["catalogue"].add_argument("--method", default="dense", help="dense, tfidf or bow")
     return groups
 
@@ -152,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where the job stores its tables; give the same one to resume")
     run.add_argument("--result", help="a folder to store the job's result in")
+    run.add_argument("--vector-width", type=int, help="numbers per stored vector; default: 64")
+    run.add_argument("--model-name", default=models.MULTILINGUAL_SENTENCE_MODEL, help="for jobs that need a model")
     run.add_argument("--interval", help="keep a streaming job running, with a batch this often, e.g. '1 minute'")
 
     links = command("links", _links, "collect category links from saved index pages", "site")
@@ -163,6 +180,11 @@ def _parser() -> argparse.ArgumentParser:
     for stage in (links, extract):
         stage.add_argument("--pages", required=True, help="a folder of files named <percent-encoded url>.html")
 
+    load = command("load", _load, "unite CSV files with differing headers into one typed catalogue")
+    substitutes = command("substitutes", _substitutes, "go from CSV files to substitutes for every name", "vectors")
+    for stage in (load, substitutes):
+        stage.add_argument("--files", required=True, help="a folder of CSV files")
+
     preprocess = command("preprocess", _preprocess, "add the six text columns to an item table", "dataset")
     preprocess.add_argument("--output", required=True)
     preprocess.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -180,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--clusters", type=int, help="default: 3 to 6, by the number of items")
     for stage in (vectorize, analyze):
         stage.add_argument("--threshold", type=float, help="the least cosine of a close pair")
-    for stage in (links, extract, vectorize, analyze):
+    for stage in (links, extract, load, substitutes, vectorize, analyze):
         stage.add_argument("--output-dir", required=True)
 
     ask = command("recommend", _recommend, "answer one request", "dataset", "vectors", "catalogue")
@@ -194,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the start of its result."""
+    """Run one command. An answer to a question is shown in full, and of any other result the start."""
     args = _parser().parse_args(argv)
     if args.action is None:
         for name, job in sorted(jobs().items()):
@@ -207,4 +229,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ItemlensError as error:
         raise SystemExit(f"itemlens: {error}") from error
     if result is not None:
-        result.show(50, truncate=60)
+        result.show(getattr(args, "top_k", None) or 50, truncate=60)

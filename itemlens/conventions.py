@@ -2,7 +2,7 @@
 
 from itemlens.errors import InvalidInputError
 
-# Numbers per stored sentence vector and per lexicon word vector.
+# Numbers per stored sentence vector and per lexicon word vector, unless the session sets another width.
 VECTOR_WIDTH = 64
 
 # The columns of an item row that say where it came from rather than what it is.

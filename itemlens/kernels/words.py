@@ -54,6 +54,14 @@ def summed_word_vectors(texts: pa.Array, words: pa.Array, by_dimension: np.ndarr
     return sums.T, np.bincount(owners, minlength=len(texts))
 
 
+def weighted_lengths(texts: pa.Array, counts: pa.Array, words: pa.ChunkedArray, weights: np.ndarray) -> np.ndarray:
+    """For each list of distinct words, the Euclidean length of count times weight over those in ``words``."""
+    places = pc.index_in(texts.flatten(), words).fill_null(-1).to_numpy()
+    values = np.append(weights, 0)[places] * counts.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(texts)), np.diff(texts.offsets.to_numpy()))
+    return np.sqrt(np.bincount(owners, values * values, len(texts)))
+
+
 def summed_passages(texts: list[str], model: SentenceModel, passage_words: int, batch_size: int) -> np.ndarray:
     """For each text, the model's vectors of its passages, weighted by their words. A blank text sums to zero."""
     passages = [

@@ -4,8 +4,6 @@ import importlib
 from collections.abc import Callable
 from types import ModuleType
 
-import numpy as np
-
 from itemlens.errors import SetupError
 from itemlens.kernels.words import SentenceModel
 from itemlens.operators.encoders import ModelEncoder
@@ -43,18 +41,3 @@ def spacy_tagger(name: str = PORTUGUESE_TAGGER) -> Callable[[], Tagger]:
         return lambda texts: ([(word.text, word.lemma_) for word in tagged] for tagged in language.pipe(texts))
 
     return load
-
-
-def character_trigrams(bits: int = 7) -> ModelEncoder:
-    """A stand-in that needs no files: signed counts of hashed three-letter sequences, ``2 ** bits`` wide.
-
-    It works in any script but captures spelling only, not meaning.
-    """
-
-    def encode(sentence: str) -> np.ndarray:
-        letters = np.frombuffer(f" {sentence.lower()} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
-        mixed = (letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:]) * np.uint64(0x9E3779B97F4A7C15)
-        counts = np.bincount((mixed >> (63 - bits)).astype(np.intp), minlength=2 << bits)
-        return counts[0::2] - counts[1::2]
-
-    return ModelEncoder(lambda: lambda sentences: np.array(list(map(encode, sentences))), "character-trigrams")

@@ -1,6 +1,7 @@
 """What the columns of a wide, all-text item table hold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,14 +17,27 @@ def page_columns(items: DataFrame, id_column: str) -> list[str]:
     return [name for name in items.columns if name not in (id_column, *PROVENANCE_COLUMNS)]
 
 
+def storable_names(
+    names: Sequence[str], taken: Sequence[str] = (), fold: Callable[[str], str] = str.lower
+) -> list[str]:
+    """The names, each with the first suffix of none, ``.1``, ``.2`` that sets it apart. Spark ignores case in this."""
+    used, unique = set(map(fold, taken)), []
+    for name in names:
+        options = (f"{name}.{number}" if number else name for number in count())
+        unique.append(next(option for option in options if fold(option) not in used))
+        used.add(fold(unique[-1]))
+    return unique
+
+
 def column_cells(items: DataFrame, columns: Sequence[str], *carry: str) -> DataFrame:
-    """The ``carry`` columns, ``position`` among ``columns`` and ``cell`` for each cell that is not null."""
-    return items.selectExpr(*carry, f"posexplode({array_of(columns)}) AS (position, cell)").where("cell IS NOT NULL")
+    """The ``carry`` columns, ``position`` among ``columns`` and the text of each ``cell`` that is not null."""
+    texts = ", ".join(f"string({quoted(name)})" for name in columns) or "string(NULL)"
+    return items.selectExpr(*carry, f"posexplode(array({texts})) AS (position, cell)").where("cell IS NOT NULL")
 
 
 def name_at_position(columns: Sequence[str]) -> str:
     """SQL that turns the ``position`` of ``column_cells`` into ``column_name``."""
-    return f"array({literals(columns)})[position] AS column_name"
+    return f"string(array({literals(columns)})[position]) AS column_name"
 
 
 def text_columns(items: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -95,9 +109,13 @@ def with_inferred_types(items: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column in column_types(items, columns).where("inferred_type != 'string'").collect():
         fits = column.inferred_type == "integer" and max(-column.min_number, column.max_number) < 2**63
         casts[column.column_name] = "bigint" if fits else "double"
+    return with_types(items, dict.fromkeys(columns, "string") | casts)
+
+
+def with_types(items: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns these SQL types, with missing cells null."""
 
     def typed(name: str) -> str:
-        value = f"nullif({text.or_empty(quoted(name))}, '')"
-        return f"try_cast({value} AS {casts.get(name, 'string')}) AS {quoted(name)}"
+        return f"try_cast(nullif({text.or_empty(quoted(name))}, '') AS {types[name]}) AS {quoted(name)}"
 
-    return items.selectExpr(*(typed(name) if name in columns else quoted(name) for name in items.columns))
+    return items.selectExpr(*(typed(name) if name in types else quoted(name) for name in items.columns))

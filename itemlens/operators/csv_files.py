@@ -1,11 +1,22 @@
 """Delivered CSV files, one whole file per row of ``file_id, csv_text``, each with its own header."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from itemlens.conventions import PROVENANCE_COLUMNS
-from itemlens.functions import delimited, text
+from itemlens.functions import attributes, delimited, text
 from itemlens.functions.sql import literals, once
-from itemlens.staging import Staged
+from itemlens.operators.ordering import with_offsets
+from itemlens.staging import Staged, checkpoint, concurrently, stage
+
+
+class UnitedFiles(NamedTuple):
+    """``item_no, file_id, cells`` with a map of each item's filled cells, and the SQL type of every column."""
+
+    items: DataFrame
+    types: dict[str, str]
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -50,3 +61,27 @@ def file_records(parsed: Staged) -> DataFrame:
     fields = f"transform(column_names, (_, i) -> {text.or_empty('get(record, i)')}) AS fields"
     dealt = parsed.balance(records, "file_id", "place")
     return dealt.selectExpr("* EXCEPT (place, record)", "place + 1 AS record_no", fields)
+
+
+def unite(parsed: Staged) -> UnitedFiles:
+    """All records as items, numbered from 0 by file and record, with columns in order of first appearance.
+
+    A column is ``bigint`` if all its filled cells are whole numbers that fit, ``double`` if all are
+    numbers, and otherwise ``string``.
+    """
+    sizes = stage(parsed.frame.where("size(records) > 0").selectExpr("file_id", "size(records) AS records"))
+    starts = with_offsets(sizes, ["file_id"], "first_item", "records").select("file_id", "first_item")
+    cells = "map_filter(map_from_arrays(column_names, fields), (_, cell) -> cell != '') AS cells"
+    numbered = file_records(parsed).join(starts.for_join(), "file_id")
+    items = checkpoint(numbered.selectExpr("first_item + record_no - 1 AS item_no", "file_id", cells))
+
+    kind = f"""CASE
+        WHEN {attributes.number("cell")} IS NULL THEN 'string'
+        WHEN try_cast(cell AS bigint) IS NULL THEN 'double'
+        ELSE 'bigint' END"""
+    # The wider type also has the later name.
+    widest = items.selectExpr("explode(cells) AS (name, cell)").groupBy("name").agg(F.expr(f"max({kind})"))
+    headers = parsed.frame.selectExpr("file_id", "posexplode(column_names) AS (place, name)")
+    firsts = headers.groupBy("name").agg(F.expr("min(struct(file_id, place)) AS first")).select("first", "name")
+    types, order = concurrently(parsed.spark, lambda: dict(widest.collect()), lambda: sorted(firsts.collect()))
+    return UnitedFiles(items, {name: types.get(name, "string") for _, name in order})

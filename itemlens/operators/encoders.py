@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
@@ -20,7 +20,7 @@ from itemlens.kernels.rows import as_lists, flattened, unit_rows
 from itemlens.kernels.words import SentenceModel, summed_passages, summed_word_vectors
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.term_vectors import TermVectors, count_terms
-from itemlens.settings import DICTIONARY_ROWS
+from itemlens.settings import DICTIONARY_ROWS, STORED_WIDTH
 from itemlens.staging import checkpoint, collect_at_most, stage
 
 
@@ -42,9 +42,10 @@ class WordVectorEncoder:
         self,
         word_vectors: DataFrame,
         name: str = "lexicon-word-vectors",
-        width: int = VECTOR_WIDTH,
+        width: int | None = None,
         split: Callable[[str], str] = text.words,
     ):
+        width = width or STORED_WIDTH.of(word_vectors.sparkSession)
         self.word_vectors = word_vectors.where(vectors.is_usable("word_vector", width)).select("word", "word_vector")
         self.name = name
         self.width = width
@@ -97,9 +98,12 @@ class HashedEncoder:
 
     def encode(self, texts: DataFrame) -> DataFrame:
         counted = checkpoint(count_terms(texts))
-        parts = replace(self.model, corpus=counted).hashed(self.buckets).groupBy("id")
-        filled = parts.agg(F.expr("map_from_entries(collect_list(struct(dim, component))) AS _filled"))
-        vector = f"transform(sequence(0, {self.buckets - 1}), dim -> coalesce(_filled[dim], 0D)) AS vector"
+        parts = self.model.applied_to(counted).hashed(self.buckets).groupBy("id")
+        filled = parts.agg(F.expr("sort_array(collect_list(struct(dim, component))) AS _filled"))
+        zeros_before = "array_repeat(0D, part.dim - coalesce(get(_filled, i - 1).dim, -1) - 1)"
+        start = f"flatten(transform(_filled, (part, i) -> concat({zeros_before}, array(part.component))))"
+        padded = f"concat(coalesce({start}, array()), array_repeat(0D, {self.buckets}))"
+        vector = f"slice({padded}, 1, {self.buckets}) AS vector"
         return counted.drop("terms").join(filled, "id", "left").selectExpr("* EXCEPT (_filled)", vector)
 
 

@@ -10,22 +10,34 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import vectors
 from itemlens.kernels.rows import DenseRows, Rows, SparseRows, as_lists
+from itemlens.operators.directions import Directions, SpreadDirections
+from itemlens.operators.joins import lookup_join
 from itemlens.operators.ordering import with_offsets
 from itemlens.operators.term_vectors import TERM_VALUES, TermVectors
-from itemlens.settings import BROADCAST_BYTES, MODEL_COLUMNS
+from itemlens.settings import BROADCAST_BYTES
 from itemlens.staging import Staged, stage
 
+# Given a batch's dot products with some directions and its squared lengths, gives something for each row.
+type FromDots[T] = Callable[[np.ndarray, np.ndarray], T]
+
+_ENTRIES = "inline_outer(arrays_zip(terms, vector)) AS (key, value)"
+
+# About how many directions a model sends to the tasks in one pass.
+_DIRECTIONS_PER_PASS = 16
+
 
 @dataclass(frozen=True)
 class ItemMatrix:
     """Checkpointed rows of ``id, squared_length`` and a dense or sparse vector of ``width`` columns.
 
     Tasks see a batch of rows and their squared lengths. Only sums over rows, whose size depends on
-    the width and not on the number of rows, ever come back from them.
+    the width and not on the number of rows, ever come back from them. If even those would be too
+    large, as over a large vocabulary, models stay in the cluster and are applied by joins.
     """
 
     points: Staged
@@ -40,29 +52,12 @@ class ItemMatrix:
 
     @classmethod
     def sparse(cls, model: TermVectors, method: str) -> ItemMatrix:
-        """Raw counts (``bow``) or unit-length weights (``tfidf``), with a column for each kept term.
-
-        Beyond the model size limit, the more frequent terms keep half of the columns and the rest
-        share the other half. That is an orthogonal projection: no term is dropped, and directions
-        found in the folded space are unit directions over all terms.
-        """
-        count = model.vocabulary.rows
-        width = max(min(count, MODEL_COLUMNS.of(model.vocabulary.spark)), 2)
-        own = width // 2
-        shared = width - own
-        column = f"if(place < {own}, place, {own} + (place - {own}) % {shared})"
-        sharers = f"if(place < {own}, 1, ceil(({count} - {column}) / {shared}))"
-        ranked = with_offsets(model.vocabulary, ["-df", "term"], "place")
-        keyed = ranked.select("term", "idf", f"{column} AS key", f"1 / sqrt({sharers}) AS share")
-        packed = model.packed(keyed, raw=TERM_VALUES[method], shares="share")
-        scaled = packed.selectExpr("*", f"{vectors.unit('raw') if method == 'tfidf' else 'raw'} AS unfolded")
-        folded = scaled.selectExpr(
-            "id",
-            "terms",
-            "zip_with(unfolded, shares, (value, share) -> value * share) AS vector",
-            f"{vectors.squared_length('unfolded')} AS squared_length",
-        )
-        return cls(stage(folded, energy="sum(squared_length)"), width)
+        """Raw counts (``bow``) or unit-length weights (``tfidf``), with a column for each kept term."""
+        keyed = with_offsets(model.vocabulary, ["-df", "term"], "key")
+        packed = model.packed(keyed, raw=TERM_VALUES[method])
+        scaled = packed.selectExpr("id", "terms", f"{vectors.unit('raw') if method == 'tfidf' else 'raw'} AS vector")
+        sized = scaled.selectExpr("*", f"{vectors.squared_length('vector')} AS squared_length")
+        return cls(stage(sized, energy="sum(squared_length)"), max(model.vocabulary.rows, 2))
 
     @property
     def height(self) -> int:
@@ -104,6 +99,44 @@ class ItemMatrix:
             sums = sums.repartition(partitions).mapInArrow(_adder(_sum_of_totals), "total binary")
         return sum((np.frombuffer(total).reshape(shape) for (total,) in sums.collect()), np.zeros(shape))
 
+    def directions(self, components: Callable[[np.ndarray], np.ndarray]) -> Directions:
+        """Directions from their components (direction, column) for given column numbers; in memory if that is small."""
+        spark = self.points.spark
+        if self.is_sparse and 8 * self.width * _DIRECTIONS_PER_PASS > BROADCAST_BYTES.of(spark):
+            return SpreadDirections.of(spark, self.width, components)
+        return components(np.arange(self.width))
+
+    def place(self, directions: Directions, compute: FromDots[Mapping[str, np.ndarray]], schema: str) -> DataFrame:
+        """``id`` and the columns that ``compute`` derives from each row's dot products with the directions."""
+        if isinstance(directions, SpreadDirections):
+            return self._dots(directions).map(lambda dots, squares: compute(dots.values, squares), schema)
+        return self.map(lambda rows, squares: compute(rows.dots(directions), squares), schema)
+
+    def mix(self, directions: Directions, weigh: FromDots[np.ndarray], count: int) -> tuple[Directions, np.ndarray]:
+        """For each of ``count`` weights that ``weigh`` gives a row: the weighted sum of all rows, and its total."""
+        if isinstance(directions, np.ndarray):
+
+            def summarise(rows: Rows, squared_lengths: np.ndarray) -> np.ndarray:
+                weights = weigh(rows.dots(directions), squared_lengths)
+                return np.column_stack([rows.mixtures(weights), weights.sum(axis=0)])
+
+            totals = self.total(summarise, (count, self.width + 1))
+            return totals[:, :-1], totals[:, -1]
+
+        weighted = self.place(directions, lambda *batch: {"weights": weigh(*batch)}, "weights array<double>")
+        weighted = stage(weighted, weights=vectors.weighted_sum("weights", "1", count))
+        entries = self.points.frame.join(weighted.for_join(), "id").selectExpr("weights", _ENTRIES)
+        sums = entries.where("key IS NOT NULL").groupBy("key")
+        lines = sums.agg(F.expr(f"{vectors.weighted_sum('weights', 'value', count)} AS line"))
+        return SpreadDirections(lines, count), np.array(weighted.totals["weights"])
+
+    def _dots(self, directions: SpreadDirections) -> ItemMatrix:
+        """Each row's dot products with the directions, as a dense matrix that keeps the squared lengths."""
+        entries = self.points.frame.selectExpr("id", "squared_length", _ENTRIES)
+        products = lookup_join(entries, stage(directions.frame), ["key"], "left").groupBy("id", "squared_length")
+        dots = f"transform({vectors.weighted_sum('line', 'value', len(directions))}, x -> coalesce(x, 0D)) AS vector"
+        return ItemMatrix(self.points.derive(products.agg(F.expr(dots))), len(directions))
+
     def weighted_sample(self, count: int, seed: int) -> tuple[Rows, np.ndarray, np.ndarray]:
         """About ``count`` rows, their squared lengths, and how many rows each stands for.
 

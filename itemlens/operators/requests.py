@@ -76,8 +76,8 @@ def item_details(
     return items.selectExpr(f"bigint({quoted(id_column)}) AS id", *shown)
 
 
-def distinct_requests(requests: DataFrame, condition: str = "true") -> Staged:
-    """Each request that meets ``condition`` once, with its defaults filled in.
+def distinct_requests(requests: DataFrame, condition: str = "true", *carry: str) -> Staged:
+    """Each request that meets ``condition`` once, with its defaults filled in and any ``carry`` columns.
 
     ``wanted`` is the number of answers asked for and ``depth`` the number of nearest items to look at.
     """
@@ -90,6 +90,7 @@ def distinct_requests(requests: DataFrame, condition: str = "true") -> Staged:
         f"{wanted} AS wanted",
         f"{wanted} * if(kind <=> 'substitutes', {CANDIDATES_PER_SUBSTITUTE}, 1) AS depth",
         f"coalesce(lvl_tolerance, {LEVEL_TOLERANCE}) AS tolerance",
+        *carry,
     )
     return stage(filled.where(condition).distinct(), substitutes="count_if(kind = 'substitutes')")
 

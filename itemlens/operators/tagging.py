@@ -26,6 +26,9 @@ _SETTING = ("token", "previous", "next")
 # How much likelier an inflection is when the lemma it leads to is a known word.
 _KNOWN_LEMMA_ODDS = 20
 
+# The odds, before any context, of a reading that the lexicon only implies against one that it lists.
+_UNLISTED_READING_ODDS = 0.75
+
 # Sightings that a neighbour needs before it counts for much.
 _CONTEXT_SMOOTHING = 5
 
@@ -33,9 +36,10 @@ _CONTEXT_SMOOTHING = 5
 def lemmas_in_context(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Lemmatise with a naive Bayes tagger that the lexicon's words train on these texts.
 
-    A tag is an inflection: the ending to remove and the one to add. A word with a lexicon lemma keeps
-    it. Any other word takes the inflection that best fits its own ending and those of its two
-    neighbours, so the same word can have different lemmas in different places.
+    A tag is an inflection: the ending to remove and the one to add. A listed word's readings are its
+    lexicon lemmas, and the word itself if it is also the lemma of another; any other word's are those
+    that its ending suggests. The endings of its two neighbours choose among them, so the same word
+    can have different lemmas in different places.
     """
     split = checkpoint(texts.selectExpr("id", "text", f"{text.tokens('text')} AS tokens"))
     neighbour = f"right(coalesce(get(tokens, place + %d), ''), {_CONTEXT_LETTERS})"
@@ -82,7 +86,8 @@ def lemmas_from_model(texts: DataFrame, lexicon: Lexicon, load: Callable[[], Tag
 
 
 def _kept_words(uses: DataFrame, lexicon: Lexicon) -> Staged:
-    return stage(lexicon.look_up(uses.select("token").distinct()).where("NOT is_stopword").select("token"))
+    described = lexicon.look_up(uses.select("token").distinct())
+    return stage(described.where("NOT is_stopword").select("token").distinct())
 
 
 def _inflections(words: DataFrame) -> DataFrame:
@@ -116,7 +121,10 @@ def _candidates(words: Staged, examples: Staged) -> Staged:
     guessed = summed.join(known_lemmas, "lemma", "left").selectExpr(
         "token", "lemma", "removed", "added", "ln(vote * coalesce(odds, 1)) AS prior"
     )
-    return stage(guessed.union(examples.frame.selectExpr("*", "0D")))
+    base_forms = examples.frame.select("token").intersect(examples.frame.select("lemma"))
+    uninflected = base_forms.selectExpr("token", "token", "''", "''").subtract(examples.frame)
+    listed = examples.frame.selectExpr("*", "0D").union(uninflected.selectExpr("*", f"ln({_UNLISTED_READING_ODDS})"))
+    return stage(guessed.union(listed))
 
 
 def _context_evidence(uses: DataFrame, examples: Staged) -> Staged:

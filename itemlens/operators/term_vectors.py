@@ -10,6 +10,7 @@ import math
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -17,6 +18,7 @@ from pyspark.sql.types import ArrayType
 from itemlens.errors import InvalidInputError
 from itemlens.functions import text, vectors
 from itemlens.functions.sql import once, quoted
+from itemlens.kernels.words import weighted_lengths
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.ordering import top_per_group, with_offsets
 from itemlens.staging import Staged, stage
@@ -82,13 +84,15 @@ class TermVectors:
     corpus: DataFrame
     vocabulary: Staged
     documents: int
+    is_fitted_corpus: bool = False
 
     @classmethod
     def fit(cls, texts: DataFrame, pruning: Pruning = DEFAULT_PRUNING) -> TermVectors:
         """Tokenise ``id, text`` once and build the vocabulary. Texts without terms count as documents."""
         corpus = stage(count_terms(texts))
         kept = document_frequencies(corpus.frame).where(pruning.keeps("df", corpus.rows))
-        return cls(corpus.frame, stage(kept.selectExpr("*", f"{idf('df', corpus.rows)} AS idf")), corpus.rows)
+        vocabulary = stage(kept.selectExpr("*", f"{idf('df', corpus.rows)} AS idf"))
+        return cls(corpus.frame, vocabulary, corpus.rows, is_fitted_corpus=True)
 
     def require_terms(self) -> TermVectors:
         """Stop with a clear error if pruning left nothing."""
@@ -102,23 +106,47 @@ class TermVectors:
         """Add ``term_idx``, the place of each term in code-point order, to the vocabulary."""
         return replace(self, vocabulary=with_offsets(self.vocabulary, ["term"], "term_idx"))
 
+    def applied_to(self, corpus: DataFrame) -> TermVectors:
+        """This vocabulary with another counted corpus."""
+        return replace(self, corpus=corpus, is_fitted_corpus=False)
+
     def counts(self) -> DataFrame:
         """One row per document and kept term, with ``term_count`` and the vocabulary's columns."""
-        return lookup_join(self.corpus.selectExpr("* EXCEPT (terms)", "inline(terms)"), self.vocabulary, ["term"])
+        return self._look_up(self.corpus.selectExpr("* EXCEPT (terms)", "inline(terms)"), self.vocabulary)
 
     def weights(self) -> DataFrame:
-        """``counts`` with ``weight``, the TF-IDF value once each document is scaled to length one."""
+        """``counts`` with ``weight``, the TF-IDF value once each document is scaled to length one.
+
+        Under a broadcast vocabulary, a document's length is found within its row and nothing is shuffled.
+        """
+        if not self.vocabulary.is_small:
+            return self._weights_by_window()
+        listed = self.vocabulary.frame.select("term", "idf").toArrow()
+        shared = self.vocabulary.spark.sparkContext.broadcast((listed["term"], listed["idf"].to_numpy()))
+
+        @F.arrow_udf("double")
+        def length(terms: pa.Array, counts: pa.Array) -> pa.Array:
+            return pa.array(weighted_lengths(terms, counts, *shared.value))
+
+        measured = replace(self, corpus=self.corpus.withColumn("_length", length("terms.term", "terms.term_count")))
+        return measured.counts().selectExpr("* EXCEPT (_length)", f"{TERM_VALUES['tfidf']} / _length AS weight")
+
+    def _weights_by_window(self) -> DataFrame:
         value = TERM_VALUES["tfidf"]
         length = f"sqrt(sum(pow({value}, 2)) OVER (PARTITION BY id))"
         return self.counts().selectExpr("*", f"{value} / {length} AS weight")
 
+    def _look_up(self, uses: DataFrame, vocabulary: Staged, how: str = "inner") -> DataFrame:
+        knows_hot_terms = self.is_fitted_corpus and "df" in vocabulary.frame.columns
+        return lookup_join(uses, vocabulary, ["term"], how, uses="df" if knows_hot_terms else None)
+
     def packed(self, keyed_vocabulary: Staged, **values: str) -> DataFrame:
         """One row per document, even an empty one, with its kept terms as parallel arrays.
 
         ``terms`` holds the vocabulary's whole-number ``key`` in ascending order; each of ``values`` is
         an expression over ``term_count`` and the vocabulary's columns.
         """
-        uses = lookup_join(self.corpus.selectExpr("id", "inline_outer(terms)"), keyed_vocabulary, ["term"], "left")
+        uses = self._look_up(self.corpus.selectExpr("id", "inline_outer(terms)"), keyed_vocabulary, "left")
         entry = f"struct(key, {', '.join(f'{sql} AS {name}' for name, sql in values.items())})"
         lists = uses.groupBy("id").agg(F.expr(f"sort_array(collect_list(if(key IS NULL, NULL, {entry}))) AS entries"))
         return lists.selectExpr("id", "entries.key AS terms", *(f"entries.{name} AS {name}" for name in values))
@@ -139,7 +167,8 @@ class TermVectors:
             f"int(bigint(conv(left(md5(term), 8), 16, 10)) % {buckets}) AS dim",
             "1 - 2 * (int(conv(substr(md5(term), 9, 1), 16, 10)) % 2) AS sign",
         )
-        weights = replace(self, vocabulary=placed).weights()
+        # The sums by bucket need the same shuffle as the window, so here it costs nothing.
+        weights = replace(self, vocabulary=placed)._weights_by_window()
         sums = weights.groupBy("id", "dim").agg(F.expr("sum(sign * weight) AS total"))
         scaled = "total / sqrt(sum(total * total) OVER (PARTITION BY id)) AS component"
         return sums.where("abs(total) >= 1e-9").selectExpr("id", "dim", scaled)

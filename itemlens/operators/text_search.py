@@ -1,7 +1,5 @@
 """Free-text search. A phrase is ``id, text, phrase, k, uses``; a query is a phrase with its vector."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +37,7 @@ def dense_queries(phrases: DataFrame, encoder: Encoder) -> Staged:
 def tfidf_queries(phrases: DataFrame, model: TermVectors) -> Staged:
     """The phrases that have a kept term, with their vectors in the catalogue's vocabulary."""
     counted = checkpoint(count_terms(phrases))
-    encoded = sparse_vectors(replace(model, corpus=counted).for_search(), "tfidf")
+    encoded = sparse_vectors(model.applied_to(counted).for_search(), "tfidf")
     return stage(encoded.where("size(terms) > 0").join(counted.drop("terms"), "id"), longest="max(k)")
 
 

@@ -7,18 +7,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemlens.conventions import CLOSE_SIMILARITY
+from itemlens.functions import vectors
 from itemlens.operators import clustering, projection
 from itemlens.operators.matrix import ItemMatrix
-from itemlens.operators.search import DENSE, similar_pairs
+from itemlens.operators.search import DENSE, neighbours, similar_pairs
 from itemlens.plans.reporting import set_aside
 from itemlens.plans.similarity import save_named_pairs
-from itemlens.plans.vectors import VECTOR_DEFECT, catalogue_terms
+from itemlens.plans.vectors import catalogue_terms, vector_defect
+from itemlens.settings import STORED_WIDTH
 from itemlens.sources.formats import SEMICOLON_CSV
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs, Table
-from itemlens.staging import checkpoint, concurrently, stage
+from itemlens.staging import checkpoint, concurrently, spread, stage
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +62,15 @@ def _named(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
     return checkpoint(rows.join(names, "id").selectExpr("id AS item_id", "nome", *columns))
 
 
-def analyze_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cluster the catalogue, map it onto two axes and find its close pairs from the stored dense vectors."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    embeddings = inputs.table("item_vectors").selectExpr("item_id", f"coalesce({VECTOR_DEFECT}, 'ok') AS reason")
-    reasons = inputs.table("prepared_items").join(embeddings, "item_id", "left").fillna("no_vector", ["reason"])
+def _analyze_stored(items: DataFrame, stored: DataFrame, points: DataFrame, width: int, outputs: Outputs) -> DataFrame:
+    """Analyse and save the usable ``points`` of the ``stored`` embeddings, and report the items that have none."""
+    embeddings = stored.selectExpr("item_id", f"coalesce({vector_defect(width)}, 'ok') AS reason")
+    reasons = items.join(embeddings, "item_id", "left").fillna("no_vector", ["reason"])
     unusable = reasons.where("reason != 'ok'").select("item_id", "nome", "reason")
     matrix, names, _ = concurrently(
-        spark,
-        lambda: ItemMatrix.dense(inputs.item_vectors()),
-        lambda: stage(inputs.items("nome")),
+        outputs.spark,
+        lambda: ItemMatrix.dense(points),
+        lambda: stage(items.selectExpr("item_id AS id", "nome")),
         lambda: set_aside(outputs.table("items_without_vector"), unusable, "items have no usable vector"),
     )
 
@@ -76,20 +78,41 @@ def analyze_items(spark: SparkSession, data_dir: str, output_dir: str | None = N
         found = similar_pairs(matrix.points.frame.select("id", "vector"), DENSE, CLOSE_SIMILARITY["dense"])
         return save_named_pairs(found, names, outputs, "dense")
 
-    placed, pairs = concurrently(spark, lambda: run_analysis(matrix, names.for_join(), outputs), close_pairs)
+    placed, pairs = concurrently(outputs.spark, lambda: run_analysis(matrix, names.for_join(), outputs), close_pairs)
     partners = pairs.selectExpr("explode(array(item_id, other_id)) AS item_id").groupBy("item_id").count()
     counted = placed.join(partners, "item_id", "left")
     return counted.selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS similar_items")
 
 
+def analyze_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cluster the catalogue, project it onto two axes and find its close pairs from the stored dense vectors."""
+    inputs = Inputs(spark, data_dir)
+    items, stored = inputs.table("prepared_items"), inputs.table("item_vectors")
+    return _analyze_stored(items, stored, inputs.item_vectors(), STORED_WIDTH.of(spark), Outputs(spark, output_dir))
+
+
+def survey_vectors(items: DataFrame, stored: DataFrame, outputs: Outputs) -> DataFrame:
+    """The analysis of ``analyze_items`` for ``item_id, embedding`` of any width, with each item's nearest other.
+
+    The ``width`` is the commonest length of the embeddings; items without a finite one of it are reported.
+    """
+    sizes = stored.where("size(embedding) > 0").groupBy(F.size("embedding").alias("width")).count()
+    width = sizes.selectExpr("max(struct(count, width)).width").first()[0] or STORED_WIDTH.of(outputs.spark)
+    usable = spread(stored, "item_id").where(vectors.is_usable("embedding", width)).join(items, "item_id", "left_semi")
+    points = usable.selectExpr("item_id AS id", "embedding AS vector")
+    analysed, closest = concurrently(
+        outputs.spark,
+        lambda: _analyze_stored(items, stored, points, width, outputs),
+        lambda: checkpoint(neighbours(points, DENSE, 1)),
+    )
+    closest = closest.selectExpr("id AS item_id", "other_id AS nearest_id", "similarity AS nearest_similarity")
+    both = analysed.join(closest, "item_id", "left")
+    return both.selectExpr("item_id", "nome", f"{width} AS width", "* EXCEPT (item_id, nome)")
+
+
 def _cluster_by_terms(inputs: Inputs, outputs: Outputs, method: str) -> DataFrame:
-    model = catalogue_terms(inputs)
-    matrix = ItemMatrix.sparse(model, method)
+    matrix = ItemMatrix.sparse(catalogue_terms(inputs), method)
     labels = clustering.assign(matrix, fit_clusters(matrix))
-    if model.vocabulary.rows > matrix.width:
-        value = "weight" if method == "tfidf" else "double(term_count)"
-        values = model.weights().selectExpr("id", "term", f"{value} AS value")
-        labels = clustering.distances_to_means(checkpoint(labels.select("id", "cluster")), values)
     named = _named(labels, inputs.items("nome"), "cluster", "squared_distance")
     AnalysisFiles.under(outputs).labels.replace(named.drop("squared_distance"))
     return named

@@ -19,8 +19,8 @@ def _fetched_urls(fetches: DataFrame, name: str) -> DataFrame:
 
 
 def _tables_of_all_fetches(inputs: Inputs, site: Site) -> DataFrame:
-    fetches = inputs.table("category_pages", spread_by="fetch_id").dropDuplicates(["fetch_id"])
-    return page_tables.item_tables(fetches, site)
+    log = inputs.table("category_pages")
+    return page_tables.item_tables(spread(page_tables.each_fetch_once(log), "fetch_id", like=log), site)
 
 
 def page_wiki_links(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:

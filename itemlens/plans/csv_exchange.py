@@ -4,16 +4,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemlens.functions import text
-from itemlens.functions.sql import once, quoted
+from itemlens.conventions import PROVENANCE_COLUMNS
+from itemlens.functions import attributes, text
+from itemlens.functions.sql import literals, once, quoted
 from itemlens.operators import columns, csv_files
-from itemlens.operators.text_preparation import TEXT_COLUMNS
+from itemlens.operators.encoders import Encoder, WordVectorEncoder
+from itemlens.operators.page_tables import widen
+from itemlens.operators.recommend import substitutes_by_name
+from itemlens.operators.requests import Searchable, item_details
+from itemlens.operators.search import DENSE
+from itemlens.operators.text_preparation import TEXT_COLUMNS, Lexicon, with_unified_text
 from itemlens.plans.reporting import set_aside
 from itemlens.plans.text import load_lexicon
+from itemlens.plans.vector_run import VectorRun, vectorize
+from itemlens.sources.files import read_csv_deliveries
 from itemlens.sources.formats import CSV
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
-from itemlens.staging import Staged, concurrently, stage
+from itemlens.staging import Staged, concurrently, spread, stage
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +29,9 @@ _PREPARED_RECORDS = ", ".join(
     ["file_id bigint, record_no int, cells map<string,string>", *(f"{name} string" for name in TEXT_COLUMNS)]
 )
 
+# The columns that answers show and test. They are compared as written, so they stay text.
+_SHOWN_COLUMNS = ("Nome", "Voc", "Lvl")
+
 
 def _quarantine(parsed: Staged, outputs: Outputs) -> None:
     set_aside(outputs.table("rejected_files"), csv_files.rejected_files(parsed.frame), "files could not be read")
@@ -60,6 +71,83 @@ def preprocess_csv_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return output.read().select("file_id", "record_no", "texto_unificado", "lemmas", "stems")
 
 
+def _unite(files: DataFrame | str, outputs: Outputs) -> csv_files.UnitedFiles:
+    files = files if isinstance(files, DataFrame) else read_csv_deliveries(outputs.spark, str(files))
+    parsed = stage(csv_files.parse_files(spread(files, "file_id")))
+    return concurrently(outputs.spark, lambda: csv_files.unite(parsed), lambda: _quarantine(parsed, outputs))[0]
+
+
+def load_catalogue(files: DataFrame | str, outputs: Outputs) -> DataFrame:
+    """Store a folder or a ``file_id, csv_text`` table of CSV files as one typed catalogue, and read it back.
+
+    It has ``item_no, file_id`` and every file's columns, united by exact name, with missing cells null.
+    A name that Spark cannot tell from another gets a suffix; each column's ``header`` metadata has it as delivered.
+    """
+    items, types = _unite(files, outputs)
+    wide = widen(items, list(types), carry=("item_no", "file_id"))
+    headers = dict(zip(wide.columns[2:], types))
+    typed = columns.with_types(wide, {name: types[header] for name, header in headers.items()})
+    described = (typed[quoted(name)].alias(name, metadata={"header": header}) for name, header in headers.items())
+    return outputs.table("catalogue").replace(typed.select("item_no", "file_id", *described)).read()
+
+
+def load_csv_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load delivered CSV files with differing headers as one typed catalogue, and list its filled cells."""
+    stored = load_catalogue(Inputs(spark, data_dir).table("csv_exports"), Outputs(spark, output_dir))
+    headers = [column.metadata["header"] for column in stored.schema.fields[2:]]
+    kinds = literals(kind.replace("bigint", "integer") for _, kind in stored.dtypes[2:])
+    cells = columns.column_cells(stored, stored.columns[2:], "item_no", "file_id")
+    return cells.selectExpr("*", f"string(array({kinds})[position]) AS column_type").selectExpr(
+        "item_no",
+        "file_id",
+        columns.name_at_position(headers),
+        "column_type",
+        f"if(column_type = 'string', {attributes.number('cell')}, double(cell)) AS number_value",
+        "if(column_type = 'string', cell, NULL) AS text_value",
+    )
+
+
+def substitutes_from_csv(
+    files: DataFrame | str, outputs: Outputs, lexicon: Lexicon | None = None, encoder: Encoder | None = None
+) -> DataFrame:
+    """From a folder or table of CSV files to ten substitutes for every item name.
+
+    The files are united, their text is prepared and written as ``prepared_csv``, all three
+    representations of that are stored under ``vectors``, and the dense ones are searched.
+    """
+    items, types = _unite(files, outputs)
+    leading = (*PROVENANCE_COLUMNS, *_SHOWN_COLUMNS)
+    headers = list(dict.fromkeys([*leading, *types]))
+    wide = widen(items, headers, carry=["item_no"], taken=TEXT_COLUMNS)
+    names = dict(zip(headers, wide.columns[1:]))
+    chosen = columns.text_columns(wide, [names[header] for header in types if header not in PROVENANCE_COLUMNS])
+    prepared = (lexicon or Lexicon.portuguese(outputs.spark)).prepare(with_unified_text(wide, chosen), ["item_no"])
+    stored = outputs.table("prepared_csv", prepared.schema, CSV).replace(prepared)
+
+    numeric = {names[header]: kind for header, kind in types.items() if kind != "string" and header not in leading}
+    catalogue = columns.with_types(stored.read(), numeric)
+    run = VectorRun(id_column="item_no", encoder=encoder, needs_terms=False)
+    dense = vectorize(catalogue, stored.path, outputs.folder("vectors"), run).load().dense
+    found = substitutes_by_name(Searchable(item_details(catalogue, "item_no"), dense.select("id", "vector"), DENSE))
+    return found.selectExpr(
+        "id AS item_no",
+        "phrase AS nome",
+        "rank",
+        "item_id AS other_no",
+        "nome AS other_nome",
+        "voc AS other_voc",
+        f"{attributes.number('lvl')} AS other_level",
+        "similarity",
+    )
+
+
+def csv_files_to_substitutes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unite delivered CSV files, prepare and vectorise their text, and list substitutes for every item name."""
+    inputs = Inputs(spark, data_dir)
+    encoder = WordVectorEncoder(inputs.table("lexicon"))
+    return substitutes_from_csv(inputs.table("csv_exports"), Outputs(spark, output_dir), load_lexicon(inputs), encoder)
+
+
 def export_items_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the raw items over as CSV and return the cells read back, exact to the character."""
     items = Inputs(spark, data_dir).table("raw_items", spread_by="row_id")

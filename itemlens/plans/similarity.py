@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemlens.conventions import CLOSE_SIMILARITY, TOP_K, VECTOR_WIDTH
+from itemlens.conventions import CLOSE_SIMILARITY, TOP_K
 from itemlens.operators import similarity_summaries
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.matrix import ItemMatrix
@@ -10,6 +10,7 @@ from itemlens.operators.search import DENSE, SPARSE, families, neighbours, simil
 from itemlens.operators.term_vectors import sparse_vectors
 from itemlens.plans.vector_run import VectorRun, run_vectors, saved_pairs
 from itemlens.plans.vectors import catalogue_terms
+from itemlens.settings import STORED_WIDTH
 from itemlens.sources.formats import SEMICOLON_CSV
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
@@ -114,7 +115,7 @@ def similarity_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_pages(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Give each source page the pages whose items are on average most like its own."""
     items = Inputs(spark, data_dir).item_vectors("url_origem")
-    related = similarity_summaries.related_groups(items, "url_origem", VECTOR_WIDTH, k)
+    related = similarity_summaries.related_groups(items, "url_origem", STORED_WIDTH.of(spark), k)
     return related.withColumnRenamed("other", "other_url")
 
 

@@ -1,26 +1,33 @@
 """The catalogue's vocabulary and its sparse and dense vectors, one representation at a time."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import text, vectors
+from itemlens.functions.sql import array_of, quoted
 from itemlens.operators import term_matrix
 from itemlens.operators.encoders import WordVectorEncoder, learn_word_vectors
 from itemlens.operators.ordering import in_order
 from itemlens.operators.term_vectors import TermVectors, as_texts
 from itemlens.plans.reporting import set_aside
+from itemlens.settings import STORED_WIDTH
+from itemlens.sources.exports import MATRIX_NAMES
 from itemlens.sources.files import with_positions
 from itemlens.sources.formats import CSV, SEMICOLON_CSV
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
 from itemlens.staging import concurrently, stage
 
-# Why a stored embedding cannot be used, or null if it can.
-VECTOR_DEFECT = f"""CASE
-    WHEN embedding IS NULL THEN 'no_vector'
-    WHEN size(embedding) != {VECTOR_WIDTH} THEN 'wrong_size'
-    WHEN NOT {vectors.all_finite("embedding")} THEN 'not_finite' END"""
+
+def vector_defect(width: int) -> str:
+    """SQL for why a stored ``embedding`` cannot be used, or null if it can."""
+    return f"""CASE
+        WHEN embedding IS NULL THEN 'no_vector'
+        WHEN size(embedding) != {width} THEN 'wrong_size'
+        WHEN NOT {vectors.all_finite("embedding")} THEN 'not_finite' END"""
 
 
 def catalogue_texts(inputs: Inputs, *carry: str) -> DataFrame:
@@ -72,39 +79,54 @@ def learned_item_vectors(spark: SparkSession, data_dir: str, output_dir: str | N
     texts = catalogue_texts(Inputs(spark, data_dir))
     stored = Outputs(spark, output_dir).table("word_vectors", "word string, word_vector array<double>")
     stored.replace(learn_word_vectors(texts, TermVectors.fit(texts)))
-    encoded = WordVectorEncoder(stored.read(), "learned-word-vectors", split=text.terms).encode(texts)
+    encoded = WordVectorEncoder(stored.read(), "learned-word-vectors", VECTOR_WIDTH, text.terms).encode(texts)
     return encoded.selectExpr("id AS item_id", "known_words AS terms_used", "vector AS embedding")
 
 
+def write_term_matrices(model: TermVectors, outputs: Outputs, term_count: int = 500) -> list[str]:
+    """Write the count and TF-IDF matrices of the most widespread terms as semicolon CSV, and return those terms."""
+    terms = term_matrix.widespread_terms(model.require_terms(), term_count)
+    lines = stage(term_matrix.matrix_lines(model, terms))
+
+    def write(method: str) -> None:
+        # A line holds no comma or quote, so as the single field of a comma file it is written verbatim.
+        ordered = in_order(lines, ["id"]).select(method).toDF(";".join(terms))
+        outputs.table(MATRIX_NAMES[method], file_format=CSV).replace(ordered)
+
+    concurrently(outputs.spark, lambda: write("bow"), lambda: write("tfidf"))
+    return terms
+
+
+def read_term_matrix(outputs: Outputs, method: str, terms: Sequence[str]) -> DataFrame:
+    """Read a written matrix now, into ``line no`` (from 1; no term has that name) and a column for each term."""
+    # Columns are read by position, because a term may be spelt like one of Spark's hidden file columns.
+    schema = ", ".join(f"_{place} {'bigint' if method == 'bow' else 'double'}" for place in range(len(terms)))
+    stored = outputs.table(MATRIX_NAMES[method], schema, SEMICOLON_CSV)
+    lines = with_positions(stored.read(), "place", "array(*) AS cells")
+    cells = (f"cells[{place}] AS {quoted(term)}" for place, term in enumerate(terms))
+    return lines.frame.selectExpr("place + 1 AS `line no`", *cells)
+
+
 def export_top_term_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, term_count: int = 500
 ) -> DataFrame:
     """Export the count and TF-IDF matrices of the most widespread terms, and return the count lines read back."""
     outputs = Outputs(spark, output_dir)
-    model = catalogue_terms(Inputs(spark, data_dir)).require_terms()
-    terms = term_matrix.widespread_terms(model, term_count)
-    header = ";".join(terms)
-    lines = stage(term_matrix.matrix_lines(model, terms))
-
-    def export(method: str, cell_type: LongType | DoubleType) -> DataFrame:
-        # A line holds no comma or quote, so as the single field of a comma file it is written verbatim.
-        outputs.table(f"{method}_matrix", file_format=CSV).replace(in_order(lines, ["id"]).select(method).toDF(header))
-        schema = StructType([StructField(term, cell_type) for term in terms])
-        return outputs.table(f"{method}_matrix", schema, SEMICOLON_CSV).read()
-
-    counts, _ = concurrently(spark, lambda: export("bow", LongType()), lambda: export("tfidf", DoubleType()))
-    body = with_positions(counts, "place", "concat_ws(';', *) AS line").selectExpr("place + 1 AS line_no", "line")
-    return body.union(spark.sql("SELECT 0L, :header", {"header": header}))
+    terms = write_term_matrices(catalogue_terms(Inputs(spark, data_dir)), outputs, term_count)
+    counts, _ = concurrently(spark, *(partial(read_term_matrix, outputs, name, terms) for name in ("bow", "tfidf")))
+    line = f"array_join(CAST({array_of(terms)} AS array<string>), ';') AS line"
+    body = counts.selectExpr("`line no` AS line_no", line)
+    return body.union(spark.sql("SELECT 0L, :header", {"header": ";".join(terms)}))
 
 
 def export_dense_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored vectors at unit length as semicolon CSV, and return the components read back."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    dims = [f"`{dim}`" for dim in range(VECTOR_WIDTH)]
-    export = outputs.table("dense_csv", f"item_id bigint, {' double, '.join(dims)} double", SEMICOLON_CSV)
+    dims = [f"`{dim}`" for dim in range(STORED_WIDTH.of(spark))]
+    export = outputs.table(MATRIX_NAMES["dense"], f"item_id bigint, {' double, '.join(dims)} double", SEMICOLON_CSV)
     scaled = inputs.stored_vectors().selectExpr("id AS item_id", f"{vectors.unit('vector')} AS vector")
     wide = scaled.selectExpr("item_id", *(f"vector[{index}] AS {name}" for index, name in enumerate(dims)))
-    defects = inputs.table("item_vectors").selectExpr("item_id", f"{VECTOR_DEFECT} AS reason")
+    defects = inputs.table("item_vectors").selectExpr("item_id", f"{vector_defect(len(dims))} AS reason")
     concurrently(
         spark,
         lambda: export.replace(wide),
@@ -115,11 +137,11 @@ def export_dense_vectors(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def audit_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check item by item that the stored vectors match the catalogue, before anything trusts them."""
-    inputs = Inputs(spark, data_dir)
+    inputs, width = Inputs(spark, data_dir), STORED_WIDTH.of(spark)
     checked = inputs.table("item_vectors").selectExpr(
         "item_id",
-        f"{VECTOR_DEFECT} AS defect",
-        f"if({vectors.is_usable('embedding', VECTOR_WIDTH)}, {vectors.length('embedding')}, NULL) AS vector_length",
+        f"{vector_defect(width)} AS defect",
+        f"if({vectors.is_usable('embedding', width)}, {vectors.length('embedding')}, NULL) AS vector_length",
     )
     status = """CASE
         WHEN is_item IS NULL THEN 'no_item'

@@ -1,9 +1,11 @@
-"""Size limits that decide how work is distributed. Each can be overridden as a Spark setting."""
+"""Sizes, most of which decide how work is distributed. Each can be overridden as a Spark setting."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from itemlens.conventions import VECTOR_WIDTH
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -29,11 +31,11 @@ TASK_ROWS = Limit("spark.itemlens.taskRows", 1_000_000)
 # Most vectors on either side of one similarity tile.
 TILE_ROWS = Limit("spark.itemlens.tileRows", 32_768)
 
-# Most columns of a K-Means or PCA model over terms; the rarest terms share columns beyond it.
-MODEL_COLUMNS = Limit("spark.itemlens.modelColumns", 262_144)
-
-# Most columns of a wide item file; a wider schema is written as one record per cell.
+# Most terms of a wide term matrix; a wider one is refused in favour of the long form.
 WIDE_COLUMNS = Limit("spark.itemlens.wideColumns", 2_000)
 
+# Numbers per stored sentence vector and per lexicon word vector.
+STORED_WIDTH = Limit("spark.itemlens.vectorWidth", VECTOR_WIDTH)
+
 # Upserts that a keyed table accumulates before they are merged into a new full version.
 COMPACT_AFTER = Limit("spark.itemlens.compactAfter", 32)

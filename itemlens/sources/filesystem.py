@@ -1,5 +1,6 @@
 """Read-only questions about paths, answered by whichever Hadoop file system holds them."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, located = _locate(spark, path)

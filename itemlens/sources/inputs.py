@@ -1,12 +1,9 @@
 """The input tables of the jobs: one Parquet file or folder per table, all in one data folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import vectors
-from itemlens.settings import BROADCAST_BYTES
+from itemlens.settings import BROADCAST_BYTES, STORED_WIDTH
 from itemlens.sources import filesystem
 from itemlens.sources.formats import PARQUET
 from itemlens.staging import spread, stage
@@ -63,8 +60,7 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a path that names a single file, but accepts a pattern for it.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
-        rows = reader.parquet(f"{folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{filesystem.literal_path(self.folder)}/{{{name}.parquet}}")
         return spread(rows, spread_by, like=present) if spread_by else rows
 
     def stored_vectors(self) -> DataFrame:
@@ -87,5 +83,5 @@ class Inputs:
 
 def usable_vectors(rows: DataFrame, *carry: str) -> DataFrame:
     """``id, vector`` and the ``carry`` columns of the rows whose ``embedding`` can be computed with."""
-    usable = rows.where(vectors.is_usable("embedding", VECTOR_WIDTH))
+    usable = rows.where(vectors.is_usable("embedding", STORED_WIDTH.of(rows.sparkSession)))
     return usable.selectExpr("item_id AS id", "embedding AS vector", *carry)

@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import vectors
 from itemlens.functions.sql import let
 from itemlens.operators import columns, projection, updates
@@ -13,6 +12,7 @@ from itemlens.operators.text_preparation import TEXT_COLUMNS, with_unified_text
 from itemlens.plans.analysis import fixed_start_clusters
 from itemlens.plans.refresh import StoredFrequencies
 from itemlens.plans.text import load_lexicon
+from itemlens.settings import STORED_WIDTH
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs, Table
 from itemlens.staging import Staged, concurrently, stage
@@ -79,7 +79,7 @@ def stream_place_new_items(
     # An item that is removed or loses its vector keeps a row without a place, to outrank late updates.
     schema = "item_id bigint, changed_at timestamp, update_id bigint, place struct<cluster:int, pc1:double, pc2:double>"
     table = outputs.keyed_table("placements", schema, "item_id")
-    has_place = f"NOT is_removed AND {vectors.is_usable('embedding', VECTOR_WIDTH)}"
+    has_place = f"NOT is_removed AND {vectors.is_usable('embedding', STORED_WIDTH.of(spark))}"
     placed = inputs.stream("item_updates", "update_id", schedule.files_per_batch).selectExpr(
         "item_id", *updates.UPDATE_ORDER, f"if({has_place}, {placement}, NULL) AS place"
     )

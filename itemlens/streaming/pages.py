@@ -1,5 +1,7 @@
 """Streams of page fetches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from itemlens.operators.ordering import latest_per_key
 from itemlens.operators.page_tables import FETCH_ORDER
 from itemlens.operators.updates import superseding
 from itemlens.sources.inputs import Inputs
-from itemlens.sources.tables import Outputs
+from itemlens.sources.tables import KeyedTable, Outputs
 from itemlens.staging import Staged, concurrently, stage
 from itemlens.streaming.runner import CATCH_UP, Schedule, run_stream
 
@@ -44,17 +46,29 @@ def stream_upsert_page_items(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     schema = "url string, fetched_at timestamp, fetch_id bigint, row_no int, cells map<string,string>"
     items = outputs.keyed_table("page_items", schema, "url")
+    follow_pages(inputs, outputs, items, lambda rows, batch: items.upsert(rows, batch=batch), schedule, site)
+    return items.read_or_empty().selectExpr("url AS url_origem", "row_no", "fetch_id", *page_tables.ITEM_SUMMARY)
+
+
+def follow_pages(
+    inputs: Inputs,
+    outputs: Outputs,
+    items: KeyedTable,
+    replace: Callable[[DataFrame, int], object],
+    schedule: Schedule,
+    site: Site,
+) -> None:
+    """For each batch, call ``replace`` with the table rows of the pages that are newer than those in ``items``."""
     failures = outputs.keyed_table("failed_fetches", "fetch_id bigint, url string, reason string", "fetch_id")
 
     def replace_pages(tables: Staged, batch: int) -> None:
         newest = stage(latest_per_key(tables.frame.where("status = 'ok'"), "url", FETCH_ORDER))
         deciding = superseding(newest, items.read_or_empty(), "url", FETCH_ORDER)
-        items.upsert(page_tables.table_rows(deciding, ["url", *FETCH_ORDER], newest), batch=batch)
+        replace(page_tables.table_rows(deciding, ["url", *FETCH_ORDER], newest), batch)
 
     def store(tables: Staged, batch: int) -> None:
         failed = tables.frame.where("status != 'ok'").selectExpr("fetch_id", "url", "status AS reason").distinct()
-        concurrently(spark, lambda: replace_pages(tables, batch), lambda: failures.upsert(failed, batch=batch))
+        concurrently(inputs.spark, lambda: replace_pages(tables, batch), lambda: failures.upsert(failed, batch=batch))
 
     fetches = inputs.stream("category_pages", "fetch_id", schedule.files_per_batch)
     run_stream(page_tables.item_tables(fetches, site).drop("headers", "widths"), outputs, schedule, store)
-    return items.read_or_empty().selectExpr("url AS url_origem", "row_no", "fetch_id", *page_tables.ITEM_SUMMARY)

@@ -11,11 +11,23 @@ from itertools import count
 
 import numpy as np
 
-from itemlens.operators.stemming import NOUN_ENDINGS, VERB_ENDINGS
-
 BASE_URL = "https://catalogo.example"
 MISSING_MARKS = {"NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"}
 
+# The noun and verb endings of the published Snowball stemmer for Portuguese, by paradigm.
+NOUN_ENDINGS = """eza ezas  ico ica icos icas  ismo ismos  ável ível  ista istas  oso osa osos osas  amento amentos
+    imento imentos  ador adora adores adoras  aça~o aço~es  ante antes  ância"""
+VERB_ENDINGS = """
+    ar ares armos ardes arem  er eres ermos erdes erem  ir ires irmos irdes irem
+    as amos ais am  es emos eis em  imos is
+    ei aste ou ámos astes aram  este eu estes eram  iste iu istes iram
+    ava avas ávamos áveis avam  ia ias íamos íeis iam
+    ara aras áramos áreis  era eras éramos éreis  ira iras íramos íreis
+    arei arás ará aremos areis ara~o  erei erás erá eremos ereis era~o  irei irás irá iremos ireis ira~o
+    aria arias aríamos aríeis ariam  eria erias eríamos eríeis eriam  iria irias iríamos iríeis iriam
+    asse asses ássemos ásseis assem  esse esses êssemos ésseis essem  isse isses íssemos ísseis issem
+    ado ada ados adas  ido ida idos idas  ando endo indo"""
+
 
 def unique(names: Iterable[str]) -> list[str]:
     taken = []
@@ -244,6 +256,34 @@ def top_k(scores: np.ndarray, k, skip_self: bool = True, high_ids_first: bool =
     return hits
 
 
+def number(cell: str | None) -> float | None:
+    return float(cell) if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", cell or "") else None
+
+
+def is_substitute(base: dict, other: dict, tolerance: float = 20) -> bool:
+    classes = [item["voc"] and item["voc"].strip(" ") for item in (base, other)]
+    levels = [number(item["lvl"]) for item in (base, other)]
+    return classes[0] in ("", classes[1]) and (None in levels or abs(levels[0] - levels[1]) <= tolerance)
+
+
+def answer(request: dict, items: dict[int, dict], vectors: dict, language: Language) -> list[tuple]:
+    """(rank, item, cosine) for one request, given the items and those vectors of theirs that it may use."""
+    kind, phrase, base = request["kind"], request["phrase"], None
+    options = {"top_k": 10 if kind == "substitutes" else 5, "lvl_tolerance": 20}
+    k, tolerance = (default if request.get(name) is None else request[name] for name, default in options.items())
+    if kind not in ("name", "substitutes", "query") or phrase is None or k < 1:
+        return []
+    if kind != "query":
+        base = min((item for item, state in items.items() if state["nome"] == phrase), default=None)
+    asked = language.vector(phrase) if kind == "query" else vectors.get(base)
+    if asked is None or kind == "query" and not asked.any():
+        return []
+    ids = sorted(set(vectors) - {base})
+    scores = cosines(np.array([asked]), np.array([vectors[item] for item in ids]))
+    hits = [(rank, ids[column], score) for _, rank, column, score in top_k(scores, 3 * k, False, kind == "query")]
+    return [hit for hit in hits if kind != "substitutes" or is_substitute(items[base], items[hit[1]], tolerance)][:k]
+
+
 def close_pairs(scores: np.ndarray, threshold: float) -> list[tuple]:
     return [(int(i), int(j), float(scores[i, j])) for i, j in np.argwhere(np.triu(scores.round(9) >= threshold, 1))]
 

@@ -7,10 +7,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from itemlens.errors import ConvergenceError
 from itemlens.operators import clustering, projection
+from itemlens.operators.directions import SpreadDirections
 from itemlens.operators.matrix import ItemMatrix
 from itemlens.plans import analysis, vectors_sql
-from itemlens.settings import MODEL_COLUMNS
+from itemlens.plans.vectors import catalogue_terms
+from itemlens.settings import BROADCAST_BYTES
+from itemlens.sources.inputs import Inputs
+from itemlens.staging import concurrently
 from itemlens.streaming.items import stream_place_new_items
 from tests import brute_force
 from tests.brute_force import distances
@@ -146,8 +151,12 @@ def test_dense_axes(result, dense):
 
 @runs_on_both(analysis.pca_tfidf, analysis.pca_bow)
 def test_sparse_axes_explain_nearly_all_they_can(job, result, sparse):
-    best = brute_force.principal_axes(sparse[job.__name__.removeprefix("pca_")])[0][:2]
     plane = np.column_stack([by_item(result, "pc1"), by_item(result, "pc2")])
+    assert_best_plane(plane, sparse[job.__name__.removeprefix("pca_")])
+
+
+def assert_best_plane(plane, points):
+    best = brute_force.principal_axes(points)[0][:2]
     np.testing.assert_allclose(plane.mean(axis=0), 0, atol=1e-9)
     shares = plane.var(axis=0, ddof=1).cumsum() / best.cumsum()
     assert (shares >= 0.99).all() and (shares <= 1 + 1e-9).all()
@@ -178,14 +187,28 @@ def test_seeded_clusters_do_not_depend_on_partitioning(spark, tight):
     np.testing.assert_allclose(one.anchors, other.anchors, atol=1e-12)
 
 
-def test_distances_stay_exact_when_rare_terms_share_columns(spark, data, sparse):
+@pytest.mark.parametrize("method", ["tfidf", "bow"])
+def test_models_too_wide_for_memory_stay_in_the_cluster_and_give_the_same(spark, data, sparse, method):
     narrow = spark.newSession()
-    narrow.conf.set(MODEL_COLUMNS.key, str(len(sparse["terms"]) * 3 // 4))
-    result = analysis.kmeans_tfidf(narrow, data.folder).toArrow()
-    points, labels = sparse["tfidf"], by_item(result, "cluster")
-    means = {label: points[labels == label].mean(axis=0) for label in set(labels)}
-    expected = [((point - means[label]) ** 2).sum() for point, label in zip(points, labels)]
-    np.testing.assert_allclose(by_item(result, "squared_distance"), expected, atol=1e-9)
+    narrow.conf.set(BROADCAST_BYTES.key, str(100 * len(sparse["terms"])))
+    small, wide = (ItemMatrix.sparse(catalogue_terms(Inputs(each, data.folder)), method) for each in (spark, narrow))
+    model, axes = concurrently(narrow, lambda: analysis.fit_clusters(wide), lambda: projection.principal_axes(wide))
+    assert isinstance(model.anchors, SpreadDirections) and isinstance(axes.axes, SpreadDirections)
+
+    placed, labels = projection.project(wide, axes, model.centres).toArrow(), clustering.assign(wide, model).toArrow()
+    _, _, clusters, gaps = map(np.array, zip(*rows_of(labels)))
+    np.testing.assert_allclose(gaps, assert_good_clusters(sparse[method], clusters, 6), atol=1e-9)
+    assert_best_plane(np.column_stack([placed["pc1"], placed["pc2"]]), sparse[method])
+    in_memory = projection.project(small, projection.principal_axes(small), analysis.fit_clusters(small).centres)
+    assert_same_rows(placed, in_memory, tolerance=1e-6)
+
+
+def test_an_unsettled_model_is_an_error(spark, data):
+    matrix = ItemMatrix.sparse(catalogue_terms(Inputs(spark, data.folder)), "tfidf")
+    with pytest.raises(ConvergenceError):
+        projection.sparse_axes(matrix, max_passes=1)
+    with pytest.raises(ConvergenceError):
+        clustering.fit_kmeans(matrix, [3], tolerance=-1, max_iterations=1)
 
 
 def test_equal_vectors_form_one_cluster_at_the_origin_of_the_map(spark):

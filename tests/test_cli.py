@@ -5,7 +5,7 @@ from urllib.parse import quote
 import pytest
 
 from itemlens.cli import main
-from tests.support import item_page
+from tests.support import frame, item_page
 
 
 @pytest.fixture
@@ -33,15 +33,27 @@ def test_stages_hand_over_through_files(command, tmp_path):
     command("preprocess", "--dataset", tmp_path / "items_csv", "--output", tmp_path / "prepared", "--format", "csv")
 
     dataset, vectors = ("--dataset", tmp_path / "prepared"), tmp_path / "vectors"
-    hits = command("vectorize", *dataset, "--output-dir", vectors, "--hashed", "--query", "gelo capa", "--top-k", 1)
+    hits = command("vectorize", *dataset, "--output-dir", vectors, "--query", "gelo capa", "--top-k", 1)
     assert "Capa de gelo" in hits
     stored = (*dataset, "--vectors-dir", vectors, "--method", "TFIDF")
     assert "Botas leves de fogo" in command("recommend", *stored, "--name", "Botas de fogo", "--top-k", 1)
+    hits = command("recommend", *dataset, "--vectors-dir", vectors, "--query", "gelo capa", "--top-k", 1)
+    assert "Capa de gelo" in hits
     assert "pc2" in command("analyze", *stored, "--output-dir", tmp_path / "analysis")
     written = {path.name for path in (tmp_path / "analysis").iterdir()}
     assert written == {"cluster_labels", "cluster_pca2d", "similarity_tfidf"}
 
 
+def test_a_missing_class_means_the_same_in_csv_and_parquet_and_all_answers_are_shown(command, spark, tmp_path):
+    rows = [(n, f"Capa{n}", "Mago" if n % 2 else None, f"capa{n % 3} azul{n % 5}") for n in range(140)]
+    items = frame(spark, rows, "item_id int, Nome string, Voc string, lemmas string").coalesce(1)
+    items.write.parquet(str(tmp_path / "parquet"))
+    items.write.csv(str(tmp_path / "csv"), header=True)
+    question = ("recommend", "--method", "bow", "--substitutes", "Capa0", "--top-k", 100)
+    from_parquet, from_csv = (command(*question, "--dataset", tmp_path / kind) for kind in ("parquet", "csv"))
+    assert from_parquet == from_csv and from_csv.count("Capa") == 69 and "Mago" not in from_csv
+
+
 def test_jobs_are_listed_and_run_by_name(command, data, tmp_path):
     assert "build_vocabulary: List the terms" in command("jobs")
     assert "vector_length" in command("run", "audit_stored_vectors", data.folder, "--result", tmp_path / "audit")

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,6 +10,8 @@ import pyarrow.parquet as pq
 from itemlens.operators.columns import with_inferred_types
 from itemlens.plans import csv_exchange
 from itemlens.sources.files import read_dataset
+from itemlens.sources.tables import Outputs
+from itemlens.sources.vector_store import VectorStore
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, runs
 
@@ -84,7 +87,79 @@ def test_a_csv_dataset_is_numbered_by_position_and_can_be_typed(spark, tmp_path)
     (tmp_path / "a.csv").write_text('Nome,,Lvl,Peso\n"Pri\nmeiro",, 35 ,2.5\nN/A,x,,3\n', encoding="utf-8")
     items = read_dataset(spark, str(tmp_path), "item_id")
     assert items.columns == ["item_id", "Nome", "Unnamed: 1", "Lvl", "Peso"]
-    assert rows_of(items) == [(0, "Pri\nmeiro", "", " 35 ", "2.5"), (1, "", "x", "", "3"), (2, "Anel", "", "7", "1")]
+    assert rows_of(items)[:2] == [(0, "Pri\nmeiro", None, " 35 ", "2.5"), (1, None, "x", None, "3")]
+    assert rows_of(items)[2:] == [(2, "Anel", None, "7", "1")]
     typed = with_inferred_types(items, items.columns[1:])
     assert [kind for _, kind in typed.dtypes] == ["bigint", "string", "string", "bigint", "double"]
     assert rows_of(typed)[:2] == [(0, "Pri\nmeiro", None, 35, 2.5), (1, None, "x", None, 3.0)]
+
+
+def test_files_with_differing_headers_unite_by_name(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("\ufeffNome,Voc,Lvl\nElmo,Mago,8\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text('Nome,Lvl,Voc,"Pe\nso",Nome,nome\nCapa,20,Druid,3,x,y\n', encoding="utf-8")
+    (tmp_path / "c.csv").write_text("Nome,Voc,Lvl\r\nAnel,,\r\n", encoding="utf-8")
+    (tmp_path / "d.csv").touch()
+    items = read_dataset(spark, str(tmp_path), "item_id")
+    assert items.columns == ["item_id", "Nome", "Voc", "Lvl", "Pe\nso", "Nome.1", "nome.2"]
+    assert rows_of(items) == [
+        (0, "Elmo", "Mago", "8", None, None, None),
+        (1, "Capa", "Druid", "20", "3", "x", "y"),
+        (2, "Anel", None, None, None, None, None),
+    ]
+
+
+def delivered_items(data) -> list[tuple[int, dict]]:
+    files = sorted((file["file_id"], file["csv_text"]) for file in data.rows("csv_exports"))
+    records = ((file_id, record) for file_id, text in files for record in brute_force.csv_records(text) or [])
+    return [(file_id, {name: cell for name, cell in record.items() if cell}) for file_id, record in records]
+
+
+def typed_cells(data) -> list[tuple]:
+    cells = [(no, file_id, *cell) for no, (file_id, item) in enumerate(delivered_items(data)) for cell in item.items()]
+    types = {}
+    for name in {cell[2] for cell in cells}:
+        own = [text for *_, column, text in cells if column == name]
+        is_whole = all(re.fullmatch(r" *[+-]?[0-9]+ *", text) and -(2**63) <= int(text) < 2**63 for text in own)
+        types[name] = "integer" if is_whole else "string" if None in map(brute_force.number, own) else "double"
+    return [
+        (no, file_id, name, types[name], brute_force.number(text), text if types[name] == "string" else None)
+        for no, file_id, name, text in cells
+    ]
+
+
+@runs(csv_exchange.load_csv_catalog)
+def test_typed_catalogue_of_delivered_files(result, data):
+    assert_same_rows(result, typed_cells(data))
+
+
+def test_names_and_numbers_at_the_edge_survive_the_typed_catalogue(spark, own_data):
+    files = [f"a,A,item_no,b c;{{}}\n +7 ,{2**63},1.0, \n", f"A,a,void\n1,{2**63 - 1},NA\n", None]
+    own_data.add("csv_exports", enumerate(files))
+    assert_same_rows(csv_exchange.load_csv_catalog(spark, own_data.folder), typed_cells(own_data))
+
+
+@runs(csv_exchange.csv_files_to_substitutes)
+def test_substitutes_for_every_name_in_delivered_files(result, data):
+    language, items = brute_force.Language(data), [item for _, item in delivered_items(data)]
+    vectors = {no: language.vector(language.lemmas(text)) for no, text in enumerate(brute_force.unified_texts(items))}
+    shown = {no: {name.lower(): item.get(name) for name in ("Nome", "Voc", "Lvl")} for no, item in enumerate(items)}
+    bases = {item["nome"]: no for no, item in reversed(shown.items()) if item["nome"]}
+    expected = [
+        (base, name, rank, no, shown[no]["nome"], shown[no]["voc"], brute_force.number(shown[no]["lvl"]), cosine)
+        for name, base in bases.items()
+        for rank, no, cosine in brute_force.answer({"kind": "substitutes", "phrase": name}, shown, vectors, language)
+    ]
+    assert_same_rows(result, expected)
+
+
+def test_the_chain_runs_on_a_folder_with_nothing_but_defaults(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Nome,Voc\nCapa azul,\nCapa azul real,Mago\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Lvl,Nome\n30,Capa real\n9,Anel\n", encoding="utf-8")
+    # Cut short on purpose.
+    (tmp_path / "c.csv").write_text('Nome\n"Elm', encoding="utf-8")
+    outputs = Outputs(spark, tmp_path / "out")
+    found = csv_exchange.substitutes_from_csv(str(tmp_path), outputs).where("nome = 'Capa azul'")
+    assert rows_of(found.select("rank", "other_nome", "other_level")) == [(2, "Capa real", 30), (3, "Anel", 9)]
+    assert rows_of(outputs.table("rejected_files").read().select("file_id", "reason")) == [(2, "ends_inside_quotes")]
+    assert VectorStore(outputs.folder("vectors")).metadata().computed == ["bow", "tfidf", "dense"]
+    assert "stems" in read_dataset(spark, str(tmp_path / "out" / "prepared_csv")).columns

@@ -11,7 +11,6 @@ import pytest
 
 from itemlens.operators import links, page_tables
 from itemlens.plans import crawl, ingest
-from itemlens.settings import WIDE_COLUMNS
 from itemlens.sources.files import read_saved_pages
 from itemlens.sources.inputs import SCHEMAS
 from itemlens.streaming import pages as page_streams
@@ -244,12 +243,19 @@ def test_item_file_has_all_columns_and_skipped_links_have_reasons(spark, small_c
     assert skipped == [["1", "", "no_url"], ["2", "broken", "ragged"], ["4", "dead", "not_fetched"]]
 
 
-def test_ragged_tables_can_be_kept_and_a_very_wide_schema_is_written_long(spark, small_crawl, tmp_path):
-    narrow = spark.newSession()
-    narrow.conf.set(WIDE_COLUMNS.key, "3")
-    cells = ingest.extract_item_tables(narrow, small_crawl.folder, tmp_path, keep_ragged=True)
-    assert (2, "tabela_1", "broken", "coluna_2", "and ragged") in rows_of(cells)
-    assert len(csv_lines(tmp_path / "items_csv")) == 1 + cells.count()
+def test_ragged_tables_can_be_kept(either, small_crawl):
+    cells = rows_of(ingest.extract_item_tables(either, small_crawl.folder, keep_ragged=True))
+    assert (2, "tabela_1", "broken", "coluna_2", "and ragged") in cells and len(cells) == 14
+
+
+def test_thousands_of_columns_still_give_one_record_per_item(spark, own_data, tmp_path):
+    names = [[f"c{page}_{column}" for column in range(50)] for page in range(50)]
+    own_data.add("category_pages", [(n, f"page{n}", day(0), item_page(own, [own])) for n, own in enumerate(names)])
+    own_data.add("link_list", [(n, f"page{n}") for n in range(50)])
+    ingest.extract_item_tables(spark, own_data.folder, tmp_path)
+    header, *records = csv_lines(tmp_path / "items_csv")
+    assert header[2:] == sum(names, [])
+    assert [record[2:] for record in records] == [[name * (name in own) for name in header[2:]] for own in names]
 
 
 def test_no_item_file_when_no_page_gives_rows(spark, own_data, tmp_path, caplog):

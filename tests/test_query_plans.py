@@ -1,9 +1,11 @@
 """Properties of the physical plans that matter only at scale, and so would otherwise go unnoticed."""
 
+import re
+
 import pytest
 
 from itemlens.operators.links import category_links
-from itemlens.operators.page_tables import item_tables, table_rows
+from itemlens.operators.page_tables import each_fetch_once, item_tables, latest_pages, table_rows
 from itemlens.plans import text, vectors
 from itemlens.settings import BROADCAST_BYTES
 from itemlens.sources.inputs import Inputs
@@ -22,6 +24,20 @@ def test_a_page_is_cut_up_once_however_its_table_is_filtered(inputs):
     assert "Exchange" not in plan
 
 
+def test_unlisted_and_superseded_pages_are_never_sorted_or_shuffled(inputs):
+    pages, _ = latest_pages(inputs.table("link_list"), inputs.table("category_pages"))
+    assert not re.search("Sort|Window|Exchange hashpartitioning", plan_of(pages))
+
+
+def test_only_repeated_fetches_are_shuffled(inputs):
+    singles, copies = plan_of(each_fetch_once(inputs.table("category_pages"))).split("Exchange hashpartitioning")
+    assert "LeftAnti" in singles and "LeftSemi" in copies and "SortMergeJoin" not in singles + copies
+
+
+def test_weights_under_a_broadcast_vocabulary_need_no_shuffle(spark, data):
+    assert not re.search("Sort|Window|Exchange hashpartitioning", plan_of(vectors.tfidf_vectors(spark, data.folder)))
+
+
 def test_links_read_only_the_columns_they_need(inputs):
     plan = plan_of(category_links(inputs.table("index_pages"), inputs.table("category_names")).select("url"))
     assert "ReadSchema: struct<html:string>" in plan

@@ -12,12 +12,12 @@ from itemlens.plans import refresh
 from itemlens.plans.end_to_end import pages_to_recommendations
 from itemlens.settings import COMPACT_AFTER
 from itemlens.sources.formats import Format
-from itemlens.streaming import items, pages, requests
+from itemlens.streaming import items, pages, requests, searches
 from itemlens.streaming.runner import Schedule
 from tests import brute_force
 from tests.support import assert_same_rows, runs
 
-STATIC_TABLES = ("category_names", "lexicon", "suffix_rules", "prepared_items", "item_vectors")
+STATIC_TABLES = ("category_names", "lexicon", "suffix_rules", "prepared_items", "item_vectors", "user_requests")
 
 
 @contextmanager
@@ -41,6 +41,7 @@ def stopped_at(table, once_written: bool):
     [
         (pages.stream_collect_links, "index_pages", "links", True),
         (pages.stream_upsert_page_items, "category_pages", "page_items", False),
+        (searches.stream_pages_to_search, "category_pages", "page_items", False),
         (items.stream_preprocess_items, "raw_items", "preprocessed_items", True),
         (items.stream_document_frequencies, "item_updates", "catalogue", False),
         (items.stream_place_new_items, "item_updates", "placements", True),
@@ -56,7 +57,7 @@ def test_late_and_repeated_deliveries_and_a_stop_change_nothing(
     spark, data, own_data, tmp_path, result, job, log, output, once_written
 ):
     rows = pq.read_table(f"{data.folder}/{log}.parquet")
-    own_data.copy_from(data, *STATIC_TABLES)
+    own_data.copy_from(data, *(name for name in STATIC_TABLES if name != log))
     own_data.add(log, rows[-len(rows) // 3 :])
     job(spark, own_data.folder, tmp_path)
 
@@ -78,6 +79,21 @@ def test_many_batches_in_one_run_are_compacted(spark, data, own_data, tmp_path,
     assert len(list(tmp_path.glob("frequencies/*-full*"))) == 2
 
 
+@runs(searches.stream_pages_to_search)
+def test_saved_searches_equal_a_search_of_the_current_items(result, data):
+    language = brute_force.Language(data)
+    latest = [(url, fetches[-1]) for url, fetches in sorted(brute_force.good_fetches_by_url(data).items())]
+    rows = [(url, no, fetch["fetch_id"], row) for url, fetch in latest for no, row in enumerate(fetch["page"].items, 1)]
+    texts = (" ".join(cell for cell in row.values() if cell not in brute_force.MISSING_MARKS) for *_, row in rows)
+    vectors = {place: language.vector(language.lemmas(text)) for place, text in enumerate(texts)}
+    expected = [
+        (phrase, rank, *rows[place][:3], rows[place][3].get("Nome"), cosine)
+        for phrase in {request["phrase"] for request in data.rows("user_requests") if request["kind"] == "query"}
+        for rank, place, cosine in brute_force.answer({"kind": "query", "phrase": phrase}, {}, vectors, language)
+    ]
+    assert_same_rows(result, expected)
+
+
 @runs(pages_to_recommendations)
 def test_the_whole_chain_equals_its_steps_done_by_hand(result, data):
     language, cells = brute_force.Language(data), [cells for _, cells in brute_force.ingested_items(data)]

@@ -20,7 +20,8 @@ from itemlens.plans.vector_run import (
     vectorize,
 )
 from itemlens.sources.tables import Outputs
-from tests.support import assert_same_rows, frame, padded, rows_of, runs
+from itemlens.sources.vector_store import VectorStore
+from tests.support import assert_same_rows, frame, padded, rows_of
 
 TEXTS = "id bigint, text string"
 
@@ -46,18 +47,16 @@ def test_text_column_fallbacks(spark):
 
 
 def test_options_are_checked_before_any_work(spark, tmp_path):
-    encoder = models.character_trigrams()
-    assert VectorRun(representations=["TFIDF"], similarity="Dense", encoder=encoder).computed() == ["tfidf", "dense"]
+    assert VectorRun(representations=["TFIDF"], similarity="Dense").computed() == ["tfidf", "dense"]
     refused = {
         "Unknown method": VectorRun(similarity="lsa"),
         "not computed": VectorRun(representations=["tfidf"], similarity="bow"),
-        "need an encoder": VectorRun(),
     }
     for message, run in refused.items():
         with pytest.raises(InvalidInputError, match=message):
             run.computed()
     with pytest.raises(MissingInputError, match="absent.csv"):
-        run_vectors(spark, str(tmp_path / "absent.csv"), Outputs(spark), VectorRun(encoder=encoder))
+        run_vectors(spark, str(tmp_path / "absent.csv"), Outputs(spark), VectorRun())
 
 
 def test_only_a_finished_run_replaces_the_stored_vectors(spark, tmp_path):
@@ -121,14 +120,19 @@ def test_a_missing_model_package_is_named(monkeypatch):
         models.sentence_transformer()
 
 
-@runs(transformer_item_vectors)
-def test_model_vectors_equal_those_of_one_text_at_a_time(result, data):
-    stand_in = models.character_trigrams()
-    texts = {item["item_id"]: (item["lemmas"] or "").split() for item in data.rows("prepared_items")}
-    assert len(result) == len(texts)
-    for item, encoder, embedding in rows_of(result):
-        starts = range(0, len(texts[item]), stand_in.passage_words)
-        passages = [texts[item][start : start + stand_in.passage_words] for start in starts]
-        total = sum((len(words) * stand_in.load()([" ".join(words)])[0] for words in passages), np.zeros(128))
-        assert encoder == stand_in.name
-        np.testing.assert_allclose(embedding, total / (np.linalg.norm(total) or 1), atol=1e-12)
+def test_a_callers_model_encodes_and_stores_the_catalogue(spark, own_data):
+    own_data.add("prepared_items", [(4, "a a a b b b b"), (7, None)], "item_id bigint, lemmas string")
+    counting = ModelEncoder(lambda: lambda texts: [[text.count("a"), text.count("b")] for text in texts], "letters")
+    found = transformer_item_vectors(spark, own_data.folder, counting)
+    assert rows_of(found) == [(4, "letters", [0.6, 0.8]), (7, "letters", [0.0, 0.0])]
+
+
+def test_an_empty_or_unfinished_folder_is_computed_for_and_left_alone(spark, tmp_path):
+    texts, run = frame(spark, enumerate(["aa bb", "aa bb bb", "cc"]), TEXTS), VectorRun(representations=["bow"])
+    store = VectorStore(Outputs(spark, tmp_path))
+    for _ in ("empty", "written but never published"):
+        before = sorted(tmp_path.rglob("*"))
+        found, origin = load_or_compute(store, texts, run)
+        assert rows_of(found.bow) == [(0, "aa", 0, 1), (0, "bb", 1, 1), (1, "aa", 0, 1), (1, "bb", 1, 2)]
+        assert (origin, sorted(tmp_path.rglob("*"))) == ("computed", before)
+        store.write(found)
