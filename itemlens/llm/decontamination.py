@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from itemlens.errors import InvalidInputError
 from itemlens.functions.sql import let, once
 from itemlens.llm.rows import ROW_KEY, attach, column, packed, row_key, text_of, without
+from itemlens.operators.joins import sieved
 from itemlens.staging import Staged, concurrently, stage
 
-# Words of 64 bits in the bitmap that stands in for a shingle list too large to broadcast.
-_BITMAP_WORDS = 1 << 20
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -96,12 +94,13 @@ def within_radius(probes: DataFrame, indexed: DataFrame, matching: Matching) ->
         [_mask(some) for count in range(matching.block_radius + 1) for some in combinations(bits, count)]
         for bits in matching.block_bits
     ]
+    block_mask = f"array({', '.join(masks)})[block]"
     index = (
         indexed.selectExpr("length", "fingerprint AS item_print")
         .distinct()
         .selectExpr("*", f"posexplode(from_json('{changes}', 'array<array<bigint>>')) AS (block, changes)")
         .selectExpr("length", "item_print", "block", "explode(changes) AS change")
-        .selectExpr("length", "item_print", "block", f"(item_print ^ change) & array({', '.join(masks)})[block] AS bits")
+        .selectExpr("length", "item_print", "block", f"(item_print ^ change) & {block_mask} AS bits")
     )
     own_blocks = ", ".join(f"fingerprint & {mask}" for mask in masks)
     blocks = probes.selectExpr("*", f"posexplode(array({own_blocks})) AS (block, bits)")
@@ -153,25 +152,18 @@ def _screened_windows(texts: DataFrame, items: DataFrame, matching: Matching) ->
     listed = _shingle_hashes(items.selectExpr("words", f"{_shingle_count(width)} AS length"), width)
     known = stage(listed.select("shingle", "length").distinct())
     shingles = _shingle_hashes(texts.select(*ROW_KEY, _words("text")), width)
-    hits = attach(shingles if known.is_small else _possibly_in(shingles, known.frame), known, ["shingle"], "inner")
+    hits = attach(sieved(shingles, known, ["shingle"]), known, ["shingle"], "inner")
 
     places = hits.groupBy(*ROW_KEY, "length").agg(F.expr("sort_array(collect_set(place)) AS places"))
     # The windows whose first hit is hit i start after the hit before it, and late enough to reach the last one needed.
     last_needed = f"get(places, i + int(ceil(length * {matching.threshold}D - 1e-9)) - 1)"
     earliest = f"greatest({last_needed} - length + 1, coalesce(get(places, i - 1) + 1, 0))"
-    starts = f"transform(places, (place, i) -> if({last_needed} - place < length, sequence({earliest}, place), array()))"
-    promising = stage(places.selectExpr(*ROW_KEY, "length", once(starts=f"flatten({starts})")).where("size(starts) > 0"))
+    from_hit = f"if({last_needed} - place < length, sequence({earliest}, place), array())"
+    starts = once(starts=f"flatten(transform(places, (place, i) -> {from_hit}))")
+    promising = stage(places.selectExpr(*ROW_KEY, "length", starts).where("size(starts) > 0"))
     return _cut(attach(texts, promising, ROW_KEY, "inner").select("*", _words("text")), width)
 
 
-def _possibly_in(shingles: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop most unknown shingles before they are shuffled, by a bitmap of fixed size."""
-    word, bit = f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS}) AS word", "shiftleft(1L, int(shingle & 63))"
-    bitmap = known.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits"))
-    probed = shingles.selectExpr("*", word).join(F.broadcast(bitmap), "word")
-    return probed.where(f"(bits & {bit}) != 0").drop("word", "bits")
-
-
 def _cut(rows: DataFrame, width: int) -> DataFrame:
     """A row for each window of ``length`` shingles at ``starts``; one that would overhang ends with the text."""
     last = f"greatest({_shingle_count(width)} - length, 0)"

@@ -103,7 +103,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens, in all and by sentence; a token across a border goes where most of it lies."""
-    return count_by_section(_documents(spark, data_dir), Vocabulary.load(folder=tokenizer_dir), SENTENCE_END).selectExpr(
+    vocabulary = Vocabulary.load(folder=tokenizer_dir)
+    return count_by_section(_documents(spark, data_dir), vocabulary, SENTENCE_END).selectExpr(
         "doc_id",
         "n_tokens",
         "n_crossing",

@@ -80,7 +80,9 @@ def mix(
     return planned.select("carried", F.explode("draws")).select("carried.*")
 
 
-def _planned(docs: DataFrame, carried: Column, recipe: Recipe, source_col: str, id_col: str, text_col: str) -> DataFrame:
+def _planned(
+    docs: DataFrame, carried: Column, recipe: Recipe, source_col: str, id_col: str, text_col: str
+) -> DataFrame:
     spark = docs.sparkSession
     listed = column(source_col) if dict(docs.dtypes)[source_col].startswith("array") else F.array(column(source_col))
     sources = F.when(F.size(listed) > 0, listed.cast("array<string>")).otherwise(F.array(F.lit(None)))

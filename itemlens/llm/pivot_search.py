@@ -52,7 +52,7 @@ def quantised(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> Data
     Left out are rows without an id or a vector, vectors with a null or non-finite component, and
     those so long (over 2^31 after scaling) that a score might not fit 64 bits.
     """
-    vectors = rows.select(column(id_col).cast("bigint").alias("id"), column(vector_col).cast("array<double>").alias("x"))
+    vectors = rows.select(column(id_col).cast("bigint"), column(vector_col).cast("array<double>")).toDF("id", "x")
     usable = vectors.where(f"id IS NOT NULL AND aggregate(x, 0D, (sum, c) -> sum + pow({scale} * c, 2)) <= pow(2, 62)")
     return usable.selectExpr("id", f"transform(x, c -> floor({scale} * c)) AS vector")
 

@@ -9,7 +9,6 @@ block. Pages are judged where they lie, so a host with a third of all pages is n
 import string
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from itemlens.errors import InvalidInputError
 from itemlens.functions.sql import literal, literals, quoted

@@ -61,7 +61,7 @@ def test_unseen_texts_are_told_apart_by_the_order_of_their_bytes(spark, model):
 def test_the_whole_of_a_long_text_counts(spark, model):
     text = f"{prose(1, 10_000, SYLLABLES['up'])} {prose(2, 30_000, SYLLABLES['down'])}"
     row = identify_languages(documents(spark, [(1, text)]), model).first()
-    assert (row.lang_pred, round(row.byte_share, 1), 0.65 < row.score < 0.8) in [("down", 0.7, True), ("down", 0.8, True)]
+    assert row.lang_pred == "down" and (row.byte_share, row.score) == pytest.approx((0.75, 0.75), abs=0.03)
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):

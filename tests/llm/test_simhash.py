@@ -78,7 +78,8 @@ def test_unrelated_fingerprints_share_no_key():
 def test_links_connect_a_dense_cloud_as_all_pairs_do(spark, distance, bucket_rows):
     rng = random.Random(7)
     centre = rng.getrandbits(64)
-    cloud = {signed(centre ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), rng.randint(0, 7)))) for _ in range(300)}
+    changes = (rng.sample(range(0, 64, 3), rng.randint(0, 7)) for _ in range(300))
+    cloud = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in changes}
     given = frame(spark, zip(cloud), "fingerprint bigint")
     links = bag(fingerprint_links(given, SimHash(3, distance, bucket_rows)))
     assert components(cloud, links) == close_groups(cloud, distance)

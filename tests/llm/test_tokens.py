@@ -61,11 +61,12 @@ def test_sections_of_odd_rows(spark, vocabulary, offsets, rule):
     for (doc_id, text), row in zip(rows, found, strict=True):
         spans, borders = offsets(text or ""), [0, *(section.stop for section in row.sections)]
         tokens, crossing = plain_attribution(spans, borders, rule)
-        assert (row.doc_id, row.n_tokens, row.n_crossing, borders[-1]) == (doc_id, len(spans), crossing, len(text or ""))
+        assert (row.doc_id, row.n_tokens, row.n_crossing) == (doc_id, len(spans), crossing)
+        assert borders[-1] == len(text or "")
         assert [section.tokens for section in row.sections] == pytest.approx(tokens)
 
 
-@pytest.mark.parametrize("rule, tokens", [("first", [1, 0, 1]), ("largest", [0, 0, 2]), ("proportional", [0.4, 0, 1.6])])
+@pytest.mark.parametrize("rule, tokens", [*zip(RULES, ([1, 0, 1], [0, 0, 2], [0.4, 0, 1.6]))])
 def test_a_token_across_fields_follows_the_rule(spark, vocabulary, rule, tokens):
     records = documents(spark, [(1, "he", None, "llo world")], "middle string, last string")
     row = count_by_field(records, vocabulary, ["text", "middle", "last"], "", rule).first()

@@ -45,7 +45,8 @@ def rules(spark, rows=RULES):
 def test_a_cascade_is_exact_although_each_level_errs(spark):
     universe = spark.range(60_000).selectExpr("id % 30000 AS id").selectExpr("id", f"{digest('id')} AS digest")
     cascade = Cascade.build(universe.where("id % 10 = 0"), universe)
-    accepted, first = (universe.where(some.contains(F.array("digest"))[0]) for some in (cascade, Cascade(cascade.levels[:1])))
+    first_level = Cascade(cascade.levels[:1])
+    accepted, first = (universe.where(some.contains(F.array("digest"))[0]) for some in (cascade, first_level))
     assert len(cascade.levels) >= 3 and first.count() > 6_000
     assert bag(accepted, "id") == {(number,): 2 for number in range(0, 30_000, 10)}
 

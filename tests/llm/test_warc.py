@@ -24,7 +24,8 @@ def pages(spark, rows):
 
 def plain_records(rows) -> Counter:
     payloads = [(page_id, (html or "").encode()) for page_id, html in rows]
-    firsts = {payload: page_id for page_id, payload in sorted(payloads, key=lambda row: (row[0] is None, row[0] or 0))[::-1]}
+    ordered = sorted(payloads, key=lambda row: (row[0] is None, row[0] or 0))
+    firsts = {payload: page_id for page_id, payload in reversed(ordered)}
     return Counter(
         (page_id, len(payload), hashlib.sha256(payload).hexdigest())
         + (("revisit", firsts[payload]) if len(payload) >= 100 and firsts[payload] != page_id else ("response", None))
