@@ -57,15 +57,23 @@ def narrowed(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
     return rows.join(wanted.for_join(), list(keys), "left_semi") if wanted.is_small else rows
 
 
-def sieved(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
-    """Drop most rows whose key is not wanted, if the keys are too many to broadcast, by a bitmap that is not."""
-    if wanted.is_small:
-        return rows
-    word = f"pmod(shiftright(_key, 6), {max(BROADCAST_BYTES.of(wanted.spark) // 32, 1)}) AS _word"
-    bit = "shiftleft(1L, int(_key & 63))"
+def _can_sieve(wanted: Staged) -> bool:
+    """Whether the keys are too many to broadcast, yet few enough for a broadcast bitmap to rule out most others."""
+    return not wanted.is_small and wanted.rows <= 32 * _bitmap_words(wanted)
+
+
+def sieved(rows: DataFrame, wanted: Staged, keys: Sequence[str], passing: bool = True) -> DataFrame:
+    """The rows whose key may be wanted, or else the rest, whose key surely is not. Neither needs a shuffle."""
+    if not _can_sieve(wanted):
+        return rows.where(F.lit(passing))
+    word, bit = f"pmod(shiftright(_key, 6), {_bitmap_words(wanted)}) AS _word", "shiftleft(1L, int(_key & 63))"
     bitmap = wanted.frame.selectExpr(_key_hash(keys)).groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    probed = rows.selectExpr("*", _key_hash(keys)).selectExpr("*", word).join(F.broadcast(bitmap), "_word")
-    return probed.where(f"(_bits & {bit}) != 0").drop("_key", "_word", "_bits")
+    probed = rows.selectExpr("*", _key_hash(keys)).selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return probed.where(f"((coalesce(_bits, 0) & {bit}) != 0) = {passing}").drop("_key", "_word", "_bits")
+
+
+def _bitmap_words(wanted: Staged) -> int:
+    return max(BROADCAST_BYTES.of(wanted.spark) // 32, 1)
 
 
 def _key_hash(keys: Sequence[str]) -> str:
