@@ -37,5 +37,5 @@ WIDE_COLUMNS = Limit("spark.itemlens.wideColumns", 2_000)
 # Numbers per stored sentence vector and per lexicon word vector.
 STORED_WIDTH = Limit("spark.itemlens.vectorWidth", VECTOR_WIDTH)
 
-# Upserts that a keyed table accumulates before they are merged into a new full version.
+# Parts of one tier that a stored table accumulates before they are merged.
 COMPACT_AFTER = Limit("spark.itemlens.compactAfter", 32)

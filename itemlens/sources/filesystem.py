@@ -39,6 +39,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(located)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.getContentSummary(located).getLength()
+
+
 def small_input(scan: DataFrame, most_bytes: int, most_files: int = 256) -> list[int] | None:
     """The sizes of the files that a frame reads, or None if they exceed either limit."""
     uris = scan._jdf.inputFiles()

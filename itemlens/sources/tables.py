@@ -3,6 +3,8 @@
 Every write goes to a new numbered folder and counts only once Spark has put ``_SUCCESS`` in it.
 Readers therefore see the last complete state, a rerun supersedes it, and nothing is ever
 overwritten or deleted. One job writes to a table at a time.
+
+Small writes are merged in tiers, so a reader opens few folders and a row is rewritten only a few times.
 """
 
 from __future__ import annotations
@@ -21,15 +23,20 @@ from itemlens.sources import filesystem
 from itemlens.sources.formats import PARQUET, Format, Schema
 from itemlens.staging import shared_folder
 
-_VERSION_NAME = re.compile(r"(\d+)-(full|part)(?:-batch(\d+))?")
+_VERSION_NAME = re.compile(r"(\d+)-(full|part)(?:-batch(\d+))?(?:-tier(\d+)-since(\d+))?")
 
 
 class Version(NamedTuple):
-    """One write: the whole table or a part added to it, and the micro-batch it came from, if any."""
+    """One write: the whole table or a part added to it, and the micro-batch it came from, if any.
+
+    A part of a ``tier`` above 0 stands for all parts from the number ``since`` on.
+    """
 
     number: int
     is_full: bool
     batch: int | None
+    tier: int
+    since: int
     path: str
 
 
@@ -52,6 +59,7 @@ class Table:
         for version in reversed(self._attempts()):
             if (as_of is None or version.number <= as_of) and self._is_complete(version):
                 live.append(version)
+                as_of = version.since - 1
                 if version.is_full:
                     break
         return live[::-1]
@@ -62,7 +70,7 @@ class Table:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, read with its declared schema."""
-        return self.file_format.read(self.spark, [version.path for version in self._required(as_of)], self.schema)
+        return self._read_parts(self._required(as_of))
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the table's content."""
@@ -74,12 +82,30 @@ class Table:
         earlier = (version for version in self._attempts() if version.batch == batch)
         if batch is None or not any(map(self._is_complete, earlier)):
             self.file_format.write(rows, self._next_path("part", batch))
+        self._compact(batch)
         return self
 
     def read_or_empty(self) -> DataFrame:
         """The table's rows; none if it was never written."""
         return self.read() if self.exists() else self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _compact(self, batch: int | None) -> None:
+        """Merge the newest parts whenever enough of them are of one tier."""
+        while True:
+            live = self.versions()
+            parts = [version for version in live if not version.is_full and version.tier == live[-1].tier]
+            if len(parts) < max(COMPACT_AFTER.of(self.spark), 2):
+                return
+            self._merge(parts, batch)
+
+    def _merge(self, parts: Sequence[Version], batch: int | None) -> None:
+        # The merged version carries the batch number, so a replay is noticed even without the older parts.
+        path = f"{self._next_path('part', batch)}-tier{parts[0].tier + 1}-since{parts[0].since}"
+        self.file_format.write(self._read_parts(parts), path)
+
+    def _read_parts(self, parts: Sequence[Version]) -> DataFrame:
+        return self.file_format.read(self.spark, [part.path for part in parts], self.schema)
+
     def _required(self, as_of: int | None) -> list[Version]:
         versions = self.versions(as_of)
         if not versions:
@@ -88,11 +114,11 @@ class Table:
 
     def _attempts(self) -> list[Version]:
         matches = (_VERSION_NAME.fullmatch(name) for name in filesystem.children(self.spark, self.path))
-        attempts = [
-            Version(int(match[1]), match[2] == "full", match[3] and int(match[3]), f"{self.path}/{match[0]}")
-            for match in matches
-            if match
-        ]
+        attempts = []
+        for match in filter(None, matches):
+            number, kind, batch, tier, since = match.groups()
+            numbers = batch and int(batch), int(tier or 0), int(since or number)
+            attempts.append(Version(int(number), kind == "full", *numbers, f"{self.path}/{match[0]}"))
         return sorted(attempts, key=lambda version: version.number)
 
     def _is_complete(self, version: Version) -> bool:
@@ -117,25 +143,34 @@ class KeyedTable(Table):
     def read(self, as_of: int | None = None) -> DataFrame:
         versions = self._required(as_of)
         base = PARQUET.read(self.spark, versions[0].path, self.schema) if versions[0].is_full else None
-        parts = [self._read_part(version) for version in versions if not version.is_full]
+        parts = [version for version in versions if not version.is_full]
         if not parts:
             return base
-        changes = newest = reduce(DataFrame.union, parts)
-        if len(parts) > 1:
-            age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-            newest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
-        changed = newest.where("_deleted IS NULL").drop("_deleted", "_version", "_age")
+        changes = reduce(DataFrame.union, map(self._read_part, parts))
+        changed = self._read_parts(parts).where("_deleted IS NULL").drop("_deleted")
         return changed if base is None else changed.unionByName(base.join(changes, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, batch: int | None = None) -> KeyedTable:
         """Replace the rows of every key in ``rows`` and drop the keys in ``delete``, in one step."""
         if delete is not None:
             rows = rows.unionByName(delete.selectExpr(*self.key, "true AS _deleted"), allowMissingColumns=True)
-        self.append(rows, batch)
-        if len(self.versions()) > COMPACT_AFTER.of(self.spark):
-            # The merged version carries the batch number, so a replay is noticed even without the older parts.
+        return self.append(rows, batch)
+
+    def _merge(self, parts: Sequence[Version], batch: int | None) -> None:
+        """Rewrite the whole table only once the changes are a good share of it."""
+        oldest, *later = (filesystem.total_bytes(self.spark, version.path) for version in self.versions())
+        if sum(later) < oldest / 4:
+            super()._merge(parts, batch)
+        else:
             PARQUET.write(self.read(), self._next_path("full", batch))
-        return self
+
+    def _read_parts(self, parts: Sequence[Version]) -> DataFrame:
+        """The newest write of each key in these parts, deletions included."""
+        changes = reduce(DataFrame.union, map(self._read_part, parts))
+        if len(parts) > 1:
+            age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        return changes.drop("_version", "_age")
 
     def _read_part(self, version: Version) -> DataFrame:
         rows = PARQUET.read(self.spark, version.path, f"{self.schema}, _deleted boolean")

@@ -100,6 +100,23 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_appended_parts_are_merged_in_tiers(tight, tmp_path):
+    table = Outputs(tight, tmp_path).table("numbers", "id bigint")
+    for batch in (0, 1, 2, 3, 3, 4):
+        table.append(tight.range(batch, batch + 1, numPartitions=1), batch)
+    assert [version.tier for version in table.versions()] == [2, 0]
+    assert rows_of(table.read()) == list(zip(range(5))) and rows_of(table.read(as_of=2)) == [(0,), (1,)]
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_table(tight, tmp_path):
+    table = Outputs(tight, tmp_path).keyed_table("values", "id bigint, value bigint", "id")
+    table.replace(tight.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    for number in range(4):
+        table.upsert(frame(tight, [(number, -number)], table.schema), delete=tight.range(number + 1, number + 2))
+    assert [(version.is_full, version.tier) for version in table.versions()] == [(True, 0), (False, 2)]
+    assert rows_of(table.read().where("id < 5")) == [(number, -number) for number in range(4)]
+
+
 def test_upserts_replace_all_rows_of_a_key(either, tmp_path):
     schema = "key string, value int"
     table = Outputs(either, tmp_path).keyed_table("values", schema, "key")
