@@ -91,7 +91,7 @@ def analyze_items(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _analyze_stored(items, stored, inputs.item_vectors(), STORED_WIDTH.of(spark), Outputs(spark, output_dir))
 
 
-def survey_vectors(items: DataFrame, stored: DataFrame, outputs: Outputs) -> DataFrame:
+def analyze_embeddings(items: DataFrame, stored: DataFrame, outputs: Outputs) -> DataFrame:
     """The analysis of ``analyze_items`` for ``item_id, embedding`` of any width, with each item's nearest other.
 
     The ``width`` is the commonest length of the embeddings; items without a finite one of it are reported.

@@ -11,11 +11,14 @@ from itemlens.operators.term_vectors import sparse_vectors
 from itemlens.plans.vector_run import VectorRun, run_vectors, saved_pairs
 from itemlens.plans.vectors import catalogue_terms
 from itemlens.settings import STORED_WIDTH
-from itemlens.sources.formats import SEMICOLON_CSV
+from itemlens.sources.formats import SEMICOLON_CSV, Format
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
 from itemlens.staging import Staged, checkpoint, concurrently, stage
 
+# Unless another mark is named, the reader takes a quoted empty text for null as well.
+_KEEPING_EMPTY_NAMES = Format("csv", {**SEMICOLON_CSV.options, "nullValue": "\0"})
+
 
 def with_both_names(hits: DataFrame, names: Staged) -> DataFrame:
     """Add ``nome`` and ``other_nome`` from ``id, nome``."""
@@ -24,11 +27,10 @@ def with_both_names(hits: DataFrame, names: Staged) -> DataFrame:
 
 
 def save_named_pairs(pairs: DataFrame, names: Staged, outputs: Outputs, method: str) -> DataFrame:
-    """Write pairs with both items' names as semicolon CSV, and return them."""
+    """Write pairs with both items' names as semicolon CSV, and read them back."""
     labelled = with_both_names(pairs, names).selectExpr("id AS item_id", "other_id", "nome", "other_nome", "similarity")
-    stored = checkpoint(labelled)
-    outputs.table(f"similarity_{method}", file_format=SEMICOLON_CSV).replace(stored)
-    return stored
+    outputs.table(f"similarity_{method}", file_format=SEMICOLON_CSV).replace(labelled)
+    return outputs.table(f"similarity_{method}", labelled.schema, _KEEPING_EMPTY_NAMES).read()
 
 
 def similar_pairs_dense(

@@ -6,7 +6,7 @@ import pytest
 from itemlens.catalogue import Catalogue
 from itemlens.errors import InvalidInputError, MissingInputError
 from itemlens.operators.encoders import WordVectorEncoder
-from itemlens.plans.analysis import survey_vectors
+from itemlens.plans.analysis import analyze_embeddings
 from itemlens.sources.tables import Outputs
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
@@ -51,7 +51,7 @@ def test_the_width_of_stored_vectors_is_found(spark, tmp_path):
     points = np.random.default_rng(0).normal(size=(20, 384))
     stored = frame(spark, enumerate([*points.tolist(), [1.0] * 64]), "item_id bigint, embedding array<double>")
     outputs = Outputs(spark, tmp_path)
-    found = survey_vectors(spark.range(21).selectExpr("id AS item_id", "'Item' AS nome"), stored, outputs)
+    found = analyze_embeddings(spark.range(21).selectExpr("id AS item_id", "'Item' AS nome"), stored, outputs)
     plane = (points - points.mean(axis=0)) @ brute_force.principal_axes(points)[1].T
     nearest = brute_force.top_k(brute_force.cosines(points, points), 1)
     expected = [(item, "Item", 384, *plane[item], 0, other, cosine) for item, _, other, cosine in nearest]

@@ -121,6 +121,14 @@ def test_a_saved_file_holds_the_result(spark, folder, tmp_path, job, output, col
     assert_file_holds(tmp_path / output, job(spark, folder, tmp_path), *columns.split())
 
 
+def test_saved_pairs_keep_odd_names(spark, own_data):
+    names = [None, "", " a\r\n;b "]
+    own_data.add("prepared_items", enumerate(names), "item_id bigint, nome string")
+    own_data.add("item_vectors", [(item, padded(1)) for item in range(3)])
+    expected = [(one, other, names[one], names[other], 1) for one, other in ((0, 1), (0, 2), (1, 2))]
+    assert rows_of(similarity.similar_pairs_dense(spark, own_data.folder)) == expected
+
+
 def test_vectors_left_out_of_the_export(spark, folder, tmp_path):
     vectors.export_dense_vectors(spark, folder, tmp_path)
     assert rows_of(pq.read_table(tmp_path / "left_out")) == [(4, "wrong_size"), (5, "not_finite"), (6, "no_vector")]
