@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemlens.functions.sql import quoted
-from itemlens.operators.joins import lookup_join
+from itemlens.operators.joins import lookup_join, sieved
 from itemlens.staging import Staged
 
 ROW_KEY = ("id_hash", "text_hash")
@@ -37,10 +37,18 @@ def packed(rows: DataFrame, *working: Column) -> DataFrame:
 
 
 def attach(facts: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``lookup`` to skewed ``facts``. Unlike a plain salted join, it also spreads rows that are wholly equal."""
+    """Join ``lookup`` to ``facts`` that may be skewed and may carry whole texts (``inner`` or ``left``).
+
+    If the lookup is too large to broadcast, rows that surely have no partner stay out of the shuffle.
+    The others are salted by where they come from, which spreads even rows that are wholly equal.
+    """
     if lookup.is_small:
         return facts.join(lookup.for_join(), list(keys), how)
-    return lookup_join(facts.withColumn("_origin", F.spark_partition_id()), lookup, keys, how).drop("_origin")
+    likely = sieved(facts, lookup, keys).withColumn("_origin", F.spark_partition_id())
+    joined = lookup_join(likely, lookup, keys, how).drop("_origin")
+    if how == "inner":
+        return joined
+    return joined.unionByName(sieved(facts, lookup, keys, passing=False), allowMissingColumns=True)
 
 
 def without(facts: DataFrame, unwanted: Staged, keys: Sequence[str]) -> DataFrame:
