@@ -167,9 +167,9 @@ def _screened_windows(texts: DataFrame, items: DataFrame, matching: Matching) ->
 def _cut(rows: DataFrame, width: int) -> DataFrame:
     """A row for each window of ``length`` shingles at ``starts``; one that would overhang ends with the text."""
     last = f"greatest({_shingle_count(width)} - length, 0)"
-    starts = f"explode(array_distinct(transform(starts, start -> least(start, {last})))) AS first_word"
-    words = f"slice(words, first_word + 1, length + {width - 1}) AS words"
-    return rows.selectExpr(*ROW_KEY, "length", "words", starts).selectExpr(*ROW_KEY, "length", "first_word", words)
+    starts = f"array_distinct(transform(starts, start -> least(start, {last})))"
+    window = f"named_struct('first_word', start, 'words', slice(words, start + 1, length + {width - 1}))"
+    return rows.selectExpr(*ROW_KEY, "length", f"inline(transform({starts}, start -> {window}))")
 
 
 def _words(text_col: str) -> Column:

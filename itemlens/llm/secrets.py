@@ -100,16 +100,18 @@ class Scanner:
     def _class_spans(self, text: str, runs: str, characters: CharacterClass, rank: int) -> str:
         pattern = _run_of(characters.alphabet, characters.window)
         excused = f"candidate RLIKE {literal('^(?:' + '|'.join(self.allow_list) + ')$')}"
-        is_random = f"{peak_entropy('candidate', characters)} >= {characters.min_entropy - 1e-9}D"
+        threshold = characters.min_entropy
+        is_random = f"{peak_entropy('candidate', characters, threshold)} >= {threshold - 1e-9}D"
         length = f"CASE WHEN {excused} THEN 0 WHEN {is_random} THEN length(candidate) ELSE 0 END"
         return _located(text, pattern, f"transform({_matches(runs, pattern)}, candidate -> {length})", rank)
 
 
-def peak_entropy(candidate: str, characters: CharacterClass) -> str:
+def peak_entropy(candidate: str, characters: CharacterClass, enough: float | None = None) -> str:
     """SQL for the highest entropy of any full window of a string over the class's alphabet.
 
     With counts c, a window of w characters has entropy ``log2(w) - sum(c * log2(c)) / w``. Each step
     changes the counts of the entering and the leaving character, and the sum by two tabled amounts.
+    The window stops sliding once its entropy exceeds ``enough``.
     """
     window = characters.window
     weights = [count * math.log2(count) if count else 0.0 for count in range(window + 1)]
@@ -124,7 +126,8 @@ def peak_entropy(candidate: str, characters: CharacterClass) -> str:
         'total', total,
         'least', if(move.is_full, least(state.least, total), state.least))"""
     step = let("total", f"state.total + {gains}[state.counts[move.enters]] - {lost}", moved)
-    slide = f"(state, move) -> if(move.enters = move.leaves, state, {step})"
+    is_decided = "false" if enough is None else f"state.least < {window * (math.log2(window) - enough)}D"
+    slide = f"(state, move) -> if({is_decided} OR move.enters = move.leaves, state, {step})"
     return let("symbols", symbols, f"log2({window}) - aggregate({moves}, {empty}, {slide}).least / {window}")
 
 
@@ -152,10 +155,12 @@ def mask_secrets(
     given, becomes the new number of characters.
     """
     scanned = packed(docs, text_of(text_col).alias("text")).selectExpr("*", once(spans=scanner.spans("text")))
-    gap = "substring(text, reach[i] + 1, span.start - reach[i])"
+    # Slices of an array of letters, because every substring would walk the text from its start.
+    gap = "array_join(slice(letters, reach[i] + 1, span.start - reach[i]), '')"
     pieces = f"transform(spans, (span, i) -> if(span.start >= reach[i], concat({gap}, {literal(mask)}), ''))"
     joined = f"concat(array_join({pieces}, ''), substring(text, element_at(reach, -1) + 1))"
     masked = let("reach", _running("array_prepend(spans.stop, 0)", "greatest({}, {})"), joined)
+    masked = let("letters", "split(text, '')", masked)
     scanned = scanned.selectExpr("row", f"if(size(spans) > 0, {masked}, NULL) AS masked")
 
     changed = {text_col: F.col("masked"), length_col: F.length("masked")}
