@@ -61,7 +61,7 @@ def capture_histories(captures: DataFrame, range_rows: int = 200_000) -> DataFra
     cuts = context.broadcast(_cuts(entries, range_rows))
 
     def sorted_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in _gathered(batches, range_rows):
             run = batch.sort_by([(name, "ascending") for name in _ORDER])
             keys, slices = list(_keys(run)), []
             borders = [0, *(bisect_left(keys, cut) for cut in cuts.value), len(keys)]
@@ -94,6 +94,18 @@ def capture_histories(captures: DataFrame, range_rows: int = 200_000) -> DataFra
     return slices.groupBy("range").applyInArrow(merge, indexed).drop("_page")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold ``rows``, since longer runs make fewer slices."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _keys(run: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     return zip(*(run[name].to_pylist() for name in _ORDER))
 

@@ -16,7 +16,7 @@ from itemlens.llm.scratch import new_folder
 from itemlens.llm.secrets import SHAPES, find_secrets
 from itemlens.llm.simhash import near_duplicate_groups
 from itemlens.llm.tokens import Vocabulary, count_by_section
-from itemlens.llm.urls import judge_urls
+from itemlens.llm.urls import decide_urls
 from itemlens.llm.warc import read_captures, write_archive
 from itemlens.sources.inputs import Inputs
 
@@ -65,7 +65,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used: by its longest path ``rule``, else by the blocklist of sites."""
     rules = spark.createDataFrame(pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"]))
-    return judge_urls(Inputs(spark, data_dir).table("pages"), rules).selectExpr(
+    return decide_urls(Inputs(spark, data_dir).table("pages"), rules).selectExpr(
         "page_id",
         "host",
         "path",

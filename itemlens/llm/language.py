@@ -110,7 +110,7 @@ def identify_languages(
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
 
-    Null texts and texts without a letter go. A model without languages cannot judge the others, so they stay.
+    Null texts and texts without a letter go. A model without languages cannot rate the others, so they stay.
     """
     if not model.languages:
         return docs.where(text_of(text_col).rlike(_LETTER))

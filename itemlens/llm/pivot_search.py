@@ -169,7 +169,7 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _fit(sample: np.ndarray, count: int, rings: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pivots from a few rounds of k-means, and for each the radii that divide its vectors evenly."""
+    """Pivots from a few iterations of k-means, and for each the radii that divide its vectors evenly."""
     pivots = sample[:count].copy() if len(sample) else np.zeros((1, sample.shape[1]))
     for _ in range(5):
         nearest, _ = _nearest(sample, pivots)

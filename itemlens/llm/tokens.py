@@ -83,7 +83,7 @@ def count_by_section(
     def layout(text: str) -> tuple[str, list[int]]:
         return text, sorted({len(text), *(match.end() for match in ends.finditer(text))} - {0})
 
-    return _count(docs.select(column(id_col).alias("doc_id"), text_of(text_col)), layout, vocabulary, rule)
+    return _count(docs.select(column(id_col), F.make_valid_utf8(text_of(text_col))), layout, vocabulary, rule)
 
 
 def count_by_field(
@@ -103,7 +103,7 @@ def count_by_field(
         text = separator.join(values)
         return text, np.minimum(np.cumsum([len(value) + len(separator) for value in values]), len(text))
 
-    rows = records.select(column(id_col).alias("doc_id"), F.array(*map(text_of, fields)))
+    rows = records.select(column(id_col), F.array(*(F.make_valid_utf8(text_of(name)) for name in fields)))
     return _count(rows, layout, vocabulary, rule)
 
 

@@ -3,7 +3,7 @@
 A URL has one key for each shape of rule: so many labels from the end of its host, and so many
 characters from the start of its path. The keys of all pages are the universe of a Bloom filter
 cascade that knows which keys are rules; a second one, over the rules alone, knows which of them
-block. Pages are judged where they lie, so a host with a third of all pages is no burden.
+block. Pages are decided where they lie, so a host with a third of all pages is no burden.
 """
 
 import string
@@ -21,7 +21,7 @@ VERDICTS = ("allow", "block")
 _HOST_AND_PATH = literal(r"://([^/?#]*)([^?#]*)")
 
 
-def judge_urls(
+def decide_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:
     """``page_id, host, path, rule_host, rule_path, verdict`` for every row, whatever its id.
@@ -34,16 +34,16 @@ def judge_urls(
     stand for whole sites and count only where no rule with a path fits; where none fits at all, the
     verdict is ``default``. Of equal rules, one that blocks wins. Rules without a host are ignored.
     """
-    judged = _judged(pages, rules, default, url_col)
-    return judged.selectExpr(f"row.{quoted(id_col)} AS page_id", "* EXCEPT (row)")
+    decided = _decided(pages, rules, default, url_col)
+    return decided.selectExpr(f"row.{quoted(id_col)} AS page_id", "* EXCEPT (row)")
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: str = "url") -> DataFrame:
-    """The rows, unchanged, that ``judge_urls`` allows."""
-    return _judged(pages, rules, default, url_col).where("verdict = 'allow'").select("row.*")
+    """The rows, unchanged, that ``decide_urls`` allows."""
+    return _decided(pages, rules, default, url_col).where("verdict = 'allow'").select("row.*")
 
 
-def _judged(pages: DataFrame, rules: DataFrame, default: str, url_col: str) -> DataFrame:
+def _decided(pages: DataFrame, rules: DataFrame, default: str, url_col: str) -> DataFrame:
     usable = rules.where("host != ''").selectExpr(f"{_lower('host')} AS host", "coalesce(path, '') AS path", "verdict")
     listed = stage(
         usable.selectExpr("*", f"{digest('host, path')} AS digest"),

@@ -6,6 +6,7 @@ lost executor are never read. The folder must be one that PyArrow can open: loca
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -58,18 +59,16 @@ def write_archive(
     ``about:blank``, and a missing time is the start of 1970. Null ids come last. Among rows with one id,
     the earliest time and then the lowest URL is first; rows that agree in all of these get equal records.
     """
-    captured = F.coalesce(F.unix_seconds(column(time_col).cast("timestamp")), F.lit(0)) if time_col else F.lit(0)
-    rows = pages.select(
-        F.struct(
-            column(id_col).isNull().alias("is_unnamed"),
-            column(id_col).cast("bigint").alias("page_id"),
-            F.date_format(
-                F.timestamp_add("second", captured, F.expr("TIMESTAMP_NTZ '1970-01-01'")), "yyyy-MM-dd'T'HH:mm:ss'Z'"
-            ).alias("date"),
-            column(url_col).cast("string").alias("url"),
-        ).alias("capture"),
-        text_of(html_col).cast("binary").alias("payload"),
-    ).withColumn("digest", F.sha2("payload", 256))
+    seconds = F.coalesce(F.unix_seconds(column(time_col).cast("timestamp")), F.lit(0)) if time_col else F.lit(0)
+    in_utc = F.timestamp_add("second", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    capture = F.struct(
+        column(id_col).isNull().alias("is_unnamed"),
+        column(id_col).cast("bigint").alias("page_id"),
+        F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.make_valid_utf8(text_of(url_col)).alias("url"),
+    )
+    payload = text_of(html_col).cast("binary")
+    rows = pages.select(capture, payload, F.sha2(payload, 256)).toDF("capture", "payload", "digest")
     payloads = rows.where(f"length(payload) >= {min_revisit_bytes}").groupBy("digest")
     repeated = payloads.agg(F.min("capture").alias("original"), F.count("*").alias("count")).where("count > 1")
     decided = attach(rows, stage(repeated.drop("count")), ["digest"])
@@ -125,10 +124,14 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
 
 
+def _located(file: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+
+
 def _write_file(file: str, members: Iterable[bytes], file_bytes: int) -> int:
     """Write members until the file is full, and return its size."""
-    filesystem, path = fs.FileSystem.from_uri(file)
-    size = 0
+    (filesystem, path), size = _located(file), 0
+    filesystem.create_dir(path.rpartition("/")[0])
     with filesystem.open_output_stream(path, compression=None, buffer_size=1 << 20) as stream:
         for member in members:
             size += stream.write(member)
@@ -166,7 +169,7 @@ def _captures(file: str) -> Iterator[dict]:
     def number(text: str | None) -> int | None:
         return int(text) if text and text.removeprefix("-").isdecimal() else None
 
-    filesystem, path = fs.FileSystem.from_uri(file)
+    filesystem, path = _located(file)
     with filesystem.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
         for offset, length, fields, block in warc_records.records(stream):
             if (record_type := fields.get("warc-type")) not in ("response", "revisit"):

@@ -16,8 +16,8 @@ _READ_BYTES = 1 << 14
 _URL = re.compile(r"(?s)[^:/?#]+://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
 
 
-def header_safe(url: str | None) -> str:
-    """A URL with spaces and control characters percent-encoded; ``about:blank`` if it is null or empty."""
+def header_safe(url: str) -> str:
+    """A URL with spaces and control characters percent-encoded; ``about:blank`` if it is empty."""
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), url) if url else "about:blank"
 
 

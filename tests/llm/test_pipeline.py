@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from itemlens.sources.tables import Outputs
+from itemlens.llm.__main__ import main
+from itemlens.sources.tables import Outputs, Table
 from tests.llm.corpora import bag, documents, kept_rows, odd_rows, prose
 
 SYLLABLES = {"aa": ("ka", "lo", "mi", "ren", "tu", "sha", "é", "pol"), "bb": ("zug", "bex", "dy", "quo", "fj", "wv")}
@@ -42,3 +43,8 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, own_data, tmp
 def test_an_empty_corpus_gives_an_empty_mix(spark, own_data):
     given = folder_with(spark, own_data, [])
     assert kept_rows(corpus_pipeline.run(spark, own_data.folder), given) == Counter()
+
+
+def test_a_single_job_runs_from_the_command_line(spark, data, tmp_path):
+    main(["secret_findings", data.folder, str(tmp_path)])
+    assert Table(spark, str(tmp_path)).read().count() == len(data.rows("documents"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from itemlens.errors import InvalidInputError
 from itemlens.llm import jobs, jobs_sql
 from itemlens.llm.bloom import Cascade, digest
-from itemlens.llm.urls import drop_blocked, judge_urls
+from itemlens.llm.urls import drop_blocked, decide_urls
 from tests.llm.corpora import bag, with_clashes
 from tests.support import assert_same_rows, frame, plan_of, runs
 
@@ -61,7 +61,7 @@ def test_verdicts_equal_a_test_of_every_rule(spark):
         ["", "?u=http://example.org/es/", "#/de/"],
     )
     rows = [*((n, "".join(map(rng.choice, parts))) for n in range(3000)), (1, None), (None, ""), (None, "")]
-    assert bag(judge_urls(pages(spark, rows), rules(spark))) == Counter((n, *plain_verdict(url)) for n, url in rows)
+    assert bag(decide_urls(pages(spark, rows), rules(spark))) == Counter((n, *plain_verdict(url)) for n, url in rows)
 
     kept = drop_blocked(pages(spark, rows), rules(spark))
     assert kept.dtypes == pages(spark, rows).dtypes and not re.search("Join|Exchange", plan_of(kept))
@@ -70,10 +70,10 @@ def test_verdicts_equal_a_test_of_every_rule(spark):
 
 def test_empty_tables_and_bad_rules(spark):
     one = pages(spark, [(1, "http://a.org/")])
-    assert judge_urls(pages(spark, []), rules(spark)).isEmpty()
-    assert bag(judge_urls(one, rules(spark, []), default="block")) == {(1, "a.org", "/", None, None, "block"): 1}
+    assert decide_urls(pages(spark, []), rules(spark)).isEmpty()
+    assert bag(decide_urls(one, rules(spark, []), default="block")) == {(1, "a.org", "/", None, None, "block"): 1}
     with pytest.raises(InvalidInputError):
-        judge_urls(one, rules(spark, [("a.org", "/", "deny")]))
+        decide_urls(one, rules(spark, [("a.org", "/", "deny")]))
 
 
 @runs(jobs.url_verdicts)
