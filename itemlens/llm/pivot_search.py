@@ -113,10 +113,11 @@ class PivotIndex:
             floors = best.where(f"rank = {k}").selectExpr("query", "score AS floor")
             waiting = asked.frame.join(floors, "query", "left").fillna({"floor": _NO_FLOOR})
             visits = self.visits(waiting, done, done + step).selectExpr("*", f"pmod(xxhash64(query), {blocks}) block")
-            if done and visits.isEmpty():
+            visited = [annulus for (annulus,) in visits.select("annulus").distinct().collect()]
+            if not visited:
                 break
-            tile = ["annulus", "tile", "block"]
-            hits = visits.groupBy(tile).cogroup(tiles.groupBy(tile)).applyInArrow(score, best.drop("rank").schema)
+            members, tile = tiles.where(F.col("annulus").isin(visited)), ["annulus", "tile", "block"]
+            hits = visits.groupBy(tile).cogroup(members.groupBy(tile)).applyInArrow(score, best.drop("rank").schema)
             best = checkpoint(top_per_group(best.drop("rank").union(hits), "query", "score DESC, id", k))
             done, step = done + step, step * _STEP_GROWTH
         return best.select("query_id", "rank", "id", "score")
