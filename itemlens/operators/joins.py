@@ -18,25 +18,25 @@ def lookup_join(
     how: str = "inner",
     costly: bool = False,
     share: int | None = None,
-    uses: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be badly skewed, to ``lookup`` (``inner`` or ``left``).
 
     A lookup that measured small is broadcast. Otherwise the facts' keys are counted, each hot key
     is salted into parts of ``share`` rows, and only the lookup rows of those keys are repeated. That
-    reads the facts twice, so they are checkpointed first if they are ``costly`` to compute. If a
-    column of the lookup already says how many facts a key has, name it as ``uses`` and nothing is counted.
+    reads the facts twice, so they are checkpointed first if they are ``costly`` to compute. Neither
+    is needed if ``counts`` already has the ``count`` of every key that may be hot, whether the lookup has it or not.
     """
     keys = list(keys)
     if lookup.is_small:
         return facts.join(lookup.for_join(), keys, how)
 
-    facts = checkpoint(facts) if costly and not uses else facts
     share = share or TASK_ROWS.of(lookup.spark)
-    if uses:
-        counts = lookup.frame.groupBy(F.expr(_key_hash(keys))).agg(F.expr(f"max({uses}) AS count"))
-    else:
+    if counts is None:
+        facts = checkpoint(facts) if costly else facts
         counts = facts.selectExpr(_key_hash(keys)).groupBy("_key").count()
+    else:
+        counts = counts.where(f"count > {share}").groupBy(F.expr(_key_hash(keys))).agg(F.expr("sum(count) AS count"))
     hot = stage(counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _shares"))
     if not hot.rows:
         return facts.join(lookup.frame, keys, how)

@@ -79,20 +79,26 @@ def document_frequencies(corpus: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TermVectors:
-    """A counted corpus (``id, terms``) and the vocabulary (``term, df, occurrences, idf``) that weighs it."""
+    """A counted corpus (``id, terms``) and the vocabulary (``term, df, occurrences, idf``) that weighs it.
+
+    ``postings``, if known, says how often the corpus holds each term that may be a hot key, pruned or null ones too.
+    """
 
     corpus: DataFrame
     vocabulary: Staged
     documents: int
-    is_fitted_corpus: bool = False
+    postings: DataFrame | None = None
 
     @classmethod
     def fit(cls, texts: DataFrame, pruning: Pruning = DEFAULT_PRUNING) -> TermVectors:
         """Tokenise ``id, text`` once and build the vocabulary. Texts without terms count as documents."""
-        corpus = stage(count_terms(texts))
-        kept = document_frequencies(corpus.frame).where(pruning.keeps("df", corpus.rows))
-        vocabulary = stage(kept.selectExpr("*", f"{idf('df', corpus.rows)} AS idf"))
-        return cls(corpus.frame, vocabulary, corpus.rows, is_fitted_corpus=True)
+        corpus = stage(count_terms(texts), blank="count_if(size(terms) = 0)")
+        is_kept = pruning.keeps("df", corpus.rows)
+        terms = document_frequencies(corpus.frame).where(f"df >= {pruning.min_documents}")
+        terms = stage(terms.selectExpr("*", f"{idf('df', corpus.rows)} AS idf"), kept=f"count_if({is_kept})")
+        blanks = corpus.spark.sql(f"SELECT NULL, {corpus.totals['blank']}L")
+        postings = terms.frame.selectExpr("term", "df AS count").union(blanks)
+        return cls(corpus.frame, replace(terms.where(is_kept), rows=terms.totals["kept"]), corpus.rows, postings)
 
     def require_terms(self) -> TermVectors:
         """Stop with a clear error if pruning left nothing."""
@@ -108,7 +114,7 @@ class TermVectors:
 
     def applied_to(self, corpus: DataFrame) -> TermVectors:
         """This vocabulary with another counted corpus."""
-        return replace(self, corpus=corpus, is_fitted_corpus=False)
+        return replace(self, corpus=corpus, postings=None)
 
     def counts(self) -> DataFrame:
         """One row per document and kept term, with ``term_count`` and the vocabulary's columns."""
@@ -137,8 +143,7 @@ class TermVectors:
         return self.counts().selectExpr("*", f"{value} / {length} AS weight")
 
     def _look_up(self, uses: DataFrame, vocabulary: Staged, how: str = "inner") -> DataFrame:
-        knows_hot_terms = self.is_fitted_corpus and "df" in vocabulary.frame.columns
-        return lookup_join(uses, vocabulary, ["term"], how, uses="df" if knows_hot_terms else None)
+        return lookup_join(uses, vocabulary, ["term"], how, counts=self.postings)
 
     def packed(self, keyed_vocabulary: Staged, **values: str) -> DataFrame:
         """One row per document, even an empty one, with its kept terms as parallel arrays.

@@ -6,6 +6,7 @@ import pytest
 
 from itemlens.operators.links import category_links
 from itemlens.operators.page_tables import each_fetch_once, item_tables, latest_pages, table_rows
+from itemlens.operators.term_vectors import TermVectors
 from itemlens.plans import text, vectors
 from itemlens.settings import BROADCAST_BYTES
 from itemlens.sources.inputs import Inputs
@@ -58,6 +59,13 @@ def test_vectors_of_a_large_catalogue_are_matched_to_it_without_being_sorted(spa
     assert "SortMergeJoin" not in plan_of(Inputs(session, data.folder).item_vectors())
 
 
+@pytest.mark.parametrize("common", ["ficha", ""])
+def test_a_pruned_term_and_blank_texts_are_salted_like_any_hot_key(tight, common):
+    rare = "if(id < 40, concat(' t', id DIV 2), '')"
+    model = TermVectors.fit(tight.range(200).selectExpr("id", f"concat('{common}', {rare}) AS text"))
+    assert model.vocabulary.rows == 20 and "_salt" in plan_of(model.for_search())
+
+
 def test_a_large_vocabulary_is_neither_broadcast_nor_numbered_in_one_task(tight, data):
     plan = plan_of(vectors.bow_vectors(tight, data.folder))
     assert "SortMergeJoin" in plan
