@@ -96,13 +96,13 @@ def _planned(
         order.alias("turn"),
         F.shiftright(order, 64 - range_bits).alias("range"),
     )
-    ranges = stage(rows.groupBy("pattern", "range").agg(F.sum("size").alias("size")))
+    ranges = stage(rows.groupBy("pattern", "range").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
     pools = collect_at_most(ranges.frame.groupBy("pattern").agg(F.sum("size").alias("size")), MOST_POOLS)
     if pools is None:
         raise InvalidInputError(f"{source_col!r} has over {MOST_POOLS} distinct values; group them into categories.")
     routes = F.broadcast(spark.createDataFrame(_routes(pools, recipe)))
 
-    ranges = ranges.select("pattern", "range", "sum(size) OVER (PARTITION BY pattern ORDER BY range) - size AS before")
+    ranges = ranges.select("* EXCEPT (size)", "sum(size) OVER (PARTITION BY pattern ORDER BY range) - size AS before")
     inside = "sum(size) OVER (PARTITION BY pattern, range ORDER BY turn, size ROWS UNBOUNDED PRECEDING) - size"
     placed = attach(rows, ranges, ["pattern", "range"], "inner").selectExpr("*", f"before + {inside} AS position")
     return placed.join(routes, "pattern").selectExpr(

@@ -15,6 +15,8 @@ from itemlens.staging import Staged
 
 ROW_KEY = ("id_hash", "text_hash")
 
+_COUNT = "count"
+
 
 def column(name: str) -> Column:
     """The column with exactly this name."""
@@ -41,11 +43,13 @@ def attach(facts: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "le
 
     If the lookup is too large to broadcast, rows that surely have no partner stay out of the shuffle.
     The others are salted by where they come from, which spreads even rows that are wholly equal.
+    A lookup with a ``count`` of each key's facts must list every hot key; without one, the facts are counted.
     """
     if lookup.is_small:
-        return facts.join(lookup.for_join(), list(keys), how)
+        return facts.join(lookup.for_join().drop(_COUNT), list(keys), how)
+    counts = lookup.frame if _COUNT in lookup.frame.columns else None
     likely = sieved(facts, lookup, keys).withColumn("_origin", F.spark_partition_id())
-    joined = lookup_join(likely, lookup, keys, how).drop("_origin")
+    joined = lookup_join(likely, lookup, keys, how, counts=counts).drop("_origin", _COUNT)
     if how == "inner":
         return joined
     return joined.unionByName(sieved(facts, lookup, keys, passing=False), allowMissingColumns=True)
@@ -53,5 +57,6 @@ def attach(facts: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "le
 
 def without(facts: DataFrame, unwanted: Staged, keys: Sequence[str]) -> DataFrame:
     """The ``facts`` whose key is not in ``unwanted``, which lists each key once."""
-    marked = attach(facts, unwanted.select(*keys, "true AS _unwanted"), keys)
+    needed = (name for name in unwanted.frame.columns if name in (*keys, _COUNT))
+    marked = attach(facts, unwanted.select(*needed, "true AS _unwanted"), keys)
     return marked.where("_unwanted IS NULL").drop("_unwanted")

@@ -86,7 +86,7 @@ def drop_near_duplicates(
     grouped = attach(signed, _groups(signed, method), ["fingerprint"], "inner")
     leads = " AND ".join(f"{part} = leader.{part}" for part in ROW_KEY)
     rivals = grouped.groupBy(*ROW_KEY, F.expr(f"{leads} AS leads")).count()
-    contested = stage(rivals.where("NOT leads OR count > 1").drop("count"), repeated_leaders="count_if(leads)")
+    contested = stage(rivals.where("NOT leads OR count > 1"), repeated_leaders="count_if(leads)")
 
     rows = packed(docs, *row_key(id_col, text_col))
     kept = without(rows, contested, ROW_KEY).select("row.*")
@@ -106,7 +106,7 @@ def fingerprint_links(fingerprints: DataFrame, method: SimHash) -> DataFrame:
 
     keyed = fingerprints.select("fingerprint").mapInArrow(with_keys, "node bigint, key bigint")
     shared = keyed.groupBy("key").count().where("count > 1")
-    buckets = stage(shared.selectExpr("key", f"count > {method.bucket_rows} AS is_crowded"))
+    buckets = stage(shared.selectExpr("*", f"count > {method.bucket_rows} AS is_crowded"))
     members = stage(attach(keyed, buckets, ["key"], "inner"), crowded="count_if(is_crowded)")
 
     few = members.frame.where("NOT is_crowded")

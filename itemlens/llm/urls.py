@@ -14,7 +14,7 @@ from itemlens.errors import InvalidInputError
 from itemlens.functions.sql import literal, literals, quoted
 from itemlens.llm.bloom import Cascade, digest
 from itemlens.llm.rows import packed, text_of
-from itemlens.staging import stage
+from itemlens.staging import concurrently, stage
 
 VERDICTS = ("allow", "block")
 
@@ -64,8 +64,11 @@ def _decided(pages: DataFrame, rules: DataFrame, default: str, url_col: str) ->
         .selectExpr("*", f"transform(from_json('{listed.totals['shapes']}', 'array<array<int>>'), shape -> {key}) keys")
         .selectExpr("*", f"transform(keys, key -> {digest('key.host, key.path')}) AS digests")
     )
-    is_rule = Cascade.build(listed.frame, keyed.selectExpr("explode(digests) AS digest"))
-    blocks = Cascade.build(listed.frame.where("verdict = 'block'"), listed.frame)
+    is_rule, blocks = concurrently(
+        pages.sparkSession,
+        lambda: Cascade.build(listed.frame, keyed.selectExpr("explode(digests) AS digest")),
+        lambda: Cascade.build(listed.frame.where("verdict = 'block'"), listed.frame),
+    )
 
     probed = keyed.withColumns({"fits": is_rule.contains(keyed.digests), "blocks": blocks.contains(keyed.digests)})
     ranked = """named_struct(

@@ -69,9 +69,9 @@ def write_archive(
     )
     payload = text_of(html_col).cast("binary")
     rows = pages.select(capture, payload, F.sha2(payload, 256)).toDF("capture", "payload", "digest")
-    payloads = rows.where(f"length(payload) >= {min_revisit_bytes}").groupBy("digest")
-    repeated = payloads.agg(F.min("capture").alias("original"), F.count("*").alias("count")).where("count > 1")
-    decided = attach(rows, stage(repeated.drop("count")), ["digest"])
+    payloads = rows.selectExpr("digest", f"if(length(payload) >= {min_revisit_bytes}, capture, NULL) AS capture")
+    repeated = payloads.groupBy("digest").agg(F.expr("min(capture) AS original"), F.expr("count(1) AS count"))
+    decided = attach(rows, stage(repeated.where("count > 1")), ["digest"])
     target = _qualified(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
