@@ -3,7 +3,7 @@
 Documents that belong to the same sources form a *pool*. Only the pools' totals leave the cluster; a
 minimum-cost flow routes their words to the sources' quotas, repeating documents as little as possible.
 Each pool's documents are then laid end to end in a seeded order, once per epoch, and each source
-takes the stretch that the flow gave it.
+takes the stretch that the flow gave it. Words are counted once, and no text is shuffled to be placed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from itemlens.conventions import SEED
 from itemlens.errors import InvalidInputError
 from itemlens.llm.flow import capped_shares, cheapest_flow
-from itemlens.llm.rows import attach, column, text_of
-from itemlens.staging import collect_at_most, stage
+from itemlens.llm.rows import attach, column, packed, text_of
+from itemlens.staging import checkpoint, collect_at_most, stage
 
 # Most pools in one plan. Sources are categories that someone gives weights to, so they are few.
 MOST_POOLS = 100_000
@@ -27,6 +27,7 @@ MOST_POOLS = 100_000
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _ROUTE = pa.struct(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "start": pa.int64(), "stop": pa.int64()}
 )
@@ -53,7 +54,7 @@ class Recipe:
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
+    return F.regexp_count(text, F.lit(_WORD)).cast("bigint")
 
 
 def plan_mix(
@@ -68,34 +69,63 @@ def plan_mix(
     have size 0 and are never drawn. Ids only seed the order, so they may be null; repeated rows count
     as separate documents. The result depends on neither row order nor partitioning.
     """
-    planned = _planned(docs, column(id_col), recipe, source_col, id_col, text_col)
-    return planned.withColumnRenamed("carried", "doc_id")
+    return _planned(docs, recipe, source_col, id_col, text_col).select("doc_id", "size", "sources", "draws")
 
 
 def mix(
     docs: DataFrame, recipe: Recipe, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as often as ``plan_mix`` draws it whole."""
-    planned = _planned(docs, F.struct("*"), replace(recipe, whole_documents=True), source_col, id_col, text_col)
-    return planned.select("carried", F.explode("draws")).select("carried.*")
+    """The mixed corpus: each row, unchanged, as often as ``plan_mix`` draws it whole.
 
-
-def _planned(
-    docs: DataFrame, carried: Column, recipe: Recipe, source_col: str, id_col: str, text_col: str
-) -> DataFrame:
-    spark = docs.sparkSession
+    The stretches of a pool lie end to end, so its documents up to some turn are drawn once more than
+    the later ones. Only that cut goes back to the texts, which are repeated where they lie. If it falls
+    among rows that agree in id and text, just the right number of them is drawn once more.
+    """
+    planned = _planned(docs, replace(recipe, whole_documents=True), source_col, id_col, text_col)
+    turns = planned.where("size > 0").groupBy("pattern", "range", "turn", F.size("draws").alias("uses")).count()
+    sides = ("max(struct(uses, turn, count)) AS early", "min(struct(uses, turn)) AS late")
+    is_tied = "early.uses > late.uses AND early.turn = late.turn AS is_tied"
+    cuts = stage(turns.groupBy("pattern").agg(*map(F.expr, sides)).selectExpr("*", is_tied), ties="count_if(is_tied)")
+
+    worded = docs.where(text_of(text_col).rlike(_WORD))
+    rows = packed(worded, *_pool_and_turn(docs, recipe, source_col, id_col, text_col))
+    # There is one cut per pool, and planning has refused more than MOST_POOLS.
+    rows = rows.join(F.broadcast(cuts.frame), "pattern")
+    uses = "if(turn < early.turn OR turn = early.turn AND NOT is_tied, early.uses, late.uses)"
+    mixed = rows.selectExpr("row", f"explode(array_repeat(true, {uses}))").select("row.*")
+    if not cuts.totals["ties"]:
+        return mixed
+    return mixed.union(_before_the_cut(rows.where("is_tied AND turn = early.turn")).select("row.*"))
+
+
+def _before_the_cut(tied: DataFrame) -> DataFrame:
+    """``early.count`` of each pool's tied rows. They may be very many, so they are numbered part by part."""
+    tied = checkpoint(tied.withColumn("part", F.spark_partition_id()))
+    parts = tied.groupBy("pattern", "part").count()
+    parts = parts.selectExpr("*", "sum(count) OVER (PARTITION BY pattern ORDER BY part) - count AS before")
+    number = "before + row_number() OVER (PARTITION BY pattern, part ORDER BY xxhash64(to_json(row))) AS number"
+    return tied.join(parts, ["pattern", "part"]).selectExpr("*", number).where("number <= early.count")
+
+
+def _pool_and_turn(docs: DataFrame, recipe: Recipe, source_col: str, id_col: str, text_col: str) -> list[Column]:
+    """A row's sorted sources as ``pattern``, and its ``turn`` in the seeded order."""
     listed = column(source_col) if dict(docs.dtypes)[source_col].startswith("array") else F.array(column(source_col))
     sources = F.when(F.size(listed) > 0, listed.cast("array<string>")).otherwise(F.array(F.lit(None)))
-    order = F.xxhash64(F.lit(recipe.seed), column(id_col), column(text_col))
-    # A hot pool is spread over many ranges of the order, and only their totals are summed in one place.
-    range_bits = (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    rows = docs.select(
-        carried.alias("carried"),
-        F.sort_array(F.array_distinct(sources)).alias("pattern"),
+    turn = F.xxhash64(F.lit(recipe.seed), column(id_col), column(text_col))
+    return [F.sort_array(F.array_distinct(sources)).alias("pattern"), turn.alias("turn")]
+
+
+def _planned(docs: DataFrame, recipe: Recipe, source_col: str, id_col: str, text_col: str) -> DataFrame:
+    """The result of ``plan_mix`` beside each row's ``pattern``, ``turn`` and ``range`` of turns."""
+    spark = docs.sparkSession
+    sized = docs.select(
+        column(id_col).alias("doc_id"),
         word_count(text_of(text_col)).alias("size"),
-        order.alias("turn"),
-        F.shiftright(order, 64 - range_bits).alias("range"),
+        *_pool_and_turn(docs, recipe, source_col, id_col, text_col),
     )
+    # A hot pool is spread over many ranges of the order, and only their totals are summed in one place.
+    range_bits = (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    rows = checkpoint(sized).withColumn("range", F.shiftright("turn", 64 - range_bits))
     ranges = stage(rows.groupBy("pattern", "range").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
     pools = collect_at_most(ranges.frame.groupBy("pattern").agg(F.sum("size").alias("size")), MOST_POOLS)
     if pools is None:
@@ -106,8 +136,7 @@ def _planned(
     inside = "sum(size) OVER (PARTITION BY pattern, range ORDER BY turn, size ROWS UNBOUNDED PRECEDING) - size"
     placed = attach(rows, ranges, ["pattern", "range"], "inner").selectExpr("*", f"before + {inside} AS position")
     return placed.join(routes, "pattern").selectExpr(
-        "carried",
-        "size",
+        *("doc_id", "size", "pattern", "turn", "range"),
         "transform(routes, route -> struct(route.source, route.source_size, route.target)) AS sources",
         f"{_draws(recipe)} AS draws",
     )
