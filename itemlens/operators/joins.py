@@ -57,6 +57,12 @@ def narrowed(rows: DataFrame, wanted: Staged, keys: Sequence[str]) -> DataFrame:
     return rows.join(wanted.for_join(), list(keys), "left_semi") if wanted.is_small else rows
 
 
+def excluding(rows: DataFrame, unwanted: Staged, keys: Sequence[str]) -> DataFrame:
+    """An anti join. If the keys are too many to broadcast, the rows that a bitmap clears still stay in place."""
+    checked = sieved(rows, unwanted, keys).join(unwanted.for_join(), list(keys), "left_anti")
+    return checked.unionByName(sieved(rows, unwanted, keys, passing=False)) if _can_sieve(unwanted) else checked
+
+
 def _can_sieve(wanted: Staged) -> bool:
     """Whether the keys are too many to broadcast, yet few enough for a broadcast bitmap to rule out most others."""
     return not wanted.is_small and wanted.rows <= 32 * _bitmap_words(wanted)

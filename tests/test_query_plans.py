@@ -35,6 +35,13 @@ def test_only_repeated_fetches_are_shuffled(inputs):
     assert "LeftAnti" in singles and "LeftSemi" in copies and "SortMergeJoin" not in singles + copies
 
 
+def test_most_fetches_stay_in_place_even_if_the_repeated_ones_are_too_many_to_broadcast(tight):
+    fetches = tight.range(2040).selectExpr("id % 2000 AS fetch_id", "string(id % 2000) AS html")
+    once = each_fetch_once(fetches)
+    assert "LeftAnti" in plan_of(once) and plan_of(once).count("LeftOuter, BuildRight") == 3
+    assert sorted(once.collect()) == [(number, str(number)) for number in range(2000)]
+
+
 def test_weights_under_a_broadcast_vocabulary_need_no_shuffle(spark, data):
     assert not re.search("Sort|Window|Exchange hashpartitioning", plan_of(vectors.tfidf_vectors(spark, data.folder)))
 
