@@ -83,6 +83,22 @@ def drop_contaminated(
     return without(packed(docs, *row_key(id_col, text_col)), found, ROW_KEY).select("row.*")
 
 
+def majority_bits(hashes: str) -> str:
+    """SQL for the bits that are set in more than half of an array of 64-bit hashes.
+
+    One sum counts up to eight bits at once, each in a lane wide enough for the array. Every lane starts
+    just so far below its second highest bit that a majority, and only a majority, carries into it.
+    """
+    widths = (8, 16, 32)
+    ones = ", ".join(f"named_struct('width', {width}, 'ones', {_mask(range(0, 64, width))}L)" for width in widths)
+    lanes = f"filter(array({ones}), each -> size(hashes) < shiftleft(1L, each.width - 1))[0]"
+    start = "(shiftleft(1L, lanes.width - 2) - 1 - size(hashes) DIV 2) * lanes.ones"
+    counts = f"aggregate(hashes, {start}, (sum, hash) -> sum + (shiftright(hash, bit) & lanes.ones))"
+    carried = f"shiftleft(shiftright({counts}, lanes.width - 2) & lanes.ones, bit)"
+    majority = f"aggregate(sequence(0, lanes.width - 1), 0L, (bits, bit) -> bits | {carried})"
+    return let("hashes", hashes, let("lanes", lanes, majority))
+
+
 def within_radius(probes: DataFrame, indexed: DataFrame, matching: Matching) -> DataFrame:
     """Each probe once with the ``item_print`` of every fingerprint of its ``length`` within the radius.
 
@@ -118,13 +134,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col:
     texts = docs.select(*row_key(id_col, text_col), text_of(text_col).alias("text"))
     items, windows = concurrently(
         docs.sparkSession,
-        lambda: stage(_fingerprinted(worded, width)),
+        lambda: stage(_fingerprinted(worded, width).withColumn("shingles", F.expr(_numbered("shingles")))),
         lambda: (_screened_windows if matching.screen else _all_windows)(texts, worded, matching),
     )
 
     candidates = within_radius(_fingerprinted(windows, width), items.frame, matching)
     lookup = items.select("item_id", "length", "fingerprint AS item_print", "shingles AS item_shingles")
-    shared = f"size(array_intersect({_numbered('shingles')}, {_numbered('item_shingles')}))"
+    shared = f"size(array_intersect({_numbered('shingles')}, item_shingles))"
     similarity = let("shared", shared, "shared / (size(shingles) + size(item_shingles) - shared)")
     verified = (
         attach(candidates, lookup, ["length", "item_print"], "inner")
@@ -191,16 +207,15 @@ def _shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
 def _fingerprinted(rows: DataFrame, width: int) -> DataFrame:
     """Replace ``words`` by their ``shingles`` and SimHash ``fingerprint``; ``length`` defaults to the shingle count."""
     shingles = f"transform(sequence(1, {_shingle_count(width)}), i -> array_join(slice(words, i, {width}), ' '))"
-    is_set = "2 * size(filter(hashes, hash -> getbit(hash, bit) = 1)) > size(hashes)"
-    majority = f"aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | if({is_set}, shiftleft(1L, bit), 0L))"
-    fingerprint = let("hashes", "transform(shingles, shingle -> xxhash64(shingle))", majority)
+    fingerprint = majority_bits("transform(shingles, shingle -> xxhash64(shingle))")
     rows = rows.selectExpr("* EXCEPT (words)", once(shingles=shingles)).selectExpr("*", once(fingerprint=fingerprint))
     return rows if "length" in rows.columns else rows.withColumn("length", F.size("shingles"))
 
 
 def _numbered(shingles: str) -> str:
     """SQL that numbers the repeats of each shingle, so that set operations count them."""
-    numbered = "transform(sorted, (shingle, i) -> concat(shingle, '#', i - array_position(sorted, shingle)))"
+    repeat = "concat(shingle, '#', i - array_position(sorted, shingle))"
+    numbered = f"transform(sorted, (shingle, i) -> if(shingle = get(sorted, i - 1), {repeat}, shingle))"
     return let("sorted", f"sort_array({shingles})", numbered)
 
 

@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from itemlens.llm import jobs
-from itemlens.llm.decontamination import Matching, drop_contaminated, find_contamination, within_radius
+from itemlens.llm.decontamination import Matching, drop_contaminated, find_contamination, majority_bits, within_radius
 from tests.llm.corpora import bag, documents, kept_rows, odd_rows, prose
 from tests.support import frame, runs
 
@@ -74,6 +74,21 @@ def found(spark, rows, items=ITEMS, **options) -> Counter:
     return Counter((row.doc_id, frozenset(map(tuple, row.matches))) for row in result)
 
 
+def test_majority_bits_are_right_at_the_borders_of_every_lane_width(spark):
+    rng = random.Random(0)
+    sizes = (0, 1, 2, 3, 126, 127, 128, 129, 32_767, 32_768)
+    arrays = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in sizes]
+    arrays += [[-1] * ones + [0] * (size - ones) for size in sizes[1:] for ones in (0, size // 2, size // 2 + 1, size)]
+
+    def plain(hashes: list[int]) -> int:
+        counts = Counter(hashes).items()
+        return sum(1 << bit for bit in range(64) if 2 * sum(n for x, n in counts if x >> bit & 1) > len(hashes))
+
+    rows = frame(spark, enumerate(arrays), "number int, given array<bigint>")
+    result = rows.selectExpr("number", majority_bits("given")).collect()
+    assert {number: bits % 2**64 for number, bits in result} == dict(enumerate(map(plain, arrays)))
+
+
 @pytest.mark.parametrize("radius, blocks", [(17, 6), (3, 4)])
 def test_blocks_find_each_fingerprint_within_the_radius_once(spark, radius, blocks):
     rng = random.Random(radius)
