@@ -3,12 +3,14 @@
 Documents that belong to the same sources form a *pool*. Only the pools' totals leave the cluster; a
 minimum-cost flow routes their words to the sources' quotas, repeating documents as little as possible.
 Each pool's documents are then laid end to end in a seeded order, once per epoch, and each source
-takes the stretch that the flow gave it. Words are counted once, and no text is shuffled to be placed.
+takes the stretch that the flow gave it. Words are counted once, no text is shuffled, and only the rows
+near the end of a stretch are sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -19,7 +21,8 @@ from itemlens.conventions import SEED
 from itemlens.errors import InvalidInputError
 from itemlens.llm.flow import capped_shares, cheapest_flow
 from itemlens.llm.rows import attach, column, packed, text_of
-from itemlens.staging import checkpoint, collect_at_most, stage
+from itemlens.settings import TASK_ROWS
+from itemlens.staging import Staged, checkpoint, collect_at_most, stage
 
 # Most pools in one plan. Sources are categories that someone gives weights to, so they are few.
 MOST_POOLS = 100_000
@@ -27,6 +30,8 @@ MOST_POOLS = 100_000
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
+# So few ranges per pass that every task sums its own rows to a handful of totals.
+_DIGIT_BITS = 6
 _WORD = r"[^\x20\x09-\x0D]+"
 _ROUTE = pa.struct(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "start": pa.int64(), "stop": pa.int64()}
@@ -82,7 +87,7 @@ def mix(
     among rows that agree in id and text, just the right number of them is drawn once more.
     """
     planned = _planned(docs, replace(recipe, whole_documents=True), source_col, id_col, text_col)
-    turns = planned.where("size > 0").groupBy("pattern", "range", "turn", F.size("draws").alias("uses")).count()
+    turns = planned.where("size > 0").selectExpr("pattern", "turn", "copy AS count", "size(draws) AS uses")
     sides = ("max(struct(uses, turn, count)) AS early", "min(struct(uses, turn)) AS late")
     is_tied = "early.uses > late.uses AND early.turn = late.turn AS is_tied"
     cuts = stage(turns.groupBy("pattern").agg(*map(F.expr, sides)).selectExpr("*", is_tied), ties="count_if(is_tied)")
@@ -116,32 +121,76 @@ def _pool_and_turn(docs: DataFrame, recipe: Recipe, source_col: str, id_col: str
 
 
 def _planned(docs: DataFrame, recipe: Recipe, source_col: str, id_col: str, text_col: str) -> DataFrame:
-    """The result of ``plan_mix`` beside each row's ``pattern``, ``turn`` and ``range`` of turns."""
-    spark = docs.sparkSession
+    """The result of ``plan_mix`` beside each row's ``pattern``, ``turn`` and ``copy``."""
     sized = docs.select(
         column(id_col).alias("doc_id"),
         word_count(text_of(text_col)).alias("size"),
         *_pool_and_turn(docs, recipe, source_col, id_col, text_col),
+        F.spark_partition_id().alias("part"),
     )
-    # A hot pool is spread over many ranges of the order, and only their totals are summed in one place.
-    range_bits = (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    rows = checkpoint(sized).withColumn("range", F.shiftright("turn", 64 - range_bits))
-    ranges = stage(rows.groupBy("pattern", "range").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
-    pools = collect_at_most(ranges.frame.groupBy("pattern").agg(F.sum("size").alias("size")), MOST_POOLS)
+    rows = checkpoint(sized)
+    pools = collect_at_most(rows.groupBy("pattern").agg(F.sum("size").alias("size")), MOST_POOLS)
     if pools is None:
         raise InvalidInputError(f"{source_col!r} has over {MOST_POOLS} distinct values; group them into categories.")
-    routes = F.broadcast(spark.createDataFrame(_routes(pools, recipe)))
-
-    ranges = ranges.select("* EXCEPT (size)", "sum(size) OVER (PARTITION BY pattern ORDER BY range) - size AS before")
-    inside = "sum(size) OVER (PARTITION BY pattern, range ORDER BY turn, size ROWS UNBOUNDED PRECEDING) - size"
-    placed = attach(rows, ranges, ["pattern", "range"], "inner").selectExpr("*", f"before + {inside} AS position")
-    return placed.join(routes, "pattern").selectExpr(
-        *("doc_id", "size", "pattern", "turn", "range"),
+    routes = F.broadcast(docs.sparkSession.createDataFrame(_routes(pools, recipe)))
+    placed = _placed(rows, routes).join(routes, "pattern")
+    return placed.selectExpr(
+        *("doc_id", "size", "pattern", "turn", "copy"),
         "transform(routes, route -> struct(route.source, route.source_size, route.target)) AS sources",
         f"{_draws(recipe)} AS draws",
     )
 
 
+def _placed(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """The rows with a ``position`` among their pool's words that is drawn just as their true one would be.
+
+    All rows between two ends of stretches are drawn alike, so their order does not matter. A radix
+    selection closes in on the ends, one digit of the turns at a time, and only the rows there are sorted.
+    """
+    settled, near = [], rows.selectExpr("*", "0L AS position")
+    for shift in range(64 - _DIGIT_BITS, 0, -_DIGIT_BITS):
+        near = near.withColumn("range", F.shiftright("turn", shift))
+        ends = _ranges_with_an_end(near, routes)
+        # A stretch ends in one range, so these are no more than the routes.
+        near = near.join(F.broadcast(ends.frame), ["pattern", "position"], "left")
+        near = near.selectExpr("* EXCEPT (marks)", "array_max(filter(marks, mark -> mark.range <= range)) AS mark")
+        is_near = F.expr("mark.range <=> range")
+        settled.append(near.where(~is_near).withColumn("position", F.coalesce("mark.stop", "position")).drop("mark"))
+        near = checkpoint(near.where(is_near).withColumn("position", F.col("mark.start")).drop("mark"))
+        if not ends.totals["crowded"]:
+            break
+    return _in_order(near).unionByName(reduce(DataFrame.unionByName, settled), allowMissingColumns=True)
+
+
+def _ranges_with_an_end(rows: DataFrame, routes: DataFrame) -> Staged:
+    """``pattern, position, marks``: the ranges, among the rows from that position on, in which a stretch ends."""
+    is_crowded = f"count(1) > {TASK_ROWS.of(rows.sparkSession)} AND min(turn) < max(turn) AS is_crowded"
+    ranges = rows.groupBy("pattern", "position", "range").agg(F.sum("size").alias("size"), F.expr(is_crowded))
+    ranges = ranges.selectExpr("*", "position + sum(size) OVER (PARTITION BY pattern, position ORDER BY range) AS stop")
+    has_end = "exists(routes, route -> try_mod(route.stop, pool_size) BETWEEN stop - size AND stop - 1)"
+    marks = F.expr("collect_list(struct(range, stop - size AS start, stop, is_crowded)) AS marks")
+    marked = ranges.join(routes, "pattern").where(has_end).groupBy("pattern", "position").agg(marks)
+    return stage(marked, crowded="count_if(array_max(marks.is_crowded))")
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Lay the rows that share a ``position`` end to end from there; ``copy`` numbers those with one turn from 1.
+
+    Equal rows may be very many, so they are counted first and then numbered part by part.
+    """
+    alike = ["pattern", "position", "turn", "size", "part"]
+    words = "sum(count * size) OVER (PARTITION BY pattern, position ORDER BY turn, size, part) - count * size"
+    copies = "sum(count) OVER (PARTITION BY pattern, position, turn, size ORDER BY part) - count"
+    earlier = rows.groupBy(alike).count().selectExpr(*alike, f"{words} AS words_before", f"{copies} AS copies_before")
+    number = f"row_number() OVER (PARTITION BY {', '.join(alike)} ORDER BY part) AS number"
+    numbered = rows.join(earlier, alike).selectExpr("*", number)
+    return numbered.selectExpr(
+        "* EXCEPT (position, words_before, copies_before, number)",
+        "position + words_before + (number - 1) * size AS position",
+        "copies_before + number AS copy",
+    )
+
+
 def _routes(pools: pa.Table, recipe: Recipe) -> pa.Table:
     """``pattern, pool_size, routes``: the stretch of each pool's repeated words that each of its sources takes."""
 
