@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ MOST_LANGUAGES = 512
 _LETTER = r"\p{L}"
 _SEGMENT_BYTES = 256
 _LANES = 512
+# A script belongs to a language if it fills at least this share of that language's excerpts.
+_SCRIPT_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,14 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages and the network that tells them apart; no network if there was nothing to learn from."""
+    """The learned languages and the network that tells them apart; no network if there was nothing to learn from.
+
+    ``foreign_bytes`` has, for each symbol that starts a character of no learned language's script, its length.
+    """
 
     languages: tuple[str, ...]
     network: ByteGru | None
+    foreign_bytes: np.ndarray | None
 
     @classmethod
     def fit(
@@ -59,23 +66,25 @@ class LanguageModel:
         """Learn from the rows that have a label and a letter. Row order and partitioning do not affect the model."""
         sample = _sample(labelled, text_col, lang_col, training)
         if not sample.num_rows:
-            return cls((), None)
+            return cls((), None, None)
         languages, counts = np.unique(sample["lang"].to_numpy(), return_counts=True)
         rng = np.random.default_rng(training.seed)
         network = ByteGru.random(len(languages), training.units, rng)
         rates = training.learning_rate * np.minimum(1, np.linspace(2, 0, training.steps, endpoint=False))
-        train(network, _batches(sample["excerpt"].combine_chunks(), counts, training, rng), rates)
-        return cls(tuple(languages), network)
+        excerpts = sample["excerpt"].combine_chunks()
+        train(network, _batches(excerpts, counts, training, rng), rates)
+        return cls(tuple(languages), network, _foreign_bytes(excerpts, counts))
 
     def predict(self, text: Column) -> Column:
-        """A struct ``lang_pred, score, byte_share`` for a text column.
+        """A struct ``lang_pred, score, byte_share, foreign_share`` for a text column.
 
         ``score`` is the mean probability of ``lang_pred`` over all bytes. ``byte_share`` is the share
-        of bytes labelled with it, which is low for mixed texts. A text that is null or has no letter,
-        and any text under a model without languages, gets ``und`` and zeros.
+        of bytes labelled with it, which is low for mixed texts. ``foreign_share`` is the share of bytes
+        in scripts that no learned language uses, where the network can only guess. A text that is null
+        or has no letter, and any text under a model without languages, gets ``und`` and zeros.
         """
 
-        @F.arrow_udf("lang_pred string, score double, byte_share double")
+        @F.arrow_udf("lang_pred string, score double, byte_share double, foreign_share double")
         def pooled(texts: pa.Array) -> pa.Array:
             return self._pool(texts)
 
@@ -86,6 +95,7 @@ class LanguageModel:
         lengths = np.diff(offsets)
         # Column 0 stands for "undetermined". It stays zero, so it wins only where no byte was labelled.
         sums, votes = np.zeros((2, len(texts), 1 + len(self.languages)))
+        foreign = np.zeros(len(texts))
         owners, numbers = unrolled(-(-lengths // _SEGMENT_BYTES))
         for first in range(0, len(owners) if self.languages else 0, _LANES):
             owner, number = owners[first : first + _LANES], numbers[first : first + _LANES]
@@ -93,16 +103,18 @@ class LanguageModel:
             probabilities, is_text = self.network.probabilities(symbols), symbols != PADDING
             np.add.at(votes[:, 1:], owner, ((probabilities == probabilities.max(0)) & is_text).sum(1, np.int16).T)
             np.add.at(sums[:, 1:], owner, (probabilities * is_text).sum(1).T)
+            np.add.at(foreign, owner, self.foreign_bytes.take(symbols).sum(0, np.int16))
         best = sums.argmax(1)
         means = ((totals[np.arange(len(best)), best] / np.maximum(lengths, 1)).round(4) for totals in (sums, votes))
         names = pa.array([UNDETERMINED, *self.languages]).take(best)
-        return pa.StructArray.from_arrays([names, *means], ["lang_pred", "score", "byte_share"])
+        columns = [names, *means, np.minimum(foreign / np.maximum(lengths, 1), 1).round(4)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "byte_share", "foreign_share"])
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, lang_pred, score, byte_share`` for every row, whatever its id, from its text alone."""
+    """``doc_id, lang_pred, score, byte_share, foreign_share`` for every row, whatever its id, from its text alone."""
     predicted = docs.select(column(id_col).alias("doc_id"), model.predict(text_of(text_col)).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
@@ -110,12 +122,14 @@ def identify_languages(
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
 
-    Null texts and texts without a letter go. A model without languages cannot rate the others, so they stay.
+    The score counts only for the share of the text that is in a learned language's script. Null texts
+    and texts without a letter go. A model without languages cannot rate the others, so they stay.
     """
     if not model.languages:
         return docs.where(text_of(text_col).rlike(_LETTER))
-    scored = packed(docs, model.predict(text_of(text_col))["score"].alias("score"))
-    return scored.where(F.col("score") >= max(min_score, 1e-9)).select("row.*")
+    scored = packed(docs, model.predict(text_of(text_col)).alias("prediction"))
+    score, foreign_share = F.col("prediction.score"), F.col("prediction.foreign_share")
+    return scored.where((score > 0) & (score * (1 - foreign_share) >= min_score)).select("row.*")
 
 
 def _sample(labelled: DataFrame, text_col: str, lang_col: str, training: Training) -> pa.Table:
@@ -136,6 +150,16 @@ def _sample(labelled: DataFrame, text_col: str, lang_col: str, training: Trainin
     return chosen.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
+def _foreign_bytes(excerpts: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """See ``LanguageModel``. The first byte of a character in UTF-8 stands for its script; ASCII is never foreign."""
+    data, offsets = flat_bytes(excerpts)
+    symbols = np.arange(PADDING + 1)
+    lengths = np.select([symbols >> 5 == 0b110, symbols >> 4 == 0b1110, symbols >> 3 == 0b11110], [2, 3, 4])
+    by_language = (data[start:stop] for start, stop in pairwise(offsets[[0, *counts.cumsum()]]))
+    shares = [np.bincount(text, minlength=len(symbols)) * lengths / len(text) for text in by_language]
+    return np.where(np.max(shares, axis=0) < _SCRIPT_SHARE, lengths, 0).astype(np.uint8)
+
+
 def _batches(
     excerpts: pa.Array, counts: np.ndarray, training: Training, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

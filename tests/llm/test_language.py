@@ -10,7 +10,7 @@ from itemlens.llm import jobs
 from itemlens.llm.byte_gru import PADDING, ByteGru
 from itemlens.llm.language import LanguageModel, Training, identify_languages, keep_identified
 from tests.llm.corpora import bag, documents, kept_rows, odd_rows, prose
-from tests.support import runs
+from tests.support import plan_of, runs
 
 # Made-up languages. The first two have the same letters, equally often, and differ only in their order.
 SYLLABLES = {"up": ("abc", "def", "ghi"), "down": ("cba", "fed", "ihg"), "greek": ("κα", "λο", "μι")}
@@ -84,10 +84,29 @@ def test_mixed_texts_are_rejected(spark, model):
     assert kept_rows(keep_identified(docs, model), docs) == Counter([clean])
 
 
+def test_texts_in_scripts_of_no_learned_language_are_rejected(spark, model):
+    quoting = f"{prose(1, 50, SYLLABLES['up'])} 日本語 😀"
+    known = [(1, quoting), (2, prose(2, 50, SYLLABLES["greek"]))]
+    scripts = [("при", "вет"), ("日本", "語"), ("سل", "ام"), ("नम", "त")]
+    foreign = [(number, f"abc {prose(number, 30, syllables)}") for number, syllables in enumerate(scripts, 3)]
+    docs = documents(spark, [*known, *foreign])
+
+    shares = {row.doc_id: row.foreign_share for row in identify_languages(docs, model).collect()}
+    assert shares.pop(2) == 0
+    expected = {n: 1 - len(text.encode("ascii", "ignore")) / len(text.encode()) for n, text in [known[0], *foreign]}
+    assert shares == pytest.approx(expected, abs=1e-4)
+    assert kept_rows(keep_identified(docs, model), docs) == Counter(known)
+
+
+def test_the_filter_runs_the_network_once_and_shuffles_nothing(spark, model):
+    plan = plan_of(keep_identified(documents(spark, [(1, "abc")]), model))
+    assert plan.count("pooled(") == 1 and "Exchange" not in plan
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     model = LanguageModel.fit(documents(spark, [], "lang string"))
     docs = documents(spark, [(1, "abc"), (2, "123")])
-    assert bag(identify_languages(docs, model)) == Counter([(1, "und", 0, 0), (2, "und", 0, 0)])
+    assert bag(identify_languages(docs, model)) == Counter([(1, "und", 0, 0, 0), (2, "und", 0, 0, 0)])
     assert kept_rows(keep_identified(docs, model), docs) == Counter([(1, "abc")])
     assert identify_languages(documents(spark, []), model).isEmpty()
 
