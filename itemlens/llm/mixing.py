@@ -21,7 +21,6 @@ from itemlens.conventions import SEED
 from itemlens.errors import InvalidInputError
 from itemlens.llm.flow import capped_shares, cheapest_flow
 from itemlens.llm.rows import attach, column, packed, text_of
-from itemlens.settings import TASK_ROWS
 from itemlens.staging import Staged, checkpoint, collect_at_most, stage
 
 # Most pools in one plan. Sources are categories that someone gives weights to, so they are few.
@@ -145,7 +144,8 @@ def _placed(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """The rows with a ``position`` among their pool's words that is drawn just as their true one would be.
 
     All rows between two ends of stretches are drawn alike, so their order does not matter. A radix
-    selection closes in on the ends, one digit of the turns at a time, and only the rows there are sorted.
+    selection closes in on the ends, one digit of the turns at a time, until the rows at each end are
+    equal or no more than a digit has values. Only those are sorted.
     """
     settled, near = [], rows.selectExpr("*", "0L AS position")
     for shift in range(64 - _DIGIT_BITS, 0, -_DIGIT_BITS):
@@ -164,7 +164,7 @@ def _placed(rows: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _ranges_with_an_end(rows: DataFrame, routes: DataFrame) -> Staged:
     """``pattern, position, marks``: the ranges, among the rows from that position on, in which a stretch ends."""
-    is_crowded = f"count(1) > {TASK_ROWS.of(rows.sparkSession)} AND min(turn) < max(turn) AS is_crowded"
+    is_crowded = f"count(1) > {1 << _DIGIT_BITS} AND min(turn) < max(turn) AS is_crowded"
     ranges = rows.groupBy("pattern", "position", "range").agg(F.sum("size").alias("size"), F.expr(is_crowded))
     ranges = ranges.selectExpr("*", "position + sum(size) OVER (PARTITION BY pattern, position ORDER BY range) AS stop")
     has_end = "exists(routes, route -> try_mod(route.stop, pool_size) BETWEEN stop - size AND stop - 1)"
