@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemlens.errors import InvalidInputError
+from itemlens.llm.buffers import mixed
 from itemlens.staging import Staged, stage
 
 # Enough for a list of a hundred million keys.
@@ -113,12 +114,5 @@ def _halves(digests: pa.StructArray) -> list[np.ndarray]:
 
 def _places(low: np.ndarray, high: np.ndarray, level: int, probes: int, words: int) -> np.ndarray:
     """The bits (key, probe) of each digest, drawn anew for each level."""
-    salts = _mixed(np.arange(probes, dtype=np.uint64) + np.uint64(1 + (level << 8)))
-    return _mixed(_mixed(low[:, None] + salts) ^ high[:, None]) % np.uint64(64 * words)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    salts = mixed(np.arange(probes, dtype=np.uint64) + np.uint64(1 + (level << 8)))
+    return mixed(mixed(low[:, None] + salts) ^ high[:, None]) % np.uint64(64 * words)

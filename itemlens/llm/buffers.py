@@ -1,7 +1,13 @@
 """Arrow text columns as flat NumPy arrays."""
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+_SLICE_BYTES = 4 << 20
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -16,3 +22,18 @@ def unrolled(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of the given sizes, each member's group and its number within the group."""
     owners = np.repeat(np.arange(len(counts)), counts)
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with a few megabytes in the column ``text``, plus at most one longer value."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES, prepend=-1))
+        yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

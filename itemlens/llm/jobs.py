@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemlens.functions.sql import literals
 from itemlens.llm.capture_index import capture_histories
 from itemlens.llm.decontamination import find_contamination
+from itemlens.llm.filter_audit import audit_filters
+from itemlens.llm.infilling import fill_in_middle, restored
 from itemlens.llm.language import LanguageModel, identify_languages
 from itemlens.llm.mixing import Recipe, Source, plan_mix
 from itemlens.llm.pivot_search import PivotIndex, quantised
@@ -15,6 +18,7 @@ from itemlens.llm.repeats import remove_repeats
 from itemlens.llm.scratch import new_folder
 from itemlens.llm.secrets import SHAPES, find_secrets
 from itemlens.llm.simhash import near_duplicate_groups
+from itemlens.llm.substrings import remove_substrings
 from itemlens.llm.tokens import Vocabulary, count_by_section
 from itemlens.llm.urls import decide_urls
 from itemlens.llm.warc import read_captures, write_archive
@@ -152,5 +156,30 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all repeated runs of 35 words go, and a digest of its other words."""
+    return remove_substrings(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(spans, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed",
+        r"sha2(trim(regexp_replace(kept, '\\s{2,}+|[\\t-\\r]', ' ')), 256) AS kept_sha256",
+        "bigint(size(spans)) AS n_spans",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    return audit_filters(_documents(spark, data_dir), Inputs(spark, data_dir).table("labels"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, with digests of the result and of the text rebuilt from it."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        *("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("documents", spread_by="doc_id")

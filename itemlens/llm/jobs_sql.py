@@ -33,3 +33,38 @@ SELECT page_id, urls.host, urls.path,
 FROM urls LEFT JOIN rules ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY row ORDER BY rules.path = '', length(rules.host || rules.path) DESC) = 1
 """
+
+FILTER_STEPS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body, quality, toxic,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents LEFT JOIN labels USING (doc_id)
+), verdicts AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts
+), letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+orders AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter,
+        coalesce(list_filter(range(1, 6), lambda i: contains(fails, filter_order[i]))[1], 6) AS removed_at
+    FROM verdicts, orders, (SELECT unnest(range(1, 6))::INT AS step)
+), steps AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (removed_at > step) AS kept,
+        count(*) FILTER (removed_at = step) AS removed,
+        count(*) FILTER (removed_at < step AND contains(fails, letter)) AS redundant,
+        count(*) FILTER (fails = letter) AS unique_fails,
+        count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+        count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM steps
+"""
