@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from itemlens.functions.vectors import SCORE_SCALE
+from itemlens.kernels.postings import BlockMaxIndex
 from itemlens.kernels.rows import DenseRows, SparseRows, unit_rows
 
 HIT_SCHEMA = "id bigint, rank int, other_id bigint, similarity double, k bigint"
@@ -34,6 +35,9 @@ _TIE_WIDTH = 2 / SCORE_SCALE
 _COMMON_TERM_SHARE = 1 / 200
 _MOST_COMMON_TERMS = 256
 
+# Whole texts with more terms than this on average are worth an index.
+LONG_ON_AVERAGE = 64
+
 
 def _steps(queries: int, targets: int) -> Iterator[slice]:
     step = max(128, _SCORES_AT_ONCE // targets)
@@ -108,7 +112,7 @@ def not_valid_then(queries: pa.Table, targets: pa.Table) -> Barred:
     return lambda rows, columns: (moments[rows] < since[columns]) | (moments[rows] >= until[columns])
 
 
-class _SparseProducts:
+class SparseProducts:
     """Dot products of sparse rows: common terms by matrix product, the others from posting lists."""
 
     def __init__(self, left: SparseRows, right: SparseRows):
@@ -147,16 +151,20 @@ class _SparseProducts:
 def sparse_kernel(queries: pa.Table, targets: pa.Table, k: np.ndarray | None, floor: np.ndarray) -> Shortlists:
     """Score sparse vectors, leaving out the targets that are too short to reach a query's floor.
 
-    Rows with a ``reach`` are the tails of unit vectors and are taken as they are.
+    Rows with a ``reach`` are the tails of unit vectors and are taken as they are. Whole long texts go
+    through a block-max index instead.
     """
     left, right = SparseRows.of(queries), SparseRows.of(targets)
     if "reach" not in queries.column_names:
         left, right = left.unit(), right.unit()
+        if any(len(side.values) > LONG_ON_AVERAGE * len(side) for side in (left, right)):
+            yield from BlockMaxIndex(right).search(left, k, floor)
+            return
     longest_first = np.argsort(-right.lengths(), kind="stable")
     needed = (floor - _TIE_WIDTH) / np.maximum(left.lengths(), _TIE_WIDTH)
     widths = np.searchsorted(-right.lengths()[longest_first], -needed, "right")
     widest_first = np.argsort(-widths, kind="stable")
-    products = _SparseProducts(left.reordered(widest_first), right.reordered(longest_first))
+    products = SparseProducts(left.reordered(widest_first), right.reordered(longest_first))
 
     for part in _steps(np.count_nonzero(widths), len(right)):
         live = widest_first[part]

@@ -13,6 +13,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from itemlens.conventions import VECTOR_WIDTH
@@ -94,7 +95,7 @@ def _with_cells(rows: DataFrame, choose: Callable[[pa.RecordBatch], pa.Array]) -
 
 @dataclass(frozen=True)
 class TermCells:
-    """Sparse vectors with their rarest ``terms`` first, divided by term.
+    """Short sparse vectors with their rarest ``terms`` first, divided by term.
 
     A cosine is at most the length that either unit vector has left from their first shared term on.
     Once that remainder falls below the floor, the remaining terms, which are the frequent ones, need
@@ -108,58 +109,31 @@ class TermCells:
     # The first pass finds every hit of at least this similarity.
     PROMISING = 0.7
 
-    # Holds the first ids, which fill up the lists of queries that share terms with too few targets.
-    FILLER_CELL = -1
-
-    # A text of more terms than this would be sent to too many cells. Instead it goes, whole, to one that
-    # all queries visit, and as a query to one that holds all other targets.
-    LONG_TERMS = 128
-    LONG_TARGETS_CELL = -2
-    LONG_QUERIES_CELL = -3
-
     @classmethod
     def fit(cls, targets: Staged) -> TermCells:
         return cls(max(TILE_ROWS.of(targets.spark) // 32, 16))
 
     def promising(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"if({self._is_long}, array(), {self._prefix(f'{self.PROMISING}D')}) AS cells")
-
-    def within_reach(
-        self, queries: DataFrame, targets: DataFrame, first_targets: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """From ``promising`` rows: the further cells in which each query meets all targets above its ``floor``.
+        return self._with_cells(rows, leading_terms(f"{self.PROMISING}D"))
 
-        ``first_targets`` are those that win ties, enough of them to fill the longest list.
-        """
-        filler = f"array({self.FILLER_CELL}L)"
-        further = f"concat({self._prefix('greatest(floor, 0D)')}, if(floor < 1e-8, {filler}, array()))"
-        asking = self._as_queries(queries.drop("cells"), f"if(floor < {self.PROMISING}, {further}, array())")
-        fillers = checkpoint(first_targets).selectExpr("* EXCEPT (cells)", f"{filler} AS cells")
-        return asking, self._as_targets(targets.drop("cells"), self._cells_of("terms")).unionByName(fillers)
+    def within_reach(self, queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The cells beyond the promising ones in which each query meets all targets above its ``floor`` and zero."""
+        further = f"if(floor < {self.PROMISING}, {leading_terms('greatest(floor, 0D)')}, array())"
+        return self._with_cells(queries, further), self._with_cells(targets, "terms")
 
     def for_pairs(self, rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-        cells = self._prefix(f"{threshold}D")
-        return self._as_queries(rows, cells), self._as_targets(rows, cells)
-
-    @property
-    def _is_long(self) -> str:
-        return f"size(terms) > {self.LONG_TERMS}"
-
-    def _as_queries(self, rows: DataFrame, cells: str) -> DataFrame:
-        own = f"if({self._is_long}, array({self.LONG_QUERIES_CELL}L), {cells})"
-        return rows.selectExpr("*", f"array_append({own}, {self.LONG_TARGETS_CELL}L) AS cells")
-
-    def _as_targets(self, rows: DataFrame, cells: str) -> DataFrame:
-        if_short = f"array_append({cells}, {self.LONG_QUERIES_CELL}L)"
-        return rows.selectExpr("*", f"if({self._is_long}, array({self.LONG_TARGETS_CELL}L), {if_short}) AS cells")
-
-    def _prefix(self, floor: str) -> str:
-        """SQL for the cells of the leading terms, as far as the rest of the vector can reach ``floor``."""
-        spare = f"(1 + 1e-8 - {floor} * {floor}) * {vectors.squared_length('vector')}"
-        count = f"""aggregate(vector, named_struct('spare', {spare}, 'taken', 0),
-            (state, x) -> named_struct('spare', state.spare - x * x, 'taken', state.taken + int(state.spare >= 0)),
-            state -> state.taken)"""
-        return self._cells_of(f"slice(terms, 1, {count})")
-
-    def _cells_of(self, terms: str) -> str:
-        return f"array_distinct(transform({terms}, key -> key - key % {self.postings}))"
+        placed = self._with_cells(rows, leading_terms(f"{threshold}D"))
+        return placed, placed
+
+    def _with_cells(self, rows: DataFrame, terms: str) -> DataFrame:
+        cells = f"array_distinct(transform({terms}, key -> key - key % {self.postings}))"
+        return rows.withColumn("cells", F.expr(cells))
+
+
+def leading_terms(floor: str) -> str:
+    """SQL for the first ``terms`` of a sparse vector, as far as the rest of it can still reach ``floor``."""
+    spare = f"(1 + 1e-8 - {floor} * {floor}) * {vectors.squared_length('vector')}"
+    count = f"""aggregate(vector, named_struct('spare', {spare}, 'taken', 0),
+        (state, x) -> named_struct('spare', state.spare - x * x, 'taken', state.taken + int(state.spare >= 0)),
+        state -> state.taken)"""
+    return f"slice(terms, 1, {count})"

@@ -6,25 +6,32 @@ similarity``. Cosines are compared at nine decimals, ties go by id, and a zero v
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlens.conventions import known_method
 from itemlens.errors import InvalidInputError
-from itemlens.kernels.scoring import Barring, Kernel, Scoring, dense_kernel, links_only, sparse_kernel
+from itemlens.kernels.scoring import LONG_ON_AVERAGE, Barring, Kernel, Scoring, dense_kernel, links_only, sparse_kernel
 from itemlens.operators.blocks import Blocks, Routing, score_blocks
 from itemlens.operators.cells import Cells, DirectionCells, TermCells
 from itemlens.operators.copies import CopyGroups, first_copies, lists_through_copies, pairs_through_copies
 from itemlens.operators.graphs import connected_components
 from itemlens.operators.joins import lookup_join
+from itemlens.operators.postings import PostingIndex
 from itemlens.operators.tiles import HIT_COLUMNS, best_hits, score_cells, score_in_place, score_one_cell
 from itemlens.settings import TILE_ROWS
-from itemlens.staging import Staged, checkpoint, stage
+from itemlens.staging import Staged, checkpoint, concurrently, stage
 
 NO_FLOOR = "-2D AS floor"
 
+# Such a text would go to too many term cells, so it meets the others through a posting index.
+_IS_LONG = "size(terms) > 128"
+
+# Holds the first ids, which fill up the lists of queries that share terms with too few targets.
+_FILLER_CELL = "array(-1L)"
+
 
 @dataclass(frozen=True)
 class Space:
@@ -57,17 +64,16 @@ def nearest(
     """
     scoring = Scoring(space.kernel, skip_self, high_ids_first, space.barring)
     asking, longest = queries.select("*", NO_FLOOR), queries.totals["longest"] or 1
-    tile_rows = TILE_ROWS.of(queries.spark)
-    if queries.is_small and queries.rows <= tile_rows:
+    if _are_few(queries):
         return best_hits(score_in_place(asking, targets, scoring), scoring, longest).select(*HIT_COLUMNS)
 
     offered = first_copies(targets, longest + 1, high_ids_first).select(*targets.columns)
-    if offered.rows <= tile_rows:
+    if _fit_one_tile(offered):
         return score_one_cell(asking, offered.frame, scoring).select(*HIT_COLUMNS)
     cells = space.divide(offered)
-    promising = cells.promising(asking.frame), cells.promising(offered.frame)
     if isinstance(cells, TermCells):
-        return _search_terms(*promising, cells, scoring, min(longest, offered.rows))
+        return _search_terms(asking, offered, scoring, min(longest, offered.rows))
+    promising = cells.promising(asking.frame), cells.promising(offered.frame)
     first, raised = _first_pass(*promising, scoring, longest)
     hosts = Blocks.pack(asking.derive(raised), scoring, space.routing, is_offering=False)
     visitors = Blocks.pack(offered.derive(promising[1]), scoring, space.routing, is_offering=True)
@@ -80,12 +86,12 @@ def neighbours(rows: DataFrame, space: Space, k: int) -> DataFrame:
     asking = ("*", f"{k} AS k", NO_FLOOR)
 
     def search(points: Staged) -> DataFrame:
-        if points.rows <= TILE_ROWS.of(points.spark):
+        if _fit_one_tile(points):
             return score_one_cell(points.select(*asking), points.frame, scoring).select(*HIT_COLUMNS)
         cells = space.divide(points)
-        placed = cells.promising(points.frame)
         if isinstance(cells, TermCells):
-            return _search_terms(placed.selectExpr(*asking), placed, cells, scoring, min(k, points.rows))
+            return _search_terms(points.select(*asking), points, scoring, min(k, points.rows))
+        placed = cells.promising(points.frame)
         blocks = Blocks.pack(points.derive(placed.selectExpr(*asking)), scoring, space.routing, is_offering=True)
         hits = blocks.own_hits().union(score_blocks(blocks, blocks, scoring))
         return best_hits(hits, scoring, k).select(*HIT_COLUMNS)
@@ -103,12 +109,44 @@ def close_hits(points: Staged, space: Space, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise InvalidInputError(f"A similarity threshold must be above 0 and at most 1, not {threshold}.")
     scoring, floor = Scoring(space.kernel), f"{threshold}D AS floor"
-    if points.rows <= TILE_ROWS.of(points.spark):
+    if _fit_one_tile(points):
         return score_one_cell(points.select("*", floor), points.frame, scoring)
+    if "terms" in points.frame.columns:
+        return sparse_hits_from(points.select("*", floor), points, scoring, threshold)
     queries, targets = space.divide(points).for_pairs(points.frame, threshold)
     return score_cells(queries.selectExpr("*", floor), targets, scoring)
 
 
+def sparse_hits_from(queries: Staged, targets: Staged, scoring: Scoring, threshold: float) -> DataFrame:
+    """The hits of sparse vectors among themselves, from a search that meets every pair at the ``threshold``.
+
+    Queries with a ``k`` meet all their partners; without one, a pair may be met from one end only.
+    """
+
+    def through_index(asking: DataFrame, indexed: Staged) -> DataFrame:
+        index = PostingIndex.build(indexed)
+        return score_cells(index.within_reach(asking, f"{threshold}D"), index.shards, scoring)
+
+    if _are_mostly_long(targets):
+        return through_index(queries.frame, targets)
+    cells, short = TermCells.fit(targets), targets.where(f"NOT {_IS_LONG}")
+    placed = (cells.for_pairs(side.frame.where(f"NOT {_IS_LONG}"), threshold)[0] for side in (queries, targets))
+    searches, long = [lambda: score_cells(*placed, scoring)], stage(queries.frame.where(_IS_LONG))
+    if long.rows:
+        searches.append(lambda: through_index(queries.frame, long))
+    if long.rows and "k" in long.frame.columns:
+        scan = partial(score_in_place, long, short.frame, scoring)
+        searches.append(scan if _are_few(long) else partial(through_index, long.frame, short))
+    return reduce(DataFrame.union, concurrently(targets.spark, *searches))
+
+
+def with_shared_terms(hits: DataFrame, points: Staged) -> DataFrame:
+    """Add ``shared_terms``, the number of terms that both sparse vectors of a hit hold."""
+    with_own = lookup_join(hits, points.select("id", "terms"), ["id"], costly=True)
+    with_both = lookup_join(with_own, points.select("id AS other_id", "terms AS other_terms"), ["other_id"])
+    return with_both.selectExpr(*hits.columns, "bigint(size(array_intersect(terms, other_terms))) AS shared_terms")
+
+
 def each_pair_once(hits: DataFrame) -> DataFrame:
     """Merge the hits of a pair that was found from both ends or in several cells."""
     pair = F.expr("least(id, other_id) AS id"), F.expr("greatest(id, other_id) AS other_id")
@@ -140,14 +178,62 @@ def _first_pass(queries: DataFrame, targets: DataFrame, scoring: Scoring, longes
     return first, raised.selectExpr("* EXCEPT (floor, kth_best)", "coalesce(kth_best, floor) AS floor")
 
 
-def _search_terms(
-    queries: DataFrame, targets: DataFrame, cells: TermCells, scoring: Scoring, longest: int
-) -> DataFrame:
-    """Search the promising cells, then visit what can beat the result."""
-    first, raised = _first_pass(queries, targets, scoring, longest)
-    first_targets = targets.orderBy("id", ascending=not scoring.high_ids_first).limit(longest + 1)
-    further = score_cells(*cells.within_reach(raised, targets, first_targets), scoring)
-    return merge_hits(first.unionByName(further), scoring, longest).select(*HIT_COLUMNS)
+def _second_pass(queries: DataFrame, targets: DataFrame, every: Staged, scoring: Scoring, longest: int) -> DataFrame:
+    """Score sparse cells. A query with too few hits above zero also meets the targets that win ties."""
+    winners = checkpoint(every.frame.orderBy("id", ascending=not scoring.high_ids_first).limit(longest + 1))
+    asking = queries.withColumn("cells", F.expr(f"concat(cells, if(floor < 1e-8, {_FILLER_CELL}, array()))"))
+    offered = targets.unionByName(winners.selectExpr("*", f"{_FILLER_CELL} AS cells"), allowMissingColumns=True)
+    return score_cells(asking, offered, scoring)
+
+
+def _search_terms(queries: Staged, targets: Staged, scoring: Scoring, longest: int) -> DataFrame:
+    """Search where hits are likely, then visit what can beat them. Only two short texts meet in term cells."""
+
+    def through_index(asking: Staged) -> DataFrame:
+        index = PostingIndex.build(targets)
+        first, raised = _first_pass(index.promising(asking.frame), index.shards, scoring, longest)
+        routed = index.within_reach(raised.withColumnRenamed("cells", "visited"))
+        further = routed.withColumn("cells", F.array_except("cells", "visited")).drop("visited")
+        return first.unionByName(_second_pass(further, index.shards, targets, scoring, longest))
+
+    def of_long_queries() -> DataFrame:
+        long = stage(queries.frame.where(_IS_LONG))
+        if _are_few(long):
+            return score_in_place(long, targets.frame.where(F.lit(long.rows > 0)), scoring)
+        return through_index(long)
+
+    def of_short_queries() -> DataFrame:
+        cells, long = TermCells.fit(targets), stage(targets.frame.where(_IS_LONG))
+        asking, short = (cells.promising(side.frame.where(f"NOT {_IS_LONG}")) for side in (queries, targets))
+        first, raised = _first_pass(asking, short, scoring, longest)
+        hits = first.unionByName(_second_pass(*cells.within_reach(raised, short), targets, scoring, longest))
+        if not long.rows:
+            return hits
+        index = PostingIndex.build(long)
+        return hits.unionByName(score_cells(index.within_reach(raised.drop("cells")), index.shards, scoring))
+
+    if _are_mostly_long(targets):
+        hits = through_index(queries)
+    else:
+        hits = DataFrame.unionByName(*concurrently(targets.spark, of_short_queries, of_long_queries))
+    return merge_hits(hits, scoring, longest).select(*HIT_COLUMNS)
+
+
+def _are_few(queries: Staged) -> bool:
+    return queries.is_small and queries.rows <= TILE_ROWS.of(queries.spark)
+
+
+def _entries(points: Staged) -> int:
+    """About how many terms some sparse vectors have in all: each takes a word for its key and one for its value."""
+    return points.size // 16 if "terms" in points.frame.columns else 0
+
+
+def _are_mostly_long(points: Staged) -> bool:
+    return _entries(points) > LONG_ON_AVERAGE * points.rows
+
+
+def _fit_one_tile(points: Staged) -> bool:
+    return max(points.rows, _entries(points) // 32) <= TILE_ROWS.of(points.spark)
 
 
 def merge_hits(hits: DataFrame, scoring: Scoring, longest: int) -> DataFrame:

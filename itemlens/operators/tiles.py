@@ -22,8 +22,11 @@ from itemlens.staging import Staged, stage
 
 HIT_COLUMNS = ("id", "rank", "other_id", "similarity")
 
-# In the size of a tile, a long sparse vector counts as one more row for each so many terms.
-_TERMS_PER_ROW = 64
+# In the size of a tile, a long sparse vector counts as several rows.
+SPARSE_LOAD = "1 + size(terms) DIV 64"
+
+# Sparse targets with this column, and their queries, go to their cells whole instead of as tails.
+WHOLE = "is_whole"
 
 
 def score_cells(queries: DataFrame, targets: DataFrame, scoring: Scoring) -> DataFrame:
@@ -54,7 +57,7 @@ def score_cells(queries: DataFrame, targets: DataFrame, scoring: Scoring) -> Dat
         placed = lookup_join(rows, crowded, ["cell"], "left").fillna(1, ["query_parts", "target_parts"])
         placed = placed.selectExpr("*", "hash(cell) AS first_tile")
     is_needed = "query_parts * target_parts > 0 AND (is_query OR coalesce(reach >= least_reach, true))"
-    placed = placed.where(is_needed).drop("load", "least_reach")
+    placed = placed.where(is_needed).drop("load", "least_reach", *([WHOLE, "reach"] if WHOLE in rows.columns else []))
     busy = min(2 * grids.spark.sparkContext.defaultParallelism, grids.rows)
     return _score_tiles(placed, scoring, max(busy, math.ceil(grids.totals["moved"] / (2 * tile_rows)), 1))
 
@@ -93,13 +96,13 @@ def _into_cells(rows: DataFrame) -> DataFrame:
     A sparse vector is scaled to length one and takes only its terms from the cell's key on. A pair thus
     has its true cosine in the cell of its first shared term, and a lower one in later cells.
     """
-    if "terms" not in rows.columns:
-        return rows.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell", "1D AS reach", "1 AS load")
+    load = f"{SPARSE_LOAD if 'terms' in rows.columns else 1} AS load"
+    if "terms" not in rows.columns or WHOLE in rows.columns:
+        return rows.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell", "1D AS reach", load)
     scaled = rows.selectExpr("* EXCEPT (vector)", once(vector=vectors.unit("vector")))
     placed = scaled.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
     cut = placed.withColumn("terms", F.expr("filter(terms, key -> key >= cell)"))
     tails = cut.withColumn("vector", F.expr("slice(vector, size(vector) - size(terms) + 1, size(terms))"))
-    load = f"1 + size(terms) DIV {_TERMS_PER_ROW} AS load"
     return tails.selectExpr("*", f"{vectors.length('vector')} AS reach", load)
 
 

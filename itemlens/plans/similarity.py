@@ -6,7 +6,7 @@ from itemlens.conventions import CLOSE_SIMILARITY, TOP_K
 from itemlens.operators import similarity_summaries
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.matrix import ItemMatrix
-from itemlens.operators.search import DENSE, SPARSE, families, neighbours, similar_pairs
+from itemlens.operators.search import DENSE, SPARSE, families, neighbours, similar_pairs, with_shared_terms
 from itemlens.operators.term_vectors import sparse_vectors
 from itemlens.plans.vector_run import VectorRun, run_vectors, saved_pairs
 from itemlens.plans.vectors import catalogue_terms
@@ -59,13 +59,10 @@ def similar_pairs_bow(
 ) -> DataFrame:
     """Save every pair of items whose term counts are close, with the number of terms they share."""
     counts = stage(sparse_vectors(catalogue_terms(Inputs(spark, data_dir)).for_search(), "bow"))
-    pairs = similar_pairs(counts.frame, SPARSE, threshold)
-    with_own = lookup_join(pairs, counts.select("id", "terms"), ["id"], costly=True)
-    with_both = lookup_join(with_own, counts.select("id AS other_id", "terms AS other_terms"), ["other_id"])
-    shared = "bigint(size(array_intersect(terms, other_terms))) AS shared_terms"
+    pairs = with_shared_terms(similar_pairs(counts.frame, SPARSE, threshold), counts)
     schema = "item_id bigint, other_id bigint, similarity double, shared_terms bigint"
     saved = Outputs(spark, output_dir).table("similarity_bow", schema, SEMICOLON_CSV)
-    return saved.replace(with_both.selectExpr("id AS item_id", "other_id", "similarity", shared)).read()
+    return saved.replace(pairs.withColumnRenamed("id", "item_id")).read()
 
 
 def neighbours_dense(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:

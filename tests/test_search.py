@@ -12,8 +12,8 @@ from itemlens.kernels.blocks import Block
 from itemlens.kernels.scoring import Scoring, dense_kernel, links_only
 from itemlens.operators import recommend
 from itemlens.operators.blocks import Blocks, plan_visits
-from itemlens.operators.cells import DirectionCells, TermCells
-from itemlens.operators.search import DENSE, SPARSE, families, nearest, neighbours, similar_pairs
+from itemlens.operators.cells import DirectionCells
+from itemlens.operators.search import DENSE, SPARSE, families, nearest, neighbours, similar_pairs, sparse_hits_from
 from itemlens.operators.tiles import score_cells
 from itemlens.settings import TILE_ROWS
 from itemlens.staging import stage
@@ -187,8 +187,8 @@ def test_a_long_text_is_not_sent_once_per_term(spark, with_long_texts):
 
     points, rows = with_long_texts
     rows = frame(spark, rows, "id bigint, terms array<bigint>, vector array<double>")
-    queries, targets = TermCells(16).for_pairs(rows, 0.01)
-    tiles = score_cells(queries.selectExpr("*", "0D AS floor"), targets, Scoring(values_received, skip_self=False))
+    targets, scoring = stage(rows), Scoring(values_received, skip_self=False)
+    tiles = sparse_hits_from(targets.select("*", "0D AS floor"), targets, scoring, 0.01)
     assert 1e6 * sum(tiles.toArrow()["similarity"].to_pylist()) < 4 * np.count_nonzero(points)
 
 
