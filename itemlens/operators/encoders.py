@@ -18,6 +18,7 @@ from itemlens.conventions import VECTOR_WIDTH
 from itemlens.functions import text, vectors
 from itemlens.kernels.rows import as_lists, flattened, unit_rows
 from itemlens.kernels.words import SentenceModel, summed_passages, summed_word_vectors
+from itemlens.operators.content_tree import root_of
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.term_vectors import TermVectors, count_terms
 from itemlens.settings import DICTIONARY_ROWS, STORED_WIDTH
@@ -32,24 +33,37 @@ class Encoder(Protocol):
     def encode(self, texts: DataFrame) -> DataFrame: ...
 
 
+def signature_of(encoder: Encoder) -> str:
+    """What tells an encoder from those that would give other vectors: its ``signature``, or else its name."""
+    return getattr(encoder, "signature", encoder.name)
+
+
 class WordVectorEncoder:
     """Adds up the vectors (``word, word_vector``) of a text's words and scales the sum to length one.
 
     It also reports ``known_words``, how many words had a vector. Without any, the vector is zero.
+    A table with ``term`` instead of ``word``, as training stores it, is looked up by a text's terms.
     """
 
     def __init__(
         self,
         word_vectors: DataFrame,
-        name: str = "lexicon-word-vectors",
+        name: str | None = None,
         width: int | None = None,
-        split: Callable[[str], str] = text.words,
+        split: Callable[[str], str] | None = None,
     ):
         width = width or STORED_WIDTH.of(word_vectors.sparkSession)
-        self.word_vectors = word_vectors.where(vectors.is_usable("word_vector", width)).select("word", "word_vector")
-        self.name = name
+        is_trained = "word" not in word_vectors.columns
+        usable = word_vectors.where(vectors.is_usable("word_vector", width))
+        self.word_vectors = usable.selectExpr("term AS word" if is_trained else "word", "word_vector")
+        self.name = name or ("trained-word-vectors" if is_trained else "lexicon-word-vectors")
         self.width = width
-        self.split = split
+        self.split = split or (text.terms if is_trained else text.words)
+
+    @cached_property
+    def signature(self) -> str:
+        """The name and a digest of the word vectors and of how texts are split into words."""
+        return f"{self.name}/{root_of(self.word_vectors.withColumn('split', F.lit(self.split('text'))))}"
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """Encode where the rows lie if every task can hold the word vectors, else by a join."""
@@ -96,6 +110,10 @@ class HashedEncoder:
     buckets: int = 256
     name: str = "hashed-tfidf"
 
+    @property
+    def signature(self) -> str:
+        return f"{self.name}/{self.buckets}"
+
     def encode(self, texts: DataFrame) -> DataFrame:
         counted = checkpoint(count_terms(texts))
         parts = self.model.applied_to(counted).hashed(self.buckets).groupBy("id")
@@ -119,6 +137,10 @@ class ModelEncoder:
     batch_size: int = 256
     passage_words: int = 48
 
+    @property
+    def signature(self) -> str:
+        return f"{self.name}/{self.passage_words}"
+
     def encode(self, texts: DataFrame) -> DataFrame:
         """Encode where the rows lie, in batches of passages of similar length, which keeps padding small."""
         load, size, span = self.load, self.batch_size, self.passage_words

@@ -1,6 +1,14 @@
 """What the jobs built on the vector run return, in DuckDB SQL."""
 
-from itemlens.plans.shared_sql import CATALOGUE_TERMS, encoded, length, ranked, term_tables
+from itemlens.plans.shared_sql import (
+    CATALOGUE_TERMS,
+    CURRENT_ITEMS,
+    encoded,
+    length,
+    ranked,
+    sparse_scores,
+    term_tables,
+)
 from itemlens.plans.vectors_sql import ENCODED_ITEMS
 
 _SUMMARIES = f"""{CATALOGUE_TERMS}, {ENCODED_ITEMS},
@@ -27,3 +35,16 @@ FROM phrase_ranks JOIN prepared_items ON item_id = other_id WHERE rank <= 5"""
 
 DOCUMENT_WEIGHTS = f"""WITH {term_tables("SELECT doc_id, text FROM documents")}
 SELECT id AS doc_id, term, term_count, weight FROM tfidf"""
+
+NEAREST_DOCUMENTS = f"""WITH {term_tables("SELECT doc_id, text FROM documents")},
+{ranked("ranks", sparse_scores("tfidf"))},
+held AS (SELECT id, list(term) AS terms FROM tfidf GROUP BY id)
+SELECT ranks.id AS doc_id, rank, other_id, similarity,
+    coalesce(len(list_intersect(a.terms, b.terms)), 0) AS shared_terms
+FROM ranks LEFT JOIN held a USING (id) LEFT JOIN held b ON b.id = other_id WHERE rank <= 5"""
+
+REWORDED_ITEMS = f"""WITH {CURRENT_ITEMS}
+SELECT item_id, floor(item_id / 100)::BIGINT AS bucket,
+    CASE WHEN old.item_id IS NULL THEN 'added' WHEN new.item_id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM prepared_items old FULL JOIN current_items new USING (item_id)
+WHERE change != 'changed' OR coalesce(old.lemmas, '') != coalesce(new.lemmas, '')"""

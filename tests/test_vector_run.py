@@ -73,14 +73,21 @@ def test_only_a_finished_run_replaces_the_stored_vectors(spark, tmp_path):
         "computed": ["bow"],
         "similarity_saved_for": "bow",
         "model_name": None,
-        "versions": {"bow": 1, "vocabulary": 1},
+        "similarity_table": "similarity_bow",
+        "content": store.content().root,
+        "encoder": None,
+        "min_documents": 2,
+        "max_share": 0.95,
+        "versions": {"bow": 1, "vocabulary": 1, "digests": 1, "content_tree": 1},
     }
     with pytest.raises(InvalidInputError, match="not computed"):
         store.load().of("dense")
 
     others = frame(spark, enumerate(["cc", "cc", "dd", "ee"]), TEXTS)
-    assert load_or_compute(store, others.limit(3), run)[1] == "stored"
-    assert load_or_compute(store, others.limit(3), VectorRun(representations=["bow", "tfidf"]))[1] == "computed"
+    same = frame(spark, enumerate(["aa bb", "bb aa", ""]), TEXTS)
+    assert load_or_compute(store, same, run)[1] == "stored"
+    assert load_or_compute(store, same, VectorRun(representations=["bow", "tfidf"]))[1] == "computed"
+    assert load_or_compute(store, others.limit(3), run)[1] == "computed"
     assert load_or_compute(store, others, run)[1] == "computed"
     store.write(compute_vectors(others, run)[0])
     assert set(store.load().bow.toArrow()["term"].to_pylist()) == {"aa", "bb"}
