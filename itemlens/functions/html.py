@@ -1,7 +1,7 @@
 """Expressions that take anchors and table cells out of stored HTML.
 
-The patterns never backtrack, so a page of many megabytes costs no stack. They do not track
-nesting: a table ends at the first ``</table>``.
+The patterns never backtrack, so a page of many megabytes costs no stack. They take tables
+to be flat; ``nesting`` makes them so.
 """
 
 import json
@@ -28,7 +28,8 @@ def _up_to_value(tag: str, attribute: str) -> str:
 
 
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
-_HREF = "(?i)" + _up_to_value("a", "href") + r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_HREF, _BASE_HREF = ("(?i)" + _up_to_value(tag, "href") + _VALUE for tag in ("a", "base"))
 _ANCHOR = rf"{_HREF}{_TAG_REST}({_until('/?a')})"
 _ANY_TAG = rf"</?[A-Za-z]{_TAG_REST}"
 _INLINE_TAG = rf"(?i)</?+(?!(?:t[dhr]|br){_NAME_END})[a-z]{_TAG_REST}"
@@ -77,6 +78,11 @@ def hrefs(markup: str) -> str:
     return f"regexp_extract_all({markup}, {literal(_HREF)}, 1)"
 
 
+def base_href(markup: str) -> str:
+    """The undecoded ``href`` of the first ``base`` tag that has one, or the empty string."""
+    return f"regexp_extract({markup}, {literal(_BASE_HREF)}, 1)"
+
+
 def anchors(markup: str) -> str:
     """Every anchor with an ``href`` as ``(href, label)``, both still undecoded markup."""
     group = f"regexp_extract_all(page, {literal(_ANCHOR)}, %d)"
@@ -88,17 +94,37 @@ def without_tags(markup: str) -> str:
     return f"regexp_replace({markup}, {literal(_ANY_TAG)}, '')"
 
 
-def table_by_id(markup: str, table_id: str) -> str:
-    """The markup of the first table with exactly this id, or the empty string."""
+def from_table(markup: str, table_id: str) -> str:
+    """A page from the opening tag of the first table with exactly this id on, or the empty string."""
     name = re.escape(table_id)
     value = rf"""(?-i:"{name}"|'{name}'|{name}(?=[\s>]))"""
-    pattern = "(?i)" + _up_to_value("table", "id") + value + _TAG_REST + _until("/table")
-    return f"regexp_extract({markup}, {literal(pattern)}, 0)"
+    return f"regexp_extract({markup}, {literal('(?is)' + _up_to_value('table', 'id') + value + _TAG_REST + '.*+')}, 0)"
+
+
+def flat_table(rest: str) -> str:
+    """The table that ``rest`` starts with, if the next ``table`` tag closes it; else the empty string."""
+    return f"regexp_extract({rest}, {literal(rf'(?i)\A<{_until("/?table")}(?=</)')}, 0)"
+
+
+def cut_before(markup: str, tags: str) -> str:
+    """Markup that starts with a tag, cut before every opening or closing tag whose name matches ``tags``."""
+    other_tag = rf"<(?!/?(?:{tags}){_NAME_END})(?:/?[a-z]{_TAG_REST})?+"
+    return f"regexp_extract_all({markup}, {literal(rf'(?i)\G<(?:{_TAG_REST})?+(?:[^<]++|{other_tag})*+')}, 0)"
+
+
+def blanked(markup: str, tags: str) -> str:
+    """Markup with a space for every opening or closing tag whose name matches ``tags``."""
+    return f"regexp_replace({markup}, {literal(f'(?i)</?(?:{tags}){_NAME_END}{_TAG_REST}')}, ' ')"
+
+
+def has_data_cell(row: str) -> str:
+    """Whether a row holds a ``td``."""
+    return f"{row} RLIKE {literal(_DATA_CELL)}"
 
 
 def data_rows(table: str) -> str:
     """The markup of each row that holds a ``td``."""
-    return f"filter(regexp_extract_all({table}, {literal(_ROW)}, 1), tr -> tr RLIKE {literal(_DATA_CELL)})"
+    return f"filter(regexp_extract_all({table}, {literal(_ROW)}, 1), tr -> {has_data_cell('tr')})"
 
 
 def row_width(row: str) -> str:

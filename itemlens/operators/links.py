@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlens.functions import html, text
+from itemlens.functions import html, text, urls
 from itemlens.functions.sql import literal, once
 
 
@@ -33,6 +33,9 @@ class Site:
 
 DEFAULT_SITE = Site()
 
+# Why the links of a page cannot be resolved, or null if they can.
+URL_DEFECT = "CASE WHEN url IS NULL THEN 'no_url' WHEN NOT url RLIKE '^https?://' THEN 'not_http' END"
+
 
 def category_links(fetches: DataFrame, categories: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """``fetch_id, fetched_at, category, url`` for each internal anchor whose text is a listed category.
@@ -54,6 +57,25 @@ def page_links(fetches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return internal.selectExpr("page_url", f"{site.resolved('path')} AS link_url").distinct()
 
 
+def page_hrefs(pages: DataFrame) -> DataFrame:
+    """``page_url, base_url, href`` for every anchor with an href, decoded and trimmed, on pages with a usable url.
+
+    ``base_url`` is what the page's hrefs are relative to: the url of its ``base`` tag, or its own.
+    """
+    shown = pages.where(f"{URL_DEFECT} IS NULL").selectExpr("url AS page_url", once(markup=html.visible("html")))
+    found = shown.selectExpr("page_url", once(written=html.base_href("markup"), hrefs=html.hrefs("markup")))
+    as_meant = text.stripped(html.decoded("written"))
+    tagged = found.selectExpr("page_url", "hrefs", once(tagged=as_meant))
+    based = tagged.selectExpr("page_url", "hrefs", once(base_url=urls.resolved("page_url", "tagged")))
+    anchors = based.selectExpr("page_url", "base_url", "explode(array_distinct(hrefs)) AS written")
+    return anchors.selectExpr("page_url", "base_url", once(href=as_meant))
+
+
+def resolve_hrefs(hrefs: DataFrame) -> DataFrame:
+    """The distinct ``page_url, href, link_url`` of ``page_hrefs``. Every href resolves to something."""
+    return hrefs.selectExpr("page_url", "href", once(link_url=urls.resolved("base_url", "href"))).distinct()
+
+
 def link_coverage(links: DataFrame, categories: DataFrame, fetched: DataFrame, listed: DataFrame) -> DataFrame:
     """For each category, its distinct links and how many are among the ``fetched`` and ``listed`` urls."""
     flagged = (

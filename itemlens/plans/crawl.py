@@ -6,7 +6,9 @@ from itemlens.operators import links, page_tables
 from itemlens.operators.graphs import distances_from
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.links import DEFAULT_SITE, Site
+from itemlens.plans.reporting import set_aside
 from itemlens.sources.inputs import Inputs
+from itemlens.sources.tables import Outputs
 from itemlens.staging import spread, stage
 
 
@@ -31,6 +33,19 @@ def page_wiki_links(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SIT
     return flagged.selectExpr("page_url", "link_url", "is_fetched IS NOT NULL AS is_fetched")
 
 
+def report_unusable_urls(pages: DataFrame, outputs: Outputs) -> None:
+    """Set aside, without their HTML, the pages whose ``url`` gives their links nothing to be resolved against."""
+    reasons = pages.selectExpr("* EXCEPT (html)", f"{links.URL_DEFECT} AS reason")
+    set_aside(outputs.table("pages_without_url"), reasons.where("reason IS NOT NULL"), "pages have no usable url")
+
+
+def absolute_page_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolve every link of every stored page to an absolute url, heeding relative paths and ``base`` tags."""
+    fetches = _all_fetches(Inputs(spark, data_dir))
+    report_unusable_urls(fetches, Outputs(spark, output_dir))
+    return links.resolve_hrefs(links.page_hrefs(spread(fetches, "fetch_id")))
+
+
 def crawl_depth(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Give every url reachable from the start page its distance; the unfetched ones are the crawl's open ends."""
     fetches = _all_fetches(Inputs(spark, data_dir))
@@ -55,6 +70,18 @@ def page_table_cells(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SI
     return cells.selectExpr("fetch_id", "row_no", "position + 1 AS col_no", "column_name", "cell_text")
 
 
+def extract_nested_rows(pages: DataFrame, outputs: Outputs, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Store the rows, at any depth, of the item table in each ``html``, beside the page's other columns.
+
+    Pages without a usable table are also set aside with their reason.
+    """
+    found = page_tables.nested_rows(pages, site)
+    rows = outputs.table("nested_rows", found.schema).replace(found).read()
+    unusable = rows.where("status != 'ok'").select(*pages.drop("html").columns, rows.status.alias("reason"))
+    set_aside(outputs.table("pages_without_table"), unusable, "pages have no usable item table")
+    return rows
+
+
 def page_extraction_report(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Say for every fetch whether its item table is accepted, and if not, why."""
     fetches = Inputs(spark, data_dir).table("category_pages", spread_by="fetch_id")

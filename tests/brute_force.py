@@ -90,6 +90,47 @@ class Page(HTMLParser):
                 collected[-1] += data
 
 
+class NestedPage(HTMLParser):
+    """The rows of the item table at every depth, from a stack of the open elements. Every end tag must be there."""
+
+    def __init__(self, html: str | None):
+        super().__init__()
+        self._has_table, self._open, self._rows = False, [], []
+        self.feed(html or "")
+        numbers, self.rows = {}, []
+        for number, (row, around) in enumerate((pair for pair in self._rows if pair[0]), 1):
+            numbers[id(row)], parent = number, max(numbers.get(id(outer), 0) for outer in around)
+            self.rows.append((number, "ok", parent or None, [*map(Page._shown, row)]))
+        if self._open or not self.rows:
+            self.rows = [(0, "unclosed" if self._open else "no_rows" if self._has_table else "no_table", None, None)]
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "br":
+            for cell in self._cells():
+                cell.append("")
+        is_item_table = tag == "table" and dict(reversed(attrs)).get("id") == "tabelaDPL" and not self._has_table
+        if is_item_table or self._open and tag in ("table", "tr", "td", "th"):
+            self.handle_data(" ")
+            self._has_table, content = True, [""] if tag in ("td", "th") else []
+            if tag == "tr":
+                self._rows.append((content, [outer for _, outer in self._open]))
+            elif tag == "td":
+                self._open[-1][1].append(content)
+            self._open.append((tag, content))
+
+    def handle_endtag(self, tag):
+        if self._open and self._open[-1][0] == tag:
+            self._open.pop()
+            self.handle_data(" ")
+
+    def handle_data(self, data):
+        for cell in self._cells() if self.cdata_elem not in ("script", "style") else ():
+            cell[-1] += data
+
+    def _cells(self) -> list[list[str]]:
+        return [content for tag, content in self._open if tag in ("td", "th")]
+
+
 def fetches(rows: list[dict]) -> list[dict]:
     """The distinct fetches, oldest first, each with its parsed ``page``."""
     distinct = {row["fetch_id"]: {**row, "page": Page(row["html"])} for row in rows}
