@@ -16,6 +16,7 @@ from itemlens.functions.sql import array_of, literals, once
 from itemlens.kernels.words import WordForms
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.stemming import with_rule_stems, with_snowball_stems
+from itemlens.operators.tokenizing import RuleTokenizer
 from itemlens.settings import DICTIONARY_ROWS
 from itemlens.staging import checkpoint, collect_at_most, concurrently, stage
 
@@ -29,12 +30,20 @@ TEXT_COLUMNS = ("texto_unificado", "texto_normalizado", "tokens", *REDUCED_COLUM
 class Lexicon:
     """A language's word list (``word, is_stopword, lemma``) and its stemmer.
 
-    ``suffix_rules`` has ``suffix, replacement, min_stem``; without it, stems follow Snowball.
+    ``suffix_rules`` has ``suffix, replacement, min_stem``; without it, stems follow Snowball. Without a
+    ``tokenizer``, tokens are the space-separated pieces of the normalised text.
     """
 
-    def __init__(self, words: DataFrame, suffix_rules: DataFrame | None = None, extra_stopwords: Iterable[str] = ()):
+    def __init__(
+        self,
+        words: DataFrame,
+        suffix_rules: DataFrame | None = None,
+        extra_stopwords: Iterable[str] = (),
+        tokenizer: RuleTokenizer | None = None,
+    ):
         self.words = words
         self.suffix_rules = suffix_rules
+        self.tokenizer = tokenizer
         self.added_stopwords = (*DOMAIN_STOPWORDS, *(word.lower() for word in extra_stopwords))
 
     @classmethod
@@ -59,10 +68,22 @@ class Lexicon:
             )
         )
 
+    def annotate(self, uses: DataFrame) -> DataFrame:
+        """Add ``is_stopword`` and ``lemma``, null for a stopword, to rows in which a ``token`` may be very frequent."""
+        spellings = self.words.selectExpr("explode(array(word, lower(word))) AS token").distinct()
+        known = stage(self.look_up(spellings).drop("in_lexicon"))
+        is_stopword = f"coalesce(is_stopword, token IN ({literals(self.added_stopwords)}))"
+        return lookup_join(uses, known, ["token"], "left").selectExpr(
+            *uses.columns, f"{is_stopword} AS is_stopword", f"if({is_stopword}, NULL, coalesce(lemma, token)) AS lemma"
+        )
+
+    def stem(self, tokens: DataFrame) -> DataFrame:
+        """Add the ``stem`` of each distinct ``token``."""
+        return with_snowball_stems(tokens) if self.suffix_rules is None else with_rule_stems(tokens, self.suffix_rules)
+
     def describe(self, tokens: DataFrame) -> DataFrame:
         """Add ``stem`` and the columns of ``look_up`` for each distinct ``token``."""
-        rules = self.suffix_rules
-        return self.look_up(with_snowball_stems(tokens) if rules is None else with_rule_stems(tokens, rules))
+        return self.look_up(self.stem(tokens))
 
     def prepare(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Derive the other five text columns from ``texto_unificado``. ``keys`` identify a row.
@@ -71,7 +92,8 @@ class Lexicon:
         A longer one, or the Snowball stemmer, is applied to the distinct tokens and joined back.
         """
         normal = rows.selectExpr("*", f"{text.normalized('texto_unificado')} AS texto_normalizado")
-        normal = normal.selectExpr("*", "texto_normalizado AS tokens")
+        tokens = self.tokenizer.spaced("texto_normalizado") if self.tokenizer else "texto_normalizado"
+        normal = normal.selectExpr("*", f"{tokens} AS tokens")
         forms = self._forms
         if forms is None:
             return self._reduce_by_join(checkpoint(normal), list(keys))
