@@ -1,4 +1,4 @@
-"""Nearest centres for a batch of vectors, and starting centres from a sample."""
+"""Nearest centres for a batch of vectors, and starting centres from weighted candidates."""
 
 from collections.abc import Iterator
 
@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from itemlens.functions.vectors import SCORE_SCALE
 from itemlens.kernels.rows import DenseRows, Rows, as_lists, unit_rows
+from itemlens.kernels.scoring import SparseProducts
 
 _SCORES_AT_ONCE = 1 << 21
 
@@ -21,6 +22,20 @@ def least(distances: np.ndarray) -> np.ndarray:
     return np.rint(distances * SCORE_SCALE).argmin(axis=1).astype(np.int32)
 
 
+def nearest_rows(
+    rows: Rows, squared_lengths: np.ndarray, others: Rows, other_squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the nearest of many ``others`` and its squared distance, which is zero within rounding error."""
+    sparse = None if isinstance(rows, DenseRows) else SparseProducts(rows, others)
+    nearest, gaps = np.zeros(len(rows), np.intp), np.zeros(len(rows))
+    step = max(1, _SCORES_AT_ONCE // 16 // len(others))
+    for part in (slice(start, min(start + step, len(rows))) for start in range(0, len(rows), step)):
+        dots = sparse.block(part, len(others)) if sparse else rows.values[part] @ others.values.T
+        excess = other_squares - 2 * dots
+        nearest[part], gaps[part] = least(excess), squared_lengths[part] + excess.min(axis=1)
+    return nearest, np.where(gaps > 1e-12 * squared_lengths, gaps, 0)
+
+
 def moved_to_means(centres: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each centre moved to the mean of its members; a centre without members stays."""
     return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)

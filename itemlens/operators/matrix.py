@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +68,8 @@ class ItemMatrix:
         return "terms" in self.points.frame.columns
 
     @property
-    def _reader(self) -> Callable[[pa.RecordBatch], tuple[Rows, np.ndarray]]:
+    def read(self) -> Callable[[pa.RecordBatch | pa.Table], tuple[Rows, np.ndarray]]:
+        """What turns some of the points into their vectors and squared lengths; it can be sent to tasks."""
         kind, width = SparseRows if self.is_sparse else DenseRows, self.width
         return lambda batch: (kind.of(batch, width), batch["squared_length"].to_numpy())
 
@@ -78,7 +79,7 @@ class ItemMatrix:
 
     def map(self, compute: Callable[[Rows, np.ndarray], Mapping[str, np.ndarray]], schema: str) -> DataFrame:
         """``id`` and the columns that ``compute`` gives for each row; a matrix becomes an array column."""
-        read = self._reader
+        read = self.read
 
         def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -90,7 +91,7 @@ class ItemMatrix:
 
     def total(self, summarise: Callable[[Rows, np.ndarray], np.ndarray], shape: Sequence[int]) -> np.ndarray:
         """The sum over all batches of ``summarise``, added up in a tree when there are many tasks."""
-        read = self._reader
+        read = self.read
         sums = self.points.frame.mapInArrow(_adder(lambda batch: summarise(*read(batch))), "total binary")
         fan_in = max(BROADCAST_BYTES.of(self.points.spark) // (8 * math.prod(shape)), 4)
         partitions = self._partitions
@@ -106,6 +107,16 @@ class ItemMatrix:
             return SpreadDirections.of(spark, self.width, components)
         return components(np.arange(self.width))
 
+    def directions_from(self, points: pa.Table, compute: Callable[[Rows, np.ndarray], np.ndarray]) -> Directions:
+        """The directions that ``compute`` makes of a few points. Only the columns that those use take up memory."""
+        rows, squared_lengths = self.read(points)
+        if not self.is_sparse:
+            return self.directions(partial(compute(rows, squared_lengths).take, axis=1))
+        # The extra column stays zero and stands for all that the points lack.
+        used, columns = np.unique(np.append(rows.columns, np.iinfo(np.int64).max), return_inverse=True)
+        found = compute(replace(rows, columns=columns[:-1], width=len(used)), squared_lengths)
+        return self.directions(lambda keys: found[:, np.where(np.isin(keys, used), np.searchsorted(used, keys), -1)])
+
     def place(self, directions: Directions, compute: FromDots[Mapping[str, np.ndarray]], schema: str) -> DataFrame:
         """``id`` and the columns that ``compute`` derives from each row's dot products with the directions."""
         if isinstance(directions, SpreadDirections):
@@ -137,17 +148,6 @@ class ItemMatrix:
         dots = f"transform({vectors.weighted_sum('line', 'value', len(directions))}, x -> coalesce(x, 0D)) AS vector"
         return ItemMatrix(self.points.derive(products.agg(F.expr(dots))), len(directions))
 
-    def weighted_sample(self, count: int, seed: int) -> tuple[Rows, np.ndarray, np.ndarray]:
-        """About ``count`` rows, their squared lengths, and how many rows each stands for.
-
-        Long vectors are favoured, so the outliers that dominate a squared error are not missed.
-        """
-        energy = self.points.totals["energy"] or 1.0
-        chance = f"least({count / 2 / self.height}D + {count / 2 / energy}D * squared_length, 1D) AS chance"
-        drawn = self.points.frame.selectExpr("*", chance).where(f"xxhash64(id, {seed}) / pow(2, 64) + 0.5 <= chance")
-        sample = drawn.toArrow().sort_by("id")
-        return (*self._reader(sample), 1 / sample["chance"].to_numpy())
-
 
 def _adder(summarise: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

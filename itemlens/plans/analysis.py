@@ -110,14 +110,21 @@ def analyze_embeddings(items: DataFrame, stored: DataFrame, outputs: Outputs) ->
     return both.selectExpr("item_id", "nome", f"{width} AS width", "* EXCEPT (item_id, nome)")
 
 
-def _cluster_by_terms(inputs: Inputs, outputs: Outputs, method: str) -> DataFrame:
-    matrix = ItemMatrix.sparse(catalogue_terms(inputs), method)
-    labels = clustering.assign(matrix, fit_clusters(matrix))
-    named = _named(labels, inputs.items("nome"), "cluster", "squared_distance")
+def label_clusters(matrix: ItemMatrix, names: DataFrame, outputs: Outputs, clusters: int | None = None) -> DataFrame:
+    """Cluster any vectors, save the labels, and return ``item_id, nome, cluster, squared_distance``.
+
+    The distance is to the cluster's mean. A few items far from all others get a cluster of their own.
+    """
+    labels = clustering.assign(matrix, fit_clusters(matrix, clusters))
+    named = _named(labels, names, "cluster", "squared_distance")
     AnalysisFiles.under(outputs).labels.replace(named.drop("squared_distance"))
     return named
 
 
+def _cluster_by_terms(inputs: Inputs, outputs: Outputs, method: str) -> DataFrame:
+    return label_clusters(ItemMatrix.sparse(catalogue_terms(inputs), method), inputs.items("nome"), outputs)
+
+
 def kmeans_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster the catalogue by TF-IDF and save the labels; each item's distance is to its cluster's mean."""
     return _cluster_by_terms(Inputs(spark, data_dir), Outputs(spark, output_dir), "tfidf")
