@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from itemlens.conventions import VECTOR_WIDTH
@@ -11,6 +12,7 @@ from itemlens.functions.sql import array_of, quoted
 from itemlens.operators import term_matrix
 from itemlens.operators.encoders import WordVectorEncoder, learn_word_vectors
 from itemlens.operators.ordering import in_order
+from itemlens.operators.skip_gram import SkipGram, train_skip_gram
 from itemlens.operators.term_vectors import TermVectors, as_texts
 from itemlens.plans.reporting import set_aside
 from itemlens.settings import STORED_WIDTH
@@ -83,6 +85,24 @@ def learned_item_vectors(spark: SparkSession, data_dir: str, output_dir: str | N
     return encoded.selectExpr("id AS item_id", "known_words AS terms_used", "vector AS embedding")
 
 
+def train_word_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training: SkipGram = SkipGram()
+) -> DataFrame:
+    """Train word vectors that predict each term's surroundings, and store them with the loss of every epoch.
+
+    ``WordVectorEncoder`` and the option ``--word-vectors`` take the stored table as it is.
+    """
+    texts, outputs = catalogue_texts(Inputs(spark, data_dir)), Outputs(spark, output_dir)
+    table, losses = train_skip_gram(texts, TermVectors.fit(texts), training)
+    progress = pa.table({"epoch": pa.arange(1, len(losses) + 1), "mean_loss": pa.array(losses, pa.float64())})
+    stored, _ = concurrently(
+        spark,
+        lambda: outputs.table("word_vectors", table.schema).replace(table),
+        lambda: outputs.table("training_loss", file_format=SEMICOLON_CSV).replace(spark.createDataFrame(progress)),
+    )
+    return stored.read()
+
+
 def write_term_matrices(model: TermVectors, outputs: Outputs, term_count: int = 500) -> list[str]:
     """Write the count and TF-IDF matrices of the most widespread terms as semicolon CSV, and return those terms."""
     terms = term_matrix.widespread_terms(model.require_terms(), term_count)
