@@ -1,4 +1,4 @@
-"""Read-only questions about paths, answered by whichever Hadoop file system holds them."""
+"""Questions about paths, answered by whichever Hadoop file system holds them."""
 
 import re
 from urllib.parse import unquote
@@ -24,6 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Put ``_SUCCESS`` in a folder, as Spark does when it finishes a write of its own."""
+    filesystem, located = _locate(spark, f"{path}/_SUCCESS")
+    filesystem.createNewFile(located)
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Return ``path``, or stop with a clear error if nothing is there."""
     if not exists(spark, path):

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 Schema = StructType | str | None
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -18,8 +20,7 @@ class Format:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self.source, **self.options)
+        rows.write.save(path, self.source, **MARK_SUCCESS, **self.options)
 
     def read(self, spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:
         """Read files or folders; without a schema, the files supply it."""
