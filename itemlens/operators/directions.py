@@ -68,6 +68,13 @@ def stacked(*parts: Directions) -> Directions:
     return SpreadDirections(checkpoint(joined), sum(map(len, parts)))
 
 
+def as_table(spark: SparkSession, directions: Directions) -> DataFrame:
+    """Directions as rows of ``key, line``, wherever they are held."""
+    if isinstance(directions, SpreadDirections):
+        return directions.frame
+    return spark.createDataFrame(pa.table({"key": np.arange(directions.shape[1]), "line": as_lists(directions.T)}))
+
+
 def gram(directions: Directions) -> np.ndarray:
     """The dot product of every two directions."""
     if isinstance(directions, np.ndarray):

@@ -58,12 +58,17 @@ def choose_text_column(rows: DataFrame, requested: str | None) -> str:
     raise InvalidInputError(f"The dataset has none of the text columns {candidates}; it has {rows.columns}.")
 
 
-def as_texts(rows: DataFrame, id_column: str, text_column: str, *carry: str) -> DataFrame:
-    """``id, text`` and the ``carry`` columns. Null is the empty text; token lists are joined by spaces."""
-    value = quoted(text_column)
-    if isinstance(rows.schema[text_column].dataType, ArrayType):
+def text_in(rows: DataFrame, column: str) -> str:
+    """SQL for a column as text. Null is the empty text; token lists are joined by spaces."""
+    value = quoted(column)
+    if isinstance(rows.schema[column].dataType, ArrayType):
         value = f"array_join(cast({value} AS array<string>), ' ')"
-    return rows.selectExpr(f"bigint({quoted(id_column)}) AS id", f"coalesce(string({value}), '') AS text", *carry)
+    return f"coalesce(string({value}), '')"
+
+
+def as_texts(rows: DataFrame, id_column: str, text_column: str, *carry: str) -> DataFrame:
+    """``id``, the ``text_in`` a column as ``text``, and the ``carry`` columns."""
+    return rows.selectExpr(f"bigint({quoted(id_column)}) AS id", f"{text_in(rows, text_column)} AS text", *carry)
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
