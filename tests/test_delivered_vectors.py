@@ -23,7 +23,7 @@ def test_requests_are_answered_from_exported_matrices(spark, items, tmp_path):
     zeros = ";0" * 30_000
     header = ";".join(f"t{number}" for number in range(30_002))
     (tmp_path / "bow_matrix.csv").write_text(f"{header}\n3{zeros};4\n0{zeros};0\n0{zeros};2\n")
-    (tmp_path / "dense_csv.csv").write_text("item_id;0;1\n99;1;0\n20;0.6;8.0E-1\n10;1;0\n30;1;x\n")
+    (tmp_path / "dense_csv.csv").write_text("item_id;0;1\n99;1;0\n20;0.6;8.0E-1\n10;1;0\n30;1;nan\n")
     words = WordVectorEncoder(frame(spark, [("norte", [0, 1])], "word string, word_vector array<double>"), width=2)
     catalogue = Catalogue.from_exports(items, str(tmp_path), words)
     asked = [("name", "Elmo", "BOW"), ("substitutes", "Elmo", None), ("query", "norte", "bow")]
@@ -47,6 +47,24 @@ def test_a_matrix_without_ids_must_have_a_line_per_item(items, tmp_path):
     assert rows_of(opened.vectors.dense) == [(20, [1, 0]), (30, [0, 1])]
 
 
+# Each matrix is damaged on purpose.
+@pytest.mark.parametrize(
+    "name, content, message",
+    [
+        ("tfidf_matrix", "a;b;c\n1;0;0\n0,6;0,8;0\n0;0;1", "data line 2: cell 1 is not a count or weight.$"),
+        ("tfidf_matrix", "a;b;c\n1;0;0\n0;1;0\n0;;inf", "data line 3: cell 2 is not a count or weight"),
+        ("bow_matrix", "a;b;c\n1;0\n1;0;0;0\n0;-1;0", "data line 1: it has 2 cells, but the header has 3. 2 more"),
+        ("dense_csv", "0;1\n1;0\n1;0\n1;0;0", "data line 3: it has 3 cells"),
+        ("dense_csv", "item_id;0;1\n10;1;0\n30;1;x", "data line 2: cell 3 is not a number"),
+        ("dense_csv", "item_id;0;1\nten;1;0", "data line 1: cell 1 is not a number"),
+    ],
+)
+def test_a_malformed_line_is_an_error_that_names_it(items, tmp_path, name, content, message):
+    (tmp_path / f"{name}.csv").write_text(content)
+    with pytest.raises(InvalidInputError, match=f"{name}.csv, {message}"):
+        Catalogue.from_exports(items, str(tmp_path))
+
+
 def test_the_width_of_stored_vectors_is_found(spark, tmp_path):
     points = np.random.default_rng(0).normal(size=(20, 384))
     stored = frame(spark, enumerate([*points.tolist(), [1.0] * 64]), "item_id bigint, embedding array<double>")
