@@ -17,7 +17,7 @@ from itemlens.operators.search import DENSE
 from itemlens.operators.text_preparation import Lexicon
 from itemlens.sources.inputs import SCHEMAS, Inputs
 from itemlens.sources.tables import Outputs
-from itemlens.staging import concurrently, stage
+from itemlens.staging import Staged, stage
 from itemlens.streaming.pages import follow_pages
 from itemlens.streaming.runner import CATCH_UP, Schedule
 
@@ -27,6 +27,10 @@ _ITEMS = (
 _HITS = "phrase string, rank int, url_origem string, row_no int, fetch_id bigint, nome string, similarity double"
 _HIT_COLUMNS = [column.split()[0] for column in _HITS.split(", ")]
 
+# A stored list is the start of its query's true ranking, up to this long. It ``has_more`` if items may follow it.
+_DEPTH = 4 * TOP_K
+_BEST_FIRST = f"{vectors.comparable('similarity')} DESC, url_origem DESC, row_no DESC"
+
 
 def stream_pages_to_search(
     spark: SparkSession,
@@ -37,14 +41,16 @@ def stream_pages_to_search(
 ) -> DataFrame:
     """Keep the five best items for every saved query text current as pages are fetched again.
 
-    A batch prepares and encodes only the pages that it changes. A list that held an item of such a
-    page, or that is new, is searched afresh; any other can only gain, and meets the new items alone.
+    A batch prepares and encodes only the pages that it changes, and the stored lists meet the new items alone.
+    Each list keeps a reserve below its fifth hit. The whole store is searched only for a query that is new, or
+    whose reserve has run out.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    items, hits = outputs.keyed_table("page_items", _ITEMS, "url"), outputs.keyed_table("hits", _HITS, "phrase")
+    items = outputs.keyed_table("page_items", _ITEMS, "url")
+    hits = outputs.keyed_table("hits", f"{_HITS}, has_more boolean", "phrase")
     encoder = WordVectorEncoder(inputs.table("lexicon"))
     without_stems = Lexicon(inputs.table("lexicon"), spark.createDataFrame([], SCHEMAS["suffix_rules"]).limit(0))
-    saved = text_search.distinct_phrases(inputs.table("user_requests").selectExpr("*", f"{TOP_K} AS wanted"))
+    saved = text_search.distinct_phrases(inputs.table("user_requests").selectExpr("*", f"{_DEPTH} AS wanted"))
     queries = text_search.dense_queries(saved, encoder)
 
     def revise(rows: DataFrame, batch: int) -> None:
@@ -55,23 +61,38 @@ def stream_pages_to_search(
         prepared = without_stems.prepare(texts, ["id"]).selectExpr(*texts.columns[:-1], "lemmas", "lemmas AS text")
         fresh = stage(encoder.encode(prepared).drop("id", "known_words"))
         changed = stage(fresh.frame.select("url").distinct())
+        listed = hits.read_or_empty()
+        offers = _best_items(queries.frame.join(listed, "phrase", "left_semi"), fresh.frame)
+        lists = stage(_revised_lists(listed, changed, offers)).frame
+        exhausted = queries.frame.join(lists.where("rank = 1"), "phrase", "left_anti")
         current = items.read_or_empty().join(changed.for_join(), "url", "left_anti").unionByName(fresh.frame)
-
-        marked = lookup_join(hits.read_or_empty(), changed.select("url AS url_origem", "url"), ["url_origem"], "left")
-        intact = stage(marked.groupBy("phrase").agg(F.expr("count(url) AS gone")).where("gone = 0").select("phrase"))
-        rebuilt, offers = concurrently(
-            spark,
-            lambda: _best_items(queries.frame.join(intact.for_join(), "phrase", "left_anti"), current),
-            lambda: _best_items(queries.frame.join(intact.for_join(), "phrase", "left_semi"), fresh.frame),
-        )
-        kept = hits.read_or_empty().join(intact.for_join(), "phrase", "left_semi").select(_HIT_COLUMNS)
-        order = f"{vectors.comparable('similarity')} DESC, url_origem DESC, row_no DESC"
+        has_more = f"max(rank) OVER (PARTITION BY phrase) = {_DEPTH} AS has_more"
         # Hits go first: once the items are stored, a replay of this batch no longer sees their pages as changed.
-        hits.upsert(top_per_group(kept.union(offers).union(rebuilt).drop("rank"), "phrase", order, TOP_K), batch=batch)
+        hits.upsert(lists.union(_best_items(exhausted, current).selectExpr("*", has_more)), batch=batch)
         items.upsert(fresh.frame, batch=batch)
 
     follow_pages(inputs, outputs, items, revise, schedule, site)
-    return hits.read_or_empty().select(_HIT_COLUMNS)
+    return hits.read_or_empty().where(f"rank <= {TOP_K}").select(_HIT_COLUMNS)
+
+
+def _revised_lists(listed: DataFrame, changed: Staged, offers: DataFrame) -> DataFrame:
+    """The lists without the items of ``changed`` pages and with the ``offers``, unless they have grown too short.
+
+    Below a list's last old entry the ranking is unknown, so an offer counts only if it is at least as good.
+    """
+    marked = lookup_join(listed, changed.select("url AS url_origem", "true AS is_gone"), ["url_origem"], "left")
+    both = marked.selectExpr("*", "true AS is_old").unionByName(offers, allowMissingColumns=True)
+    per_list, ranked = "OVER (PARTITION BY phrase)", f"PARTITION BY phrase ORDER BY {_BEST_FIRST}, is_old"
+    judged = both.selectExpr(
+        "* EXCEPT (has_more)",
+        f"coalesce(max(has_more) {per_list}, true) AS has_more",
+        f"count(is_old) OVER ({ranked} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) > 0 AS is_certain",
+    )
+    kept = judged.where("is_gone IS NULL AND (is_certain OR NOT has_more)").selectExpr(
+        "* EXCEPT (rank)", f"row_number() OVER ({ranked}) AS rank", f"count(1) {per_list} AS length"
+    )
+    long_enough = kept.where(f"rank <= {_DEPTH} AND (length >= {TOP_K} OR NOT has_more)")
+    return long_enough.selectExpr(*_HIT_COLUMNS, f"has_more OR length >= {_DEPTH} AS has_more")
 
 
 def _best_items(queries: DataFrame, items: DataFrame) -> DataFrame:
