@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,20 @@ from itemlens import models, plans, streaming
 from itemlens.catalogue import Catalogue
 from itemlens.conventions import LEVEL_TOLERANCE, REPRESENTATIONS, TOP_K
 from itemlens.errors import ItemlensError
+from itemlens.ml import load_model, save_model
 from itemlens.operators import page_tables
+from itemlens.operators.content_tree import ContentTree, leaves_of
 from itemlens.operators.encoders import Encoder, WordVectorEncoder
 from itemlens.operators.links import DEFAULT_SITE, Site
+from itemlens.operators.skip_gram import SkipGram, train_skip_gram
+from itemlens.operators.term_vectors import DEFAULT_PRUNING, Pruning, TermVectors, as_texts, choose_text_column
 from itemlens.operators.text_preparation import Lexicon
 from itemlens.operators.text_search import distinct_phrases
+from itemlens.operators.tokenizing import RuleTokenizer
 from itemlens.plans import csv_exchange, ingest
+from itemlens.plans.crawl import extract_nested_rows
+from itemlens.plans.publishing import items_as_of
+from itemlens.plans.saved_model import placement_pipeline
 from itemlens.plans.text import run_preprocessing
 from itemlens.plans.vector_run import VectorRun, run_vectors, saved_hits
 from itemlens.session import get_session
@@ -26,7 +35,9 @@ from itemlens.settings import STORED_WIDTH
 from itemlens.sources import filesystem
 from itemlens.sources.files import read_dataset, read_saved_pages
 from itemlens.sources.formats import CSV, PARQUET
+from itemlens.sources.item_store import ItemStore
 from itemlens.sources.tables import Outputs, Table
+from itemlens.sources.vector_store import VectorStore
 from itemlens.streaming.runner import Schedule
 
 
@@ -69,6 +80,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.save_extraction(extraction, Outputs(spark, args.output_dir))
 
 
+def _rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    pages = read_saved_pages(spark, args.pages).select("url", "html")
+    return extract_nested_rows(pages, Outputs(spark, args.output_dir), _site(args))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return csv_exchange.load_catalogue(args.files, Outputs(spark, args.output_dir))
 
@@ -81,7 +97,10 @@ def _substitutes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     words = read_dataset(spark, args.lexicon) if args.lexicon else Lexicon.portuguese(spark).words
-    lexicon = Lexicon(words, args.suffix_rules and read_dataset(spark, args.suffix_rules), args.stopwords)
+    exceptions = {split.replace("|", ""): split.split("|") for split in args.exceptions}
+    by_rules = args.split_units is not None or exceptions
+    tokenizer = RuleTokenizer(args.split_units or (), exceptions) if by_rules else None
+    lexicon = Lexicon(words, args.suffix_rules and read_dataset(spark, args.suffix_rules), args.stopwords, tokenizer)
     output = Table(spark, args.output, file_format=CSV if args.format == "csv" else PARQUET)
     run_preprocessing(read_dataset(spark, args.dataset, args.id_col), args.id_col, lexicon, output)
 
@@ -91,12 +110,48 @@ def _vectorize(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Non
     if args.query is not None:
         request = "SELECT 0L AS request_id, 'query' AS kind, ? AS phrase, ? AS wanted"
         queries = distinct_phrases(spark.sql(request, [args.query, args.top_k]))
-    encoder = _encoder(spark, args)
-    run = VectorRun(args.text_col, args.id_col, args.run, encoder, args.similarity, args.threshold, queries)
+    similarity = {"similarity": args.similarity, "threshold": args.threshold, "top_k": args.neighbours}
+    run = replace(_vector_run(spark, args, args.run), queries=queries, **similarity)
     store = run_vectors(spark, args.dataset, Outputs(spark, args.output_dir), run)
     return None if queries is None else saved_hits(store.folder).read().orderBy("rank")
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stored = VectorStore(Outputs(spark, args.vectors_dir)).content()
+    return stored.changes(ContentTree.build(leaves_of(_texts(spark, args)))).orderBy("id")
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    texts = _texts(spark, args)
+    trained = train_skip_gram(texts, TermVectors.fit(texts).require_terms(), SkipGram(args.width, epochs=args.epochs))
+    Table(spark, args.output).replace(trained.table)
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    save_model(spark, placement_pipeline("text", "id", args.clusters).fit(_texts(spark, args)), args.model_dir)
+
+
+def _place(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    model = load_model(spark, args.model_dir)
+    text, features = model.stages[0].getInputCol(), model.stages[0].getOutputCol()
+    placed = model.transform(_texts(spark, args).toDF(args.id_col, text)).drop(text, features)
+    return Table(spark, args.output).replace(placed).read()
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = (read_dataset(spark, path, args.id_col) for path in (args.dataset, args.vectors))
+    ItemStore.publish(*(rows.withColumnRenamed(args.id_col, "item_id") for rows in tables), Outputs(spark, args.store))
+
+
+def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ItemStore(Outputs(spark, args.store)).named(args.name).orderBy("match_no")
+
+
+def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    items = items_as_of(spark, args.history_dir, args.time)
+    return Table(spark, args.output).replace(items).read() if args.output else items
+
+
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _catalogue(spark, args).analyze(args.output_dir, args.method, args.clusters, args.threshold)
 
@@ -120,8 +175,18 @@ def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder | None:
     return models.sentence_transformer(args.model_name) if args.model_name else None
 
 
+def _texts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows = read_dataset(spark, args.dataset, args.id_col)
+    return as_texts(rows, args.id_col, choose_text_column(rows, args.text_col))
+
+
+def _vector_run(spark: SparkSession, args: argparse.Namespace, methods: Sequence[str]) -> VectorRun:
+    pruning = Pruning(args.min_documents, args.max_share)
+    return VectorRun(args.text_col, args.id_col, methods, _encoder(spark, args), pruning=pruning)
+
+
 def _catalogue(spark: SparkSession, args: argparse.Namespace) -> Catalogue:
-    run = VectorRun(args.text_col, args.id_col, [args.method], _encoder(spark, args))
+    run = _vector_run(spark, args, [args.method])
     if args.exports_dir:
         items = read_dataset(spark, args.dataset, args.id_col)
         return Catalogue.from_exports(items, args.exports_dir, run.encoder, args.id_col)
@@ -129,17 +194,22 @@ def _catalogue(spark: SparkSession, args: argparse.Namespace) -> Catalogue:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("site", "dataset", "vectors", "catalogue")}
+    names = ("site", "dataset", "text", "vectors", "pruning", "catalogue")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     for name, default in vars(DEFAULT_SITE).items():
         groups["site"].add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s")
 
     groups["dataset"].add_argument("--dataset", required=True, help="a CSV or Parquet file or folder of items")
     groups["dataset"].add_argument("--id-col", default="item_id", help="made from row positions if absent")
 
-    groups["vectors"].add_argument("--text-col", help="default: lemmas, else texto_normalizado")
+    groups["text"].add_argument("--text-col", help="default: lemmas, else texto_normalizado")
+    bound = "a bound on the texts that hold a kept term; default: %(default)s"
+    groups["pruning"].add_argument("--min-documents", type=int, default=DEFAULT_PRUNING.min_documents, help=bound)
+    groups["pruning"].add_argument("--max-share", type=float, default=DEFAULT_PRUNING.max_share, help=bound)
+
     groups["vectors"].add_argument("--width", type=int, default=64, help="numbers per word vector")
     encoders = groups["vectors"].add_mutually_exclusive_group()
-    encoders.add_argument("--word-vectors", help="a Parquet table of word, word_vector for dense vectors")
+    encoders.add_argument("--word-vectors", help="a Parquet table of word, word_vector, or the output of train")
     encoders.add_argument("--hashed", action="store_true", help="fold TF-IDF into dense vectors (the default)")
     encoders.add_argument(
         "--model-name", nargs="?", const=models.MULTILINGUAL_SENTENCE_MODEL, help="a sentence model for dense vectors"
@@ -177,7 +247,8 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, "extract the item tables of listed saved pages", "site")
     extract.add_argument("--links", required=True, help="a CSV file or folder with a url column")
     extract.add_argument("--keep-ragged", action="store_true", help="keep tables whose rows differ in width")
-    for stage in (links, extract):
+    rows = command("rows", _rows, "extract the rows of saved pages' item tables, those of inner tables too", "site")
+    for stage in (links, extract, rows):
         stage.add_argument("--pages", required=True, help="a folder of files named <percent-encoded url>.html")
 
     load = command("load", _load, "unite CSV files with differing headers into one typed catalogue")
@@ -191,21 +262,52 @@ def _parser() -> argparse.ArgumentParser:
     preprocess.add_argument("--lexicon", help="a Parquet word list; default: Portuguese stopwords and no lemmas")
     preprocess.add_argument("--suffix-rules", help="a Parquet table of stemming rules; default: Snowball")
     preprocess.add_argument("--stopwords", nargs="*", default=(), help="further stopwords")
+    preprocess.add_argument("--split-units", nargs="*", help="part numbers from signs, common units and any named here")
+    preprocess.add_argument("--exceptions", nargs="*", default=(), help="pieces with a fixed split, such as 5g or d|o")
 
-    vectorize = command("vectorize", _vectorize, "compute and store vectors", "dataset", "vectors")
+    vectorising = ("dataset", "text", "vectors", "pruning")
+    vectorize = command("vectorize", _vectorize, "compute and store vectors", *vectorising)
     vectorize.add_argument("--run", nargs="+", default=REPRESENTATIONS, help="any of bow, tfidf and dense")
     vectorize.add_argument("--similarity", help="also save the close pairs under this method")
+    vectorize.add_argument("--neighbours", type=int, help="save each row's nearest others instead of the close pairs")
     vectorize.add_argument("--query", help="also search for this text")
     vectorize.add_argument("--top-k", type=int, default=TOP_K)
 
-    analyze = command("analyze", _analyze, "save clusters, a map and close pairs", "dataset", "vectors", "catalogue")
-    analyze.add_argument("--clusters", type=int, help="default: 3 to 6, by the number of items")
+    changes = command("changes", _changes, "list the ids whose text is not that of stored vectors", "dataset", "text")
+    changes.add_argument("--vectors-dir", required=True)
+
+    train = command("train", _train, "train word vectors for --word-vectors", "dataset", "text")
+    train.add_argument("--width", type=int, default=SkipGram.width)
+    train.add_argument("--epochs", type=int, default=SkipGram.epochs)
+
+    fit = command("fit", _fit, "save vocabulary, clusters and map as one model", "dataset", "text")
+    place = command("place", _place, "give texts their cluster and place under a saved model", "dataset", "text")
+    for stage in (fit, place):
+        stage.add_argument("--model-dir", required=True)
+    for stage in (train, place):
+        stage.add_argument("--output", required=True)
+
+    publish = command("publish", _publish, "store items and vectors for joins and look-ups by name", "dataset")
+    publish.add_argument("--vectors", required=True, help="a Parquet table with the same id column")
+    find = command("find", _find, "show the stored items of one name")
+    find.add_argument("--name", required=True)
+    for stage in (publish, find):
+        stage.add_argument("--store", required=True, help="the folder of the store")
+
+    as_of = command("as-of", _as_of, "read the items that were valid at some time")
+    as_of.add_argument("--history-dir", required=True, help="the output folder of the job item_history")
+    as_of.add_argument("--time", required=True, help="such as '2024-03-15 12:00'")
+    as_of.add_argument("--output")
+
+    analyze = command("analyze", _analyze, "save clusters, a map and close pairs", *vectorising, "catalogue")
+    for stage in (analyze, fit):
+        stage.add_argument("--clusters", type=int, help="default: 3 to 6, by the number of items")
     for stage in (vectorize, analyze):
         stage.add_argument("--threshold", type=float, help="the least cosine of a close pair")
-    for stage in (links, extract, load, substitutes, vectorize, analyze):
+    for stage in (links, extract, rows, load, substitutes, vectorize, analyze):
         stage.add_argument("--output-dir", required=True)
 
-    ask = command("recommend", _recommend, "answer one request", "dataset", "vectors", "catalogue")
+    ask = command("recommend", _recommend, "answer one request", *vectorising, "catalogue")
     question = ask.add_mutually_exclusive_group(required=True)
     question.add_argument("--name", help="items like this one")
     question.add_argument("--query", help="items that match this text")
