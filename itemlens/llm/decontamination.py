@@ -6,10 +6,11 @@ fingerprints within a Hamming radius, and the exact weighted Jaccard similarity
 each weighing as often as it occurs, decides.
 
 Most windows hold too few benchmark shingles to reach the threshold with any item. A screen proves
-that in one pass and spares them the fingerprint; it never changes the result.
+that in one pass and spares them the fingerprint; it never changes the result. The other windows are cut
+out in overlapping *pieces* of bounded length, along which the bit counts of the fingerprint slide.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -22,6 +23,15 @@ from itemlens.llm.rows import ROW_KEY, attach, column, packed, row_key, text_of,
 from itemlens.operators.joins import sieved
 from itemlens.staging import Staged, concurrently, stage
 
+# The Unicode blocks of Thai, Lao, Burmese, Khmer, kana and Han, which put no spaces between words.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"[A-Z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]++|[\p{{L}}\p{{N}}]\p{{M}}*+"
+
+# The windows in one piece. Throughout, ``length`` is the number of words of an item and of its windows.
+_PIECE = "greatest(length, 256)"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -29,6 +39,7 @@ class Matching:
 
     Every window within ``radius`` bits of an item is verified. A copy is 0 bits away, and a window
     right at a similarity of 0.8 about 10, give or take 3. ``blocks`` and ``screen`` affect only the plan.
+    Items of fewer than ``min_item_words`` are not looked for; ``ignored_items`` lists them.
     """
 
     shingle_words: int = 5
@@ -36,9 +47,11 @@ class Matching:
     radius: int = 17
     blocks: int = 6
     screen: bool = True
+    min_item_words: int = 1
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or self.radius < 0 or not 2 <= self.blocks <= 64:
+        counts = self.shingle_words, self.min_item_words, self.radius + 1
+        if min(counts) < 1 or not 0 < self.threshold <= 1 or not 2 <= self.blocks <= 64:
             raise InvalidInputError(f"Out of range: {self}")
 
     @property
@@ -62,9 +75,13 @@ def find_contamination(
     """``doc_id, matches`` for every row, whatever its id, against a benchmark of ``item_id, text``.
 
     ``matches`` lists ``item_id, similarity, first_word`` for the best window of each item found, by
-    item. Words are runs of letters, marks and digits, compared without case. A document shorter than
-    an item is one window. A text shorter than a shingle is one shingle, so such an item matches only
-    a document of the same words. Null and wordless texts match nothing, and repeated items count once.
+    item; of windows that tie, the first. Words are runs of letters, marks and digits, compared without case.
+    In scripts without spaces, each character is a word. An item shorter than a shingle is one shingle, so
+    it matches wherever its words stand in a row. A document shorter than an item is one window.
+
+    Null and wordless texts match nothing, and repeated items count once. A very long text is searched whole,
+    piece by piece. Without documents there are no rows, and without items no matches. Other columns are
+    ignored, whatever their names.
     """
     rows = docs.select(column(id_col).alias("doc_id"), *row_key(id_col, text_col))
     found = attach(rows, _matches(docs, benchmark, matching, id_col, text_col), ROW_KEY)
@@ -78,25 +95,42 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_contamination`` finds no item."""
+    """The rows, with all their columns whatever their names, in which ``find_contamination`` finds no item."""
     found = _matches(docs, benchmark, matching, id_col, text_col)
     return without(packed(docs, *row_key(id_col, text_col)), found, ROW_KEY).select("row.*")
 
 
-def majority_bits(hashes: str) -> str:
-    """SQL for the bits that are set in more than half of an array of 64-bit hashes.
+def ignored_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows of a benchmark that have too few words to be looked for."""
+    return benchmark.where(F.size(_words("text")) < matching.min_item_words)
+
+
+def majority_bits(hashes: str, window: str = "size(hashes)") -> str:
+    """SQL for the bits set in more than half of each ``window`` consecutive 64-bit hashes of an array.
 
-    One sum counts up to eight bits at once, each in a lane wide enough for the array. Every lane starts
-    just so far below its second highest bit that a majority, and only a majority, carries into it.
+    One sum counts up to eight bits at once, each in a lane wide enough for the window. Every lane starts
+    just so far below its second highest bit that a majority, and only a majority, carries into it. From one
+    window to the next, the sums gain one hash and lose another.
     """
     widths = (8, 16, 32)
     ones = ", ".join(f"named_struct('width', {width}, 'ones', {_mask(range(0, 64, width))}L)" for width in widths)
-    lanes = f"filter(array({ones}), each -> size(hashes) < shiftleft(1L, each.width - 1))[0]"
-    start = "(shiftleft(1L, lanes.width - 2) - 1 - size(hashes) DIV 2) * lanes.ones"
-    counts = f"aggregate(hashes, {start}, (sum, hash) -> sum + (shiftright(hash, bit) & lanes.ones))"
-    carried = f"shiftleft(shiftright({counts}, lanes.width - 2) & lanes.ones, bit)"
-    majority = f"aggregate(sequence(0, lanes.width - 1), 0L, (bits, bit) -> bits | {carried})"
-    return let("hashes", hashes, let("lanes", lanes, majority))
+    lanes = f"filter(array({ones}), each -> span < shiftleft(1L, each.width - 1))[0]"
+    start = "(shiftleft(1L, lanes.width - 2) - 1 - span DIV 2) * lanes.ones"
+
+    def counted(hash: str) -> str:
+        return f"(shiftright({hash}, bit) & lanes.ones)"
+
+    def state(sums: str, earlier: str) -> str:
+        carried = "transform(sums, (sum, bit) -> shiftleft(shiftright(sum, lanes.width - 2) & lanes.ones, bit))"
+        found = f"array_append({earlier}, aggregate({carried}, 0L, (bits, more) -> bits | more))"
+        return let("sums", sums, f"named_struct('sums', sums, 'found', {found})")
+
+    first_sum = f"aggregate(slice(hashes, 1, span), {start}, (sum, hash) -> sum + {counted('hash')})"
+    first = state(f"transform(sequence(0, lanes.width - 1), bit -> {first_sum})", "CAST(array() AS array<bigint>)")
+    moved = f"transform(last.sums, (sum, bit) -> sum - {counted('hashes[i]')} + {counted('hashes[i + span]')})"
+    moves = "transform(slice(hashes, span + 1, size(hashes)), (_, i) -> i)"
+    slid = f"aggregate({moves}, {first}, (last, i) -> {state(moved, 'last.found')}).found"
+    return let("hashes", hashes, let("span", window, let("lanes", lanes, slid)))
 
 
 def within_radius(probes: DataFrame, indexed: DataFrame, matching: Matching) -> DataFrame:
@@ -129,16 +163,17 @@ def within_radius(probes: DataFrame, indexed: DataFrame, matching: Matching) ->
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col: str, text_col: str) -> Staged:
     """The row key and ``matches`` of each contaminated document."""
-    width = matching.shingle_words
-    worded = benchmark.select("item_id", _words("text")).where("size(words) > 0").distinct()
+    worded = benchmark.select("item_id", _words("text")).distinct().withColumn("length", F.size("words"))
+    worded = worded.where(f"length >= {matching.min_item_words}")
+    whole_items = _windows(worded.withColumn("first_word", F.lit(0)), matching).drop("first_word")
     texts = docs.select(*row_key(id_col, text_col), text_of(text_col).alias("text"))
-    items, windows = concurrently(
+    items, pieces = concurrently(
         docs.sparkSession,
-        lambda: stage(_fingerprinted(worded, width).withColumn("shingles", F.expr(_numbered("shingles")))),
-        lambda: (_screened_windows if matching.screen else _all_windows)(texts, worded, matching),
+        lambda: stage(whole_items.withColumn("shingles", F.expr(_numbered("shingles")))),
+        lambda: (_screened_pieces if matching.screen else _all_pieces)(texts, worded, matching),
     )
 
-    candidates = within_radius(_fingerprinted(windows, width), items.frame, matching)
+    candidates = within_radius(_windows(pieces, matching), items.frame, matching)
     lookup = items.select("item_id", "length", "fingerprint AS item_print", "shingles AS item_shingles")
     shared = f"size(array_intersect({_numbered('shingles')}, item_shingles))"
     similarity = let("shared", shared, "shared / (size(shingles) + size(item_shingles) - shared)")
@@ -152,64 +187,79 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col:
     return stage(best.groupBy(*ROW_KEY).agg(F.expr(f"sort_array(collect_list({match})) AS matches")))
 
 
-def _all_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Row key, ``length, first_word, words`` for every window of every item length."""
-    lengths = items.selectExpr(f"collect_set({_shingle_count(matching.shingle_words)})").first()[0]
+def _all_pieces(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Row key, ``length, first_word, words`` of pieces that hold every window of every item length."""
+    lengths = items.selectExpr("collect_set(length)").first()[0]
     sized = texts.select(*ROW_KEY, _words("text"), F.explode(F.lit(lengths).cast("array<int>")).alias("length"))
-    return _cut(sized.selectExpr("*", "sequence(0, size(words)) AS starts"), matching.shingle_words)
+    starts = f"transform(sequence(0, size(words), {_PIECE}), first -> array(first, first + {_PIECE} - 1)) AS starts"
+    return _cut(sized.where("size(words) > 0").selectExpr("*", starts))
 
 
-def _screened_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Like ``_all_windows``, without the windows that cannot match.
+def _screened_pieces(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Like ``_all_pieces``, but each only from its first to its last window that may match.
 
     To match an item of n shingles, a window needs ``threshold * n`` shingles that occur in items of that length.
     """
-    width = matching.shingle_words
-    listed = _shingle_hashes(items.selectExpr("words", f"{_shingle_count(width)} AS length"), width)
-    known = stage(listed.select("shingle", "length").distinct())
-    shingles = _shingle_hashes(texts.select(*ROW_KEY, _words("text")), width)
+    width = f"least(length, {matching.shingle_words})"
+    listed = _shingle_hashes(items.select("words", "length"), [matching.shingle_words])
+    known = stage(listed.select("shingle", "length").distinct(), widths=f"sort_array(collect_set({width}))")
+    shingles = _shingle_hashes(texts.select(*ROW_KEY, _words("text")), known.totals["widths"] or [1])
     hits = attach(sieved(shingles, known, ["shingle"]), known, ["shingle"], "inner")
 
-    places = hits.groupBy(*ROW_KEY, "length").agg(F.expr("sort_array(collect_set(place)) AS places"))
-    # The windows whose first hit is hit i start after the hit before it, and late enough to reach the last one needed.
-    last_needed = f"get(places, i + int(ceil(length * {matching.threshold}D - 1e-9)) - 1)"
-    earliest = f"greatest({last_needed} - length + 1, coalesce(get(places, i - 1) + 1, 0))"
-    from_hit = f"if({last_needed} - place < length, sequence({earliest}, place), array())"
-    starts = once(starts=f"flatten(transform(places, (place, i) -> {from_hit}))")
-    promising = stage(places.selectExpr(*ROW_KEY, "length", starts).where("size(starts) > 0"))
-    return _cut(attach(texts, promising, ROW_KEY, "inner").select("*", _words("text")), width)
-
-
-def _cut(rows: DataFrame, width: int) -> DataFrame:
-    """A row for each window of ``length`` shingles at ``starts``; one that would overhang ends with the text."""
-    last = f"greatest({_shingle_count(width)} - length, 0)"
-    starts = f"array_distinct(transform(starts, start -> least(start, {last})))"
-    window = f"named_struct('first_word', start, 'words', slice(words, start + 1, length + {width - 1}))"
-    return rows.selectExpr(*ROW_KEY, "length", f"inline(transform({starts}, start -> {window}))")
+    pieces = f"explode(sequence(greatest(place - length + 1, 0) DIV {_PIECE}, place DIV {_PIECE})) AS piece"
+    by_piece = hits.selectExpr("*", pieces).groupBy(*ROW_KEY, "length", "piece")
+    places = by_piece.agg(F.expr("sort_array(collect_set(place)) AS places"))
+    # A window whose first hit is hit i starts no later than that, and late enough to reach the last hit it needs.
+    count = f"(length - {width} + 1)"
+    last_needed = f"get(places, i + int(ceil({count} * {matching.threshold}D - 1e-9)) - 1)"
+    ranges = f"transform(places, (place, i) -> named_struct('first', {last_needed} - {count} + 1, 'last', place))"
+    possible = places.selectExpr("* EXCEPT (places)", once(ranges=f"filter({ranges}, own -> own.first <= own.last)"))
+    first = f"int(greatest(array_min(ranges.first), piece * {_PIECE}))"
+    last = f"int(least(array_max(ranges.last), (piece + 1) * {_PIECE} - 1))"
+    by_text = possible.where(f"size(ranges) > 0 AND {first} <= {last}").groupBy(*ROW_KEY, "length")
+    promising = stage(by_text.agg(F.expr(f"collect_list(array({first}, {last})) AS starts")))
+    return _cut(attach(texts, promising, ROW_KEY, "inner").select("*", _words("text")))
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """The piece for each range of ``starts``; a window that would overhang ends with the text.
+
+    Of a text's equal pieces only the first is kept, and the others spread over the tasks however long it is.
+    """
+    first, last = (f"least(range[{end}], greatest(size(words) - length, 0))" for end in (0, 1))
+    words = f"transform(sequence({first}, least({last} + length, size(words)) - 1), i -> words[i])"
+    piece = f"named_struct('first_word', {first}, 'piece', array_join({words}, ' '))"
+    pieces = rows.selectExpr(*ROW_KEY, "length", f"inline(transform(starts, range -> {piece}))")
+    distinct = pieces.groupBy(*ROW_KEY, "length", "piece").agg(F.min("first_word").alias("first_word"))
+    return distinct.selectExpr("* EXCEPT (piece)", "split(piece, ' ') AS words")
 
 
 def _words(text_col: str) -> Column:
     # Upper case, because only that maps both "ß" and "SS" to the same letters.
-    return F.regexp_extract_all(F.upper(text_of(text_col)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
-
-
-def _shingle_count(width: int) -> str:
-    return f"greatest(size(words) - {width - 1}, 1)"
-
-
-def _shingle_hashes(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by a row with the ``place`` and the hash of each ``shingle``."""
-    placed = rows.selectExpr("*", f"explode(sequence(0, {_shingle_count(width)} - 1)) AS place")
-    words = ", ".join(f"get(words, place + {offset})" for offset in range(width))
-    return placed.selectExpr("* EXCEPT (words)", f"xxhash64({words}) AS shingle")
-
-
-def _fingerprinted(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by their ``shingles`` and SimHash ``fingerprint``; ``length`` defaults to the shingle count."""
-    shingles = f"transform(sequence(1, {_shingle_count(width)}), i -> array_join(slice(words, i, {width}), ' '))"
-    fingerprint = majority_bits("transform(shingles, shingle -> xxhash64(shingle))")
-    rows = rows.selectExpr("* EXCEPT (words)", once(shingles=shingles)).selectExpr("*", once(fingerprint=fingerprint))
-    return rows if "length" in rows.columns else rows.withColumn("length", F.size("shingles"))
+    return F.regexp_extract_all(F.upper(text_of(text_col)), F.lit(_WORD), 0).alias("words")
+
+
+def _shingle_hashes(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Replace ``words`` by a row with the ``place`` and the hash of each ``shingle`` of each width."""
+    placed = rows.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {min(widths)}, 0))) AS place")
+    hashes = [f"xxhash64({', '.join(f'get(words, place + {offset})' for offset in range(own))})" for own in widths]
+    shingle = hashes[0] if len(hashes) == 1 else f"explode(array({', '.join(hashes)}))"
+    return placed.selectExpr("* EXCEPT (words)", f"{shingle} AS shingle")
+
+
+def _windows(pieces: DataFrame, matching: Matching) -> DataFrame:
+    """Replace ``words`` by a row for each window, with its ``first_word, shingles`` and SimHash ``fingerprint``."""
+    width = f"least(length, {matching.shingle_words})"
+    firsts = f"sequence(1, greatest(size(words) - {width} + 1, 1))"
+    shingles = once(shingles=f"transform({firsts}, i -> array_join(slice(words, i, {width}), ' '))")
+    count = f"least(length - {width} + 1, size(shingles))"
+    fingerprints = majority_bits("transform(shingles, shingle -> xxhash64(shingle))", count)
+    shingled = pieces.selectExpr("* EXCEPT (words)", shingles)
+    return shingled.selectExpr("*", f"posexplode({fingerprints}) AS (shift, fingerprint)").selectExpr(
+        "* EXCEPT (first_word, shingles, shift)",
+        "first_word + shift AS first_word",
+        f"slice(shingles, shift + 1, {count}) AS shingles",
+    )
 
 
 def _numbered(shingles: str) -> str:

@@ -7,7 +7,14 @@ import pytest
 import regex
 
 from itemlens.llm import jobs
-from itemlens.llm.decontamination import Matching, drop_contaminated, find_contamination, majority_bits, within_radius
+from itemlens.llm.decontamination import (
+    Matching,
+    drop_contaminated,
+    find_contamination,
+    ignored_items,
+    majority_bits,
+    within_radius,
+)
 from tests.llm.corpora import bag, documents, kept_rows, odd_rows, prose
 from tests.support import frame, runs
 
@@ -22,20 +29,31 @@ ITEMS = [
     (7, "?!"),
     (8, prose(1, 60)),
     (None, prose(9, 30)),
+    (10, "Who wrote Moby Dick?"),
+    (11, "capital of Peru"),
+    (12, "seven eights"),
+    (13, "世界上最高的山峰是哪一座，它有多少米高呢？"),
+    (14, "เมืองหลวง"),
 ]
 
 
-def shingles(text: str | None) -> list[tuple]:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").upper())
-    return [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))] if words else []
+def words_of(text: str | None) -> list[str]:
+    apart = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]\p{M}*", r" \g<0> ", (text or "").upper())
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", apart)
+
+
+def shingles(words: list[str], width: int) -> Counter:
+    return Counter(tuple(words[i : i + width]) for i in range(len(words) - width + 1))
 
 
 def plain_matches(text: str | None, items) -> frozenset:
-    own, matches = shingles(text), set()
-    for item_id, item in items:
-        wanted = Counter(shingles(item))
-        if wanted.keys() & own:
-            windows = [Counter(own[i : i + wanted.total()]) for i in range(max(len(own) - wanted.total(), 0) + 1)]
+    own, matches = words_of(text), set()
+    held = {width: shingles(own, width).keys() for width in range(1, 6)}
+    for item_id, words in ((item_id, words_of(item)) for item_id, item in items):
+        width = min(len(words), 5)
+        wanted = shingles(words, width)
+        if words and wanted.keys() & held[width]:
+            windows = [shingles(own[i : i + len(words)], width) for i in range(max(len(own) - len(words), 0) + 1)]
             similarities = [(window & wanted).total() / (window | wanted).total() for window in windows]
             matches |= {(item_id, best, similarities.index(best)) for best in [max(similarities)] if best >= 0.8}
     return frozenset(matches)
@@ -57,6 +75,12 @@ PLANTED = [
             f"{prose(17, 20)} {'ha ho ' * 4} {prose(18, 20)}",
             "ha ho " * 25,
             "a word among others",
+            "quiz time who wrote moby dick answer melville",
+            f"{prose(19, 300)} the Capital of PERU, and seven eights",
+            "who wrote of Peru, seven words, moby dick",
+            "请问世界上最高的山峰是哪一座，它有多少米高呢答案是珠穆朗玛峰",
+            "อะไรคือเมืองหลวงของไทย",
+            *(f"{prose(20, before)} {edited(prose(3, 120), 60)} {prose(21, 300)}" for before in (137, 255, 256, 500)),
         ]
     ),
     (0, f"{prose(11, 30)} {prose(1, 60)} {prose(12, 30)}"),
@@ -86,7 +110,12 @@ def test_majority_bits_are_right_at_the_borders_of_every_lane_width(spark):
 
     rows = frame(spark, enumerate(arrays), "number int, given array<bigint>")
     result = rows.selectExpr("number", majority_bits("given")).collect()
-    assert {number: bits % 2**64 for number, bits in result} == dict(enumerate(map(plain, arrays)))
+    assert {number: bits % 2**64 for number, [bits] in result} == dict(enumerate(map(plain, arrays)))
+
+    windows, hashes = (1, 2, 127, 128), arrays[8][:150] + [-1] * 150 + [0] * 150
+    slid = frame(spark, [[hashes]], "given array<bigint>").selectExpr(*(majority_bits("given", n) for n in windows))
+    for size, found in zip(windows, slid.first()):
+        assert [bits % 2**64 for bits in found] == [plain(hashes[i : i + size]) for i in range(451 - size)]
 
 
 @pytest.mark.parametrize("radius, blocks", [(17, 6), (3, 4)])
@@ -104,7 +133,7 @@ def test_blocks_find_each_fingerprint_within_the_radius_once(spark, radius, bloc
 def test_matches_equal_those_of_every_window(either):
     rows = [*PLANTED, *odd_rows()]
     expected = Counter((doc_id, plain_matches(text, ITEMS)) for doc_id, text in rows)
-    assert {doc_id for doc_id, matches in expected if matches} == {0, 1, 2, 4, 7, 904, None}
+    assert {doc_id for doc_id, matches in expected if matches} == {0, 1, 2, 4, 7, 8, 9, 10, *range(12, 18), 904, None}
     assert found(either, rows) == expected
 
 
@@ -119,6 +148,25 @@ def test_only_contaminated_rows_go(spark):
     assert kept_rows(drop_contaminated(docs, benchmark(spark)), docs) == Counter(clean)
 
 
+def test_short_items_are_ignored_only_on_request_and_then_reported(spark):
+    long_enough = [item for item in ITEMS if len(words_of(item[1])) >= 4]
+    assert found(spark, PLANTED, min_item_words=4) == Counter((n, plain_matches(t, long_enough)) for n, t in PLANTED)
+    ignored = ignored_items(benchmark(spark), Matching(min_item_words=4))
+    assert {row.item_id for row in ignored.collect()} == {5, 6, 7, 11, 12}
+
+
+def test_a_text_of_a_million_words_whose_every_window_matches(spark):
+    rows, items = [(1, "0 1 " * 500_000 + prose(2, 30))], [(1, "1 0 " * 100), (2, prose(2, 30))]
+    assert found(spark, rows, items) == {(1, frozenset({(1, 1.0, 0), (2, 1.0, 1_000_000)})): 1}
+
+
+def test_nearly_all_copies_that_lie_right_on_the_threshold_are_found(spark):
+    items = [(number, prose(1_000 + number, 49)) for number in range(500)]
+    rows = [(number, f"zero {edited(text, 24)} zero") for number, text in items]
+    similarities = [similarity for _, matches in found(spark, rows, items) for _, similarity, _ in matches]
+    assert set(similarities) == {0.8} and len(similarities) >= 0.98 * len(rows)
+
+
 def test_empty_tables(spark):
     assert not found(spark, [])
     assert found(spark, [(1, "text")], items=[]) == {(1, frozenset()): 1}
