@@ -5,6 +5,8 @@ around the pivots. By the triangle inequality, a query at distance d from a pivo
 ``max(d - outer, inner - d)`` from anything in an annulus, which bounds its score there. Each query
 visits annuli from the highest bound down, in growing steps, and stops at the first that cannot
 match its k-th score. How much that skips depends on how clustered the vectors are.
+
+The vectors are shuffled once, into tiles that are stored by bucket. From then on only queries move.
 """
 
 from __future__ import annotations
@@ -20,14 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlens.errors import InvalidInputError
+from itemlens.functions.vectors import all_finite
 from itemlens.llm.buffers import unrolled
 from itemlens.llm.rows import column
 from itemlens.operators.ordering import top_per_group
+from itemlens.sources.bucketed import Bucketed
+from itemlens.sources.scratch import new_folder
+from itemlens.sources.tables import Table
 from itemlens.staging import checkpoint, stage
 
 _SCORES_AT_ONCE = 1 << 21
 _NO_FLOOR = np.iinfo(np.int64).min
 _STEP_GROWTH = 8
+# Stands for every score of this magnitude or more.
+_TOO_LARGE = np.iinfo(np.int64).max
+_FIRST_UNFIT = "min(if(exists(vector, x -> x IS NULL), id, NULL))"
 
 
 @dataclass(frozen=True)
@@ -49,26 +58,29 @@ class Layout:
 def quantised(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """``id, vector`` with each component x as ``floor(scale * x)``, so that scores are exact integers.
 
-    Left out are rows without an id or a vector, vectors with a null or non-finite component, and
-    those so long (over 2^31 after scaling) that a score might not fit 64 bits.
+    Left out are only rows without an id or a vector, and vectors with a null or non-finite component. A
+    component beyond 64 bits becomes null, which indexing and searching report as an error.
     """
     vectors = rows.select(column(id_col).cast("bigint"), column(vector_col).cast("array<double>")).toDF("id", "x")
-    usable = vectors.where(f"id IS NOT NULL AND aggregate(x, 0D, (sum, c) -> sum + pow({scale} * c, 2)) <= pow(2, 62)")
-    return usable.selectExpr("id", f"transform(x, c -> floor({scale} * c)) AS vector")
+    usable = vectors.where(f"id IS NOT NULL AND (array_size(x) = 0 OR {all_finite('x')})")
+    component = f"if(abs({scale} * c) < pow(2, 63), floor({scale} * c), NULL)"
+    return usable.selectExpr("id", f"transform(x, c -> {component}) AS vector")
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The indexed ``id, vector, annulus, distance`` and a directory of at most ``most_pivots * rings`` annuli."""
+    """The stored ``tile, members`` in their ``buckets``, and a directory of at most ``most_pivots * rings`` annuli."""
 
-    vectors: DataFrame
+    tiles: DataFrame
+    buckets: int
     directory: Broadcast
     layout: Layout
 
     @classmethod
     def build(cls, vectors: DataFrame, layout: Layout = Layout()) -> PivotIndex:
         """Index the ``id, vector`` rows of ``quantised``. Shorter vectors count as padded with zeros."""
-        rows, width = vectors.selectExpr("count(1)", "greatest(max(size(vector)), 1)").first()
+        rows, width, unfit = vectors.selectExpr("count(1)", "greatest(max(size(vector)), 1)", _FIRST_UNFIT).first()
+        _require_fit(unfit, "component")
         drawn = vectors.selectExpr("vector", "shiftrightunsigned(xxhash64(id, vector), 1) / pow(2, 63) AS draw")
         sample = drawn.where(f"draw * {rows} <= {layout.sample_rows}").orderBy("draw").limit(layout.sample_rows)
         count = min(max(rows // layout.rows_per_pivot, 1), layout.most_pivots)
@@ -88,69 +100,111 @@ class PivotIndex:
         annuli = keyed.groupBy("annulus").agg(*map(F.expr, (*extent, f"ceil(count(1) / {layout.tile_rows}) AS tiles")))
         annuli = annuli.toArrow().sort_by("annulus")
         directory = {"pivots": pivots, **{name: annuli[name].to_numpy() for name in annuli.column_names}}
-        return cls(keyed.drop("square"), vectors.sparkSession.sparkContext.broadcast(directory), layout)
+        directory["first_tile"] = np.cumsum(directory["tiles"]) - directory["tiles"]
+        context = vectors.sparkSession.sparkContext
+        busy = min(context.defaultParallelism, annuli.num_rows or 1)
+        buckets = min(max(busy, rows // (8 * layout.tile_rows)), Bucketed.MOST_BUCKETS)
+        return cls(_stored_tiles(keyed, directory, buckets), buckets, context.broadcast(directory), layout)
 
     def search(self, queries: DataFrame, k: int = 10, skip_own: bool = True) -> DataFrame:
         """``query_id, rank, id, score``: the ``k`` highest inner products of each ``id, vector`` query.
 
-        Ties go to the smaller id, and a query has fewer rows if fewer vectors are indexed. With
-        ``skip_own``, vectors with the query's id are no candidates. Repeated rows count separately,
-        as candidates and as queries.
+        Ties go to the smaller id, and a query has fewer rows if fewer vectors are indexed: none if either side
+        is empty. With ``skip_own``, vectors with the query's id are no candidates. Repeated rows count separately,
+        as candidates and as queries, and other columns are ignored, whatever their names. Scores are exact however
+        long the vectors are; one that would be returned but does not fit 64 bits is an error.
         """
         if k < 1:
             raise InvalidInputError("A search needs k of at least 1.")
-        asked = stage(queries.selectExpr("monotonically_increasing_id() AS query", "id AS query_id", "vector"))
-        blocks = max(math.ceil(asked.rows / self.layout.tile_rows), 1)
-        tiles, annuli = self._tiles(blocks), len(self.directory.value["annulus"])
-        width = self.directory.value["pivots"].shape[1]
-
-        def score(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return _best_in_tile(visitors, members, width, k, skip_own)
-
-        best = asked.frame.selectExpr("query", "query_id", "0L AS id", "0L AS score", "0 AS rank").limit(0)
-        done, step = 0, self.layout.rings
+        asked = stage(queries.selectExpr("monotonically_increasing_id() AS query", "id", "vector"), unfit=_FIRST_UNFIT)
+        _require_fit(asked.totals["unfit"], "component")
+        unranked, annuli = asked.frame.withColumnRenamed("id", "query_id"), len(self.directory.value["annulus"])
+        best = unranked.selectExpr("query", "query_id", "0L AS id", "0L AS score", "0 AS rank").limit(0)
+        done, step, unfit = 0, self.layout.rings, None
         while done < annuli:
             floors = best.where(f"rank = {k}").selectExpr("query", "score AS floor")
-            waiting = asked.frame.join(floors, "query", "left").fillna({"floor": _NO_FLOOR})
-            visits = self.visits(waiting, done, done + step).selectExpr("*", f"pmod(xxhash64(query), {blocks}) block")
-            visited = [annulus for (annulus,) in visits.select("annulus").distinct().collect()]
-            if not visited:
-                break
-            members, tile = tiles.where(F.col("annulus").isin(visited)), ["annulus", "tile", "block"]
-            hits = visits.groupBy(tile).cogroup(members.groupBy(tile)).applyInArrow(score, best.drop("rank").schema)
-            best = checkpoint(top_per_group(best.drop("rank").union(hits), "query", "score DESC, id", k))
-            done, step = done + step, step * _STEP_GROWTH
+            waiting = unranked.join(floors, "query", "left").fillna({"floor": _NO_FLOOR})
+            if done:
+                still_open = self._open_annuli(waiting, done)
+                if not still_open:
+                    break
+                # Where the bounds rule out next to nothing, small steps would only cost passes.
+                step = annuli if still_open > 0.9 * asked.rows * (annuli - done) else step * _STEP_GROWTH
+            hits = self.hits(self.visits(waiting, done, done + step), asked.rows, k, skip_own)
+            ranked = top_per_group(best.drop("rank").union(hits), "query", "score DESC, id", k)
+            ranked = stage(ranked, unfit=f"min(if(abs(score) = {_TOO_LARGE}, query_id, NULL))")
+            best, unfit, done = ranked.frame, ranked.totals["unfit"], done + step
+        _require_fit(unfit, "score")
         return best.select("query_id", "rank", "id", "score")
 
-    def _tiles(self, blocks: int) -> DataFrame:
-        """The vectors, with crowded annuli cut into tiles, once for each block of queries."""
-        directory = self.directory.value
-        counts = np.ones(len(directory["pivots"]) * self.layout.rings, int)
-        counts[directory["annulus"]] = directory["tiles"]
-        tiles = f"from_json('{counts.tolist()}', 'array<int>')[int(annulus)]"
-        # Positions in a checkpoint are the same on every read, and they also separate rows that are equal.
-        placed = self.vectors.selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), {tiles}) AS tile")
-        return placed.selectExpr("id", "vector", "annulus", "tile", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-
     def visits(self, queries: DataFrame, first: int, last: int) -> DataFrame:
         """Each query with the tiles of its annuli from rank ``first`` up to ``last`` that can reach its floor."""
         shared, rings = self.directory, self.layout.rings
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             directory = shared.value
-            width = directory["pivots"].shape[1]
-            at_once = max(_SCORES_AT_ONCE // (width * int(directory["tiles"].sum())), 1)
-            for part in (batch.slice(row, at_once) for batch in batches for row in range(0, len(batch), at_once)):
-                bounds, distances = _bounds(_matrix(part["vector"], width).astype(float), directory, rings)
-                turn = np.lexsort((distances, -bounds))[:, first:last]
-                query, place = np.nonzero(np.take_along_axis(bounds, turn, 1) >= part["floor"].to_numpy()[:, None])
-                visit, tile = unrolled(directory["tiles"][turn[query, place]])
-                annulus = directory["annulus"][turn[query, place]][visit]
-                columns = [*part.take(query[visit]).columns, annulus, tile]
+            for part, query, annulus in _reachable(batches, directory, rings, slice(first, last)):
+                visit, tile = unrolled(directory["tiles"][annulus])
+                places = directory["annulus"][annulus[visit]], directory["first_tile"][annulus[visit]] + tile
+                columns = [*part.take(query[visit]).columns, *places]
                 yield pa.record_batch(columns, [*part.column_names, "annulus", "tile"])
 
         return queries.mapInArrow(route, f"{queries.schema.toDDL()}, annulus bigint, tile bigint")
 
+    def hits(self, visits: DataFrame, queries: int, k: int, skip_own: bool) -> DataFrame:
+        """Send the visits of this many queries to their tiles, in blocks, for the ``k`` best of each."""
+        width, blocks = self.directory.value["pivots"].shape[1], queries // self.layout.tile_rows + 1
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sides in (row for batch in batches for row in zip(batch["visitors"], batch["members"])):
+                visitors, members = (pa.Table.from_struct_array(side.values) for side in sides)
+                yield from _best_in_tile(visitors, members, width, k, skip_own).to_batches()
+
+        grouped = visits.repartition(self.buckets, "tile").groupBy("tile", F.expr(f"pmod(xxhash64(query), {blocks})"))
+        packed = grouped.agg(F.expr("collect_list(struct(query, query_id, vector, floor)) AS visitors"))
+        met = packed.join(self.tiles.hint("merge"), "tile").select("visitors", "members")
+        return met.mapInArrow(score, "query bigint, query_id bigint, id bigint, score bigint")
+
+    def _open_annuli(self, queries: DataFrame, first: int) -> int:
+        """How many annuli from rank ``first`` on can reach a floor, summed over the queries."""
+        shared, rings = self.directory, self.layout.rings
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = _reachable(batches, shared.value, rings, slice(first, None))
+            yield pa.record_batch({"open": [sum(len(query) for _, query, _ in parts)]})
+
+        return queries.mapInArrow(count, "open bigint").selectExpr("sum(open)").first()[0]
+
+
+def _require_fit(unfit_id: int | None, what: str) -> None:
+    if unfit_id is not None:
+        raise InvalidInputError(f"A {what} of vector {unfit_id} does not fit 64 bits; use a smaller scale.")
+
+
+def _stored_tiles(keyed: DataFrame, directory: dict, buckets: int) -> DataFrame:
+    """One row per annulus or, for a crowded one, per share of it."""
+    layouts = np.zeros((directory["annulus"].max(initial=0) + 1, 2), int)
+    layouts[directory["annulus"]] = np.column_stack([directory["first_tile"], directory["tiles"]])
+    own = f"from_json('{layouts.tolist()}', 'array<array<bigint>>')[int(annulus)]"
+    # Positions in a checkpoint are the same on every read, and they also separate rows that are equal.
+    placed = keyed.selectExpr("*", f"{own}[0] + pmod(xxhash64(monotonically_increasing_id()), {own}[1]) AS tile")
+    packed = placed.repartition(buckets, "tile").groupBy("tile").agg(F.expr("collect_list(struct(id, vector)) members"))
+    spark, schema = keyed.sparkSession, "tile bigint, members array<struct<id:bigint,vector:array<bigint>>>"
+    return Table(spark, new_folder(spark, "pivot-index"), schema, Bucketed("tile", buckets)).replace(packed).read()
+
+
+def _reachable(
+    batches: Iterator[pa.RecordBatch], directory: dict, rings: int, ranks: slice
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some queries at a time, with the pairs of a query and an annulus of these ``ranks`` that can reach its floor."""
+    width = directory["pivots"].shape[1]
+    at_once = max(_SCORES_AT_ONCE // (width * int(directory["tiles"].sum())), 1)
+    for part in (batch.slice(row, at_once) for batch in batches for row in range(0, len(batch), at_once)):
+        bounds, distances = _bounds(_matrix(part["vector"], width).astype(float), directory, rings)
+        turn, floors = np.lexsort((distances, -bounds))[:, ranks], part["floor"].to_numpy()[:, None]
+        query, place = np.nonzero((np.take_along_axis(bounds, turn, 1) >= floors) | (floors == _NO_FLOOR))
+        yield part, query, turn[query, place]
+
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Integer vectors as rows, padded with zeros or cut to ``width``."""
@@ -205,8 +259,10 @@ def _best_in_tile(visitors: pa.Table, members: pa.Table, width: int, k: int, ski
         floats, largest = targets.astype(float), float(np.abs(targets).max())
         for part in visitors.to_batches(max(_SCORES_AT_ONCE // len(ids), 1)):
             points, query_ids = _matrix(part["vector"], width), part["query_id"].to_numpy()
-            fits_double = width * largest * float(np.abs(points).max(initial=0)) < 2**53
-            scores = (points.astype(float) @ floats).astype(np.int64) if fits_double else points @ targets
+            if width * largest * float(np.abs(points).max(initial=0)) < 2**53:
+                scores = (points.astype(float) @ floats).astype(np.int64)
+            else:
+                scores = _wide_products(points, targets)
             if skip_own:
                 scores[query_ids[:, None] == ids] = _NO_FLOOR
             place = max(len(ids) - k, 0)
@@ -215,3 +271,13 @@ def _best_in_tile(visitors: pa.Table, members: pa.Table, width: int, k: int, ski
             query, member = np.nonzero((scores > least) | ties & (ties.cumsum(1) <= k))
             hits.append([part["query"].to_numpy()[query], query_ids[query], ids[member], scores[query, member]])
     return pa.table(list(np.hstack(hits)), ["query", "query_id", "id", "score"])
+
+
+def _wide_products(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Exact inner products, cut off at ``_TOO_LARGE``. Those that might overflow take Python's integers."""
+    scores = points @ targets
+    for query, magnitudes in enumerate(np.abs(points.astype(float)) @ np.abs(targets.astype(float))):
+        doubtful = np.flatnonzero(magnitudes >= 2**62)
+        exact = points[query].astype(object) @ targets[:, doubtful].astype(object)
+        scores[query, doubtful] = exact.clip(-_TOO_LARGE, _TOO_LARGE)
+    return scores

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from itemlens.errors import InvalidInputError
 from itemlens.llm import jobs, jobs_sql
 from itemlens.llm.pivot_search import Layout, PivotIndex, quantised
 from tests.llm.corpora import bag, with_clashes
-from tests.support import assert_same_rows, frame, runs
+from tests.support import assert_same_rows, frame, plan_of, runs
 
 SMALL = Layout(sample_rows=200, rows_per_pivot=50, rings=3, tile_rows=40)
 
@@ -55,12 +56,37 @@ def test_the_bounds_spare_most_annuli_of_clustered_vectors(spark):
 def test_odd_vectors(spark):
     usable = [(1, [2, -1]), (2, [0, 0]), (3, []), (4, [-5]), (5, [1, 1, 7]), (5, [1, 1, 7])]
     usable += [(6, [2**30 + 1, 3]), (7, [2**30 + 3, -1])]
-    unusable = [(10, None), (11, [1, None]), (12, [nan, 1]), (13, [1, -inf]), (None, [1, 1]), (14, [1e300])]
+    unusable = [(10, None), (11, [1, None]), (12, [nan, 1]), (13, [1, -inf]), (None, [1, 1])]
     indexed = vectors(spark, [*usable, *unusable])
     assert bag(PivotIndex.build(indexed).search(indexed)) == plain_search(usable, usable, 10)
     assert vectors(spark, [(1, [-0.0001, 0.5])], scale=1024).first().vector == [-1, 512]
 
 
+def test_long_vectors_take_part_and_their_scores_are_exact(spark):
+    rows = [(0, [1024, 0]), (1, [512, 0]), (2, [3e6 * 1024, 0]), (100, [0, 3e6 * 1024])]
+    cancelling = [(200, [0, 0, 2**40, 2**40, 3]), (3, [0, 0, 2**50, -(2**50), 5]), (4, [0, 0, -(2.0**62)])]
+    indexed = vectors(spark, rows + cancelling)
+    found = PivotIndex.build(indexed, SMALL).search(indexed.where("id % 100 = 0"), k=5)
+    assert bag(found) == plain_search(rows + cancelling, [rows[0], rows[3], cancelling[0]], 5)
+
+
+@pytest.mark.parametrize("value, what", [(1e300, "component"), (2.0**40, "score"), (-(2.0**40), "score")])
+def test_a_real_overflow_is_an_error(spark, value, what):
+    indexed = vectors(spark, [(1, [2**40]), (2, [value])])
+    with pytest.raises(InvalidInputError, match=f"A {what} of vector . does not fit 64 bits"):
+        PivotIndex.build(indexed).search(indexed)
+
+
+def test_only_queries_move_and_unclustered_vectors_take_two_steps(tight, monkeypatch):
+    points = np.random.default_rng(0).normal(0, 100, (900, 64)).round().tolist()
+    indexed, plans, hits = vectors(tight, enumerate(points)), [], PivotIndex.hits
+    monkeypatch.setattr(PivotIndex, "hits", lambda *given: plans.append(plan_of(hits(*given))) or hits(*given))
+    assert PivotIndex.build(indexed, SMALL).search(indexed.where("id < 50")).count() == 500
+    assert len(plans) == 2
+    for *_, sort, _, scan in (plan.strip().splitlines() for plan in plans):
+        assert "+- Sort [tile" in sort and "members" in scan and "Bucketed: true" in scan
+
+
 def test_empty_sides(spark):
     none, some = vectors(spark, []), vectors(spark, [(1, [1])])
     assert PivotIndex.build(none).search(some).isEmpty()
