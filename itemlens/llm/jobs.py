@@ -15,30 +15,26 @@ from itemlens.llm.language import LanguageModel, identify_languages
 from itemlens.llm.mixing import Recipe, Source, plan_mix
 from itemlens.llm.pivot_search import PivotIndex, quantised
 from itemlens.llm.repeats import remove_repeats
-from itemlens.llm.scratch import new_folder
 from itemlens.llm.secrets import SHAPES, find_secrets
 from itemlens.llm.simhash import near_duplicate_groups
 from itemlens.llm.substrings import remove_substrings
 from itemlens.llm.tokens import Vocabulary, count_by_section
 from itemlens.llm.urls import decide_urls
 from itemlens.llm.warc import read_captures, write_archive
+from itemlens.sources import filesystem
 from itemlens.sources.inputs import Inputs
+from itemlens.sources.scratch import new_folder
 
 # The third of the documents that language models never learn from, so that they can be scored on it.
 HELD_OUT = "(crc32(string(doc_id)) % 3 <=> 1)"
 
-# Host, path and verdict. The rules with a path come first in rank; those without one are a blocklist of sites.
+# Host, path and verdict of the rules that outrank any blocklist of whole sites.
 URL_RULES = (
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
     ("example.org", "/en/1", "block"),
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
-    *(
-        (f"{site}.example.{ending}", "", "block")
-        for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-        for ending in ("com", "net", "org")
-    ),
 )
 
 # A sentence ends with its closing mark and the white space after it, or with its line.
@@ -66,10 +62,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return PivotIndex.build(vectors).search(vectors.where("id % 100 = 0"), k=10).withColumnRenamed("id", "vec_id")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used: by its longest path ``rule``, else by the blocklist of sites."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Whether each page may be used: by its longest path ``rule``, else by a blocklist of each site's ``host``.
+
+    The blocklist is by default the folder's table ``blocked_sites``. Without one, only the rules block.
+    """
+    inputs = Inputs(spark, data_dir)
     rules = spark.createDataFrame(pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"]))
-    return decide_urls(Inputs(spark, data_dir).table("pages"), rules).selectExpr(
+    if blocklist is None and filesystem.exists(spark, f"{inputs.folder}/blocked_sites.parquet"):
+        blocklist = inputs.table("blocked_sites")
+    if blocklist is not None:
+        rules = rules.union(blocklist.selectExpr("host", "''", "'block'"))
+    return decide_urls(inputs.table("pages"), rules).selectExpr(
         "page_id",
         "host",
         "path",

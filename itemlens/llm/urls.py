@@ -1,20 +1,22 @@
 """Allowing and blocking pages by their URL, exactly, without joining pages to the rules.
 
-A URL has one key for each shape of rule: so many labels from the end of its host, and so many
-characters from the start of its path. The keys of all pages are the universe of a Bloom filter
-cascade that knows which keys are rules; a second one, over the rules alone, knows which of them
-block. Pages are decided where they lie, so a host with a third of all pages is no burden.
+Three Bloom filter cascades are asked in turn, each exact over all keys that any page can put to it.
+The first knows which of a URL's own few host suffixes have rules. Only for those, the second is asked
+about the prefixes of the path, and the third says whether the best rule blocks. So a URL's keys are
+bounded by its own length, however varied the rules are. Pages are decided where they lie, so a host
+with a third of all pages is no burden.
 """
 
 import string
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from itemlens.errors import InvalidInputError
-from itemlens.functions.sql import literal, literals, quoted
+from itemlens.functions.sql import literal, literals, once, quoted
 from itemlens.llm.bloom import Cascade, digest
 from itemlens.llm.rows import packed, text_of
-from itemlens.staging import concurrently, stage
+from itemlens.staging import Staged, concurrently, stage
 
 VERDICTS = ("allow", "block")
 
@@ -33,13 +35,16 @@ def decide_urls(
     starts with the rule's. The longest rule wins, then that of the longer host. Rules without a path
     stand for whole sites and count only where no rule with a path fits; where none fits at all, the
     verdict is ``default``. Of equal rules, one that blocks wins. Rules without a host are ignored.
+
+    Very long URLs are judged whole, and repeated rows each get a row. Without pages there are no rows, and
+    without rules every verdict is ``default``. Other columns are ignored, whatever their names.
     """
     decided = _decided(pages, rules, default, url_col)
     return decided.selectExpr(f"row.{quoted(id_col)} AS page_id", "* EXCEPT (row)")
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: str = "url") -> DataFrame:
-    """The rows, unchanged, that ``decide_urls`` allows."""
+    """The rows, with all their columns whatever their names, that ``decide_urls`` allows."""
     return _decided(pages, rules, default, url_col).where("verdict = 'allow'").select("row.*")
 
 
@@ -47,23 +52,14 @@ def _decided(pages: DataFrame, rules: DataFrame, default: str, url_col: str) ->
     usable = rules.where("host != ''").selectExpr(f"{_lower('host')} AS host", "coalesce(path, '') AS path", "verdict")
     listed = stage(
         usable.selectExpr("*", f"{digest('host, path')} AS digest"),
-        shapes=r"sort_array(collect_set(array(size(split(host, '\\.')), length(path))))",
+        labels=r"coalesce(max(size(split(host, '\\.'))), 1)",
+        lengths="sort_array(collect_set(length(path)))",
         unclear=f"count_if(verdict IS NULL OR verdict NOT IN ({literals(VERDICTS)}))",
     )
     if listed.totals["unclear"] or default not in VERDICTS:
         raise InvalidInputError(f"A verdict is one of {', '.join(VERDICTS)}.")
 
-    key = "named_struct('host', substring_index(host, '.', -shape[0]), 'path', left(path, shape[1]))"
-    keyed = (
-        packed(pages, text_of(url_col).alias("url"))
-        .selectExpr(
-            "row",
-            f"{_lower(f'regexp_extract(url, {_HOST_AND_PATH}, 1)')} AS host",
-            f"regexp_extract(url, {_HOST_AND_PATH}, 2) AS path",
-        )
-        .selectExpr("*", f"transform(from_json('{listed.totals['shapes']}', 'array<array<int>>'), shape -> {key}) keys")
-        .selectExpr("*", f"transform(keys, key -> {digest('key.host, key.path')}) AS digests")
-    )
+    keyed = rule_keys(packed(pages, text_of(url_col).alias("url")), listed)
     is_rule, blocks = concurrently(
         pages.sparkSession,
         lambda: Cascade.build(listed.frame, keyed.selectExpr("explode(digests) AS digest")),
@@ -74,10 +70,28 @@ def _decided(pages: DataFrame, rules: DataFrame, default: str, url_col: str) ->
     ranked = """named_struct(
         'has_path', key.path != '', 'length', length(key.host) + length(key.path), 'host_length', length(key.host),
         'host', key.host, 'path', key.path, 'verdict', if(blocks[i], 'block', 'allow'))"""
-    best = probed.selectExpr("*", f"array_max(transform(keys, (key, i) -> if(fits[i], {ranked}, NULL))) AS best")
+    best = probed.selectExpr("*", once(best=f"array_max(transform(keys, (key, i) -> if(fits[i], {ranked}, NULL)))"))
     verdict = f"coalesce(best.verdict, {literal(default)}) AS verdict"
     return best.selectExpr("row", "host", "path", "best.host AS rule_host", "best.path AS rule_path", verdict)
 
 
+def rule_keys(urls: DataFrame, rules: Staged) -> DataFrame:
+    """Replace ``url`` by ``host, path``, the ``keys`` that could be rules for it, and their ``digests``."""
+    host = _lower(f"regexp_extract(url, {_HOST_AND_PATH}, 1)")
+    labels = rf"sequence(1, least(size(split(host, '\\.')), {rules.totals['labels']}))"
+    split = urls.selectExpr("* EXCEPT (url)", once(host=host, path=f"regexp_extract(url, {_HOST_AND_PATH}, 2)"))
+    sited = split.selectExpr("*", once(sites=f"transform({labels}, count -> substring_index(host, '.', -count))"))
+    site_digests = F.expr(f"transform(sites, site -> {digest('site')})")
+    hosts = rules.frame.selectExpr(f"{digest('host')} AS digest")
+    has_rules = Cascade.build(hosts, sited.select(F.explode(site_digests).alias("digest"))).contains(site_digests)
+
+    # The n-th shortest length is at least n - 1, so a short path never walks a long list.
+    shortest = f"slice(from_json('{rules.totals['lengths']}', 'array<int>'), 1, length(path) + 1)"
+    paths = f"transform(filter({shortest}, n -> n <= length(path)), n -> struct(site AS host, left(path, n) AS path))"
+    keys = once(keys=f"flatten(transform(filter(sites, (_, i) -> has_rules[i]), site -> {paths}))")
+    keyed = sited.withColumn("has_rules", has_rules).selectExpr("* EXCEPT (sites, has_rules)", keys)
+    return keyed.selectExpr("*", f"transform(keys, key -> {digest('key.host, key.path')}) AS digests")
+
+
 def _lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

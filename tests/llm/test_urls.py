@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemlens.errors import InvalidInputError
-from itemlens.llm import jobs, jobs_sql
+from itemlens.llm import jobs, jobs_sql, urls
 from itemlens.llm.bloom import Cascade, digest
 from itemlens.llm.urls import drop_blocked, decide_urls
 from tests.llm.corpora import bag, with_clashes
 from tests.support import assert_same_rows, frame, plan_of, runs
 
 RULES = [
-    *jobs.URL_RULES[:5],
+    *jobs.URL_RULES,
     ("Bad.example.net", None, "block"),
     ("good.bad.example.net", "", "allow"),
     ("bad.example.org", "", "block"),
@@ -25,10 +25,10 @@ RULES = [
 ]
 
 
-def plain_verdict(url: str | None) -> tuple:
+def plain_verdict(url: str | None, listed=RULES) -> tuple:
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    rules = [(own.lower(), prefix or "", verdict) for own, prefix, verdict in RULES if own]
+    rules = [(own.lower(), prefix or "", verdict) for own, prefix, verdict in listed if own]
     fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
     best = max(fitting, key=lambda r: (r[1] != "", len(r[0] + r[1]), len(r[0]), r[2]), default=(None, None, "allow"))
     return host, path, *best
@@ -68,6 +68,32 @@ def test_verdicts_equal_a_test_of_every_rule(spark):
     assert bag(kept, "page_id", "url") == Counter(row for row in rows if plain_verdict(row[1])[-1] == "allow")
 
 
+def test_a_long_list_of_many_shapes_costs_a_url_no_more_keys_than_its_own_length(spark, monkeypatch):
+    rng, keyed, rule_keys = random.Random(0), [], urls.rule_keys
+
+    def host_and_path(site: int, labels: int, length: int) -> tuple[str, str]:
+        return "w." * labels + f"site{site}.example", ("/ab" * 40)[:length]
+
+    by_site = [
+        [(*host_and_path(site, rng.randrange(5), rng.randrange(100)), rng.choice(urls.VERDICTS)) for _ in range(5)]
+        for site in range(20_000)
+    ]
+    sites = [rng.randrange(40_000) for _ in range(3_000)]
+    rows = [(site, "http://" + "".join(host_and_path(site, rng.randrange(7), rng.randrange(60)))) for site in sites]
+    monkeypatch.setattr(urls, "rule_keys", lambda *given: keyed.append(rule_keys(*given)) or keyed[0])
+    decided = decide_urls(pages(spark, rows), rules(spark, [rule for own in by_site for rule in own]))
+    assert bag(decided) == Counter((site, *plain_verdict(url, sum(by_site[site : site + 1], []))) for site, url in rows)
+    assert keyed[0].where("size(keys) > if(row.page_id < 20000, 5 * (length(path) + 1), 0)").isEmpty()
+
+
+def test_the_job_takes_its_blocklist_from_the_data_folder(spark, own_data):
+    addresses = ["http://www.bad.com/", "http://bad.com/fr/", "http://notbad.com/"]
+    own_data.add("pages", enumerate(addresses), "page_id bigint, url string")
+    own_data.add("blocked_sites", [("Bad.com",)], "host string")
+    found = bag(jobs.url_verdicts(spark, own_data.folder), "page_id", "verdict", "listed_site")
+    assert set(found) == {(0, "block", "bad.com"), (1, "allow", None), (2, "allow", None)}
+
+
 def test_empty_tables_and_bad_rules(spark):
     one = pages(spark, [(1, "http://a.org/")])
     assert decide_urls(pages(spark, []), rules(spark)).isEmpty()
