@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from itemlens.conventions import SEED
 from itemlens.errors import InvalidInputError
+from itemlens.functions.sql import once
 from itemlens.llm.buffers import flat_bytes, unrolled
 from itemlens.llm.byte_gru import PADDING, ByteGru, train
 from itemlens.llm.rows import column, packed, text_of
@@ -30,16 +31,18 @@ MOST_LANGUAGES = 512
 _LETTER = r"\p{L}"
 _SEGMENT_BYTES = 256
 _LANES = 512
-# A script belongs to a language if it fills at least this share of that language's excerpts.
+# A script belongs to a language if it fills at least this share of that language's stretches.
 _SCRIPT_SHARE = 0.005
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. It sees one excerpt from each of at most ``rows_per_language`` rows per language."""
+    """How a model is fitted, on at most ``rows_per_language`` rows per language.
+
+    Each step reads stretches of ``unrolled_bytes``, which are drawn from anywhere in those rows' whole texts.
+    """
 
     rows_per_language: int = 500
-    excerpt_chars: int = 512
     units: int = 12
     steps: int = 150
     lanes_per_language: int = 16
@@ -71,9 +74,9 @@ class LanguageModel:
         rng = np.random.default_rng(training.seed)
         network = ByteGru.random(len(languages), training.units, rng)
         rates = training.learning_rate * np.minimum(1, np.linspace(2, 0, training.steps, endpoint=False))
-        excerpts = sample["excerpt"].combine_chunks()
-        train(network, _batches(excerpts, counts, training, rng), rates)
-        return cls(tuple(languages), network, _foreign_bytes(excerpts, counts))
+        stretches = sample["stretch"].combine_chunks()
+        train(network, _batches(stretches, counts, training, rng), rates)
+        return cls(tuple(languages), network, _foreign_bytes(stretches, counts))
 
     def predict(self, text: Column) -> Column:
         """A struct ``lang_pred, score, byte_share, foreign_share`` for a text column.
@@ -114,13 +117,17 @@ class LanguageModel:
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, lang_pred, score, byte_share, foreign_share`` for every row, whatever its id, from its text alone."""
+    """``doc_id, lang_pred, score, byte_share, foreign_share`` for every row, whatever its id, from its text alone.
+
+    Null and letterless texts are ``und``. Every byte of a very long text counts, languages that tie go by name, and
+    repeated rows each get a row. An empty table gives no rows, and other columns are ignored, whatever their names.
+    """
     predicted = docs.select(column(id_col).alias("doc_id"), model.predict(text_of(text_col)).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
+    """The rows, with all their columns, whose text is in a learned language with at least ``min_score``.
 
     The score counts only for the share of the text that is in a learned language's script. Null texts
     and texts without a letter go. A model without languages cannot rate the others, so they stay.
@@ -133,7 +140,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _sample(labelled: DataFrame, text_col: str, lang_col: str, training: Training) -> pa.Table:
-    """``lang, excerpt`` for the rows of each language whose texts hash lowest, sorted."""
+    """``lang, stretch`` from the rows of each language whose texts hash lowest, sorted."""
     rows = labelled.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.selectExpr("*", f"shiftrightunsigned(xxhash64({training.seed}, text), 1) AS draw")
@@ -144,15 +151,20 @@ def _sample(labelled: DataFrame, text_col: str, lang_col: str, training: Trainin
     # Thinning first keeps a frequent language, or a much copied text, from crowding one task.
     sized = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
     thinned = sized.where(f"draw / pow(2, 63) * texts <= {2 * training.rows_per_language}")
-    start = f"1 + int(draw % greatest(length(text) - {training.excerpt_chars - 1}, 1))"
-    excerpts = thinned.selectExpr("lang", "draw", f"substring(text, {start}, {training.excerpt_chars}) AS excerpt")
-    chosen = top_per_group(excerpts.distinct(), "lang", "draw, excerpt", training.rows_per_language)
-    return chosen.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
-
-
-def _foreign_bytes(excerpts: pa.Array, counts: np.ndarray) -> np.ndarray:
+    wanted, size = 2 * training.steps * training.lanes_per_language, training.unrolled_bytes
+    numbers = f"sequence(1, int(ceil({wanted} / least(texts, {training.rows_per_language}))))"
+    stretch = f"substring(bytes, 1 + int(pmod(xxhash64(draw, n), greatest(length(bytes) - {size - 1}, 1))), {size})"
+    # Copies of a text are dropped in the task that reads them, before their stretches are cut.
+    distinct = top_per_group(thinned, "lang, draw", "text", 1).selectExpr("*", once(bytes="binary(text)"))
+    drawn = distinct.selectExpr("lang", "draw", f"transform({numbers}, n -> {stretch}) AS stretches")
+    chosen = top_per_group(drawn, "lang", "draw", training.rows_per_language)
+    stretches = chosen.selectExpr("lang", "rank", "posexplode(stretches) AS (number, stretch)").toArrow()
+    return stretches.sort_by([(name, "ascending") for name in ("lang", "rank", "number")])
+
+
+def _foreign_bytes(stretches: pa.Array, counts: np.ndarray) -> np.ndarray:
     """See ``LanguageModel``. The first byte of a character in UTF-8 stands for its script; ASCII is never foreign."""
-    data, offsets = flat_bytes(excerpts)
+    data, offsets = flat_bytes(stretches)
     symbols = np.arange(PADDING + 1)
     lengths = np.select([symbols >> 5 == 0b110, symbols >> 4 == 0b1110, symbols >> 3 == 0b11110], [2, 3, 4])
     by_language = (data[start:stop] for start, stop in pairwise(offsets[[0, *counts.cumsum()]]))
@@ -161,16 +173,14 @@ def _foreign_bytes(excerpts: pa.Array, counts: np.ndarray) -> np.ndarray:
 
 
 def _batches(
-    excerpts: pa.Array, counts: np.ndarray, training: Training, rng: np.random.Generator
+    stretches: pa.Array, counts: np.ndarray, training: Training, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless random stretches of the excerpts, equally many for each language."""
-    data, offsets = flat_bytes(excerpts)
+    """Endless random choices among the stretches, equally many for each language."""
+    data, offsets = flat_bytes(stretches)
     labels = np.repeat(np.arange(len(counts)), training.lanes_per_language)
     while True:
         rows = (np.cumsum(counts) - counts)[labels] + rng.integers(counts[labels])
-        starts, ends = offsets[rows], offsets[rows + 1]
-        starts = starts + rng.integers(np.maximum(ends - starts - training.unrolled_bytes, 0) + 1)
-        yield _segments(data, starts, ends, training.unrolled_bytes), labels
+        yield _segments(data, offsets[rows], offsets[rows + 1], training.unrolled_bytes), labels
 
 
 def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:

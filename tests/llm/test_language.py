@@ -43,6 +43,43 @@ def test_backpropagation_matches_numerical_gradients():
         assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def plain_probabilities(network: ByteGru, segment: bytes) -> np.ndarray:
+    """The textbook equations, one byte and one direction at a time, in double precision."""
+    scores = np.tile(network.bias.astype(float), (len(segment), 1))
+    for direction, places in enumerate((range(len(segment)), reversed(range(len(segment))))):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            given = network.inputs[:, segment[place] + direction * (PADDING + 1)]
+            recalled = state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            scores[place] += network.outputs[direction] @ state
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+
+def test_probabilities_and_pooling_equal_a_plain_network_also_across_segment_borders(spark, model):
+    mixed = " ".join(prose(seed, 9, syllables) for seed in range(4) for syllables in SYLLABLES.values())
+    texts = ["A", "Abc cba", *(mixed.encode()[:size].decode(errors="ignore") for size in (255, 256, 257, 513)), mixed]
+    found = {row.doc_id: row for row in identify_languages(documents(spark, enumerate(texts)), model).collect()}
+    for number, data in enumerate(text.encode().lower() for text in texts):
+        by_byte = np.vstack([plain_probabilities(model.network, data[i : i + 256]) for i in range(0, len(data), 256)])
+        fused = model.network.probabilities(np.array([list(data[:256])]).T)[:, :, 0].T
+        np.testing.assert_allclose(fused, by_byte[:256], atol=1e-4)
+        best, row = by_byte.mean(axis=0).argmax(), found[number]
+        expected = by_byte[:, best].mean(), np.mean(by_byte.argmax(axis=1) == best)
+        assert row.lang_pred == model.languages[best]
+        assert (row.score, row.byte_share) == pytest.approx(expected, abs=1e-4)
+
+
+def test_training_draws_on_the_whole_of_each_chosen_text(spark):
+    parts = [prose(1, 4_000, syllables) for syllables in SYLLABLES.values()]
+    rows = [(1, f"{parts[0]} {parts[2]}", "two halves"), (2, parts[1], "down")]
+    fitted = LanguageModel.fit(documents(spark, rows, "lang string"), training=QUICK)
+    texts = documents(spark, enumerate(prose(2, 20, syllables) for syllables in SYLLABLES.values()))
+    found = bag(identify_languages(texts, fitted), "doc_id", "lang_pred")
+    assert found == Counter(enumerate(["two halves", "down", "two halves"]))
+
+
 def test_each_byte_sees_both_sides_but_not_the_padding():
     network = ByteGru.random(2, 4, np.random.default_rng(0))
     plain, early, late = (network.probabilities(np.array([text]).T) for text in ([1, 2, 3], [9, 2, 3], [1, 2, 9]))
