@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from itemlens.staging import Staged, stage
+from itemlens.staging import Staged, checkpoint, stage
 
 _ORDER = ("url_key", "timestamp", "_page", "file", "offset")
 
@@ -72,7 +72,7 @@ def capture_histories(captures: DataFrame, range_rows: int = 200_000) -> DataFra
                     slices.append((number, stop - start, earlier, run[start:stop].serialize().to_pybytes()))
             yield pa.record_batch([*map(list, zip(*slices))], ["range", "rows", "earlier", "run"])
 
-    slices = entries.frame.mapInArrow(sorted_slices, "range bigint, rows bigint, earlier bigint, run binary")
+    slices = checkpoint(entries.frame.mapInArrow(sorted_slices, "range long, rows long, earlier long, run binary"))
     sizes = dict(slices.groupBy("range").agg(F.sum("rows")).collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(len(cuts.value)))]
 

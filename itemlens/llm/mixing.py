@@ -71,7 +71,8 @@ def plan_mix(
 
     Null is a source like any other, and an empty or null array means that source. Null and blank texts
     have size 0 and are never drawn. Ids only seed the order, so they may be null; repeated rows count
-    as separate documents. The result depends on neither row order nor partitioning.
+    as separate documents. The result depends on neither row order nor partitioning. A very long text counts with
+    all its words. An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     return _planned(docs, recipe, source_col, id_col, text_col).select("doc_id", "size", "sources", "draws")
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from itemlens.errors import InvalidInputError
 from itemlens.llm.buffers import flat_bytes, unrolled
 from itemlens.llm.rows import ROW_KEY, attach, column, row_key, text_of, without
-from itemlens.llm.scratch import Scratch
 from itemlens.llm.suffix_sort import Runs, repeated_windows, split_into_runs
+from itemlens.sources.scratch import Scratch
 from itemlens.staging import Staged, stage
 
 # The windows of a document that start from ``start`` up to ``stop``.
@@ -42,7 +42,8 @@ def remove_repeats(
     input, in any document including its own; every occurrence goes. ``spans`` lists the maximal
     removed ``start, stop`` byte ranges. ``kept`` is binary, since a span may end inside a character.
 
-    A null text is empty. Ids may be null or repeated; two equal rows are repeats of each other.
+    A null text is empty. Ids may be null or repeated; two equal rows are repeats of each other. A very long
+    text is read whole. An empty table gives no rows, and other columns are ignored, whatever their names.
     ``bucket_runs``, the most runs with one signature that a task sorts, affects only the plan.
     """
     if min_bytes < 1:

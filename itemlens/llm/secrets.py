@@ -136,7 +136,9 @@ def find_secrets(
 ) -> DataFrame:
     """``doc_id, spans`` for every row, whatever its id; a null text has no spans.
 
-    Spans count code points from 0, with ``stop`` exclusive. Those of different kinds may overlap.
+    Spans count code points from 0, with ``stop`` exclusive. Those of different kinds may overlap. A very long
+    text is scanned whole, and repeated rows each get a row. An empty table gives no rows, and other columns are
+    ignored, whatever their names.
     """
     texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     return texts.selectExpr("doc_id", once(spans=scanner.spans("text")))
@@ -149,7 +151,7 @@ def mask_secrets(
     text_col: str = "text",
     length_col: str | None = None,
 ) -> DataFrame:
-    """All rows and columns, with each stretch of overlapping secrets replaced by ``mask``.
+    """All rows and columns, whatever their names, with each stretch of overlapping secrets replaced by ``mask``.
 
     Rows without a secret, null texts among them, are unchanged. In the others ``length_col``, if
     given, becomes the new number of characters.

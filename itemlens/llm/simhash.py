@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
 
 from itemlens.conventions import SEED
 from itemlens.errors import InvalidInputError
@@ -20,6 +19,7 @@ from itemlens.llm import golay
 from itemlens.llm.rows import ROW_KEY, attach, column, packed, row_key, text_of, without
 from itemlens.operators.graphs import connected_components
 from itemlens.operators.ordering import top_per_group
+from itemlens.sources.scratch import Scratch
 from itemlens.staging import Staged, checkpoint, stage
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -64,7 +64,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that a chain of links leads to. Null and blank texts have
     fingerprint zero and link like any other. Repeated rows each get a row. A null id takes part in
-    links but names no component, so ``component_id`` is null only if all ids of a component are.
+    links but names no component, so ``component_id`` is null only if all ids of a component are. A very long
+    text is hashed whole. An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     signed = _signed(docs, method, id_col, text_col)
     return attach(signed, _groups(signed, method), ["fingerprint"]).selectExpr(
@@ -80,7 +81,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of near duplicates: that of the smallest id, null ids last.
 
-    If several rows have that id, a hash of their content decides, so reruns agree.
+    If several rows have that id, a hash of their content decides, so reruns agree. All columns stay, whatever
+    their names.
     """
     signed = _signed(docs, method, id_col, text_col)
     grouped = attach(signed, _groups(signed, method), ["fingerprint"], "inner")
@@ -104,10 +106,11 @@ def fingerprint_links(fingerprints: DataFrame, method: SimHash) -> DataFrame:
         for batch in batches:
             yield pa.record_batch(list(decoder.keys(batch[0].to_numpy(), families)), ["node", "key"])
 
-    keyed = fingerprints.select("fingerprint").mapInArrow(with_keys, "node bigint, key bigint")
-    shared = keyed.groupBy("key").count().where("count > 1")
-    buckets = stage(shared.selectExpr("*", f"count > {method.bucket_rows} AS is_crowded"))
-    members = stage(attach(keyed, buckets, ["key"], "inner"), crowded="count_if(is_crowded)")
+    with Scratch(fingerprints.sparkSession) as scratch:
+        keyed = scratch.table(fingerprints.select("fingerprint").mapInArrow(with_keys, "node bigint, key bigint"))
+        shared = keyed.groupBy("key").count().where("count > 1")
+        buckets = stage(shared.selectExpr("*", f"count > {method.bucket_rows} AS is_crowded"))
+        members = stage(attach(keyed, buckets, ["key"], "inner"), crowded="count_if(is_crowded)")
 
     few = members.frame.where("NOT is_crowded")
     candidates = few.join(few.selectExpr("key", "node AS other"), "key").where("node > other").select("node", "other")
@@ -152,6 +155,8 @@ def _groups(signed: DataFrame, method: SimHash) -> Staged:
 
 
 def _majority_bits(words: list[bytes], shingle_words: int) -> int:
+    from xxhash import xxh64_digest
+
     if not words:
         return 0
     width = min(shingle_words, len(words))

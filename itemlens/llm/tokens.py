@@ -11,10 +11,10 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -38,7 +38,7 @@ _SECTION = pa.struct({"start": pa.int32(), "stop": pa.int32(), "tokens": pa.floa
 class Vocabulary:
     """A byte-level BPE encoder and the length in bytes of each of its tokens."""
 
-    encoding: tiktoken.Encoding
+    encoding: Any
     token_bytes: np.ndarray
 
     @classmethod
@@ -46,6 +46,8 @@ class Vocabulary:
         cls, name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None, pattern: str = WORD_PATTERN
     ) -> "Vocabulary":
         """Read a rank file from ``folder``, by default ``TOKENIZER_DIR``. Executors need no copy of it."""
+        import tiktoken
+
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if not path.is_file():
             raise MissingInputError(f"Vocabulary not found: {path}. Give its folder or set TOKENIZER_DIR.")
@@ -76,7 +78,9 @@ def count_by_section(
 
     A section ends after each match of ``separator``. ``sections`` lists their ``start, stop`` in code
     points and their ``tokens``, which add up to ``n_tokens``; ``n_crossing`` tokens needed the
-    ``rule``. A null or empty text has no tokens and no sections. Special tokens are ordinary text.
+    ``rule``. A null or empty text has no tokens and no sections. Special tokens are ordinary text. A very long
+    text is encoded whole, and repeated rows each get a row. An empty table gives no rows, and other columns are
+    ignored, whatever their names.
     """
     ends = re.compile(separator)
 

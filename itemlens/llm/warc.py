@@ -58,6 +58,7 @@ def write_archive(
     others are revisits of it, which store no payload. A null ``html`` is an empty payload, a null URL is
     ``about:blank``, and a missing time is the start of 1970. Null ids come last. Among rows with one id,
     the earliest time and then the lowest URL is first; rows that agree in all of these get equal records.
+    A very long page is one record. An empty table gives no files, and other columns are ignored, whatever their names.
     """
     seconds = F.coalesce(F.unix_seconds(column(time_col).cast("timestamp")), F.lit(0)) if time_col else F.lit(0)
     in_utc = F.timestamp_add("second", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
