@@ -19,27 +19,39 @@ from itemlens.staging import spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one of the corpus's labelled languages."""
+    """Drop texts that are null, have no letter, or are not mostly in one of the corpus's labelled languages.
+
+    A very long text is rated by all its bytes, and repeated rows stay or go together.
+    """
     return keep_identified(spread(docs, "doc_id"), LanguageModel.fit(docs.where(f"NOT {HELD_OUT}")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and blank texts are one group, as are repeated rows."""
+    """Keep one row of each group of near duplicates. Null and blank texts are one group, as are repeated rows.
+
+    The smallest id stays, and a hash of the content breaks ties. A very long text is hashed whole.
+    """
     return drop_near_duplicates(spread(docs, "doc_id"), SimHash(shingle_words=3, max_distance=2))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item, however short, of the folder's benchmark. Null and empty texts stay.
+
+    A very long text is searched whole, piece by piece, and repeated rows stay or go together.
+    """
     return drop_contaminated(spread(docs, "doc_id"), Inputs(spark, sf_dir).table("benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. All rows stay, and null texts stay null."""
+    """Mask every secret, in texts of any length, and bring ``n_chars`` up to date. All rows stay, and nulls too."""
     return mask_secrets(spread(docs, "doc_id"), length_col="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that each source, null too, nears its target. Wordless texts go."""
+    """Take each document up to twice, so that each source, null too, nears its target. Wordless texts go.
+
+    A very long text is taken whole or not at all, and repeated rows count as separate documents.
+    """
     return mix(spread(docs, "doc_id"), TRAINING_MIX)
 
 
