@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_NEGATIVE_SAMPLES = 256
-_ROWS_AT_ONCE = 2_048
+_NEGATIVE_SAMPLES = 128
+# Few enough for the working arrays to stay in the processor's cache.
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,11 @@ def gradient_and_loss(
         loss += own.noise[rows] @ costs @ weights
     for first in range(0, len(pairs[0]), _ROWS_AT_ONCE):
         rows, others, counts = (part[first : first + _ROWS_AT_ONCE] for part in pairs)
-        partners, starts = other.vectors[others], np.flatnonzero(np.diff(rows, prepend=-1))
-        costs, slopes = _softplus(-np.vecdot(own.vectors[rows], partners))
-        gradient[rows[starts]] -= np.add.reduceat((counts * slopes)[:, None] * partners, starts)
+        partners, opens = other.vectors.take(others, 0), np.diff(rows, prepend=-1) != 0
+        costs, slopes = _softplus(-np.vecdot(own.vectors.take(rows, 0), partners))
+        by_row = np.zeros((np.count_nonzero(opens), len(rows)))
+        by_row[np.cumsum(opens) - 1, np.arange(len(rows))] = counts * slopes
+        gradient[rows[opens]] -= by_row @ partners
         loss += counts @ costs
     return gradient, float(loss)
 
