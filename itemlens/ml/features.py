@@ -107,8 +107,8 @@ def _entries(dataset: DataFrame, features: str, carried: Column) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    # Positions in a checkpoint are the same on every read, even after the loss of an executor.
-    return checkpoint(checkpoint(rows).withColumn("id", F.monotonically_increasing_id()))
+    # The numbers depend on the order of the rows, so all readers must get the same stored copy.
+    return checkpoint(rows.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _features(rows: SparseRows) -> pa.Array:

@@ -22,7 +22,7 @@ from itemlens.operators.ordering import in_order, with_offsets
 from itemlens.sources.bucketed import Bucketed
 from itemlens.sources.formats import JSON, PARQUET, Format
 from itemlens.sources.tables import Outputs, Table
-from itemlens.staging import collect_at_most, concurrently, stage
+from itemlens.staging import Staged, concurrently, stage
 
 _MANIFEST = "buckets int, schemas map<string,string>, versions map<string,bigint>"
 _NAMES = "nome string, item_id bigint"
@@ -91,13 +91,17 @@ class ItemStore:
 
     def named(self, name: str) -> DataFrame:
         """The items with exactly this name, each with its vector and its ``match_no``, from 1 by id."""
-        return self._matches(self.folder.spark.sql("SELECT ? AS nome", [name]))
+        return self._matches(stage(self.index_entries([name])))
 
     def look_up(self, phrases: DataFrame) -> DataFrame:
         """``named`` for every distinct ``phrase`` that is not null. One without an item gets a row of match 0."""
-        names = stage(phrases.selectExpr("phrase AS nome").where("nome IS NOT NULL").distinct()).frame
-        found = self._matches(names).selectExpr("string(nome) AS phrase", "*")
-        unknown = names.toDF("phrase").join(found.where("match_no = 1"), "phrase", "left_anti")
+        names = stage(phrases.selectExpr("phrase AS nome").where("nome IS NOT NULL").distinct())
+        if names.rows <= _MOST_SPELT_OUT:
+            entries = stage(self.index_entries([name for (name,) in names.frame.collect()]))
+        else:
+            entries = stage(lookup_join(self.index_entries(None), names, ["nome"]))
+        found = self._matches(entries).selectExpr("string(nome) AS phrase", "*")
+        unknown = names.frame.join(entries.frame.select("nome").distinct(), "nome", "left_anti").toDF("phrase")
         return found.unionByName(unknown.selectExpr("phrase", "0L AS match_no"), allowMissingColumns=True)
 
     def index_entries(self, names: Sequence[str] | None) -> DataFrame:
@@ -115,11 +119,7 @@ class ItemStore:
         """The range of each file of names. ``in_order`` bounds their number."""
         return self.folder.table("name_ranges", _RANGES).read(self._manifest.versions["name_ranges"]).collect()
 
-    def _matches(self, names: DataFrame) -> DataFrame:
-        if (few := collect_at_most(names, _MOST_SPELT_OUT)) is None:
-            entries = stage(lookup_join(self.index_entries(None), stage(names), ["nome"]))
-        else:
-            entries = stage(self.index_entries(few["nome"].to_pylist()))
+    def _matches(self, entries: Staged) -> DataFrame:
         # A window per name would put every item of a very common name into one task.
         placed = with_offsets(entries, ["nome", "item_id"], "place").frame
         firsts = entries.derive(placed.groupBy("nome").agg(F.expr("min(place) AS first")))
