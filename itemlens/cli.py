@@ -139,8 +139,9 @@ def _place(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = (read_dataset(spark, path, args.id_col) for path in (args.dataset, args.vectors))
-    ItemStore.publish(*(rows.withColumnRenamed(args.id_col, "item_id") for rows in tables), Outputs(spark, args.store))
+    items, vectors = read_dataset(spark, args.dataset, args.id_col), read_dataset(spark, args.vectors)
+    vectors = vectors.withColumnRenamed(args.id_col if args.id_col in vectors.columns else "id", "item_id")
+    ItemStore.publish(items.withColumnRenamed(args.id_col, "item_id"), vectors, Outputs(spark, args.store))
 
 
 def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -288,7 +289,7 @@ def _parser() -> argparse.ArgumentParser:
         stage.add_argument("--output", required=True)
 
     publish = command("publish", _publish, "store items and vectors for joins and look-ups by name", "dataset")
-    publish.add_argument("--vectors", required=True, help="a Parquet table with the same id column")
+    publish.add_argument("--vectors", required=True, help="a Parquet table with the same ids, such as <vectors>/dense")
     find = command("find", _find, "show the stored items of one name")
     find.add_argument("--name", required=True)
     for stage in (publish, find):

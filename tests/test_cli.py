@@ -2,10 +2,11 @@
 
 from urllib.parse import quote
 
+import pyarrow.parquet as pq
 import pytest
 
 from itemlens.cli import main
-from tests.support import frame, item_page
+from tests.support import day, frame, item_page
 
 
 @pytest.fixture
@@ -54,6 +55,38 @@ def test_a_missing_class_means_the_same_in_csv_and_parquet_and_all_answers_are_s
     assert from_parquet == from_csv and from_csv.count("Capa") == 69 and "Mago" not in from_csv
 
 
+def test_models_and_stores_are_made_from_and_applied_to_own_files(command, tmp_path):
+    (tmp_path / "raw.csv").write_text("Nome,Peso\nArco de fogo,12oz\nBesta de fogo,5g\nElmo gelo,3un\nCapa gelo,12oz\n")
+    (tmp_path / "later.csv").write_text("item_id,lemmas\n1,besta gelo\n")
+    rules = ("--split-units", "un", "--exceptions", "5g", "ca|pa")
+    command("preprocess", "--dataset", tmp_path / "raw.csv", "--output", tmp_path / "prepared", *rules)
+    lemmas = pq.read_table(next((tmp_path / "prepared").iterdir())).sort_by("item_id")["lemmas"].to_pylist()
+    assert lemmas == ["arco fogo 12", "besta fogo 5g", "elmo gelo 3 un", "ca pa gelo 12"]
+
+    dataset, later = ("--dataset", tmp_path / "prepared"), ("--dataset", tmp_path / "later.csv")
+    command("train", *dataset, "--output", tmp_path / "words", "--width", 4, "--epochs", 1)
+    options = ("--word-vectors", tmp_path / "words", "--width", 4, "--similarity", "dense", "--neighbours", 2)
+    command("vectorize", *dataset, *options, "--output-dir", tmp_path / "vectors")
+    assert list(tmp_path.glob("vectors/neighbours_dense/*/_SUCCESS"))
+    changes = command("changes", *later, "--vectors-dir", tmp_path / "vectors")
+    assert (changes.count("changed"), changes.count("removed")) == (1, 3)
+
+    command("publish", *dataset, "--vectors", tmp_path / "vectors" / "dense", "--store", tmp_path / "store")
+    assert "elmo gelo 3 un" in command("find", "--store", tmp_path / "store", "--name", "Elmo gelo")
+    command("fit", *dataset, "--model-dir", tmp_path / "model", "--clusters", 2)
+    assert "pc2" in command("place", *later, "--model-dir", tmp_path / "model", "--output", tmp_path / "placed")
+
+
+def test_inner_rows_and_past_items_are_shown(command, own_data, tmp_path):
+    page = item_page(["Nome"], [["Elmo<table><tr><td>raro</td></tr></table>"]])
+    (tmp_path / "page.html").write_text(page)
+    assert "[raro]" in command("rows", "--pages", tmp_path, "--output-dir", tmp_path / "rows")
+    own_data.add("category_pages", [(1, "page", day(1), page)])
+    command("run", "item_history", own_data.folder, "--output-dir", tmp_path / "history")
+    shown = (command("as-of", "--history-dir", tmp_path / "history", "--time", f"2024-03-0{n}") for n in (1, 2))
+    assert ["Elmo raro" in table for table in shown] == [False, True]
+
+
 def test_jobs_are_listed_and_run_by_name(command, data, tmp_path):
     assert "build_vocabulary: List the terms" in command("jobs")
     assert "vector_length" in command("run", "audit_stored_vectors", data.folder, "--result", tmp_path / "audit")

@@ -1,6 +1,7 @@
 """Delivered and exported CSV files, against the standard library's reader."""
 
 import csv
+import gzip
 import io
 import re
 from random import Random
@@ -9,11 +10,12 @@ import pyarrow.parquet as pq
 
 from itemlens.operators.columns import with_inferred_types
 from itemlens.plans import csv_exchange
+from itemlens.sources import files
 from itemlens.sources.files import read_dataset
 from itemlens.sources.tables import Outputs
 from itemlens.sources.vector_store import VectorStore
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, runs
+from tests.support import assert_same_rows, plan_of, rows_of, runs
 
 
 def expected_cells(data):
@@ -94,6 +96,29 @@ def test_a_csv_dataset_is_numbered_by_position_and_can_be_typed(spark, tmp_path)
     assert rows_of(typed)[:2] == [(0, "Pri\nmeiro", None, 35, 2.5), (1, None, "x", None, 3.0)]
 
 
+def test_many_different_headers_are_read_in_one_scan(either, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number:02d} é+%20.csv").write_text(f'own{number},"two\nlines"\n{number},x\n')
+    rows = read_dataset(either, str(tmp_path))
+    assert rows.columns[:3] == ["own0", "two\nlines", "own1"] and plan_of(rows).count("FileScan") == 1
+    filled = {tuple(sorted((name, cell) for name, cell in row.asDict().items() if cell)) for row in rows.collect()}
+    assert filled == {((f"own{number}", str(number)), ("two\nlines", "x")) for number in range(40)}
+
+
+def test_only_the_head_of_a_file_is_read_for_its_header(spark, tmp_path):
+    # The file is cut short on purpose, so reading it to its end would fail.
+    content = "a,b\n" + Random(0).randbytes(1 << 20).hex("\n")
+    (tmp_path / "long.csv.gz").write_bytes(gzip.compress(content.encode(), 1)[:-999])
+    assert files.distinct_headers(files.file_headers(spark, [str(tmp_path)])) == [["a", "b"]]
+
+
+def test_files_that_only_spark_can_open_are_scanned_for_their_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_read_header", lambda uri, separator: None)
+    for name, content in {"one": "\ufeffb,a\n1,2\n", "two": "\n\nc\n3\n", "blank": "\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    assert files.distinct_headers(files.file_headers(spark, [str(tmp_path)])) == [["b", "a"], ["c"]]
+
+
 def test_files_with_differing_headers_unite_by_name(spark, tmp_path):
     (tmp_path / "a [1].csv").write_text("\ufeffNome,Voc,Lvl\nElmo,Mago,8\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text('Nome,Lvl,Voc,"Pe\nso",Nome,nome\nCapa,20,Druid,3,x,y\n', encoding="utf-8")

@@ -15,7 +15,7 @@ from itemlens.sources.formats import Format
 from itemlens.streaming import items, pages, requests, searches
 from itemlens.streaming.runner import Schedule
 from tests import brute_force
-from tests.support import assert_same_rows, runs
+from tests.support import assert_same_rows, day, item_page, padded, rows_of, runs
 
 STATIC_TABLES = ("category_names", "lexicon", "suffix_rules", "prepared_items", "item_vectors", "user_requests")
 
@@ -94,6 +94,33 @@ def test_saved_searches_equal_a_search_of_the_current_items(result, data):
     assert_same_rows(result, expected)
 
 
+def test_the_whole_store_is_searched_only_once_a_reserve_runs_out(spark, own_data, tmp_path, monkeypatch):
+    # The higher a word's number, the further it is from the query.
+    own_data.add("lexicon", [(f"w{n}", False, f"w{n}", padded(1, n / 50)) for n in range(100)])
+    own_data.add("user_requests", [(1, day(0), "query", "w0", None, None, None)])
+    searched, current, best_items = [], {}, searches._best_items
+
+    def counting(queries, offered):
+        searched.extend([offered.count()] * queries.count())
+        return best_items(queries, offered)
+
+    monkeypatch.setattr(searches, "_best_items", counting)
+    deliveries = [
+        ({"a": [0, 1, 2]}, [3]),
+        ({"b": range(3, 19), "c": range(19, 40)}, [37]),
+        ({"a": [1, 90]}, [2]),
+        ({"b": [91]}, [1, 24]),
+    ]
+    for time, (fetched, expected) in enumerate(deliveries):
+        current |= fetched
+        html = {url: item_page(["Nome"], [[f"w{n}"] for n in numbers]) for url, numbers in fetched.items()}
+        own_data.add("category_pages", [(10 * time + n, url, day(time), html[url]) for n, url in enumerate(html)])
+        searched.clear()
+        hits = searches.stream_pages_to_search(spark, own_data.folder, tmp_path).select("rank", "nome")
+        best = sorted(number for numbers in current.values() for number in numbers)[:5]
+        assert (rows_of(hits), searched) == ([(rank, f"w{n}") for rank, n in enumerate(best, 1)], expected)
+
+
 @runs(pages_to_recommendations)
 def test_the_whole_chain_equals_its_steps_done_by_hand(result, data):
     language, cells = brute_force.Language(data), [cells for _, cells in brute_force.ingested_items(data)]
