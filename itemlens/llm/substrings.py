@@ -10,6 +10,7 @@ a passage belongs to the shard of its anchor (see ``anchors``), where all copies
    another place reaches the threshold, it reports the interval. Nothing else removes a word.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,6 +34,9 @@ _TEXT_KEY = ["low", "high"]
 # The windows of a text that begin from word ``start`` up to word ``stop``.
 _RANGE = {"low": "bigint", "high": "bigint", "start": "bigint", "stop": "bigint"}
 
+# No anchor fills more than a small part of a shard, which keeps shards and tasks even.
+_ANCHORS_PER_SHARD = 8
+
 _WORD = literal(r"\S+")
 _SPACED_WORD = literal(r"\G\s*+\S++")
 
@@ -58,7 +62,7 @@ def remove_substrings(
     texts = rows.selectExpr("*", "xxhash64(text) AS low", "xxhash64(1, text) AS high")
     with Scratch(docs.sparkSession) as scratch:
         copies = texts.selectExpr("* EXCEPT (doc_id)", "xxhash64(doc_id) AS copy")
-        passages = _sharded_passages(copies, min_words, shard_passages, scratch)
+        passages = _sharded_passages(copies, min_words, math.ceil(shard_passages / _ANCHORS_PER_SHARD), scratch)
         spans = _spans(_matched_ranges(passages, min_words, shard_passages), min_words)
 
     after = "coalesce(get(spans, gap - 1).stop, 0)"

@@ -121,7 +121,7 @@ def test_texts_of_few_different_words_in_tiny_shards(spark, window):
     rng = random.Random(window)
     texts = (" ".join(rng.choices(["a", "b", str(n)], [9, 9, 1], k=rng.randint(0, 40))) for n in range(40))
     rows = list(enumerate(texts))
-    assert removal(spark, rows, window, shard_passages=6) == Counter(plain_removal(rows, window))
+    assert removal(spark, rows, window, shard_passages=24) == Counter(plain_removal(rows, window))
 
 
 def test_a_passage_in_most_documents_is_spread_over_shards(spark, monkeypatch):
@@ -134,7 +134,7 @@ def test_a_passage_in_most_documents_is_spread_over_shards(spark, monkeypatch):
         return match(passages, *options)
 
     monkeypatch.setattr(substrings, "_matched_ranges", measured)
-    assert removal(spark, rows, 35, shard_passages=20) == Counter(plain_removal(rows, 35))
+    assert removal(spark, rows, 35, shard_passages=8 * 20) == Counter(plain_removal(rows, 35))
     assert max(sizes.values()) <= 3 * 20
 
 
