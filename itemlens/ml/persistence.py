@@ -37,7 +37,7 @@ def save_model(spark: SparkSession, model: MLWritable, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> Transformer:
-    """The last model that ``save_model`` completed in a folder."""
+    """The last model that ``save_model`` completed in a folder. As always in Spark ML, it joins the active session."""
     return Table(spark, folder, file_format=_SavedModel()).read()
 
 

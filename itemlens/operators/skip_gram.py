@@ -51,7 +51,7 @@ class SkipGram:
     width: int = VECTOR_WIDTH
     window: int = 5
     negatives: int = 5
-    epochs: int = 3
+    epochs: int = 4
     steps: int = 2
     learning_rate: float = 0.15
     seed: int = SEED

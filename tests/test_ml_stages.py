@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -60,11 +61,13 @@ def test_items_and_updates_are_placed_as_by_hand(result, data):
     assert (shares >= 0.99).all() and (shares <= 1 + 1e-9).all()
 
 
-def test_a_loaded_model_gives_what_the_fitted_one_gives(spark, either, fitted, tmp_path):
+@pytest.mark.parametrize("measured_bytes", [1, 1 << 40], ids=["broadcast", "joined"])
+def test_a_loaded_model_gives_what_the_fitted_one_gives(spark, fitted, tmp_path, measured_bytes):
     save_model(spark, fitted, str(tmp_path))
-    loaded = load_model(either, str(tmp_path))
-    assert all(stage.table.is_small == (either is spark) for stage in loaded.stages)
-    placed, expected = loaded.transform(items(either)), fitted.transform(items(spark))
+    loaded = load_model(spark, str(tmp_path))
+    for stage in loaded.stages:
+        stage.table = replace(stage.table, size=measured_bytes)
+    placed, expected = loaded.transform(items(spark)), fitted.transform(items(spark))
     assert placed.columns == [*items(spark).columns, "features", *PLACES[1:]]
     assert_same_rows(placed.drop("features").toArrow(), expected.drop("features").toArrow())
 
