@@ -36,6 +36,7 @@ _RANGE = {"low": "bigint", "high": "bigint", "start": "bigint", "stop": "bigint"
 
 # No anchor fills more than a small part of a shard, which keeps shards and tasks even.
 _ANCHORS_PER_SHARD = 8
+_PASSAGES_PER_BATCH = 16_384
 
 _WORD = literal(r"\S+")
 _SPACED_WORD = literal(r"\G\s*+\S++")
@@ -141,9 +142,11 @@ def _passages(texts: DataFrame, window: int, stretch: int) -> DataFrame:
                 rows = np.repeat(rows, counts)
                 words = words.excerpts(rows, shifts, stops - shifts + window - 1)
             found = words.passages(window, stretch)
-            carried = batch.select([*_TEXT_KEY, "copies"]).take(rows[found.owner]).columns
-            passages = words.excerpts(found.owner, found.start, found.windows + window - 1).texts()
-            yield pa.record_batch([*carried, shifts[found.owner] + found.start, found.anchor, passages], [*types])
+            for first in range(0, len(found.owner), _PASSAGES_PER_BATCH):
+                owner, start, windows, anchor, _ = (part[first : first + _PASSAGES_PER_BATCH] for part in found)
+                carried = batch.select([*_TEXT_KEY, "copies"]).take(rows[owner]).columns
+                passages = words.excerpts(owner, start, windows + window - 1).texts()
+                yield pa.record_batch([*carried, shifts[owner] + start, anchor, passages], [*types])
 
     return texts.mapInArrow(cut, _ddl(types)).withColumn("variant", F.xxhash64("text"))
 
