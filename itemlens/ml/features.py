@@ -26,17 +26,20 @@ def with_term_vectors(dataset: DataFrame, text_column: str, vocabulary: Staged,
     """``row, features``: each text's counts (``bow``) or unit-length weights (``tfidf``) by ``term_idx``."""
     texts = dataset.select(F.struct("*").alias("row"), F.expr(text_in(dataset, text_column)).alias("text"))
     width = max(vocabulary.rows, 1)
+
+    def finished(rows: SparseRows) -> pa.Array:
+        return _features(rows.unit() if method == "tfidf" else rows)
+
     if not vocabulary.is_small:
 
         @F.arrow_udf(VectorUDT())
         def as_features(terms: pa.Array, values: pa.Array) -> pa.Array:
-            return _features(SparseRows.of(pa.record_batch({"terms": terms, "vector": values}), width))
+            return finished(SparseRows.of(pa.record_batch({"terms": terms, "vector": values}), width))
 
         numbered = _numbered(texts)
         model = TermVectors(count_terms(numbered.drop("row")), vocabulary, 0)
         packed = model.packed(vocabulary.select("term", "idf", "term_idx AS key"), raw=TERM_VALUES[method])
-        values = F.expr(vectors.unit("raw") if method == "tfidf" else "raw")
-        return numbered.join(packed, "id").select("row", as_features("terms", values).alias("features"))
+        return numbered.join(packed, "id").select("row", as_features("terms", "raw").alias("features"))
 
     listed = vocabulary.frame.toArrow().sort_by("term_idx")
     shared = vocabulary.spark.sparkContext.broadcast((listed["term"], listed["idf"].to_numpy()))
@@ -46,8 +49,8 @@ def with_term_vectors(dataset: DataFrame, text_column: str, vocabulary: Staged,
         (known, idf), (counts, sizes) = shared.value, flattened(counts)
         columns = pc.index_in(terms.flatten(), known).fill_null(-1).to_numpy()
         owners, columns, counts = (x[columns >= 0] for x in (np.repeat(np.arange(len(sizes)), sizes), columns, counts))
-        rows = SparseRows(owners, columns, counts * (idf[columns] if method == "tfidf" else 1.0), len(sizes), width)
-        return _features(rows.unit() if method == "tfidf" else rows)
+        values = counts * (idf[columns] if method == "tfidf" else 1.0)
+        return finished(SparseRows(owners, columns, values, len(sizes), width))
 
     return count_terms(texts).select("row", weighed("terms.term", "terms.term_count").alias("features"))
 

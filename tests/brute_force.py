@@ -101,7 +101,9 @@ class NestedPage(HTMLParser):
         for number, (row, around) in enumerate((pair for pair in self._rows if pair[0]), 1):
             numbers[id(row)], parent = number, max(numbers.get(id(outer), 0) for outer in around)
             self.rows.append((number, "ok", parent or None, [*map(Page._shown, row)]))
+        self.outer_rows = [tuple(map(Page._shown, row)) for row, around in self._rows if row and len(around) == 1]
         if self._open or not self.rows:
+            self.outer_rows = []
             self.rows = [(0, "unclosed" if self._open else "no_rows" if self._has_table else "no_table", None, None)]
 
     def handle_starttag(self, tag, attrs):

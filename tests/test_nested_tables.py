@@ -47,8 +47,8 @@ def test_random_nesting_reads_as_a_stack_reads_it(spark):
     assert rows_of(found) == expected and "Exchange" not in plan_of(found)
 
     strict = page_tables.table_rows(page_tables.item_tables(pages(spark, *html)), ["fetch_id"])
-    outer = {(row[0], tuple(row[-1])) for row in expected if row[2:4] == ("ok", None)}
-    assert {(page, tuple(text for _, text in cells)) for page, _, cells in rows_of(strict)} == outer
+    outer = [(number, cells) for number, page in enumerate(html) for cells in NestedPage(page).outer_rows]
+    assert [(page, tuple(text for _, text in cells)) for page, _, cells in rows_of(strict)] == outer
 
 
 def test_any_depth_and_omitted_end_tags(spark):

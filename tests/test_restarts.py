@@ -139,6 +139,7 @@ def test_a_restart_redoes_only_the_unfinished_stages(spark, data, tmp_path, resu
             pages_to_recommendations(spark, data.folder, tmp_path)
     assert_same_rows(pages_to_recommendations(spark, data.folder, tmp_path).toArrow(), result)
     writes = Counter(str(marker.parent.parent.relative_to(tmp_path)) for marker in tmp_path.rglob("*-full/_SUCCESS"))
-    once = "links items preprocessed_items vectors/dense vectors/metadata cluster_labels cluster_pca2d recommendations"
+    once = """links items preprocessed_items vectors/dense vectors/content_tree vectors/metadata cluster_labels
+        cluster_pca2d recommendations"""
     # The skipped links are the first output of the extraction stage, which was stopped after writing them.
     assert writes == {**dict.fromkeys(once.split(), 1), "skipped_links": 2}
