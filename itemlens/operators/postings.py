@@ -1,10 +1,10 @@
 """An inverted index for long texts, sharded by document, and the routing of queries to its shards.
 
 Term cells (see ``cells``) send a vector once for each of its leading terms, which for a long text is
-far too often. Here a target lies in one shard, beside others like it, and a directory says which
-shards hold each term. A query looks up only its *essential* terms: the rarest ones, as far as the
-rest could still reach its floor (MaxScore; Turtle and Flood, 1995). A shard without any of them is
-skipped. Within a shard, ``kernels.postings`` skips blocks of targets in turn.
+far too often. Here a target lies in one shard, beside others like it, and a directory has each term's
+greatest weight in each shard. A query looks up only its *essential* terms: the rarest ones, until the
+rest is too short to give even half of its floor (MaxScore; Turtle and Flood, 1995). It skips every shard
+whose maxima cannot give the other half. Within a shard, ``kernels.postings`` skips blocks of targets in turn.
 
 How much is skipped depends on the data. Texts whose best neighbours are only as close as common words
 make them have low floors, and visit every shard of their language.
@@ -27,20 +27,18 @@ from itemlens.operators.tiles import SPARSE_LOAD, WHOLE
 from itemlens.settings import TILE_ROWS
 from itemlens.staging import Staged, stage
 
-_HEAVIEST_TERM = "get(terms, int(array_position(vector, array_max(vector))) - 1)"
-
-# Texts share a shard by their commonest term, which tells languages apart, and then by the heaviest of their
-# rarer terms, which tells topics apart.
-_LANGUAGE = "get(terms, size(terms) - 1)"
-_TOPIC = "get(terms, int(array_position(vector, array_max(slice(vector, 1, int(size(vector) / 2) + 1)))) - 1)"
+# The share of a query's floor that is left to the terms which it does not look up.
+_LEFT_TO_COMMON_TERMS = 0.5
+# More than ties and single-precision maxima can account for.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class PostingIndex:
     """The targets, each with its shard as ``cells``, and the directory.
 
-    That has a row for each term's ``key`` and each ``group`` of 64 shards that holds it: a bit for each such
-    shard, and the ``peak``, which is the term's greatest weight there with the shard that has it.
+    That has a row for each term's ``key`` and each ``group`` of 64 shards that holds it: the ``members`` of the
+    group that do, and the term's greatest weight in each as ``peaks``.
     """
 
     shards: DataFrame
@@ -49,35 +47,55 @@ class PostingIndex:
     @classmethod
     def build(cls, targets: Staged) -> PostingIndex:
         """Index ``id, terms, vector`` rows, in shards that each fit one tile."""
-        traits = (f"{_LANGUAGE} AS language", f"{_TOPIC} AS topic", f"{SPARSE_LOAD} AS load")
+        # The heaviest of a text's commonest terms tells languages apart, and the heaviest of its rarer ones topics.
+        traits = (f"{_heaviest(0.9, 1)} AS language", f"{_heaviest(0, 0.5)} AS topic", f"{SPARSE_LOAD} AS load")
         described = stage(targets.frame.selectExpr("id", *traits), load="coalesce(sum(load), 1)")
         shard_load = math.ceil(min(described.totals["load"] / targets.tasks, 0.9 * TILE_ROWS.of(targets.spark)))
         ordered = with_offsets(described, ["language", "topic", "id"], "start", weight="load")
         places = stage(ordered.frame.selectExpr("id", f"start DIV {shard_load} AS shard"))
         placed = targets.frame.select("id", "terms", "vector").join(places.for_join(), "id")
 
-        measured = placed.selectExpr("*", once(length=vectors.length("vector")))
-        postings = measured.selectExpr("shard", "length", "inline(arrays_zip(terms, vector)) AS (key, value)")
-        by_shard = postings.groupBy("key", "shard").agg(F.expr("max(try_divide(value, length)) AS weight"))
-        directory = by_shard.groupBy("key", F.expr("shard DIV 64 AS group")).agg(
-            F.expr("bit_or(shiftleft(1L, int(shard % 64))) AS bits"),
-            F.expr("max(weight) AS peak"),
-            F.expr("max_by(shard, weight) AS peak_shard"),
-        )
+        by_shard = _postings(placed, "terms", "shard").groupBy("key", "shard").agg(F.expr("float(max(weight)) AS peak"))
+        grouped = by_shard.groupBy("key", F.expr("shard DIV 64 AS group"))
+        listed = grouped.agg(F.expr("collect_list(struct(tinyint(shard % 64) AS member, peak)) AS held"))
+        directory = listed.selectExpr("key", "group", "held.member AS members", "held.peak AS peaks")
         return cls(placed.selectExpr("* EXCEPT (shard)", "array(shard) AS cells", f"true AS {WHOLE}"), stage(directory))
 
     def promising(self, queries: DataFrame) -> DataFrame:
         """Add as ``cells`` the one shard in which a query's heaviest term weighs most."""
-        peaks = lookup_join(queries.selectExpr("id", f"{_HEAVIEST_TERM} AS key"), self.directory, ["key"])
-        return _with_cells(queries, peaks.groupBy("id").agg(F.expr("array(max_by(peak_shard, peak)) AS cells")))
+        held = lookup_join(queries.selectExpr("id", f"{_heaviest(0, 1)} AS key"), self.directory, ["key"])
+        return _with_cells(queries, _by_shard(held).groupBy("id").agg(F.expr("array(max_by(shard, peak)) AS cells")))
 
     def within_reach(self, queries: DataFrame, floor: str = "floor") -> DataFrame:
         """Add as ``cells`` every shard that may hold a target with a positive cosine of at least ``floor`` (SQL)."""
-        essential = queries.selectExpr("id", f"explode({leading_terms(f'greatest({floor}, 0D)')}) AS key")
-        held = lookup_join(essential, self.directory.select("key", "group", "bits"), ["key"])
-        groups = held.groupBy("id", "group").agg(F.expr("bit_or(bits) AS bits"))
-        shards = "filter(sequence(64 * group, 64 * group + 63), shard -> getbit(bits, int(shard % 64)) = 1)"
-        return _with_cells(queries, groups.groupBy("id").agg(F.expr(f"flatten(collect_list({shards})) AS cells")))
+        asking = queries.selectExpr("id", "terms", "vector", f"greatest({floor}, 0D) AS bar")
+        essential = _postings(asking, leading_terms(f"({_LEFT_TO_COMMON_TERMS}D * bar)"), "id", "bar")
+        held = lookup_join(essential, self.directory, ["key"])
+        # Rows that a join has dealt out by term go back to their query while they are still packed.
+        by_shard = _by_shard(held if self.directory.is_small else held.repartition("id")).groupBy("id", "bar", "shard")
+        sums = by_shard.agg(F.expr("sum(weight * peak) AS by_peaks"), F.expr("sum(weight * weight) AS shared"))
+        rest = f"{_LEFT_TO_COMMON_TERMS}D * bar"
+        reachable = sums.where(f"least(by_peaks + {rest}, hypot(sqrt(shared), {rest})) + {_ROUNDING}D >= bar")
+        return _with_cells(queries, reachable.groupBy("id").agg(F.collect_list("shard").alias("cells")))
+
+
+def _heaviest(start: float, end: float) -> str:
+    """SQL for the heaviest term between two shares of a vector's terms, rarest first."""
+    skipped = f"int({start} * size(terms))"
+    part = f"slice(vector, {skipped} + 1, int(ceil({end} * size(terms))) - {skipped})"
+    return f"get(terms, {skipped} + int(array_position({part}, array_max({part}))) - 1)"
+
+
+def _postings(rows: DataFrame, terms: str, *carry: str) -> DataFrame:
+    """The ``carry`` columns and ``key, weight`` for the given first ``terms`` of each vector, at unit length."""
+    measured = rows.selectExpr(*carry, "vector", once(keys=terms, length=vectors.length("vector")))
+    entry = "inline(arrays_zip(keys, slice(vector, 1, size(keys)))) AS (key, value)"
+    return measured.selectExpr(*carry, "length", entry).selectExpr(*carry, "key", "try_divide(value, length) AS weight")
+
+
+def _by_shard(held: DataFrame) -> DataFrame:
+    unpacked = held.selectExpr("* EXCEPT (members, peaks)", "inline(arrays_zip(members, peaks)) AS (member, peak)")
+    return unpacked.selectExpr("*", "64 * group + member AS shard")
 
 
 def _with_cells(queries: DataFrame, routes: DataFrame) -> DataFrame:

@@ -115,6 +115,8 @@ def test_outside_queries_across_shards(tight):
 def test_a_query_visits_only_the_shards_of_its_topic_among_more_than_sixty_four(spark):
     session, points = spark.newSession(), topical(600, 260, topics=12)
     session.conf.set(TILE_ROWS.key, "20")
+    # A few stray terms of other topics give every query something in common with every shard.
+    points[:, :-60] += np.random.default_rng(0).random((600, 3_600)) < 0.001
     rows = stage(as_rows(session, points))
     index = PostingIndex.build(rows)
     homes = np.array([cells[0] for _, cells in rows_of(index.shards.select("id", "cells"))])
