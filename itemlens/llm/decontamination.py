@@ -224,7 +224,7 @@ def _screened_pieces(texts: DataFrame, items: DataFrame, matching: Matching) ->
 def _cut(rows: DataFrame) -> DataFrame:
     """The piece for each range of ``starts``; a window that would overhang ends with the text.
 
-    Of a text's equal pieces only the first is kept, and the others spread over the tasks however long it is.
+    Of a text's equal pieces only the first is kept. Grouping them also spreads a very long text over the tasks.
     """
     first, last = (f"least(range[{end}], greatest(size(words) - length, 0))" for end in (0, 1))
     words = f"transform(sequence({first}, least({last} + length, size(words)) - 1), i -> words[i])"
