@@ -68,3 +68,49 @@ orders AS (
 )
 SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM steps
 """
+
+REPEATED_WORD_RUNS = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), uses AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS run
+    FROM uses WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), repeats AS (
+    SELECT doc_id, word, place, count(run) OVER (PARTITION BY run) > 1 AS is_repeated FROM windows
+), fates AS (
+    SELECT *, bool_or(is_repeated) OVER (own ROWS 34 PRECEDING) AS goes,
+        bool_or(is_repeated) OVER (own ROWS BETWEEN 35 PRECEDING AND 1 PRECEDING) AS previous_goes
+    FROM repeats WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256,
+    count(*) FILTER (goes AND previous_goes IS NOT TRUE) AS n_spans
+FROM texts LEFT JOIN fates USING (doc_id) GROUP BY doc_id
+"""
+
+INFILLED_DIGESTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+        list_transform(range(4), lambda i: ('0x' || substr(sha256('42:' || doc_id), 8 * i + 1, 8))::BIGINT) AS h
+    FROM documents
+), cuts AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS one, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS other,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(units[1:one], ''), '') AS prefix,
+        coalesce(array_to_string(units[one + 1:other], ''), '') AS middle,
+        coalesce(array_to_string(units[other + 1:n], ''), '') AS suffix
+    FROM cuts
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle) ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM parts
+"""

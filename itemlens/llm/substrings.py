@@ -92,7 +92,9 @@ def _sharded_passages(texts: DataFrame, window: int, most: int, scratch: Scratch
         hot = stage(sizes.where(f"count > {most}"), varied="count_if(varied)")
         if not hot.rows:
             return reduce(DataFrame.unionByName, settled, passages).drop("variant")
-        crowded = attach(passages, hot.select("*", f"ceil(count / {most}) AS shards"), ["anchor"], "inner")
+        # Positions in a stored table are the same on every read, and they also separate rows that are equal.
+        placed = passages.withColumn("position", F.monotonically_increasing_id())
+        crowded = attach(placed, hot.select("*", f"ceil(count / {most}) AS shards"), ["anchor"], "inner")
         settled += [without(passages, hot, ["anchor"]), _dealt_out(crowded.where("NOT varied"))]
         if not hot.totals["varied"]:
             return reduce(DataFrame.unionByName, settled).drop("variant")
@@ -153,7 +155,7 @@ def _passages(texts: DataFrame, window: int, stretch: int) -> DataFrame:
 
 def _dealt_out(crowded: DataFrame) -> DataFrame:
     """Give each passage one of its anchor's ``shards``, and each of those shards every variant to index."""
-    streamed = crowded.selectExpr("*", "pmod(xxhash64(low, start), shards) AS shard")
+    streamed = crowded.selectExpr("* EXCEPT (position)", "pmod(xxhash64(position), shards) AS shard")
     variants = crowded.groupBy("anchor", "shards", "variant", "text").agg(F.sum("copies").alias("copies"))
     indexed = variants.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     both = streamed.unionByName(indexed, allowMissingColumns=True)

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemlens.errors import InvalidInputError
-from itemlens.llm import jobs
+from itemlens.llm import jobs, jobs_sql
 from itemlens.llm.infilling import Infilling, fill_in_middle, restored
 from itemlens.llm.roaring import ArrayContainer, BitmapContainer, OffsetSet, RunContainer
 from tests.llm.corpora import bag, documents, odd_rows, prose
-from tests.support import frame, plan_of, runs
+from tests.support import assert_same_rows, frame, plan_of, runs
 
 PATTERNS = {"token": r"\s*\S+|\s+", "line": r"[^\n]*\n|[^\n]+", "character": r"(?s)."}
 
@@ -98,3 +98,8 @@ def test_job(result, data):
     expected = [(*cut[:-1], sha256(cut[-1]), sha256(text)) for cut, text in rows]
     assert {row[2] for row in expected} == {"plain", "psm", "spm"}
     assert Counter(zip(*result.to_pydict().values())) == Counter(expected)
+
+
+@runs(jobs.infilled_documents)
+def test_job_matches_its_sql(result, sql):
+    assert_same_rows(result, sql(jobs_sql.INFILLED_DIGESTS))

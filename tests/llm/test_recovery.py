@@ -13,6 +13,8 @@ JOBS = (
     jobs.source_mix,
     jobs.benchmark_leaks,
     jobs.archived_pages,
+    jobs.repeated_word_runs,
+    jobs.filter_interactions,
 )
 # Spark gives up on a stage that fails four times in a row.
 LOSSES = 3

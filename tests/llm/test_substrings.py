@@ -12,12 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from itemlens.errors import InvalidInputError
-from itemlens.llm import jobs, substrings
+from itemlens.llm import jobs, jobs_sql, substrings
 from itemlens.llm.anchors import Words
 from itemlens.llm.fm_index import FmIndex, WaveletTree
 from itemlens.llm.substrings import remove_substrings
 from tests.llm.corpora import bag, documents, odd_rows, prose
-from tests.support import frame, runs
+from tests.support import assert_same_rows, frame, runs
 
 SHARED = prose(1, 90)
 SYMBOL_TEXTS = st.lists(st.lists(st.integers(0, 2), max_size=25), max_size=5)
@@ -124,9 +124,9 @@ def test_texts_of_few_different_words_in_tiny_shards(spark, window):
     assert removal(spark, rows, window, shard_passages=24) == Counter(plain_removal(rows, window))
 
 
-def test_a_passage_in_most_documents_is_spread_over_shards(spark, monkeypatch):
-    rows = [(n, f"{prose(100 + n, 40)} {SHARED} {prose(900 + n, 40)}") for n in range(300)]
-    rows += [(n, prose(2, 60)) for n in range(300, 450)]
+@pytest.fixture
+def anchor_sizes(monkeypatch) -> Counter:
+    """How many passages each anchor brings to its shard."""
     sizes, match = Counter(), substrings._matched_ranges
 
     def measured(passages, *options):
@@ -134,8 +134,20 @@ def test_a_passage_in_most_documents_is_spread_over_shards(spark, monkeypatch):
         return match(passages, *options)
 
     monkeypatch.setattr(substrings, "_matched_ranges", measured)
+    return sizes
+
+
+def test_a_passage_in_most_documents_is_spread_over_shards(spark, anchor_sizes):
+    rows = [(n, f"{prose(100 + n, 40)} {SHARED} {prose(900 + n, 40)}") for n in range(300)]
+    rows += [(n, prose(2, 60)) for n in range(300, 450)]
     assert removal(spark, rows, 35, shard_passages=8 * 20) == Counter(plain_removal(rows, 35))
-    assert max(sizes.values()) <= 3 * 20
+    assert max(anchor_sizes.values()) <= 3 * 20
+
+
+def test_copies_that_share_an_id_or_have_none_do_not_crowd_a_shard(either, anchor_sizes):
+    rows = [(None, SHARED)] * 200 + [(7, prose(2, 60))] * 200 + [(8, f"{prose(3, 40)} {SHARED}"), (9, prose(4, 60))]
+    assert removal(either, rows, 35, shard_passages=8 * 20) == Counter(plain_removal(rows, 35))
+    assert max(anchor_sizes.values()) <= 3 * 20
 
 
 def test_empty_tables_malformed_text_and_bad_options(spark):
@@ -158,3 +170,8 @@ def test_job(result, data):
     ]
     assert any(row[2] for row in expected)
     assert Counter(zip(*result.to_pydict().values())) == Counter(expected)
+
+
+@runs(jobs.repeated_word_runs)
+def test_job_matches_its_sql(result, sql):
+    assert_same_rows(result, sql(jobs_sql.REPEATED_WORD_RUNS))
