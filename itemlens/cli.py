@@ -111,7 +111,7 @@ def _vectorize(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Non
         request = "SELECT 0L AS request_id, 'query' AS kind, ? AS phrase, ? AS wanted"
         queries = distinct_phrases(spark.sql(request, [args.query, args.top_k]))
     similarity = {"similarity": args.similarity, "threshold": args.threshold, "top_k": args.neighbours}
-    run = replace(_vector_run(spark, args, args.run), queries=queries, **similarity)
+    run = replace(_vector_run(spark, args, args.run), queries=queries, incremental=args.incremental, **similarity)
     store = run_vectors(spark, args.dataset, Outputs(spark, args.output_dir), run)
     return None if queries is None else saved_hits(store.folder).read().orderBy("rank")
 
@@ -271,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     vectorize.add_argument("--run", nargs="+", default=REPRESENTATIONS, help="any of bow, tfidf and dense")
     vectorize.add_argument("--similarity", help="also save the close pairs under this method")
     vectorize.add_argument("--neighbours", type=int, help="save each row's nearest others instead of the close pairs")
+    vectorize.add_argument("--incremental", action="store_true", help="encode only texts that the folder has not seen")
     vectorize.add_argument("--query", help="also search for this text")
     vectorize.add_argument("--top-k", type=int, default=TOP_K)
 

@@ -19,6 +19,7 @@ from itemlens.staging import Staged, stage
 BUCKET_IDS = 100
 BUCKET = f"id DIV {BUCKET_IDS} - int(id % {BUCKET_IDS} < 0)"
 TEXT_DIGEST = "sha2(text, 256) AS text_digest"
+NODE_KEY = ("level", "node")
 NODE_SCHEMA = "level int, node bigint, items bigint, low decimal(38,0), high decimal(38,0)"
 
 _BRANCH_BITS = 10
@@ -37,6 +38,11 @@ def root_of(rows: DataFrame) -> str:
     return rows.selectExpr(*_summands("*")).selectExpr(_root("true")).first()[0]
 
 
+def root_and_items(nodes: DataFrame) -> tuple[str, int]:
+    """The root of a tree and its number of leaves, from the few nodes of the highest level."""
+    return tuple(nodes.where(f"level = {_LEVELS - 1}").selectExpr(_root("true"), "coalesce(sum(items), 0)").first())
+
+
 @dataclass(frozen=True)
 class ContentTree:
     """The leaves, the nodes from the buckets (``level`` 0) up, the root, and a level that has few nodes."""
@@ -49,14 +55,21 @@ class ContentTree:
     @classmethod
     def build(cls, leaves: DataFrame) -> ContentTree:
         """Sum the leaves into buckets and the buckets into all their ancestors at once."""
-        sums = [F.sum(part).alias(part) for part in _PARTS]
-        buckets = leaves.selectExpr(f"{BUCKET} AS node", *_summands("id, text_digest")).groupBy("node").agg(*sums)
-        repeated = buckets.selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level")
-        ancestors = repeated.withColumn("node", F.expr(f"shiftright(node, level * {_BRANCH_BITS})"))
         crowded = " + ".join(f"int(count_if(level = {level}) > {1 << _BRANCH_BITS})" for level in range(_LEVELS))
-        nodes = stage(ancestors.groupBy("level", "node").agg(*sums), root=_root("level = 0"), top=crowded)
+        nodes = stage(_nodes_over(_in_buckets(leaves)), root=_root("level = 0"), top=crowded)
         return cls(leaves, nodes.frame, **nodes.totals)
 
+    def revised_nodes(self, revisions: Staged) -> DataFrame:
+        """The nodes above some ``id, text_digest``, once those replace their leaves. A null digest removes one.
+
+        Only the differences are summed, so no other leaf is hashed again. An emptied node has no ``items``.
+        """
+        replaced = self.leaves.join(revisions.select("id").for_join(), "id", "left_semi")
+        lost = _in_buckets(replaced).selectExpr("node", *(f"-{part} AS {part}" for part in _PARTS))
+        differences = stage(_nodes_over(lost.union(_in_buckets(revisions.frame.where("text_digest IS NOT NULL")))))
+        touched = self.nodes.join(differences.select(*NODE_KEY).for_join(), list(NODE_KEY), "left_semi")
+        return _summed(touched.unionByName(differences.frame), *NODE_KEY)
+
     def differing_buckets(self, other: ContentTree) -> Staged:
         """The ``node`` of each bucket whose content differs. Only the children of differing nodes are compared."""
         differing = None
@@ -91,6 +104,19 @@ def _under(children: DataFrame, parents: Staged | None, number: str, per_parent:
     return narrowed(placed, parents.select("node AS parent"), ["parent"]).select(children.columns)
 
 
+def _in_buckets(leaves: DataFrame) -> DataFrame:
+    return leaves.selectExpr(f"{BUCKET} AS node", *_summands("id, text_digest"))
+
+
+def _nodes_over(summands: DataFrame) -> DataFrame:
+    repeated = _summed(summands, "node").selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level")
+    return _summed(repeated.withColumn("node", F.expr(f"shiftright(node, level * {_BRANCH_BITS})")), *NODE_KEY)
+
+
+def _summed(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(part).alias(part) for part in _PARTS))
+
+
 def _summands(columns: str) -> list[str]:
     halves = {"low": f"xxhash64({columns})", "high": f"xxhash64(1, {columns})"}
     return ["1L AS items", *(f"CAST({half} AS decimal(28,0)) AS {name}" for name, half in halves.items())]

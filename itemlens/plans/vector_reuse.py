@@ -1,5 +1,6 @@
-"""Whether stored vectors still belong to a catalogue, and where it has changed since."""
+"""Whether stored vectors still belong to a catalogue, where it has changed since, and catching up with it."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,14 @@ from itemlens.operators.content_tree import BUCKET, ContentTree, leaves_of
 from itemlens.operators.encoders import WordVectorEncoder
 from itemlens.operators.term_vectors import as_texts
 from itemlens.plans.refresh import merge_item_updates
-from itemlens.plans.vector_run import VectorRun, load_or_compute, run_vectors
+from itemlens.plans.vector_run import (
+    VectorRun,
+    item_summaries,
+    load_or_compute,
+    run_vectors,
+    saved_revisions,
+    vectorize,
+)
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.tables import Outputs
 from itemlens.sources.vector_store import VectorStore
@@ -45,14 +53,32 @@ def reuse_report(store: VectorStore, texts: DataFrame, run: VectorRun) -> DataFr
     )
 
 
-def stale_item_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the items that updates have added, removed or reworded since the catalogue's vectors were stored."""
-    inputs, store = Inputs(spark, data_dir), VectorStore(Outputs(spark, output_dir))
+def _outdated_store(inputs: Inputs, folder: Outputs) -> tuple[VectorStore, VectorRun, DataFrame]:
+    """The folder's vectors, at first those of the prepared items; their run; and the catalogue after all updates."""
+    store = VectorStore(folder)
     run = VectorRun("lemmas", encoder=WordVectorEncoder(inputs.table("lexicon")), needs_terms=False)
     current, _ = concurrently(
-        spark,
-        lambda: merge_item_updates(spark, data_dir, store.folder.path),
-        lambda: store.complete_run(()) or run_vectors(spark, inputs.path("prepared_items"), store.folder, run),
+        inputs.spark,
+        lambda: merge_item_updates(inputs.spark, inputs.folder, folder.path),
+        lambda: store.complete_run(()) or run_vectors(inputs.spark, inputs.path("prepared_items"), folder, run),
     )
+    return store, run, current
+
+
+def stale_item_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the items that updates have added, removed or reworded since the catalogue's vectors were stored."""
+    store, _, current = _outdated_store(Inputs(spark, data_dir), Outputs(spark, output_dir))
     changes = store.content().changes(ContentTree.build(leaves_of(as_texts(current, "item_id", "lemmas"))))
     return changes.withColumnRenamed("id", "item_id")
+
+
+def vectorize_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring stored vectors in line with the updated catalogue by its content, encoding only the texts never seen.
+
+    Each item's ``origin`` says whether its dense vector was ``kept``, ``copied`` from an equal text or ``encoded``.
+    """
+    store, run, current = _outdated_store(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    vectorize(current, f"{store.folder.path}/catalogue", store.folder, replace(run, incremental=True))
+    summaries, origins = item_summaries(store.load()), saved_revisions(store.folder).read()
+    described = summaries.join(origins.withColumnRenamed("id", "item_id"), "item_id", "left")
+    return described.selectExpr(*summaries.columns, "coalesce(origin, 'kept') AS origin")

@@ -11,8 +11,7 @@ from itemlens.plans.shared_sql import (
 )
 from itemlens.plans.vectors_sql import ENCODED_ITEMS
 
-_SUMMARIES = f"""{CATALOGUE_TERMS}, {ENCODED_ITEMS},
-summaries AS (
+_SUMMARIES = """summaries AS (
     SELECT id AS item_id, count(term) AS kept_terms, coalesce(sum(term_count), 0)::BIGINT AS bow_sum,
         coalesce(sum(weight), 0) AS tfidf_sum, any_value(magnitude) AS dense_abs_sum
     FROM (SELECT id, list_sum(list_transform(u, lambda x: abs(x))) AS magnitude FROM encoded)
@@ -20,7 +19,16 @@ summaries AS (
 
 ENCODED_PHRASES = encoded("phrases", "SELECT DISTINCT phrase, phrase FROM user_requests WHERE kind = 'query'")
 
-ITEM_VECTOR_SUMMARIES = f"WITH {_SUMMARIES} SELECT * FROM summaries"
+ITEM_VECTOR_SUMMARIES = f"WITH {CATALOGUE_TERMS}, {ENCODED_ITEMS}, {_SUMMARIES} SELECT * FROM summaries"
+
+_CURRENT_TEXTS = "SELECT item_id, lemmas FROM current_items"
+
+CURRENT_VECTOR_SUMMARIES = f"""WITH {CURRENT_ITEMS}, {term_tables(_CURRENT_TEXTS)},
+{encoded("encoded", _CURRENT_TEXTS)}, {_SUMMARIES},
+earlier AS (SELECT item_id, coalesce(lemmas, '') AS old_text FROM prepared_items)
+SELECT summaries.*, CASE WHEN coalesce(lemmas, '') = old_text THEN 'kept'
+        WHEN coalesce(lemmas, '') IN (SELECT old_text FROM earlier) THEN 'copied' ELSE 'encoded' END AS origin
+FROM summaries JOIN current_items USING (item_id) LEFT JOIN earlier USING (item_id)"""
 
 
 def phrase_ranks(items: str) -> str:
