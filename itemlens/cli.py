@@ -11,7 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from itemlens import models, plans, streaming
-from itemlens.catalogue import Catalogue
+from itemlens.catalogue import Catalogue, PublishedCatalogue
 from itemlens.conventions import LEVEL_TOLERANCE, REPRESENTATIONS, TOP_K
 from itemlens.errors import ItemlensError
 from itemlens.ml import load_model, save_model
@@ -19,6 +19,7 @@ from itemlens.operators import page_tables
 from itemlens.operators.content_tree import ContentTree, leaves_of
 from itemlens.operators.encoders import Encoder, WordVectorEncoder
 from itemlens.operators.links import DEFAULT_SITE, Site
+from itemlens.operators.max_score import search_index
 from itemlens.operators.skip_gram import SkipGram, train_skip_gram
 from itemlens.operators.term_vectors import DEFAULT_PRUNING, Pruning, TermVectors, as_texts, choose_text_column
 from itemlens.operators.text_preparation import Lexicon
@@ -37,6 +38,7 @@ from itemlens.sources.files import read_dataset, read_saved_pages
 from itemlens.sources.formats import CSV, PARQUET
 from itemlens.sources.item_store import ItemStore
 from itemlens.sources.tables import Outputs, Table
+from itemlens.sources.term_index import TermIndex
 from itemlens.sources.vector_store import VectorStore
 from itemlens.streaming.runner import Schedule
 
@@ -145,7 +147,22 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return ItemStore(Outputs(spark, args.store)).named(args.name).orderBy("match_no")
+    store = ItemStore(Outputs(spark, args.store))
+    if args.show == "namesakes":
+        return store.named(args.name).orderBy("match_no")
+    catalogue = PublishedCatalogue(store)
+    return catalogue.similar_to(args.name) if args.show == "similar" else catalogue.substitutes_for(args.name)
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    model = TermVectors.fit(_texts(spark, args), Pruning(args.min_documents, args.max_share))
+    TermIndex.build(model.require_terms(), Outputs(spark, args.index_dir))
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    query = spark.sql("SELECT 0L AS id, ? AS text, ? AS k", [args.query, args.top_k])
+    hits = search_index(TermIndex(Outputs(spark, args.index_dir)), query)
+    return hits.selectExpr("rank", "other_id AS id", "similarity").orderBy("rank")
 
 
 def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -291,11 +308,19 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, "store items and vectors for joins and look-ups by name", "dataset")
     publish.add_argument("--vectors", required=True, help="a Parquet table with the same ids, such as <vectors>/dense")
-    find = command("find", _find, "show the stored items of one name")
+    find = command("find", _find, "show the stored items of one name, or what to recommend for it")
     find.add_argument("--name", required=True)
+    find.add_argument("--show", choices=("namesakes", "similar", "substitutes"), default="namesakes")
     for stage in (publish, find):
         stage.add_argument("--store", required=True, help="the folder of the store")
 
+    index = command("index", _index, "store an inverted index for free-text search", "dataset", "text", "pruning")
+    search = command("search", _search, "show the indexed texts that match a query best, by TF-IDF")
+    search.add_argument("--query", required=True)
+    search.add_argument("--top-k", type=int, default=TOP_K)
+    for stage in (index, search):
+        stage.add_argument("--index-dir", required=True)
+
     as_of = command("as-of", _as_of, "read the items that were valid at some time")
     as_of.add_argument("--history-dir", required=True, help="the output folder of the job item_history")
     as_of.add_argument("--time", required=True, help="such as '2024-03-15 12:00'")

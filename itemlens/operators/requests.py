@@ -41,11 +41,7 @@ class Searchable(NamedTuple):
 
     def describe(self, hits: DataFrame) -> Staged:
         """Hits with ``item_id`` and the details of the item found."""
-        found = stage(hits.withColumnRenamed("other_id", "item_id"))
-        details = self.details.withColumnRenamed("id", "item_id")
-        if found.is_small:
-            return stage(details.join(found.for_join(), "item_id"))
-        return stage(lookup_join(found.frame, stage(details), ["item_id"]))
+        return described_hits(hits, self.details)
 
 
 class Resolution(NamedTuple):
@@ -76,6 +72,15 @@ def item_details(
     return items.selectExpr(f"bigint({quoted(id_column)}) AS id", *shown)
 
 
+def described_hits(hits: DataFrame, details: DataFrame) -> Staged:
+    """Hits with ``item_id`` for their ``other_id``, and its ``item_details``."""
+    found = stage(hits.withColumnRenamed("other_id", "item_id"))
+    details = details.withColumnRenamed("id", "item_id")
+    if found.is_small:
+        return stage(details.join(found.for_join(), "item_id"))
+    return stage(lookup_join(found.frame, stage(details), ["item_id"]))
+
+
 def distinct_requests(requests: DataFrame, condition: str = "true", *carry: str) -> Staged:
     """Each request that meets ``condition`` once, with its defaults filled in and any ``carry`` columns.
 

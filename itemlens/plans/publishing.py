@@ -1,20 +1,26 @@
-"""Stores that outlive a run: items with their vectors, and the history of all items."""
+"""Stores that outlive a run: items with their vectors, an index of their terms, and the history of all items."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemlens.catalogue import PublishedCatalogue
 from itemlens.functions import vectors
-from itemlens.operators import page_tables
+from itemlens.operators import page_tables, text_search
+from itemlens.operators.encoders import WordVectorEncoder
 from itemlens.operators.links import DEFAULT_SITE, Site
+from itemlens.operators.max_score import search_index
 from itemlens.operators.page_history import VERSION_SCHEMA, versions_of_items
-from itemlens.operators.requests import NAMES_AN_ITEM
+from itemlens.operators.requests import NAMES_AN_ITEM, described_hits, distinct_requests, item_details
+from itemlens.operators.text_preparation import Lexicon
 from itemlens.plans.reporting import set_aside
+from itemlens.plans.vectors import catalogue_terms
 from itemlens.settings import STORED_WIDTH
 from itemlens.sources.inputs import Inputs
 from itemlens.sources.item_store import ItemStore
 from itemlens.sources.tables import Outputs, Table
+from itemlens.sources.term_index import TermIndex
 from itemlens.staging import concurrently, spread, stage
 
 
@@ -28,6 +34,30 @@ def publish_item_store(spark: SparkSession, data_dir: str, output_dir: str | Non
     return found.selectExpr("phrase", "match_no", "item_id", "voc", "lvl", "url_origem", f"{length} AS vector_length")
 
 
+def recommend_from_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the item store and answer every kind of dense request from it, finding named items by its index."""
+    inputs, folder = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    store = ItemStore.publish(inputs.as_stored("prepared_items"), inputs.table("item_vectors"), folder)
+    catalogue = PublishedCatalogue(store, WordVectorEncoder(inputs.table("lexicon")))
+    answers = catalogue.answer(inputs.table("user_requests"), folder.path)
+    return answers.select("request_id", "kind", "rank", "item_id", "nome", "similarity")
+
+
+def search_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store an inverted index of the catalogue, and answer free-text requests exactly from the lists that matter."""
+    inputs = Inputs(spark, data_dir)
+    requests = distinct_requests(inputs.table("user_requests"), "kind = 'query'")
+    phrases = text_search.distinct_phrases(requests.frame)
+    index, queries = concurrently(
+        spark,
+        lambda: TermIndex.build(catalogue_terms(inputs), Outputs(spark, output_dir).folder("term_index")),
+        lambda: stage(text_search.lemmatized(phrases, Lexicon(inputs.table("lexicon")))),
+    )
+    hits = search_index(index, queries.frame).join(queries.select("id", "phrase").for_join(), "id").drop("id")
+    answers = text_search.answer_queries(requests, described_hits(hits, item_details(inputs.table("prepared_items"))))
+    return answers.select("request_id", "rank", "item_id", "nome", "similarity", "url_origem")
+
+
 def item_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:

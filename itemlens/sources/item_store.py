@@ -95,15 +95,17 @@ class ItemStore:
 
     def look_up(self, phrases: DataFrame) -> DataFrame:
         """``named`` for every distinct ``phrase`` that is not null. One without an item gets a row of match 0."""
-        names = stage(phrases.selectExpr("phrase AS nome").where("nome IS NOT NULL").distinct())
-        if names.rows <= _MOST_SPELT_OUT:
-            entries = stage(self.index_entries([name for (name,) in names.frame.collect()]))
-        else:
-            entries = stage(lookup_join(self.index_entries(None), names, ["nome"]))
+        names, entries = self._entries_of(phrases)
         found = self._matches(entries).selectExpr("string(nome) AS phrase", "*")
         unknown = names.frame.join(entries.frame.select("nome").distinct(), "nome", "left_anti").toDF("phrase")
         return found.unionByName(unknown.selectExpr("phrase", "0L AS match_no"), allowMissingColumns=True)
 
+    def first_named(self, phrases: DataFrame) -> DataFrame:
+        """The item of lowest id, with its vector, for each ``phrase`` that is a name. Its namesakes are not read."""
+        _, entries = self._entries_of(phrases)
+        firsts = stage(entries.frame.groupBy("nome").agg(F.expr("min(item_id) AS item_id")).select("item_id"))
+        return self._near(firsts).join(firsts.for_join(), "item_id", "left_semi")
+
     def index_entries(self, names: Sequence[str] | None) -> DataFrame:
         """``nome, item_id`` for some names, read from just the files that can hold them; without names, for all."""
         files = self._files
@@ -119,15 +121,26 @@ class ItemStore:
         """The range of each file of names. ``in_order`` bounds their number."""
         return self.folder.table("name_ranges", _RANGES).read(self._manifest.versions["name_ranges"]).collect()
 
+    def _entries_of(self, phrases: DataFrame) -> tuple[Staged, Staged]:
+        """The distinct names among the phrases, and their entries in the index."""
+        names = stage(phrases.selectExpr("phrase AS nome").where("nome IS NOT NULL").distinct())
+        if names.rows <= _MOST_SPELT_OUT:
+            return names, stage(self.index_entries([name for (name,) in names.frame.collect()]))
+        return names, stage(lookup_join(self.index_entries(None), names, ["nome"]))
+
+    def _near(self, ids: Staged) -> DataFrame:
+        """``paired``, read from just the buckets of each ``item_id`` if there are few."""
+        if ids.rows > _MOST_SPELT_OUT:
+            return self.paired()
+        return self.paired().where(F.col("item_id").isin(ids.frame.toArrow()["item_id"].to_pylist()))
+
     def _matches(self, entries: Staged) -> DataFrame:
         # A window per name would put every item of a very common name into one task.
         placed = with_offsets(entries, ["nome", "item_id"], "place").frame
         firsts = entries.derive(placed.groupBy("nome").agg(F.expr("min(place) AS first")))
         numbers = lookup_join(placed, firsts, ["nome"]).selectExpr("item_id", "place - first + 1 AS match_no")
-        pairs = self.paired()
-        if entries.rows <= _MOST_SPELT_OUT:
-            pairs = pairs.where(F.col("item_id").isin(entries.frame.toArrow()["item_id"].to_pylist()))
-        return pairs.join(entries.derive(numbers).for_join(), "item_id").selectExpr("match_no", "* EXCEPT (match_no)")
+        pairs = self._near(entries).join(entries.derive(numbers).for_join(), "item_id")
+        return pairs.selectExpr("match_no", "* EXCEPT (match_no)")
 
 
 def _map(entries: dict) -> Column:

@@ -73,6 +73,11 @@ def test_models_and_stores_are_made_from_and_applied_to_own_files(command, tmp_p
 
     command("publish", *dataset, "--vectors", tmp_path / "vectors" / "dense", "--store", tmp_path / "store")
     assert "elmo gelo 3 un" in command("find", "--store", tmp_path / "store", "--name", "Elmo gelo")
+    assert "Capa gelo" in command("find", "--store", tmp_path / "store", "--name", "Elmo gelo", "--show", "similar")
+    command("vectorize", *later, *options[:4], "--run", "dense", "--incremental", "--output-dir", tmp_path / "vectors")
+    assert "removed" not in command("changes", *later, "--vectors-dir", tmp_path / "vectors")
+    command("index", *dataset, "--index-dir", tmp_path / "index")
+    assert "|   1|  2|" in command("search", "--index-dir", tmp_path / "index", "--query", "Gelo", "--top-k", 1)
     command("fit", *dataset, "--model-dir", tmp_path / "model", "--clusters", 2)
     assert "pc2" in command("place", *later, "--model-dir", tmp_path / "model", "--output", tmp_path / "placed")
 

@@ -6,6 +6,7 @@ from itertools import groupby, pairwise
 import duckdb
 import pytest
 
+from itemlens.catalogue import PublishedCatalogue
 from itemlens.errors import InvalidInputError, MissingInputError
 from itemlens.plans import publishing, recommendation_sql
 from itemlens.sources import item_store
@@ -47,6 +48,23 @@ def test_one_name_is_read_from_one_file_of_each_table(store):
     assert not store.index_entries(["😀😀"]).inputFiles() and store.named("😀😀").isEmpty()
 
 
+def test_of_a_very_common_name_only_the_first_item_is_read(store, tight):
+    found = store.first_named(frame(tight, zip(["Comum", "Comum", "comum", None]), "phrase string"))
+    assert rows_of(found) == [matches("Comum")[0][1:]]
+    assert set(re.findall(r"SelectedBucketsCount: (\d+) out of 16", plan_of(found))) == {"1"}
+
+
+def test_a_published_catalogue_recommends_for_the_first_item_of_a_name(spark, tmp_path):
+    items = frame(spark, enumerate(["Arco", "Besta", "Arco", "Elmo"]), "item_id bigint, Nome string")
+    points = [(0, [1.0, 0.0]), (1, [0.6, 0.8]), (2, [0.0, 1.0]), (9, [1.0, 0.0])]
+    vectors = frame(spark, points, "item_id bigint, vector array<double>")
+    catalogue = PublishedCatalogue(ItemStore.publish(items, vectors, Outputs(spark, tmp_path)))
+    assert_same_rows(catalogue.similar_to("Arco").select("rank", "item_id", "similarity"), [(1, 1, 0.6), (2, 2, 0.0)])
+    for name, reason in ("Elmo", "has no vector"), ("Capa", "is not in the catalogue"):
+        with pytest.raises(InvalidInputError, match=reason):
+            catalogue.substitutes_for(name)
+
+
 def test_bloom_filters_rule_out_an_absent_name_inside_a_files_range(store):
     probe = f"FROM parquet_bloom_probe('{store.folder.path}/names/*/*.parquet', 'nome', 'Item 200 and a half')"
     assert any(excludes for *_, excludes in duckdb.sql(probe).fetchall())
