@@ -119,9 +119,13 @@ def _anchored_ranges(texts: DataFrame, window: int, stretch: int) -> DataFrame:
 
 def _shared_ranges(anchored: DataFrame) -> Staged:
     """For each text: ``starts, stops`` of its windows whose anchor recurs, one ``copy``, and 1 or 2 ``copies``."""
-    named = anchored.where("anchor IS NOT NULL").selectExpr("*", "count(1) OVER (PARTITION BY anchor) AS batches")
-    shared = named.where("batches > 1 AND NOT recurs").drop("batches").union(anchored.where("recurs"))
-    return stage(_joined(shared, "min(copy) AS copy", "if(min(copy) = max(copy), 1L, 2L) AS copies"))
+    ranges = anchored.drop("copy")
+    named = ranges.where("anchor IS NOT NULL").selectExpr("*", "count(1) OVER (PARTITION BY anchor) AS batches")
+    shared = named.where("batches > 1 AND NOT recurs").drop("batches").union(ranges.where("recurs"))
+    # Only a row's first passage says which copy it is, so all anchors are counted without that.
+    marked = shared.unionByName(anchored.where("start = 0").select(*_TEXT_KEY, "copy"), allowMissingColumns=True)
+    by_text = _joined(marked, "min(copy) AS copy", "if(min(copy) = max(copy), 1L, 2L) AS copies")
+    return stage(by_text.where("size(starts) > 0"))
 
 
 def _joined(ranges: DataFrame, *aggregates: str) -> DataFrame:
