@@ -3,7 +3,7 @@
 The leaves are ``id, text_digest``. A bucket holds a hundred consecutive ids, and every higher node
 1,024 nodes of the level below. A node's digest is the sum of its children's, so it does not depend on
 the order or the partitioning of the rows, and the root alone takes one scan and no shuffle. The sums
-guard against accidents, not against someone who crafts a collision.
+guard against accidents, not against someone who crafts a collision. Rows without an id share a null node on each level.
 """
 
 from __future__ import annotations
@@ -38,6 +38,13 @@ def root_of(rows: DataFrame) -> str:
     return rows.selectExpr(*_summands("*")).selectExpr(_root("true")).first()[0]
 
 
+def has_distinct_ids(rows: DataFrame) -> bool:
+    """Whether every row has an ``id`` of its own. Consecutive ids are shuffled as one bit each."""
+    present = "bit_count(bit_or(shiftleft(1L, int(id & 63))))"
+    words = rows.groupBy(F.expr("shiftright(id, 6)")).agg(F.expr(f"{present} <=> count(1) AS is_distinct"))
+    return words.where("NOT is_distinct").isEmpty()
+
+
 def root_and_items(nodes: DataFrame) -> tuple[str, int]:
     """The root of a tree and its number of leaves, from the few nodes of the highest level."""
     return tuple(nodes.where(f"level = {_LEVELS - 1}").selectExpr(_root("true"), "coalesce(sum(items), 0)").first())
@@ -65,43 +72,49 @@ class ContentTree:
         Only the differences are summed, so no other leaf is hashed again. An emptied node has no ``items``.
         """
         replaced = self.leaves.join(revisions.select("id").for_join(), "id", "left_semi")
-        lost = _in_buckets(replaced).selectExpr("node", *(f"-{part} AS {part}" for part in _PARTS))
+        lost = _negated(_in_buckets(replaced))
         differences = stage(_nodes_over(lost.union(_in_buckets(revisions.frame.where("text_digest IS NOT NULL")))))
         touched = self.nodes.join(differences.select(*NODE_KEY).for_join(), list(NODE_KEY), "left_semi")
         return _summed(touched.unionByName(differences.frame), *NODE_KEY)
 
     def differing_buckets(self, other: ContentTree) -> Staged:
         """The ``node`` of each bucket whose content differs. Only the children of differing nodes are compared."""
-        differing = None
+        differing, extent = None, {"first": "min(node)", "last": "max(node)", "unnamed": "count_if(node IS NULL)"}
         for level in range(min(self.top, other.top), -1, -1):
             sides = (tree.nodes.where(f"level = {level}") for tree in (self, other))
             own, others = (_under(side, differing, "node", 1 << _BRANCH_BITS) for side in sides)
             digests = own.union(others).groupBy("node", *_PARTS).count()
-            differing = stage(digests.where("count = 1").select("node").distinct(), first="min(node)", last="max(node)")
+            differing = stage(digests.where("count = 1").select("node").distinct(), **extent)
         return differing
 
     def changes(self, later: ContentTree) -> DataFrame:
-        """``id, bucket, change`` for the ids that ``later`` has ``added``, ``removed`` or ``changed``."""
+        """``id, bucket, change`` for the ids that ``later`` has ``added``, ``removed`` or ``changed``.
+
+        Rows that share an id, or have none, are compared as one bag of texts and listed once.
+        """
         if self.root == later.root:
             old = new = self.leaves.limit(0)
         else:
             buckets = self.differing_buckets(later)
             old, new = (_under(tree.leaves, buckets, "id", BUCKET_IDS) for tree in (self, later))
-        both = old.toDF("id", "old").join(new.toDF("id", "new"), "id", "full")
-        change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-        return both.where("NOT old <=> new").selectExpr("id", f"{BUCKET} AS bucket", f"{change} AS change")
+        lost, gained = (side.selectExpr("id", *_summands("id, text_digest")) for side in (old, new))
+        differs = " OR ".join(f"sum({part}) != 0" for part in _PARTS)
+        kind = "CASE WHEN min(items) > 0 THEN 'added' WHEN max(items) < 0 THEN 'removed' ELSE 'changed' END"
+        net = gained.union(_negated(lost)).groupBy("id").agg(F.expr(f"if({differs}, {kind}, NULL) AS change"))
+        return net.where("change IS NOT NULL").selectExpr("id", f"{BUCKET} AS bucket", "change")
 
 
 def _under(children: DataFrame, parents: Staged | None, number: str, per_parent: int) -> DataFrame:
     """Drop children that lie under none of the ``parents``. The range among them also lets a scan skip files."""
     if parents is None:
         return children
-    if not parents.rows:
-        return children.limit(0)
+    unnamed = children.where(f"{number} IS NULL") if parents.totals["unnamed"] else children.limit(0)
+    if parents.totals["first"] is None:
+        return unnamed
     first, last = parents.totals["first"] * per_parent, (parents.totals["last"] + 1) * per_parent - 1
     in_range = children.where(F.col(number).between(max(first, -(2**63)), min(last, 2**63 - 1)))
     placed = in_range.selectExpr("*", f"{number} DIV {per_parent} - int({number} % {per_parent} < 0) AS parent")
-    return narrowed(placed, parents.select("node AS parent"), ["parent"]).select(children.columns)
+    return narrowed(placed, parents.select("node AS parent"), ["parent"]).select(children.columns).union(unnamed)
 
 
 def _in_buckets(leaves: DataFrame) -> DataFrame:
@@ -117,6 +130,10 @@ def _summed(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.sum(part).alias(part) for part in _PARTS))
 
 
+def _negated(summands: DataFrame) -> DataFrame:
+    return summands.withColumns({part: -F.col(part) for part in _PARTS})
+
+
 def _summands(columns: str) -> list[str]:
     halves = {"low": f"xxhash64({columns})", "high": f"xxhash64(1, {columns})"}
     return ["1L AS items", *(f"CAST({half} AS decimal(28,0)) AS {name}" for name, half in halves.items())]

@@ -1,13 +1,14 @@
 """Stored vectors are reused only for the ids, texts, encoder and pruning bounds that they came from."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from itemlens.catalogue import Catalogue
 from itemlens.errors import MissingInputError
-from itemlens.operators.content_tree import ContentTree, leaves_of, root_of
+from itemlens.operators.content_tree import ContentTree, has_distinct_ids, leaves_of, root_of
 from itemlens.operators.encoders import WordVectorEncoder
 from itemlens.operators.term_vectors import Pruning
 from itemlens.plans import vector_run
@@ -67,6 +68,30 @@ def test_changes_against_an_empty_or_an_equal_corpus(spark):
     assert "LocalTableScan <empty>" in plan_of(tree(spark, STORED).changes(tree(spark, STORED)))
 
 
+def test_rows_that_share_an_id_or_have_none_are_compared_as_bags(either):
+    same = [(1, f"text {n}") for n in range(300)] + [(2, "sol"), (3, "sol"), (None, "sol")]
+    old, new, unnamed_only = (
+        ContentTree.build(leaves_of(frame(either, same + own, TEXTS)))
+        for own in ([(None, "lua"), (3, "lua")], [(None, "mar"), (2, "sol"), (4, "a"), (4, "a")], [(3, "lua")])
+    )
+    assert rows_of(old.changes(new)) == [(None, None, "changed"), (2, 0, "changed"), (3, 0, "changed"), (4, 0, "added")]
+    assert rows_of(old.changes(unnamed_only)) == [(None, None, "changed")]
+
+
+def test_ids_are_distinct_unless_one_is_null_or_repeated(spark):
+    ids = [*range(-70, 70), -(2**63), 2**63 - 1]
+    tables = (frame(spark, zip(own), "id bigint") for own in ([], ids, [*ids, -1], [*ids, None]))
+    assert list(map(has_distinct_ids, tables)) == [True, True, False, False]
+
+
+def test_an_incremental_run_leaves_no_old_vector_under_a_null_or_repeated_id(spark, tmp_path):
+    run = VectorRun("text", "id", ["dense"], encoder(spark), incremental=True)
+    for rows in ([(1, "sol")], [(None, "sol"), (1, "sol"), (1, "mar")], [(1, "mar"), (2, "sol")]):
+        store = vectorize(frame(spark, rows, TEXTS), "texts", Outputs(spark, tmp_path), run)
+        expected = [(item, float(text == "sol")) for item, text in rows]
+        assert Counter(rows_of(store.load().dense.selectExpr("id", "vector[0]"))) == Counter(expected)
+
+
 def test_matching_vectors_are_read_and_none_is_computed(spark, stored, monkeypatch):
     store, run = stored
     monkeypatch.setattr(vector_run, "compute_vectors", pytest.fail)
