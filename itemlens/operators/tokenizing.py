@@ -7,12 +7,13 @@ Each space-separated piece is split by the first rule that applies, and its part
 2. A final ``%``, ``+`` or unit that directly follows a digit is cut off.
 3. The first ``+`` between two digits is cut out.
 
-A rule is one pass over the whole text that marks its cuts. The parts that a rule leaves never need an
-earlier rule again, unless a unit holds a digit, so the work is linear however long a piece is.
+A rule is one pass over the whole text that marks its cuts; that for endings reads the text backwards. Only a unit
+that holds a digit makes parts that need an earlier rule again. The number of passes follows from the units alone, so
+the work is linear however long a text or a piece is.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -62,22 +63,24 @@ class RuleTokenizer:
         return tokens.selectExpr("* EXCEPT (_place, _token)", "_place + 1 AS token_no", "_token.*")
 
     def _marked(self, text: str) -> str:
-        regular = f"(?!{_any_of(self.exceptions)}{_END})" if self.exceptions else ""
-        number = f"({_INSIDE}*?[0-9])"
-        prefix = literal(rf"(?:\G|{_START}){regular}(%|\+(?![0-9]))(?={_INSIDE})")
-        suffix = literal(f"{_START}{regular}{number}({_any_of(['%', '+', *UNITS, *self.extra_units])}){_END}")
-        infix = literal(rf"(?:\G|{_START}){regular}{number}\+(?=[0-9])")
-        with_digits = [unit for unit in self.extra_units if re.search("[0-9]", unit)]
-
-        def without_suffixes(marked: str) -> str:
-            if not with_digits:
-                return f"regexp_replace({marked}, {suffix}, '$1|$2')"
-            turns = f"sequence(0, regexp_count({text}, {literal(f'[0-9](?={_any_of(with_digits)})')}))"
-            return f"aggregate({turns}, {marked}, (so_far, _) -> regexp_replace(so_far, {suffix}, '$1|$2'))"
-
-        marked = without_suffixes(f"regexp_replace({text}, {prefix}, '$1|')")
+        prefix = literal(rf"{_part_start(self.exceptions)}(%|\+(?![0-9]))(?={_INSIDE})")
+        infix = literal(rf"{_part_start(self.exceptions)}({_INSIDE}*?[0-9])\+(?=[0-9])")
+        marked = self._without_endings(f"regexp_replace({text}, {prefix}, '$1|')")
         marked = f"regexp_replace({marked}, {infix}, '$1|+|')"
-        return self._with_fixed_splits(without_suffixes(marked) if with_digits else marked)
+        return self._with_fixed_splits(self._without_endings(marked) if self._most_digits else marked)
+
+    @property
+    def _most_digits(self) -> int:
+        return max((len(re.findall("[0-9]", unit)) for unit in self.extra_units), default=0)
+
+    def _without_endings(self, marked: str) -> str:
+        """Cut off one ending after another, each as long as possible. A further pass splits the endings themselves."""
+        endings = sorted(("%", "+", *UNITS, *self.extra_units), key=len, reverse=True)
+        ending = literal(f"{_part_start(_backwards(self.exceptions))}({_any_of(_backwards(endings))})(?=[0-9])")
+        backwards = f"reverse({marked})"
+        for _ in range(self._most_digits + 1):
+            backwards = f"regexp_replace({backwards}, {ending}, '$1|')"
+        return f"reverse({backwards})"
 
     def _with_fixed_splits(self, marked: str) -> str:
         if not self.exceptions:
@@ -87,6 +90,15 @@ class RuleTokenizer:
         return f"array_join(transform({parts}, part -> coalesce(try_element_at(map({splits}), part), part)), '')"
 
 
+def _part_start(exceptions: Collection[str]) -> str:
+    """Pattern for the start of a piece, or of what the last cut has left of one, unless that is an exception."""
+    return rf"(?:\G|{_START})" + (f"(?!{_any_of(exceptions)}{_END})" if exceptions else "")
+
+
+def _backwards(texts: Iterable[str]) -> list[str]:
+    return [text[::-1] for text in texts]
+
+
 def _any_of(texts: Iterable[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, texts))})"
 
