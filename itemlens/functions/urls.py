@@ -8,6 +8,7 @@ _DOT_SEGMENT = literal(r"(?<![^/])\.\.?(?![^/])")
 _LEADING_DOTS = literal(r"\A(?:\.\.?(?:/|\z))++")
 _FINAL_DOTS = literal(r"(/\.\.?)\z")
 _SEGMENT = literal(r"/[^/]*+|[^/]++")
+_SOME_SEGMENTS = literal(r"(?:/[^/]*+|[^/]++){1,512}+")
 _FOLDER = literal(r"(?s)\A.*/")
 
 
@@ -38,6 +39,7 @@ def _without_dot_segments(path: str) -> str:
     """A path without ``.`` and ``..``.
 
     This is the RFC's stack of segments, folded from the end: there each ``..`` is just a pop that is still owed.
+    Spark copies a fold's state at every step, so a long path is folded in stretches that each start with no text.
     """
     trimmed = f"regexp_replace(regexp_replace({path}, {_LEADING_DOTS}, ''), {_FINAL_DOTS}, '$1/')"
     step = """CASE
@@ -45,6 +47,9 @@ def _without_dot_segments(path: str) -> str:
         WHEN segment = '/..' THEN struct(stack.pops + 1 AS pops, stack.kept AS kept)
         WHEN stack.pops > 0 THEN struct(stack.pops - 1 AS pops, stack.kept AS kept)
         ELSE struct(0 AS pops, concat(segment, stack.kept) AS kept) END"""
-    segments = f"reverse(regexp_extract_all({trimmed}, {_SEGMENT}, 0))"
-    folded = f"aggregate({segments}, struct(0 AS pops, '' AS kept), (stack, segment) -> {step}).kept"
-    return f"if({path} RLIKE {_DOT_SEGMENT}, {folded}, {path})"
+    segments = f"reverse(regexp_extract_all(stretch, {_SEGMENT}, 0))"
+    joined = "stack -> struct(stack.pops AS pops, concat(stack.kept, later.kept) AS kept)"
+    folded = f"aggregate({segments}, struct(later.pops AS pops, '' AS kept), (stack, segment) -> {step}, {joined})"
+    stretches = f"reverse(regexp_extract_all({trimmed}, {_SOME_SEGMENTS}, 0))"
+    whole = f"aggregate({stretches}, struct(0 AS pops, '' AS kept), (later, stretch) -> {folded}).kept"
+    return f"if({path} RLIKE {_DOT_SEGMENT}, {whole}, {path})"

@@ -25,6 +25,9 @@ from itemlens.staging import Staged, checkpoint, concurrently, stage
 # No word or token is empty, so the empty one stands for "none".
 _NOTHING = "''"
 
+# Spark copies a fold's state at every step, so paths grow by legs of this many lemmas.
+_LEG = 256
+
 
 @dataclass(frozen=True)
 class WordSequences:
@@ -110,12 +113,20 @@ def _best_paths(steps: str) -> str:
     """SQL for ``(score, lemmas)`` of the best path through each stretch of a text's steps.
 
     All paths meet at a token with one candidate. A new stretch starts after it, which keeps the paths short.
+    Within a leg, a path holds only its new lemmas and, as ``origin``, the number of the earlier path that it extends.
     """
     step = f"{steps}[i]"
     starts = f"filter(transform({steps}, (_, i) -> i), i -> size({step}.scores) = size({step}.lemmas))"
     arrivals = f"transform(paths, (path, a) -> struct(path.score + {step}.scores[b * size(paths) + a] AS score, a))"
-    extended = "struct(best.score AS score, concat_ws(' ', paths[best.a].lemmas, lemma) AS lemmas)"
+    lemmas = "concat_ws(' ', paths[best.a].lemmas, lemma) AS lemmas"
+    extended = f"struct(best.score AS score, paths[best.a].origin AS origin, {lemmas})"
     advance = f"transform({step}.lemmas, (lemma, b) -> {let('best', f'array_max({arrivals})', extended)})"
-    stretch = f"sequence(start, coalesce(get(starts, n + 1), size({steps})) - 1)"
-    ends = f"aggregate({stretch}, array(struct(0D AS score, string(NULL) AS lemmas)), (paths, i) -> {advance})"
+
+    end = f"coalesce(get(starts, n + 1), size({steps})) - 1"
+    fresh = "transform(earlier, (path, a) -> struct(path.score AS score, a AS origin, string(NULL) AS lemmas))"
+    joined = "struct(path.score AS score, concat_ws(' ', earlier[path.origin].lemmas, path.lemmas) AS lemmas)"
+    places = f"sequence(leg, least(leg + {_LEG - 1}, {end}))"
+    longer = f"aggregate({places}, {fresh}, (paths, i) -> {advance}, paths -> transform(paths, path -> {joined}))"
+    empty = "array(struct(0D AS score, string(NULL) AS lemmas))"
+    ends = f"aggregate(sequence(start, {end}, {_LEG}), {empty}, (earlier, leg) -> {longer})"
     return let("starts", starts, f"transform(starts, (start, n) -> array_max({ends}))")

@@ -42,6 +42,12 @@ def test_the_examples_of_the_standard(spark):
     assert resolved(spark, (("http://a/b/c/d;p?q", href) for href in examples)) == list(examples.values())
 
 
+def test_very_long_paths_keep_their_segments_in_order(spark):
+    hrefs = ["".join(f"{n}/x/../" for n in range(200_000)), "".join(f"{n}/" for n in range(5_000)) + "../" * 1_700]
+    pairs = [("https://h/a/b", href) for href in hrefs]
+    assert resolved(spark, pairs) == [urljoin(*pair) for pair in pairs]
+
+
 def test_all_short_references_resolve_as_the_standard_library_resolves_them(spark):
     bases = ["https://Host.example", "https://h/", "http://u@h:80/a/b?q=/x#f", "https://h/a/b/", "https://h?q"]
     paths = ["/".join(parts) for size in (1, 2, 3) for parts in product([".", "..", "Ç%20", "...", "1:b"], repeat=size)]
