@@ -33,6 +33,7 @@ _HREF, _BASE_HREF = ("(?i)" + _up_to_value(tag, "href") + _VALUE for tag in ("a"
 _ANCHOR = rf"{_HREF}{_TAG_REST}({_until('/?a')})"
 _ANY_TAG = rf"</?[A-Za-z]{_TAG_REST}"
 _INLINE_TAG = rf"(?i)</?+(?!(?:t[dhr]|br){_NAME_END})[a-z]{_TAG_REST}"
+_NOTHING_SHOWN = rf"(?i)\A(?:\s++|</?+(?!br{_NAME_END})[a-z]{_TAG_REST})*+\z"
 _LINE_BREAK = rf"(?i) ?</?br{_NAME_END}{_TAG_REST} ?"
 _UNEVEN_SPACE = rf"{SPACE}(?:{SPACE}++|(?<! ))"
 _ROW = rf"(?i)<tr{_NAME_END}{_TAG_REST}({_until('/?tr')})"
@@ -117,6 +118,11 @@ def blanked(markup: str, tags: str) -> str:
     return f"regexp_replace({markup}, {literal(f'(?i)</?(?:{tags}){_NAME_END}{_TAG_REST}')}, ' ')"
 
 
+def shows_anything(markup: str) -> str:
+    """Whether markup holds a line break or anything other than tags and white space."""
+    return f"NOT {markup} RLIKE {literal(_NOTHING_SHOWN)}"
+
+
 def has_data_cell(row: str) -> str:
     """Whether a row holds a ``td``."""
     return f"{row} RLIKE {literal(_DATA_CELL)}"

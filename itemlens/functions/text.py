@@ -75,5 +75,6 @@ def counted(values: str) -> str:
 def unique_names(names: str) -> str:
     """Column names in which a repeated name gets the first free suffix ``.1``, ``.2``, and so on."""
     first_free = "array_except(transform(taken, (_, n) -> concat(name, '.', n + 1)), taken)[0]"
-    return f"""aggregate({names}, cast(array() AS array<string>), (taken, name) ->
+    renamed = f"""aggregate(names, cast(array() AS array<string>), (taken, name) ->
         concat(taken, array(if(array_contains(taken, name), {first_free}, name))))"""
+    return let("names", names, f"if(size(array_distinct(names)) = size(names), names, {renamed})")

@@ -6,7 +6,7 @@ from itemlens.operators import page_tables
 from itemlens.plans.crawl import extract_nested_rows
 from itemlens.sources.tables import Outputs
 from tests.brute_force import NestedPage
-from tests.support import frame, item_page, plan_of, rows_of
+from tests.support import assert_same_rows, frame, item_page, plan_of, rows_of
 
 INNER = "<table><tr><th>h</th></tr><tr><td>x</td><td>y</td></tr></table>"
 
@@ -59,6 +59,22 @@ def test_any_depth_and_omitted_end_tags(spark):
     assert rows_of(page_tables.nested_rows(pages(spark, deep, loose))) == [*expected, (1, 4, "ok", None, ["c"])]
 
 
+def test_tables_many_thousand_deep(spark):
+    def nested(level: str, depth: int) -> str:
+        return '<table id="tabelaDPL">' + f"{level}<table>" * depth + "core" + "</table></td></tr>" * depth + "</table>"
+
+    found = page_tables.nested_rows(pages(spark, nested("<tbody>\n<tr><td><b>", 20_000), nested("<tr><td>a", 1_000)))
+    expected = [(0, n + 1, "ok", n or None, ["core"]) for n in range(20_000)]
+    expected += [(1, n + 1, "ok", n or None, ["a " * (1_000 - n) + "core"]) for n in range(1_000)]
+    assert_same_rows(found, expected)
+
+
+def test_a_row_of_many_thousand_cells(spark):
+    tables = page_tables.item_tables(pages(spark, item_page(["Nome"], [["x"] * 100_000])))
+    status, names = tables.select("status", "column_names").first()
+    assert (status, names[0], names[-1]) == ("ragged", "Nome", "coluna_100000")
+
+
 def test_a_page_of_many_thousand_inner_tables(spark):
     found = page_tables.nested_rows(pages(spark, item_page([], [[str(n), INNER] for n in range(20_000)])))
     assert found.selectExpr("count(1)", "count_if(parent_row_no = row_no - 1)").first() == (40_000, 20_000)
