@@ -155,8 +155,11 @@ def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
-    model = TermVectors.fit(_texts(spark, args), Pruning(args.min_documents, args.max_share))
-    TermIndex.build(model.require_terms(), Outputs(spark, args.index_dir))
+    texts, folder = _texts(spark, args), Outputs(spark, args.index_dir)
+    if args.incremental and TermIndex.exists(folder):
+        TermIndex(folder).revised(texts)
+    else:
+        TermIndex.build(TermVectors.fit(texts, Pruning(args.min_documents, args.max_share)).require_terms(), folder)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -315,6 +318,7 @@ def _parser() -> argparse.ArgumentParser:
         stage.add_argument("--store", required=True, help="the folder of the store")
 
     index = command("index", _index, "store an inverted index for free-text search", "dataset", "text", "pruning")
+    index.add_argument("--incremental", action="store_true", help="keep the vocabulary and write only changed texts")
     search = command("search", _search, "show the indexed texts that match a query best, by TF-IDF")
     search.add_argument("--query", required=True)
     search.add_argument("--top-k", type=int, default=TOP_K)

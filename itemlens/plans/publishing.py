@@ -1,5 +1,6 @@
 """Stores that outlive a run: items with their vectors, an index of their terms, and the history of all items."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from itemlens.operators.links import DEFAULT_SITE, Site
 from itemlens.operators.max_score import search_index
 from itemlens.operators.page_history import VERSION_SCHEMA, versions_of_items
 from itemlens.operators.requests import NAMES_AN_ITEM, described_hits, distinct_requests, item_details
+from itemlens.operators.term_vectors import as_texts
 from itemlens.operators.text_preparation import Lexicon
+from itemlens.plans.refresh import merge_item_updates
 from itemlens.plans.reporting import set_aside
 from itemlens.plans.vectors import catalogue_terms
 from itemlens.settings import STORED_WIDTH
@@ -45,16 +48,35 @@ def recommend_from_store(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def search_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store an inverted index of the catalogue, and answer free-text requests exactly from the lists that matter."""
-    inputs = Inputs(spark, data_dir)
+    inputs, folder = Inputs(spark, data_dir), Outputs(spark, output_dir).folder("term_index")
+    items = inputs.table("prepared_items")
+    return _answers_from_index(inputs, items, lambda: TermIndex.build(catalogue_terms(inputs), folder))
+
+
+def refresh_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring a stored term index in line with the updated catalogue, and answer the free-text requests from it.
+
+    A folder without an index first gets that of the prepared items. Its vocabulary stays, and only the items that
+    were added, removed or reworded are written.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    folder = outputs.folder("term_index")
+    current, index = concurrently(
+        spark,
+        lambda: merge_item_updates(spark, data_dir, outputs.path),
+        lambda: TermIndex(folder) if TermIndex.exists(folder) else TermIndex.build(catalogue_terms(inputs), folder),
+    )
+    return _answers_from_index(inputs, current, lambda: index.revised(as_texts(current, "item_id", "lemmas")))
+
+
+def _answers_from_index(inputs: Inputs, items: DataFrame, make_index: Callable[[], TermIndex]) -> DataFrame:
     requests = distinct_requests(inputs.table("user_requests"), "kind = 'query'")
     phrases = text_search.distinct_phrases(requests.frame)
     index, queries = concurrently(
-        spark,
-        lambda: TermIndex.build(catalogue_terms(inputs), Outputs(spark, output_dir).folder("term_index")),
-        lambda: stage(text_search.lemmatized(phrases, Lexicon(inputs.table("lexicon")))),
+        inputs.spark, make_index, lambda: stage(text_search.lemmatized(phrases, Lexicon(inputs.table("lexicon"))))
     )
     hits = search_index(index, queries.frame).join(queries.select("id", "phrase").for_join(), "id").drop("id")
-    answers = text_search.answer_queries(requests, described_hits(hits, item_details(inputs.table("prepared_items"))))
+    answers = text_search.answer_queries(requests, described_hits(hits, item_details(items)))
     return answers.select("request_id", "rank", "item_id", "nome", "similarity", "url_origem")
 
 

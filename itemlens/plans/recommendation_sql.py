@@ -2,6 +2,7 @@
 
 from itemlens.plans.shared_sql import (
     CATALOGUE_TERMS,
+    CURRENT_ITEMS,
     DENSE_RANKS,
     POINTS,
     dense_scores,
@@ -61,12 +62,19 @@ _QUERY_LEMMAS = f"""SELECT request_id, string_agg(coalesce(nullif(lower(lemma),
         FROM requests WHERE kind = 'query')
     LEFT JOIN lexicon ON word = token WHERE NOT {is_stopword("token")} GROUP BY request_id"""
 
-_QUERY_SCORES = "SELECT q.id, i.id, sum(q.weight * i.weight) FROM asked q JOIN tfidf i USING (term) GROUP BY ALL"
 
-TFIDF_QUERY_ANSWERS = f"""WITH {_REQUESTS}, {CATALOGUE_TERMS}, {weighed("asked", _QUERY_LEMMAS)},
-{ranked("ranks", _QUERY_SCORES, ties="DESC")}
+def _query_answers(items: str, weights: str) -> str:
+    scores = f"SELECT q.id, i.id, sum(q.weight * i.weight) FROM asked q JOIN {weights} i USING (term) GROUP BY ALL"
+    return f"""{weighed("asked", _QUERY_LEMMAS)}, {ranked("ranks", scores, ties="DESC")}
 SELECT request_id, rank, item_id, nome, similarity, url_origem
-FROM requests JOIN ranks ON id = request_id JOIN items ON item_id = other_id WHERE rank <= k"""
+FROM requests JOIN ranks ON id = request_id JOIN {items} ON item_id = other_id WHERE rank <= k"""
+
+
+TFIDF_QUERY_ANSWERS = f"WITH {_REQUESTS}, {CATALOGUE_TERMS}, {_query_answers('items', 'tfidf')}"
+
+CURRENT_TFIDF_QUERY_ANSWERS = f"""WITH {_REQUESTS}, {CATALOGUE_TERMS}, {CURRENT_ITEMS},
+{weighed("current_weights", "SELECT item_id, lemmas FROM current_items")},
+{_query_answers("current_items", "current_weights")}"""
 
 REQUEST_STATUSES = f"""WITH {_REQUESTS}, {POINTS}
 SELECT request_id, CASE

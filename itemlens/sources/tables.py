@@ -151,7 +151,7 @@ class KeyedTable(Table):
         return changed if base is None else changed.unionByName(base.join(changes, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, batch: int | None = None) -> KeyedTable:
-        """Replace the rows of every key in ``rows`` and drop the keys in ``delete``, in one step."""
+        """Replace the rows of every key in ``rows`` and drop any other keys in ``delete``, in one step."""
         if delete is not None:
             rows = rows.unionByName(delete.selectExpr(*self.key, "true AS _deleted"), allowMissingColumns=True)
         return self.append(rows, batch)

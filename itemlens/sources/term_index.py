@@ -2,56 +2,97 @@
 
 The postings are sorted by term and id and cut into ranges. A scan for a few terms therefore skips all other row
 groups, and the list of a term that is in most texts still spreads over many files. The manifest is written last
-and names the version of both tables, so a stopped run leaves the index as it was.
+and names the version of every table, so a stopped run leaves the index as it was.
+
+An index follows a changing corpus without a log of updates. It keeps a digest of each text's terms, finds the texts
+that differ through a Merkle tree, and writes only their postings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlens.operators.joins import narrowed
+from itemlens.errors import InvalidInputError
+from itemlens.operators.content_tree import ContentTree, has_distinct_ids, leaves_of
+from itemlens.operators.joins import narrowed, sieved
 from itemlens.operators.ordering import in_order
-from itemlens.operators.term_vectors import TermVectors
+from itemlens.operators.term_vectors import TermVectors, count_terms
 from itemlens.sources.formats import JSON
-from itemlens.sources.tables import Outputs
-from itemlens.staging import Staged, concurrently, stage
+from itemlens.sources.tables import KeyedTable, Outputs, Table
+from itemlens.staging import Staged, checkpoint, concurrently, stage
 
-_SCHEMAS = {
-    "postings": "term string, id bigint, weight double",
-    "terms": "term string, df bigint, idf double, peak double",
+# The columns and the key of each table.
+_TABLES = {
+    "postings": ("term string, id bigint, weight double", "id"),
+    "terms": ("term string, df bigint, idf double, peak double", "term"),
+    "digests": ("id bigint, text_digest string", "id"),
 }
-_MANIFEST = "postings bigint, terms bigint"
 
 # Up to this many terms are spelt out in a filter, which lets a scan skip row groups. More are joined.
 _MOST_SPELT_OUT = 1_000
 
 
 class TermIndex:
-    """The last index that was built in a folder; a clear error if there is none.
+    """The last index that was built or revised in a folder; a clear error if there is none.
 
-    ``postings`` has each text's unit-length ``weight`` for each ``term``, and ``terms`` the greatest as ``peak``.
+    ``postings`` has each text's unit-length ``weight`` for each ``term``. In ``terms``, no list is longer than its
+    ``df`` or has a weight above its ``peak``. A build makes both exact, and a revision only raises them.
     """
 
     def __init__(self, folder: Outputs):
-        versions = folder.table("manifest", _MANIFEST, JSON).read().first()
-        self.postings, self.terms = (folder.table(name, own).read(versions[name]) for name, own in _SCHEMAS.items())
+        self.folder = folder
+        self._versions = _manifest(folder).read().first().asDict()
+        stored = (_table(folder, name).read(self._versions[name]) for name in _TABLES)
+        self.postings, self.terms, self._digests = stored
+
+    @staticmethod
+    def exists(folder: Outputs) -> bool:
+        """Whether an index was ever completed in a folder."""
+        return _manifest(folder).exists()
 
     @classmethod
     def build(cls, model: TermVectors, folder: Outputs) -> TermIndex:
         """Index every kept term of every text, superseding any earlier index in the folder."""
-        weights = stage(model.weights().select("term", "id", "weight"))
+        weights, _ = concurrently(folder.spark, lambda: _postings(model), lambda: _require_ids(model.corpus))
+        terms = _with_lists(model.vocabulary.frame.selectExpr("term", "0L AS df", "idf", "0D AS peak"), weights)
+        return _publish(
+            folder,
+            lambda: _table(folder, "postings").replace(in_order(weights, ["term", "id"])),
+            lambda: _table(folder, "terms").replace(in_order(stage(terms), ["term"])),
+            lambda: _table(folder, "digests").replace(_digests(model.corpus)),
+        )
 
-        def write_terms() -> None:
-            peaks = weights.frame.groupBy("term").agg(F.expr("max(weight) AS peak"))
-            described = peaks.join(model.vocabulary.for_join(), "term").select("term", "df", "idf", "peak")
-            folder.table("terms").replace(in_order(stage(described), ["term"]))
+    def revised(self, texts: DataFrame) -> TermIndex:
+        """The index of exactly these ``id, text``, weighed with this one's vocabulary, stored in its place.
 
-        sorted_postings = in_order(weights, ["term", "id"])
-        concurrently(folder.spark, write_terms, lambda: folder.table("postings").replace(sorted_postings))
-        versions = (f"{folder.table(name).versions()[-1].number}L AS {name}" for name in _SCHEMAS)
-        folder.table("manifest", file_format=JSON).replace(folder.spark.range(1, numPartitions=1).selectExpr(*versions))
-        return cls(folder)
+        Only the texts whose terms differ are written, and the others keep their scores. Terms that are new to the
+        vocabulary are not found until the next ``build``.
+        """
+        if _newest_versions(self.folder) != self._versions:
+            # A stopped run has left writes that further upserts would bring to light, so all tables are replaced.
+            corpus = stage(count_terms(texts))
+            return self.build(TermVectors(corpus.frame, stage(self.terms), corpus.rows), self.folder)
+        stored, offered, _ = concurrently(
+            self.folder.spark,
+            lambda: ContentTree.build(self._digests),
+            lambda: ContentTree.build(checkpoint(_digests(count_terms(texts)))),
+            lambda: _require_ids(texts),
+        )
+        if stored.root == offered.root:
+            return self
+        changed = stage(stored.changes(offered).select("id"))
+        corpus = stage(count_terms(sieved(texts, changed, ["id"]).join(changed.for_join(), "id")))
+        known = stage(self.restricted(stage(corpus.frame.selectExpr("explode(terms.term) AS term").distinct()))[1])
+        weights = _postings(TermVectors(corpus.frame, known, corpus.rows))
+        return _publish(
+            self.folder,
+            lambda: _table(self.folder, "postings").upsert(in_order(weights, ["term", "id"]), changed.frame),
+            lambda: _table(self.folder, "terms").upsert(_with_lists(known.frame, weights)),
+            lambda: _table(self.folder, "digests").upsert(_digests(corpus.frame), changed.frame),
+        )
 
     def restricted(self, terms: Staged) -> tuple[DataFrame, DataFrame]:
         """``postings`` and ``terms``, without the rows of other than these distinct terms where that is cheap."""
@@ -59,3 +100,42 @@ class TermIndex:
             return narrowed(self.postings, terms, ["term"]), narrowed(self.terms, terms, ["term"])
         is_asked = F.col("term").isin([row.term for row in terms.frame.collect()])
         return self.postings.where(is_asked), self.terms.where(is_asked)
+
+
+def _require_ids(rows: DataFrame) -> None:
+    if not has_distinct_ids(rows):
+        raise InvalidInputError("Every text of a term index needs an id of its own, but some are null or repeated.")
+
+
+def _postings(model: TermVectors) -> Staged:
+    return stage(model.weights().select("term", "id", "weight"))
+
+
+def _digests(corpus: DataFrame) -> DataFrame:
+    """Leaves that stay the same when only the case, the order or the punctuation of a text changes."""
+    return leaves_of(corpus.selectExpr("id", "to_json(sort_array(terms)) AS text"))
+
+
+def _with_lists(terms: DataFrame, postings: Staged) -> DataFrame:
+    """The ``terms`` with ``df`` and ``peak`` raised to cover some more postings."""
+    both = terms.unionByName(postings.frame.selectExpr("term", "1L AS df", "weight AS peak"), allowMissingColumns=True)
+    return both.groupBy("term").agg(F.expr("sum(df) AS df"), F.expr("max(idf) AS idf"), F.expr("max(peak) AS peak"))
+
+
+def _publish(folder: Outputs, *writes: Callable[[], Table]) -> TermIndex:
+    concurrently(folder.spark, *writes)
+    versions = (f"{number}L AS {name}" for name, number in _newest_versions(folder).items())
+    _manifest(folder).replace(folder.spark.range(1, numPartitions=1).selectExpr(*versions))
+    return TermIndex(folder)
+
+
+def _newest_versions(folder: Outputs) -> dict[str, int]:
+    return {name: _table(folder, name).versions()[-1].number for name in _TABLES}
+
+
+def _table(folder: Outputs, name: str) -> KeyedTable:
+    return folder.keyed_table(name, *_TABLES[name])
+
+
+def _manifest(folder: Outputs) -> Table:
+    return folder.table("manifest", ", ".join(f"{name} bigint" for name in _TABLES), JSON)

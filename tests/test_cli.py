@@ -78,6 +78,8 @@ def test_models_and_stores_are_made_from_and_applied_to_own_files(command, tmp_p
     assert "removed" not in command("changes", *later, "--vectors-dir", tmp_path / "vectors")
     command("index", *dataset, "--index-dir", tmp_path / "index")
     assert "|   1|  2|" in command("search", "--index-dir", tmp_path / "index", "--query", "Gelo", "--top-k", 1)
+    command("index", *later, "--index-dir", tmp_path / "index", "--incremental")
+    assert "|   1|  1|" in command("search", "--index-dir", tmp_path / "index", "--query", "Gelo", "--top-k", 1)
     command("fit", *dataset, "--model-dir", tmp_path / "model", "--clusters", 2)
     assert "pc2" in command("place", *later, "--model-dir", tmp_path / "model", "--output", tmp_path / "placed")
 

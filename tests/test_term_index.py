@@ -2,17 +2,19 @@
 
 import math
 import random
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from itemlens.errors import MissingInputError
+from itemlens.errors import InvalidInputError, MissingInputError
 from itemlens.operators.max_score import MaxScore, search_index
 from itemlens.operators.term_vectors import TermVectors
 from itemlens.sources import term_index
 from itemlens.sources.tables import Outputs
 from itemlens.sources.term_index import TermIndex
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 TEXTS, QUERIES = "id bigint, text string", "id bigint, text string, k int"
 WORDS = [f"w{rank}" for rank in range(600)]
@@ -27,7 +29,8 @@ def words(seed: int, count: int) -> str:
 CORPUS = [*(words(0 if n % 3 == 0 else n, 40) for n in range(240)), words(999, 5_000), "w5", "", None]
 
 
-def plain_hits(queries, high_ids_first: bool = True) -> list[tuple]:
+def plain_hits(queries, high_ids_first: bool = True, texts: dict | None = None) -> list[tuple]:
+    """The hits among ``texts``, by default the corpus, under the vocabulary of the corpus."""
     held = Counter(term for text in CORPUS for term in set((text or "").split()))
     kept = {term: df for term, df in held.items() if 2 <= df <= 0.95 * len(CORPUS)}
 
@@ -36,10 +39,10 @@ def plain_hits(queries, high_ids_first: bool = True) -> list[tuple]:
         weights = {term: count * (math.log((1 + len(CORPUS)) / (1 + kept[term])) + 1) for term, count in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    targets, hits = list(map(vector, CORPUS)), []
+    targets, hits = [(n, vector(text)) for n, text in (enumerate(CORPUS) if texts is None else texts.items())], []
     for query, text, k in queries:
         asked = vector(text)
-        scores = [(n, sum(asked[term] * own.get(term, 0) for term in asked)) for n, own in enumerate(targets)]
+        scores = [(n, sum(asked[term] * own.get(term, 0) for term in asked)) for n, own in targets]
         scores.sort(key=lambda hit: (-round(hit[1], 9), -hit[0] if high_ids_first else hit[0]))
         hits += [(query, rank, n, score) for rank, (n, score) in enumerate(scores, 1) if score and rank <= (k or 0)]
     return hits
@@ -81,3 +84,43 @@ def test_only_a_finished_build_replaces_the_index(spark, tmp_path):
     assert search_index(TermIndex.build(TermVectors.fit(frame(spark, [], TEXTS)), folder), query).isEmpty()
     next(tmp_path.glob("manifest/000002-*/_SUCCESS")).unlink()
     assert_same_rows(search_index(TermIndex(folder), query), [(0, 1, 1, 1.0), (0, 2, 0, 1.0)])
+
+
+def test_a_revised_index_ranks_the_new_texts_and_writes_only_those_that_differ(either, folder, tmp_path):
+    index = TermIndex(Outputs(either, shutil.copytree(folder, tmp_path / "index")))
+    # Text 900 outweighs every earlier one in a common list, and text 4 only changes its case and order.
+    edits = {1: words(700, 40), 2: None, 3: "unheard of", 900: "w1", -1: words(701, 400), len(CORPUS) - 1: "w7 w8"}
+    edited = dict(enumerate(CORPUS)) | edits | {4: " ".join(reversed(CORPUS[4].upper().split()))}
+    del edited[5]
+    index = index.revised(frame(either, edited.items(), TEXTS))
+    written = pq.read_table(tmp_path / "index/postings/000002-part", columns=["id"])["id"].to_pylist()
+    assert set(written) == {*edits, 5}
+
+    edited |= {5: CORPUS[5], 1: "w9"}
+    index = index.revised(frame(either, edited.items(), TEXTS))
+    asked = [*(f"w1 w1 w1 w{60 + n}" for n in range(9)), *CORPUS[1:6], *edits.values(), "w9"]
+    queries = [(n, text, 2) for n, text in enumerate(asked)]
+    assert_same_rows(search_index(index, frame(either, queries, QUERIES)), plain_hits(queries, texts=edited))
+
+
+def test_a_stopped_revision_leaves_no_trace_in_the_next(spark, tmp_path):
+    def texts(*own: str):
+        return frame(spark, enumerate(own), TEXTS)
+
+    def lists(index: TermIndex) -> list[tuple]:
+        return rows_of(index.postings.select("term", "id"))
+
+    folder = Outputs(spark, tmp_path)
+    built = TermIndex.build(TermVectors.fit(texts("sol", "sol", "lua", "lua")), folder)
+    assert built.revised(texts("SOL!", "sol", "lua", "lua")) is built
+    assert lists(built.revised(texts())) == []
+    next(tmp_path.glob("manifest/000002-*/_SUCCESS")).unlink()
+    assert lists(TermIndex(folder)) == lists(built)
+
+    without_a_term = TermIndex(folder).revised(texts("sol", "sol"))
+    assert lists(without_a_term) == [("sol", 0), ("sol", 1)]
+    with_it_again = without_a_term.revised(texts("sol", "lua"))
+    assert lists(with_it_again) == [("lua", 1), ("sol", 0)]
+    assert plan_of(with_it_again.postings.where("term IN ('lua', 'mar')")).count("In(term") == 2
+    with pytest.raises(InvalidInputError):
+        with_it_again.revised(texts("sol").union(texts("lua")))
