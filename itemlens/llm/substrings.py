@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ _RANGE = {"low": "bigint", "high": "bigint", "start": "bigint", "stop": "bigint"
 # No anchor fills more than a small part of a shard, which keeps shards and tasks even.
 _ANCHORS_PER_SHARD = 8
 _PASSAGES_PER_BATCH = 16_384
+# In scripts without spaces a word is a whole paragraph. So a passage's *load* is 1, and 1 more per this many bytes.
+_BYTES_PER_LOAD = 2_048
 
 _WORD = literal(r"\S+")
 _SPACED_WORD = literal(r"\G\s*+\S++")
@@ -55,7 +58,7 @@ def remove_substrings(
     A null text is empty, and malformed UTF-8 is read as U+FFFD. A very long text is read whole and its
     passages spread over the shards. Ids may be null or repeated; two equal rows are repeats of each other.
     An empty table gives no rows, and other columns are ignored, whatever their names.
-    ``shard_passages``, about how many passages share an index, affects only the plan.
+    ``shard_passages``, about how many passages share an index (fewer if they are long), affects only the plan.
     """
     if min(min_words, shard_passages) < 1:
         raise InvalidInputError("A repeat needs at least one word, and a shard at least one passage.")
@@ -78,26 +81,30 @@ def remove_substrings(
 
 
 def _sharded_passages(texts: DataFrame, window: int, most: int, scratch: Scratch) -> DataFrame:
-    """Text key, ``start, text, copies, anchor`` of the passages that may match, with no anchor much above ``most``.
+    """Text key, ``start, text, copies, anchor`` of the passages that may match.
 
-    A row without a ``start`` is only indexed.
+    No anchor's load is much above ``most``, or above that of one passage. A row without a ``start`` is only indexed.
     """
     first, *longer = sorted({max(window * twelfths // 12, 1) for twelfths in (3, 9, 11, 12)})
     wanted = _shared_ranges(scratch.table(_anchored_ranges(texts, window, first)))
     chosen = attach(texts, wanted, [*_TEXT_KEY, "copy"], "inner").withColumn("start", F.lit(0))
     passages, settled = scratch.table(_passages(chosen, window, first)), []
     while True:
-        variants = passages.groupBy("anchor", "variant").count().groupBy("anchor")
-        sizes = variants.agg(F.expr("sum(count) AS count"), F.expr(f"count(1) > {most} AND {bool(longer)} AS varied"))
+        variants = passages.groupBy("anchor", "variant", "load").count().groupBy("anchor")
+        sizes = variants.agg(
+            F.expr("sum(count * load) AS count"),
+            F.expr(f"sum(load) > {most} AND count(1) > 1 AND {bool(longer)} AS varied"),
+            F.expr(f"ceil(sum(count * load) / greatest(sum(load), {most})) AS shards"),
+        )
         hot = stage(sizes.where(f"count > {most}"), varied="count_if(varied)")
         if not hot.rows:
-            return reduce(DataFrame.unionByName, settled, passages).drop("variant")
+            return reduce(DataFrame.unionByName, settled, passages).drop("variant", "load")
         # Positions in a stored table are the same on every read, and they also separate rows that are equal.
         placed = passages.withColumn("position", F.monotonically_increasing_id())
-        crowded = attach(placed, hot.select("*", f"ceil(count / {most}) AS shards"), ["anchor"], "inner")
+        crowded = attach(placed, hot, ["anchor"], "inner")
         settled += [without(passages, hot, ["anchor"]), _dealt_out(crowded.where("NOT varied"))]
         if not hot.totals["varied"]:
-            return reduce(DataFrame.unionByName, settled).drop("variant")
+            return reduce(DataFrame.unionByName, settled).drop("variant", "load")
         passages = scratch.table(_passages(crowded.where("varied"), window, longer.pop(0)))
 
 
@@ -154,7 +161,8 @@ def _passages(texts: DataFrame, window: int, stretch: int) -> DataFrame:
                 passages = words.excerpts(owner, start, windows + window - 1).texts()
                 yield pa.record_batch([*carried, shifts[owner] + start, anchor, passages], [*types])
 
-    return texts.mapInArrow(cut, _ddl(types)).withColumn("variant", F.xxhash64("text"))
+    load = f"1 + octet_length(text) DIV {_BYTES_PER_LOAD} AS load"
+    return texts.mapInArrow(cut, _ddl(types)).selectExpr("*", "xxhash64(text) AS variant", load)
 
 
 def _dealt_out(crowded: DataFrame) -> DataFrame:
@@ -175,14 +183,18 @@ def _matched_ranges(passages: DataFrame, window: int, most: int) -> DataFrame:
     return passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, _ddl(_RANGE))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Regroup passages sorted by anchor into shards that end with the anchor of their passage number ``rows``."""
+def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Regroup passages sorted by anchor into shards that end with the anchor at which their load reaches ``most``."""
+
+    def loads(passages: pa.RecordBatch) -> np.ndarray:
+        return np.cumsum(1 + pc.binary_length(passages["text"]).to_numpy() // _BYTES_PER_LOAD)
+
     waiting = None
     for batch in batches:
         waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
-        while len(waiting) > rows:
+        while (last := np.searchsorted(loads(waiting), most)) < len(waiting):
             anchors = waiting["anchor"].to_numpy()
-            if (end := np.searchsorted(anchors, anchors[rows - 1], "right")) == len(anchors):
+            if (end := np.searchsorted(anchors, anchors[last], "right")) == len(anchors):
                 break
             yield waiting[:end]
             waiting = waiting[end:]

@@ -150,6 +150,24 @@ def test_copies_that_share_an_id_or_have_none_do_not_crowd_a_shard(either, ancho
     assert max(anchor_sizes.values()) <= 3 * 20
 
 
+def test_long_words_make_a_shard_hold_fewer_passages():
+    anchors = np.arange(3_000).reshape(30, -1) // 3
+    batches = (pa.record_batch({"anchor": some, "text": ["字" * 17_000] * len(some)}) for some in anchors)
+    shards = [(len(shard), shard["text"].nbytes) for shard in substrings._shards(batches, 8_192)]
+    assert sum(rows for rows, _ in shards) == anchors.size
+    assert all(rows % 3 == 0 and size < 17 << 20 for rows, size in shards)
+
+
+def test_a_shared_passage_of_long_words_is_spread_by_its_bytes(spark, anchor_sizes):
+    def unspaced(text: str, letters: int) -> str:
+        return "\n".join(word + "字" * letters for word in text.split())
+
+    rows = [(None, unspaced(SHARED, 400))] * 90 + [(1, f"{prose(2, 40)} {unspaced(SHARED, 400)}")]
+    rows += [(2, unspaced(prose(3, 36), 20_000))] * 2
+    assert removal(spark, rows, 35, shard_passages=8 * 200) == Counter(plain_removal(rows, 35))
+    assert max(anchor_sizes.values()) <= 3 * 200 / 20
+
+
 def test_empty_tables_malformed_text_and_bad_options(spark):
     assert not removal(spark, [], 35)
     assert removal(spark, [(1, None), (2, "short")], 35) == {(1, 0, (), ""): 1, (2, 1, (), "short"): 1}
