@@ -15,7 +15,7 @@ from itemlens.llm.language import LanguageModel, identify_languages
 from itemlens.llm.mixing import Recipe, Source, plan_mix
 from itemlens.llm.pivot_search import PivotIndex, quantised
 from itemlens.llm.repeats import remove_repeats
-from itemlens.llm.secrets import SHAPES, find_secrets
+from itemlens.llm.secrets import SHAPES, Scanner, find_secrets
 from itemlens.llm.simhash import near_duplicate_groups
 from itemlens.llm.substrings import remove_substrings
 from itemlens.llm.tokens import Vocabulary, count_by_section
@@ -101,7 +101,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listing(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
 
-    return find_secrets(_documents(spark, data_dir)).selectExpr(
+    return find_secrets(_documents(spark, data_dir), Scanner(whole_matches=True)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listing(f'filter(spans, span -> span.kind IN ({literals(kinds)}))')}, 256) AS base_sha256",

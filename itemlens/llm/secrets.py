@@ -72,11 +72,15 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What to look for. The allow-list excuses entropy candidates only, never a match of a shape."""
+    """What to look for. The allow-list excuses entropy candidates only, never a match of a shape.
+
+    With ``whole_matches``, a shape's span covers all that its pattern matched, such as the name before a password.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: str) -> str:
         """SQL for the ``kind, start, stop`` of every secret in a non-null text, by start and then by kind as listed."""
@@ -93,9 +97,13 @@ class Scanner:
 
     def _shape_spans(self, text: str, shape: Shape, rank: int) -> str:
         clued = " OR ".join(f"contains({text}, {literal(clue)})" for clue in shape.clues) or "true"
-        length = f"if(length(secret) >= {shape.min_length}, length(secret), 0)"
-        lengths = f"if({clued}, transform({_matches(text, shape.pattern, shape.group)}, secret -> {length}), array())"
-        return _located(text, shape.pattern, lengths, rank)
+        secrets = _matches(text, shape.pattern, shape.group)
+        length = f"if(length(secret) >= {shape.min_length}, length({'hit' if self.whole_matches else 'secret'}), 0)"
+        if self.whole_matches:
+            lengths = f"zip_with({secrets}, {_matches(text, shape.pattern)}, (secret, hit) -> {length})"
+        else:
+            lengths = f"transform({secrets}, secret -> {length})"
+        return _located(text, shape.pattern, f"if({clued}, {lengths}, array())", rank)
 
     def _class_spans(self, text: str, runs: str, characters: CharacterClass, rank: int) -> str:
         pattern = _run_of(characters.alphabet, characters.window)
