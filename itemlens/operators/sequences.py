@@ -77,7 +77,8 @@ class WordSequences:
         with_both = lookup_join(with_own, options.select("token AS before", "options AS earlier"), ["before"], "left")
         edges = with_both.selectExpr("before", "token", "explode_outer(earlier) AS a", "explode(options) AS b")
 
-        pairs = self.counts.toDF("first", "second", "together")
+        # The stored counts are many times larger in memory than their files suggest.
+        pairs = self.counts.toDF("first", "second", "together").hint("merge")
         joined = edges.join(pairs, F.expr("coalesce(a.lemma, ' ') = first AND b.lemma = second"), "left")
         score = f"ln((coalesce(together / a.count, 0) + (b.count + 1) / {words.totals['total'] + 1}D) / 2)"
         edge = f"struct(b.lemma AS lemma, a.lemma AS earlier, {score} AS score)"

@@ -11,6 +11,7 @@ from itemlens.functions.sql import literal
 from itemlens.operators.graphs import connected_components, distances_from
 from itemlens.operators.joins import lookup_join, sieved
 from itemlens.operators.ordering import with_offsets
+from itemlens.settings import BROADCAST_BYTES
 from itemlens.sources.tables import Outputs
 from itemlens.staging import shared_folder, stage
 from tests.support import frame, plan_of, rows_of
@@ -124,3 +125,13 @@ def test_upserts_replace_all_rows_of_a_key(either, tmp_path):
     table.upsert(frame(either, [("a", 3), ("e", 1)], schema), delete=frame(either, [("b",), ("c",)], "key string"))
     table.upsert(frame(either, [("b", 4), ("b", 5), ("e", 2)], schema))
     assert rows_of(table.read()) == [("a", 3), ("b", 4), ("b", 5), ("d", 1), ("e", 2)]
+
+
+@pytest.mark.parametrize("share", [10, 1_000])
+def test_exploded_facts_are_not_broadcast_to_a_large_lookup(spark, share):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, "4096")
+    facts = session.range(100).selectExpr("id", "explode(sequence(1L, 50L)) AS key")
+    joined = lookup_join(facts, stage(session.range(1_000).toDF("key")), ["key"], share=share)
+    assert "SortMergeJoin" in plan_of(joined) and "Inner, Build" not in plan_of(joined)
+    assert joined.count() == 5_000
