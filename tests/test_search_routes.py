@@ -1,14 +1,24 @@
 """Large searches stay exact while their vectors are stored once and their tasks stay bounded."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from itemlens.kernels.scoring import Scoring, dense_kernel
-from itemlens.operators import blocks
-from itemlens.operators.search import DENSE, close_hits, each_pair_once
+from itemlens.kernels import blocks as kernels
+from itemlens.kernels.scoring import Scoring, dense_kernel, sparse_kernel
+from itemlens.operators import blocks, search
+from itemlens.operators.search import DENSE, SPARSE, close_hits, each_pair_once, neighbours
 from itemlens.staging import stage
-from tests.brute_force import close_pairs, cosines
+from tests.brute_force import close_pairs, cosines, top_k
 from tests.support import assert_same_rows, plan_of
-from tests.test_search import as_rows
+from tests.test_search import as_rows, sparse_points
+
+
+@pytest.fixture
+def without_cells(monkeypatch):
+    """Fails a search that sends copies of its vectors to cells, or gets a list back from every partition."""
+    monkeypatch.delattr(search, "score_cells")
+    monkeypatch.delattr(search, "score_in_place")
 
 
 def scored_blocks(spark, count: int):
@@ -29,3 +39,32 @@ def test_wide_vectors_are_not_copied_to_every_cell_that_they_border(tight):
     hits = close_hits(stage(as_rows(tight, points, DENSE)), DENSE, 0.5)
     assert "Exchange" not in plan_of(hits)
     assert_same_rows(each_pair_once(hits), close_pairs(cosines(points, points), 0.5))
+
+
+@pytest.mark.parametrize("high_ids_first", [False, True])
+@pytest.mark.parametrize("strip", [16, 256])
+def test_two_sparse_blocks_get_their_lists_from_one_product(monkeypatch, strip, high_ids_first):
+    monkeypatch.setattr(kernels, "_ROWS_AT_ONCE", strip)
+    points, scoring = sparse_points(500), Scoring(sparse_kernel, high_ids_first=high_ids_first)
+    entries = {"terms": [*map(np.flatnonzero, points)], "vector": [point[point > 0] for point in points]}
+    rows = pa.table({"id": np.arange(500), **entries, "k": [3] * 500, "floor": [-2.0] * 500})
+    rows = rows.take(np.random.default_rng(2).permutation(500))
+    one, other = (kernels.block_of(part, scoring) for part in (rows[:300], rows[300:]))
+    for host, visitor in ((one, one), (other, other), (one, other)):
+        host.meet(visitor)
+    hits = pa.Table.from_batches([one.hits(), other.hits()]).drop_columns("k")
+    assert_same_rows(hits, top_k(cosines(points, points), 3, high_ids_first=high_ids_first))
+
+
+def test_texts_of_frequent_terms_are_not_copied_to_term_cells(tight, without_cells, monkeypatch):
+    monkeypatch.setattr(search, "_FLOOR_STEP", 2)
+    points = sparse_points()
+    assert_same_rows(neighbours(as_rows(tight, points, SPARSE), SPARSE, 4), top_k(cosines(points, points), 4))
+
+
+def test_term_cells_stay_exact_however_crowded(tight):
+    queries, targets = sparse_points(30, seed=1), sparse_points()
+    asked = stage(as_rows(tight, queries, SPARSE).selectExpr("*", "7 AS k", search.NO_FLOOR))
+    scoring = Scoring(sparse_kernel, skip_self=False, high_ids_first=True)
+    found = search._search_terms(asked, stage(as_rows(tight, targets, SPARSE)), scoring, 7)
+    assert_same_rows(found, top_k(cosines(queries, targets), 7, skip_self=False, high_ids_first=True))
