@@ -1,4 +1,4 @@
-"""Exact top-k search in a stored term index by MaxScore (Turtle and Flood, 1995), as joins and sums.
+"""Exact top-k search in a stored term index by MaxScore (Turtle and Flood, 1995).
 
 A query's terms are taken rarest first. The *reach* of a term bounds the cosine of a text that holds none of the terms
 before it: by the peaks of the lists from there on, and by the length of that rest of the query.
@@ -6,7 +6,10 @@ before it: by the peaks of the lists from there on, and by the length of that re
 1. The first few lists name some likely texts. These are scored in full, and the k-th score is the query's floor.
 2. Only the lists whose reach matches the floor are walked. The long lists of common terms are mostly not.
 3. A text found there stays a candidate if the other terms could lift it to the floor, and is then looked up in their
-   lists by ``term, id``.
+   lists.
+
+For the last two steps the postings are dealt into shards by text, and every group of queries meets every shard (see
+``grid``). Only a query's k best leave a shard, so no shuffle holds a row for each query and text of a walked list.
 
 This suits queries of a few words, against texts of any length. A long query has a low floor beside its reach, and walks
 most of its lists; ``search.neighbours`` compares whole texts with each other.
@@ -14,22 +17,27 @@ most of its lists; ``search.neighbours`` compares whole texts with each other.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from itemlens.functions import vectors
+from itemlens.kernels.max_score import ROUNDING, best_in_shard
+from itemlens.operators.grid import bundled, each_with_each
 from itemlens.operators.joins import lookup_join, sieved
 from itemlens.operators.ordering import top_per_group
 from itemlens.operators.term_vectors import TERM_VALUES, count_terms
 from itemlens.sources.term_index import TermIndex
-from itemlens.staging import Staged, stage
+from itemlens.staging import Staged, concurrently, stage
 
 # The first step takes lists until it has this many postings for each hit wanted.
 _FIRST_POSTINGS_PER_HIT = 4
-# More than ties and the order of summation can account for.
-_ROUNDING = "1e-7D"
+# A task holds a shard of about this many postings, and queries with about this many terms in all.
+_SHARD_POSTINGS, _GROUP_TERMS = 1 << 21, 1 << 16
 
 _RAREST_FIRST = "PARTITION BY query ORDER BY df, term"
 _FROM_HERE_ON = "OVER (PARTITION BY query ORDER BY df DESC, term DESC ROWS UNBOUNDED PRECEDING)"
@@ -42,7 +50,7 @@ def search_index(index: TermIndex, queries: DataFrame, high_ids_first: bool = Tr
     nine decimals, and among equals the later text comes first by default.
     """
     search = MaxScore.prepare(index, queries)
-    scores = search.completed(stage(search.candidates(search.essential(search.floors()))))
+    scores = search.best_by_shard(search.floors(), high_ids_first)
     order = f"{vectors.comparable('score')} DESC, id {'DESC' if high_ids_first else 'ASC'}"
     return search.best(scores, order).selectExpr("query AS id", "rank", "id AS other_id", "score AS similarity")
 
@@ -80,12 +88,30 @@ class MaxScore:
         """``query, floor``: a score that k texts are known to reach, where the first lists name as many."""
         rarest = self.asked.frame.where(f"before < {_FIRST_POSTINGS_PER_HIT}L * k").selectExpr("*", "0D AS floor")
         found = self.completed(stage(self.best(self.candidates(rarest), "score DESC, id"))).groupBy("query", "k")
-        lowest = found.agg(F.expr("count(1) AS texts"), F.expr(f"min(score) - {_ROUNDING} AS floor"))
+        lowest = found.agg(F.expr("count(1) AS texts"), F.expr(f"min(score) - {ROUNDING}D AS floor"))
         return stage(lowest.where("texts = k").select("query", "floor"))
 
     def essential(self, floors: Staged) -> DataFrame:
         """The rows of ``asked`` whose lists must be walked: every hit holds at least one of these terms."""
-        return self.asked.frame.join(floors.for_join(), "query", "left").fillna({"floor": 0}).where("reach >= floor")
+        return self._with_floors(floors).where("is_essential")
+
+    def best_by_shard(self, floors: Staged, high_ids_first: bool) -> DataFrame:
+        """``query, k, id, score`` for the texts that reach a query's floor, at most ``k`` from each shard."""
+        spark, [postings] = self.asked.spark, self.counts.selectExpr("coalesce(sum(count), 0)").first()
+        shard_count = math.ceil(postings / _SHARD_POSTINGS) or 1
+        group_count = math.ceil(max(self.asked.rows / _GROUP_TERMS, self.asked.tasks / shard_count))
+        asked = self._with_floors(floors).repartition(group_count, "query").sortWithinPartitions("query", "turn")
+        groups, shards = concurrently(
+            spark,
+            lambda: bundled(asked.select("query", "k", "floor", "term", "share", "reach", "is_essential")),
+            lambda: bundled(self.postings.repartition(shard_count, "id").sortWithinPartitions("term", "id")),
+        )
+        schema = StructType([asked.schema["query"], asked.schema["k"]]).add("id", "long").add("score", "double")
+        return each_with_each(groups, shards, partial(best_in_shard, high_ids_first=high_ids_first), schema)
+
+    def _with_floors(self, floors: Staged) -> DataFrame:
+        asked = self.asked.frame.join(floors.for_join(), "query", "left").fillna({"floor": 0})
+        return asked.selectExpr("*", "reach >= floor AS is_essential")
 
     def candidates(self, first_terms: DataFrame) -> DataFrame:
         """``query, k, walked, id, score`` for the texts in the lists of these terms that can still reach the floor."""
@@ -96,13 +122,13 @@ class MaxScore:
         sums = met.groupBy("query", "k", "walked", "needed", "id").agg(F.expr("sum(share * weight) AS score"))
         return sums.where("score >= needed").drop("needed")
 
-    def completed(self, partial: Staged) -> DataFrame:
+    def completed(self, begun: Staged) -> DataFrame:
         """``query, k, id, score`` for partly scored texts, with the terms after the last one ``walked`` added."""
-        later = lookup_join(partial.frame, self.asked.select("query", "turn", "term", "share"), ["query"])
+        later = lookup_join(begun.frame, self.asked.select("query", "turn", "term", "share"), ["query"])
         probes = stage(later.where("turn > walked").select("query", "k", "id", "term", "share"))
         held = sieved(self.postings, probes, ["term", "id"]).join(probes.for_join(), ["term", "id"])
         pair = "query", "k", "id"
-        parts = partial.frame.select(*pair, "score").union(held.selectExpr(*pair, "share * weight"))
+        parts = begun.frame.select(*pair, "score").union(held.selectExpr(*pair, "share * weight"))
         return parts.groupBy(*pair).agg(F.expr("sum(score) AS score"))
 
     def best(self, scores: DataFrame, order: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from itemlens.errors import InvalidInputError, MissingInputError
+from itemlens.operators import max_score
 from itemlens.operators.max_score import MaxScore, search_index
 from itemlens.operators.term_vectors import TermVectors
 from itemlens.sources import term_index
@@ -124,3 +125,14 @@ def test_a_stopped_revision_leaves_no_trace_in_the_next(spark, tmp_path):
     assert plan_of(with_it_again.postings.where("term IN ('lua', 'mar')")).count("In(term") == 2
     with pytest.raises(InvalidInputError):
         with_it_again.revised(texts("sol").union(texts("lua")))
+
+
+@pytest.mark.parametrize("high_ids_first", [False, True])
+def test_only_the_best_texts_leave_a_shard(spark, folder, monkeypatch, high_ids_first):
+    monkeypatch.setattr(max_score, "_SHARD_POSTINGS", 1_500)
+    queries = [(n, words(800 + n, 1 + n % 9), 3) for n in range(30)] + [(30, CORPUS[0], 3)]
+    search = MaxScore.prepare(TermIndex(Outputs(spark, folder)), frame(spark, queries, QUERIES))
+    shards = math.ceil(search.postings.count() / 1_500)
+    sent = rows_of(search.best_by_shard(search.floors(), high_ids_first).select("query", "id"))
+    assert shards > 1 and max(Counter(query for query, _ in sent).values()) <= 3 * shards
+    assert set(sent) >= {(query, text) for query, _, text, _ in plain_hits(queries, high_ids_first)}
