@@ -3,7 +3,7 @@
 A query's terms are taken rarest first. The *reach* of a term bounds the cosine of a text that holds none of the terms
 before it: by the peaks of the lists from there on, and by the length of that rest of the query.
 
-1. The first few lists name some likely texts. These are scored in full, and the k-th score is the query's floor.
+1. The heaviest texts of the first few lists are scored in full, and the k-th score is the query's floor.
 2. Only the lists whose reach matches the floor are walked. The long lists of common terms are mostly not.
 3. A text found there stays a candidate if the other terms could lift it to the floor, and is then looked up in their
    lists.
@@ -59,8 +59,8 @@ def search_index(index: TermIndex, queries: DataFrame, high_ids_first: bool = Tr
 class MaxScore:
     """One row of ``asked`` for each query and known term, with the ``postings`` and ``counts`` of those terms.
 
-    Such a row has the term's ``turn`` in its query, its ``share`` of the unit-length query, its ``reach`` and that of
-    the next term as ``beyond``, and the number of postings in the lists ``before`` it.
+    Such a row has the term's ``turn`` in its query, its ``share`` of the unit-length query, its ``reach``, and the
+    number of postings in the lists ``before`` it.
     """
 
     asked: Staged
@@ -75,19 +75,17 @@ class MaxScore:
         postings, terms = index.restricted(stage(uses.select("term").distinct()))
         known, value = stage(terms), TERM_VALUES["tfidf"]
         share = f"{value} / sqrt(sum(pow({value}, 2)) OVER (PARTITION BY query)) AS share"
-        ordered = lookup_join(uses, known, ["term"]).selectExpr("*", share).selectExpr(
+        asked = lookup_join(uses, known, ["term"]).selectExpr("*", share).selectExpr(
             *("query", "k", "term", "df", "share"),
             f"row_number() OVER ({_RAREST_FIRST}) AS turn",
             f"sum(df) OVER ({_RAREST_FIRST}) - df AS before",
             f"least(sum(share * peak) {_FROM_HERE_ON}, sqrt(sum(share * share) {_FROM_HERE_ON})) AS reach",
         )
-        asked = ordered.selectExpr("*", f"lead(reach, 1, 0D) OVER ({_RAREST_FIRST}) AS beyond")
         return cls(stage(asked, longest="max(k)"), postings, known.frame.selectExpr("term", "df AS count"))
 
     def floors(self) -> Staged:
         """``query, floor``: a score that k texts are known to reach, where the first lists name as many."""
-        rarest = self.asked.frame.where(f"before < {_FIRST_POSTINGS_PER_HIT}L * k").selectExpr("*", "0D AS floor")
-        found = self.completed(stage(self.best(self.candidates(rarest), "score DESC, id"))).groupBy("query", "k")
+        found = self.completed(stage(self.best(self.likely_texts(), "score DESC, id"))).groupBy("query", "k")
         lowest = found.agg(F.expr("count(1) AS texts"), F.expr(f"min(score) - {ROUNDING}D AS floor"))
         return stage(lowest.where("texts = k").select("query", "floor"))
 
@@ -113,23 +111,20 @@ class MaxScore:
         asked = self.asked.frame.join(floors.for_join(), "query", "left").fillna({"floor": 0})
         return asked.selectExpr("*", "reach >= floor AS is_essential")
 
-    def candidates(self, first_terms: DataFrame) -> DataFrame:
-        """``query, k, walked, id, score`` for the texts in the lists of these terms that can still reach the floor."""
-        needed = "floor - min(beyond) OVER (PARTITION BY query) AS needed"
-        walked = "max(turn) OVER (PARTITION BY query) AS walked"
-        lists = stage(first_terms.selectExpr("query", "k", "term", "share", walked, needed))
-        met = lookup_join(sieved(self.postings, lists, ["term"]), lists, ["term"], counts=self.counts)
-        sums = met.groupBy("query", "k", "walked", "needed", "id").agg(F.expr("sum(share * weight) AS score"))
-        return sums.where("score >= needed").drop("needed")
-
-    def completed(self, begun: Staged) -> DataFrame:
-        """``query, k, id, score`` for partly scored texts, with the terms after the last one ``walked`` added."""
-        later = lookup_join(begun.frame, self.asked.select("query", "turn", "term", "share"), ["query"])
-        probes = stage(later.where("turn > walked").select("query", "k", "id", "term", "share"))
+    def likely_texts(self) -> DataFrame:
+        """``query, k, id, score`` for the ``k`` heaviest texts in each of a query's first lists, scored by those."""
+        lists = stage(self.asked.frame.where(f"before < {_FIRST_POSTINGS_PER_HIT}L * k"), longest="max(k)")
+        postings = sieved(self.postings, lists, ["term"])
+        heaviest = stage(top_per_group(postings, "term", "weight DESC, id", lists.totals["longest"] or 1))
+        met = lookup_join(lists.frame.select("query", "k", "term", "share"), heaviest, ["term"]).where("rank <= k")
+        return met.groupBy("query", "k", "id").agg(F.expr("sum(share * weight) AS score"))
+
+    def completed(self, texts: Staged) -> DataFrame:
+        """``query, k, id, score`` for some ``query, k, id``, scored by all terms."""
+        terms = self.asked.select("query", "term", "share")
+        probes = stage(lookup_join(texts.frame.select("query", "k", "id"), terms, ["query"]))
         held = sieved(self.postings, probes, ["term", "id"]).join(probes.for_join(), ["term", "id"])
-        pair = "query", "k", "id"
-        parts = begun.frame.select(*pair, "score").union(held.selectExpr(*pair, "share * weight"))
-        return parts.groupBy(*pair).agg(F.expr("sum(score) AS score"))
+        return held.groupBy("query", "k", "id").agg(F.expr("sum(share * weight) AS score"))
 
     def best(self, scores: DataFrame, order: str) -> DataFrame:
         """Each query's first ``k`` rows, with their ``rank``."""

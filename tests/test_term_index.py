@@ -136,3 +136,11 @@ def test_only_the_best_texts_leave_a_shard(spark, folder, monkeypatch, high_ids_
     sent = rows_of(search.best_by_shard(search.floors(), high_ids_first).select("query", "id"))
     assert shards > 1 and max(Counter(query for query, _ in sent).values()) <= 3 * shards
     assert set(sent) >= {(query, text) for query, _, text, _ in plain_hits(queries, high_ids_first)}
+
+
+def test_a_query_of_common_terms_gets_its_floor_from_a_few_texts(spark, folder):
+    queries = [(0, "w3 w4", 2), (1, "w5", 4)]
+    search = MaxScore.prepare(TermIndex(Outputs(spark, folder)), frame(spark, queries, QUERIES))
+    assert rows_of(search.likely_texts().groupBy("query").count()) == [(0, 2), (1, 4)]
+    last_scores = {query: score for query, _, _, score in plain_hits(queries)}
+    assert [0 < floor <= last_scores[query] for query, floor in rows_of(search.floors().frame)] == [True, True]
