@@ -9,6 +9,7 @@ from itemlens.kernels.scoring import Scoring, dense_kernel, sparse_kernel
 from itemlens.operators import blocks, search
 from itemlens.operators.search import DENSE, SPARSE, close_hits, each_pair_once, neighbours
 from itemlens.staging import stage
+from tests import test_long_text_search as long_texts
 from tests.brute_force import close_pairs, cosines, top_k
 from tests.support import assert_same_rows, plan_of
 from tests.test_search import as_rows, sparse_points
@@ -68,3 +69,8 @@ def test_term_cells_stay_exact_however_crowded(tight):
     scoring = Scoring(sparse_kernel, skip_self=False, high_ids_first=True)
     found = search._search_terms(asked, stage(as_rows(tight, targets, SPARSE)), scoring, 7)
     assert_same_rows(found, top_k(cosines(queries, targets), 7, skip_self=False, high_ids_first=True))
+
+
+def test_long_texts_are_not_copied_to_every_shard(tight, without_cells):
+    points = long_texts.with_oddities(long_texts.topical(150, 260, topics=1))
+    assert_same_rows(neighbours(long_texts.as_rows(tight, points), SPARSE, 4), top_k(cosines(points, points), 4))
