@@ -74,3 +74,11 @@ def test_term_cells_stay_exact_however_crowded(tight):
 def test_long_texts_are_not_copied_to_every_shard(tight, without_cells):
     points = long_texts.with_oddities(long_texts.topical(150, 260, topics=1))
     assert_same_rows(neighbours(long_texts.as_rows(tight, points), SPARSE, 4), top_k(cosines(points, points), 4))
+
+
+def test_more_vectors_make_more_tasks_and_no_larger_ones(tight, monkeypatch):
+    monkeypatch.setattr(blocks, "_SHELF_ROWS", 128)
+    for count in (1_000, 3_000):
+        packed, _ = scored_blocks(tight, count)
+        tasks = blocks.plan_visits(packed, packed).frame.groupBy("home", "away").count()
+        assert tasks.selectExpr("max(count)").first()[0] <= 6
