@@ -7,7 +7,8 @@ import pytest
 from itemlens.kernels import blocks as kernels
 from itemlens.kernels.scoring import Scoring, dense_kernel, sparse_kernel
 from itemlens.operators import blocks, search
-from itemlens.operators.search import DENSE, SPARSE, close_hits, each_pair_once, neighbours
+from itemlens.operators.search import DENSE, SPARSE, close_hits, each_pair_once, nearest, neighbours
+from itemlens.settings import TILE_ROWS
 from itemlens.staging import stage
 from tests import test_long_text_search as long_texts
 from tests.brute_force import close_pairs, cosines, top_k
@@ -82,3 +83,12 @@ def test_more_vectors_make_more_tasks_and_no_larger_ones(tight, monkeypatch):
         packed, _ = scored_blocks(tight, count)
         tasks = blocks.plan_visits(packed, packed).frame.groupBy("home", "away").count()
         assert tasks.selectExpr("max(count)").first()[0] <= 6
+
+
+def test_many_sparse_queries_get_no_list_from_every_partition(spark, without_cells, monkeypatch):
+    monkeypatch.setattr(search, "_FLOOR_STEP", 2)
+    session, queries, targets = spark.newSession(), sparse_points(12, seed=1), sparse_points()
+    session.conf.set(TILE_ROWS.key, "64")
+    rows = as_rows(session, queries, SPARSE).selectExpr("*", "array(1, 7, 30)[int(id % 3)] AS k")
+    found = nearest(stage(rows, longest="max(k)"), as_rows(session, targets, SPARSE), SPARSE, skip_self=False)
+    assert_same_rows(found, top_k(cosines(queries, targets), [1, 7, 30] * 4, skip_self=False))
