@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from itemlens.functions import text
 from itemlens.functions.sql import once
+from itemlens.kernels.words import likeliest_lemmas
 from itemlens.operators.joins import lookup_join
+from itemlens.operators.parts import PART, Parts
 from itemlens.operators.text_preparation import Lexicon
 from itemlens.staging import Staged, checkpoint, concurrently, stage
 
@@ -21,7 +23,6 @@ Tagger = Callable[[list[str]], Iterable[list[tuple[str, str]]]]
 
 _LONGEST_ENDING = 6
 _CONTEXT_LETTERS = 2
-_SETTING = ("token", "previous", "next")
 
 # How much likelier an inflection is when the lemma it leads to is a known word.
 _KNOWN_LEMMA_ODDS = 20
@@ -41,30 +42,30 @@ def lemmas_in_context(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     that its ending suggests. The endings of its two neighbours choose among them, so the same word
     can have different lemmas in different places.
     """
-    split = checkpoint(texts.selectExpr("id", "text", f"{text.tokens('text')} AS tokens"))
+    parts = Parts.of(stage(texts.selectExpr("id", "text", f"{text.tokens('text')} AS tokens")), "id", "text")
     neighbour = f"right(coalesce(get(tokens, place + %d), ''), {_CONTEXT_LETTERS})"
-    uses = split.selectExpr("id", "tokens", "posexplode(tokens) AS (place, token)").selectExpr(
+    uses = parts.frame.selectExpr("id", "tokens", "posexplode(tokens) AS (place, token)").selectExpr(
         "id", "place", "token", f"'<' || {neighbour % -1} AS previous", f"'>' || {neighbour % 1} AS next"
     )
 
-    examples = stage(_inflections(lexicon.words))
+    examples, words = stage(_inflections(lexicon.words)), checkpoint(parts.needs("tokens", "token"))
     candidates, evidence = concurrently(
         texts.sparkSession,
-        lambda: _candidates(_kept_words(uses, lexicon), examples),
+        lambda: _candidates(_kept_words(words, lexicon), examples),
         lambda: _context_evidence(uses, examples),
     )
-    options = candidates.frame.groupBy("token").agg(F.expr("count(1) AS options"), F.expr("min(lemma) AS only_lemma"))
-    kept = lookup_join(uses, stage(options), ["token"])
-
-    settings = kept.where("options > 1").select(*_SETTING).distinct()
-    scored = lookup_join(settings, candidates, ["token"], costly=True)
-    for side in ("previous", "next"):
-        weights = evidence.select("removed", "added", f"context AS {side}", f"weight AS from_{side}")
-        scored = lookup_join(scored, weights, ["removed", "added", side], "left")
-    score = "rint(1e9 * (prior + coalesce(from_previous, 0) + coalesce(from_next, 0)))"
-    best = scored.groupBy(*_SETTING).agg(F.expr(f"max(struct({score}, lemma)).lemma AS best_lemma"))
-    decided = lookup_join(kept, stage(best), _SETTING, "left")
-    return _joined(split, decided.selectExpr("id", "place", "coalesce(best_lemma, only_lemma) AS lemma"))
+    ending = f"right(token, {_CONTEXT_LETTERS})"
+    contexts = words.selectExpr(PART, f"explode(array('<', '>', '<' || {ending}, '>' || {ending})) AS context")
+    options = words.join(candidates.for_join(), "token").withColumnRenamed("prior", "weight")
+    model = options.unionByName(contexts.distinct().join(evidence.for_join(), "context"), allowMissingColumns=True)
+    model = model.selectExpr("* EXCEPT (removed, added)", "to_json(array(removed, added)) AS inflection")
+
+    def decide(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        halves = (entries.filter(entries[name].is_valid()) for name in ("token", "context"))
+        lemmas = likeliest_lemmas(rows["tokens"].combine_chunks(), *halves, _CONTEXT_LETTERS)
+        return pa.table({"id": rows["id"], "tokens": rows["text"], "lemmas": lemmas})
+
+    return parts.apply(model, decide, f"id {texts.schema['id'].dataType.simpleString()}, tokens string, lemmas string")
 
 
 def lemmas_from_model(texts: DataFrame, lexicon: Lexicon, load: Callable[[], Tagger]) -> DataFrame:

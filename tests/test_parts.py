@@ -6,10 +6,14 @@ import pytest
 from itemlens.operators import parts
 from itemlens.operators.directions import SpreadDirections
 from itemlens.operators.matrix import ItemMatrix
+from itemlens.operators.tagging import lemmas_in_context
+from itemlens.operators.text_preparation import Lexicon
 from itemlens.staging import stage
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 from tests.test_search import sparse_points
 
+WORDS = "word string, is_stopword boolean, lemma string"
+
 
 @pytest.fixture(autouse=True)
 def small_parts(monkeypatch):
@@ -33,3 +37,15 @@ def test_a_pass_under_a_large_model_shuffles_no_rows(spark):
     keys, found = map(list, zip(*rows_of(sums.frame)))
     assert keys == np.flatnonzero(points.any(axis=0)).tolist()
     assert np.allclose(found, (points.T @ points @ lines.T)[keys]) and np.allclose(totals, points.sum(axis=0) @ lines.T)
+
+
+def test_tokens_are_tagged_within_their_texts(spark):
+    roots = [first + second for first in "bcdfglmn" for second in "aeiou"]
+    words = [("os", True, None), ("tu", True, None), *((f"{root}ntes", False, f"{root}nte") for root in roots)]
+    words += [(f"{root}rtes", False, f"{root}rtir") for root in roots]
+    cases = [(f"{'os' if word.endswith('ntes') else 'tu'} {word}", lemma) for word, _, lemma in words[2:]]
+    cases = [*cases, ("os zaltes", "zalte"), ("tu zaltes", "zaltir"), ("os tu", ""), ("", ""), (None, "")] * 8
+    texts = frame(spark, enumerate(text for text, _ in cases), "id bigint, text string")
+    tagged = lemmas_in_context(texts, Lexicon(frame(spark, words, WORDS)))
+    assert "collect_list" not in plan_of(tagged)
+    assert rows_of(tagged) == [(number, *case) for number, case in enumerate(cases)]
