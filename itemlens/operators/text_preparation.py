@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlens.functions import text
-from itemlens.functions.sql import array_of, literals, once
-from itemlens.kernels.words import WordForms
+from itemlens.functions.sql import array_of, literals, once, quoted
+from itemlens.kernels.words import WordForms, listed_forms
 from itemlens.operators.joins import lookup_join
+from itemlens.operators.parts import Parts
 from itemlens.operators.stemming import with_rule_stems, with_snowball_stems
 from itemlens.operators.tokenizing import RuleTokenizer
 from itemlens.settings import DICTIONARY_ROWS
@@ -89,14 +90,15 @@ class Lexicon:
         """Derive the other five text columns from ``texto_unificado``. ``keys`` identify a row.
 
         A lexicon short enough for every task to hold is applied where the rows lie, with no shuffle.
-        A longer one, or the Snowball stemmer, is applied to the distinct tokens and joined back.
+        A longer one, or the Snowball stemmer, is applied to the distinct tokens, whose forms go to the
+        parts of the rows that hold them.
         """
         normal = rows.selectExpr("*", f"{text.normalized('texto_unificado')} AS texto_normalizado")
         tokens = self.tokenizer.spaced("texto_normalizado") if self.tokenizer else "texto_normalizado"
         normal = normal.selectExpr("*", f"{tokens} AS tokens")
         forms = self._forms
         if forms is None:
-            return self._reduce_by_join(checkpoint(normal), list(keys))
+            return self._reduce_in_parts(normal, keys)
 
         @F.arrow_udf(", ".join(f"{name} string" for name in REDUCED_COLUMNS))
         def reduced(texts: pa.Array) -> pa.Array:
@@ -124,18 +126,21 @@ class Lexicon:
         )
         return spark.sparkContext.broadcast(forms)
 
-    def _reduce_by_join(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        uses = rows.selectExpr(*keys, f"posexplode({text.tokens('tokens')}) AS (place, token)")
-        described = self.describe(uses.select("token").distinct())
+    def _reduce_in_parts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        whole = rows.select(F.struct("*").alias("row"), F.xxhash64(*map(quoted, keys), "tokens").alias("key"))
+        parts = Parts.of(stage(whole), "key")
+        words = checkpoint(parts.needs(text.tokens("row.tokens"), "token"))
+        described = self.describe(words.select("token").distinct())
         dictionary = stage(described.where("NOT is_stopword").select("token", "lemma", "stem"))
-        kept = lookup_join(uses, dictionary, ["token"]).groupBy(*keys)
-        lists = kept.agg(F.expr("sort_array(collect_list(struct(place, token, lemma, stem))) AS _kept"))
-        joined = (
-            f"coalesce(array_join(_kept.{form}, ' '), '') AS {name}"
-            for form, name in zip(("token", "lemma", "stem"), REDUCED_COLUMNS)
-        )
-        whole = rows.selectExpr(*keys, "struct(*) AS _row")
-        return whole.join(lists, keys, "left").selectExpr("_row.*", *joined)
+        schema = parts.frame.selectExpr("row", *(f"'' AS {name}" for name in REDUCED_COLUMNS)).schema
+
+        def reduced(rows: pa.Table, forms: pa.Table) -> pa.Table:
+            whole = rows["row"].combine_chunks()
+            added = listed_forms(whole.field("tokens"), forms.select(["token", "lemma", "stem"]))
+            return pa.table([whole, *added], schema.names)
+
+        forms = words.join(dictionary.for_join(), "token")
+        return parts.apply(forms, reduced, schema).select("row.*", *REDUCED_COLUMNS)
 
 
 def with_unified_text(items: DataFrame, columns: Sequence[str]) -> DataFrame:

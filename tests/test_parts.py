@@ -9,7 +9,7 @@ from itemlens.operators.matrix import ItemMatrix
 from itemlens.operators.tagging import lemmas_in_context
 from itemlens.operators.text_preparation import Lexicon
 from itemlens.staging import stage
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tests.support import assert_same_rows, day, frame, plan_of, rows_of
 from tests.test_search import sparse_points
 
 WORDS = "word string, is_stopword boolean, lemma string"
@@ -49,3 +49,15 @@ def test_tokens_are_tagged_within_their_texts(spark):
     tagged = lemmas_in_context(texts, Lexicon(frame(spark, words, WORDS)))
     assert "collect_list" not in plan_of(tagged)
     assert rows_of(tagged) == [(number, *case) for number, case in enumerate(cases)]
+
+
+def test_snowball_stems_reach_the_rows_and_leave_their_other_columns_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    lexicon = Lexicon(frame(session, [("de", True, None), ("espadas", False, "Espada")], WORDS))
+    cases = [("Espadas de fogo", "espadas fogo", "espada fogo", "espad fog"), ("de", "", "", ""), (None, "", "", "")]
+    rows = [(n, day(n), [n], cases[n % 3][0]) for n in range(600)]
+    items = frame(session, rows, "id bigint, `seen.at` timestamp, row array<int>, texto_unificado string")
+    prepared = lexicon.prepare(items, ["id"]).drop("texto_normalizado", "tokens")
+    assert "collect_list" not in plan_of(prepared)
+    assert rows_of(prepared) == [(*row, *cases[row[0] % 3][1:]) for row in rows]
