@@ -12,7 +12,7 @@ from itemlens.settings import TILE_ROWS
 from itemlens.staging import stage
 from tests import test_long_text_search as long_texts
 from tests.brute_force import close_pairs, cosines, top_k
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tests.test_search import as_rows, sparse_points
 
 
@@ -92,3 +92,9 @@ def test_many_sparse_queries_get_no_list_from_every_partition(spark, without_cel
     rows = as_rows(session, queries, SPARSE).selectExpr("*", "array(1, 7, 30)[int(id % 3)] AS k")
     found = nearest(stage(rows, longest="max(k)"), as_rows(session, targets, SPARSE), SPARSE, skip_self=False)
     assert_same_rows(found, top_k(cosines(queries, targets), [1, 7, 30] * 4, skip_self=False))
+
+
+def test_a_repeated_sparse_row_is_listed_once(tight):
+    rows = as_rows(tight, sparse_points(), SPARSE)
+    listed = rows_of(neighbours(rows.union(rows.where("id % 7 = 2")), SPARSE, 4).select("id", "other_id"))
+    assert len(listed) == len(set(listed)) and len(dict(listed)) == 300
