@@ -61,3 +61,12 @@ def test_snowball_stems_reach_the_rows_and_leave_their_other_columns_alone(spark
     prepared = lexicon.prepare(items, ["id"]).drop("texto_normalizado", "tokens")
     assert "collect_list" not in plan_of(prepared)
     assert rows_of(prepared) == [(*row, *cases[row[0] % 3][1:]) for row in rows]
+
+
+def test_a_rare_column_goes_to_one_part_and_a_common_one_crowds_none(spark):
+    points = np.zeros((1_200, 201))
+    points[:, 0], points[np.arange(600), 1 + np.arange(600) % 200] = 1, 2
+    dealt, used = as_matrix(spark, points)._parts
+    sizes = [count for _, count in rows_of(dealt.frame.groupBy(parts.PART).count())]
+    assert used.where("key > 0").count() == 200
+    assert sum(sizes) == 1_200 and len(sizes) > 2 and max(sizes) < 1.5 * min(sizes)
