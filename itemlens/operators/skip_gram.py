@@ -5,6 +5,10 @@ counts into a grid of cells. The cells of one diagonal share no vector, so each
 own with just the two blocks that it trains (Gemulla et al., 2011), and an epoch takes every diagonal
 in turn. No vector is ever averaged, broadcast or collected, and the result does not depend on the partitioning.
 
+Every diagonal writes all weights anew, so a larger corpus does not get a finer grid at once. Instead several tasks
+share a cell. Each owns a share of one block's terms, reads the other block where it is stored, and trains its own
+vectors against that. The weights are then kept in single precision and are not shuffled between diagonals.
+
 MLlib's ``Word2Vec`` is not used: it holds all weights on one machine and has no negative sampling.
 """
 
@@ -12,7 +16,9 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,18 +30,21 @@ from pyspark.sql import functions as F
 from itemlens.conventions import SEED, VECTOR_WIDTH
 from itemlens.errors import InvalidInputError
 from itemlens.functions import text
-from itemlens.kernels.rows import DenseRows, as_lists
+from itemlens.kernels.rows import DenseRows, as_lists, flattened
 from itemlens.kernels.skip_gram import Side, descend
+from itemlens.operators.grid import bundled, deserialised, serialised, side_by_side
 from itemlens.operators.joins import lookup_join
 from itemlens.operators.ordering import with_offsets
 from itemlens.operators.term_vectors import TermVectors
 from itemlens.settings import TASK_ROWS, TILE_ROWS
 from itemlens.sources.scratch import Scratch
-from itemlens.staging import Staged, stage
+from itemlens.staging import Staged, checkpoint, concurrently, stage
 
 log = logging.getLogger(__name__)
 
 _LEAST_BLOCKS = 4
+# Each task of a cell reads its pairs and one whole block, so beyond this many the grid gets finer after all.
+_MOST_SHARES = 32
 _NOISE_POWER = 0.75
 _WEIGHTS = "side string, key bigint, noise double, travelled double, vector array<double>, loss double"
 
@@ -71,22 +80,18 @@ class WordVectors(NamedTuple):
 def train_skip_gram(texts: DataFrame, model: TermVectors, training: SkipGram = SkipGram()) -> WordVectors:
     """Train vectors for every term that ``model`` keeps, on the sequences of those terms in all ``id, text``."""
     terms = stage(with_offsets(model.vocabulary.select("term", "occurrences"), ["-occurrences", "term"], "key").frame)
-    pairs = stage(count_pairs(texts, terms, training.window, model.postings), total="sum(count)")
-    by_size = terms.rows / TILE_ROWS.of(terms.spark), math.sqrt(pairs.rows / TASK_ROWS.of(terms.spark))
-    blocks = math.ceil(max(*by_size, _LEAST_BLOCKS))
-    weights, losses = _first_weights(terms, pairs.frame, training), []
-
     with Scratch(terms.spark) as scratch:
-        placed = pairs.frame.selectExpr("*", f"pmod(context - key, {blocks}) AS diagonal")
-        cells = scratch.table(placed.hint("rebalance", "diagonal"), partition_by="diagonal")
-        for epoch in range(training.epochs if pairs.rows else 0):
-            loss = 0.0
-            for diagonal in range(blocks):
-                own = cells.where(f"diagonal = {diagonal}").drop("diagonal")
-                trained = _train_diagonal(weights, own, blocks, diagonal, epoch, training)
-                weights, loss = trained.frame, loss + trained.totals["loss"]
-            losses.append(loss / pairs.totals["total"])
+        pairs = scratch.table(count_pairs(texts, terms, training.window, model.postings))
+        distinct, total = pairs.selectExpr("count(1)", "sum(count)").first()
+        tiles, loads = terms.rows / TILE_ROWS.of(terms.spark), distinct / TASK_ROWS.of(terms.spark)
+        blocks = math.ceil(max(tiles / _MOST_SHARES, math.sqrt(loads / _MOST_SHARES), _LEAST_BLOCKS))
+        layout = _Layout(terms.rows, blocks, shares=math.ceil(max(tiles / blocks, loads / blocks**2, 1)))
+        kind = _WholeCells if layout.shares == 1 else _SharedCells
+        grid, losses = kind(_first_weights(terms, pairs, training), pairs, layout, training, scratch), []
+        for epoch in range(training.epochs if distinct else 0):
+            losses.append(sum(grid.train(epoch, diagonal) for diagonal in range(blocks)) / total)
             log.info("Epoch %d of %d: mean loss %.4f", epoch + 1, training.epochs, losses[-1])
+        weights = grid.weights() if distinct else checkpoint(grid.weights())
 
     sides = (F.expr(f"first(vector) FILTER (WHERE side = '{side}') AS {side}_vector") for side in ("word", "context"))
     named = weights.groupBy("key").agg(*sides).join(terms.for_join(), "key")
@@ -118,6 +123,125 @@ def _first_weights(terms: Staged, pairs: DataFrame, training: SkipGram) -> DataF
     return sides.selectExpr("side", "key", "noise", "1D AS travelled", vector, "0D AS loss")
 
 
+class _Layout(NamedTuple):
+    """Keys go to the ``blocks`` in turn, and the keys of a block to its ``shares``."""
+
+    terms: int
+    blocks: int
+    shares: int
+
+
+class _WholeCells:
+    """A grid whose cells each fit one task."""
+
+    def __init__(self, weights: DataFrame, pairs: DataFrame, layout: _Layout, training: SkipGram, scratch: Scratch):
+        self._weights, self._blocks, self._training = weights, layout.blocks, training
+        placed = pairs.selectExpr("*", f"pmod(context - key, {layout.blocks}) AS diagonal")
+        self._cells = scratch.table(placed.hint("rebalance", "diagonal"), partition_by="diagonal")
+
+    def train(self, epoch: int, diagonal: int) -> float:
+        """Train the cells of one diagonal, and return the loss that they had before."""
+        own = self._cells.where(f"diagonal = {diagonal}").drop("diagonal")
+        trained = _train_diagonal(self._weights, own, self._blocks, diagonal, epoch, self._training)
+        self._weights = trained.frame
+        return trained.totals["loss"]
+
+    def weights(self) -> DataFrame:
+        return self._weights
+
+
+class _SharedCells:
+    """A grid with several tasks to a cell. Each block is a checkpoint with one packed share to a partition."""
+
+    def __init__(self, weights: DataFrame, pairs: DataFrame, layout: _Layout, training: SkipGram, scratch: Scratch):
+        self._spark, self._layout, self._training, blocks = pairs.sparkSession, layout, training, layout.blocks
+        share = f"int(key DIV {blocks} % {layout.shares}) AS share"
+
+        def packed(place: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
+            ordered = rows.select(["key", "context", "count"]).sort_by([("key", "ascending"), ("context", "ascending")])
+            return pa.table({"cell": [place[0]], "share": [place[1]], "rows": [serialised(ordered)]})
+
+        placed = pairs.selectExpr("*", f"key % {blocks} * {blocks} + context % {blocks} AS cell", share)
+        cells = placed.groupBy("cell", "share").applyInArrow(packed, "cell bigint, share int, rows binary")
+        self._cells = scratch.table(cells, partition_by="cell")
+
+        single = "CAST(vector AS array<float>) AS vector"
+        first = checkpoint(weights.selectExpr("side", "key", "noise", "travelled", single, share))
+        dealt = (first.where(f"key % {blocks} = {n}").repartitionById(layout.shares, "share") for n in range(blocks))
+        self._blocks = concurrently(self._spark, *(partial(bundled, rows.drop("share")) for rows in dealt))
+
+    def train(self, epoch: int, diagonal: int) -> float:
+        """Train each block against its counterpart on one diagonal, and return the loss that they had before."""
+        turns = (partial(self._train_block, block, epoch, diagonal) for block in range(self._layout.blocks))
+        trained = concurrently(self._spark, *turns)
+        self._blocks = [block.frame for block in trained]
+        return sum(block.totals["loss"] for block in trained)
+
+    def weights(self) -> DataFrame:
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (rows for batch in batches for rows in batch["rows"]):
+                yield from deserialised(rows.as_buffer()).select(["side", "key", "vector"]).to_batches()
+
+        shares = reduce(DataFrame.union, (block.select("rows") for block in self._blocks))
+        rows = shares.mapInArrow(unpacked, "side string, key bigint, vector array<float>")
+        return rows.withColumn("vector", F.expr("CAST(vector AS array<double>)"))
+
+    def _train_block(self, block: int, epoch: int, diagonal: int) -> Staged:
+        # Counts are symmetric, so one cell serves a share's words and its contexts, and two blocks train each other.
+        layout, training = self._layout, self._training
+        other = (diagonal - block) % layout.blocks
+        pairs = self._cells.where(f"cell = {block * layout.blocks + other}").selectExpr("rows", "share", "true")
+        passing = self._blocks[other].selectExpr("rows AS given", "part AS share", "false AS is_pairs").union(pairs)
+        met = side_by_side(passing.coalesce(1), self._blocks[block].select("rows", "part"))
+        handed = met.where("share = part OR NOT is_pairs").selectExpr(
+            "given", "share", "is_pairs", "if(share = 0 AND NOT is_pairs, rows, NULL) AS own"
+        )
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            random = np.random.default_rng([training.seed, epoch, diagonal, block])
+            return _train_share(batches, len(range(other, layout.terms, layout.blocks)), layout, training, random)
+
+        trained = handed.mapInArrow(train, "rows binary, loss double").withColumn("part", F.spark_partition_id())
+        unchanged = self._blocks[block].withColumn("loss", F.lit(0.0))
+        return stage(trained if other < layout.terms else unchanged, loss="coalesce(sum(loss), 0)")
+
+
+def _train_share(
+    batches: Iterator[pa.RecordBatch], others: int, layout: _Layout, training: SkipGram, random: np.random.Generator
+) -> Iterator[pa.RecordBatch]:
+    """A share's weights after their steps against a block of so many ``others``, and its words' loss before."""
+    vectors, noise = np.empty((2, others, training.width), np.float32), np.empty((2, others))
+    own, pairs = None, (np.empty(0, np.int64),) * 3
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        given = deserialised(row["given"].as_buffer())
+        if row["is_pairs"].as_py():
+            key, context, counts = (column.to_numpy() for column in given.columns)
+            pairs = key // (layout.blocks * layout.shares), context // layout.blocks, counts
+        else:
+            places = slice(row["share"].as_py(), None, layout.shares)
+            vectors[:, places], noise[:, places], _ = _by_side(_words_first(given))
+        if row["own"].is_valid:
+            own = _words_first(deserialised(row["own"].as_buffer()))
+    if own is None:
+        return
+    state = [part.copy() for part in _by_side(own)]
+    turns = [(Side(*(part[side] for part in state)), Side(vectors[1 - side], noise[1 - side], None)) for side in (0, 1)]
+    losses = [descend(*turn, pairs, training.learning_rate, random) for turn in turns * training.steps]
+    trained = {"travelled": state[2].ravel(), "vector": as_lists(state[0].reshape(len(own), -1))}
+    weights = pa.table({**{name: own[name] for name in ("side", "key", "noise")}, **trained})
+    yield pa.record_batch({"rows": [serialised(weights)], "loss": losses[:1]})
+
+
+def _words_first(weights: pa.Table) -> pa.Table:
+    return weights.sort_by([("side", "descending"), ("key", "ascending")])
+
+
+def _by_side(weights: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors, noise and distance travelled of some terms, each for their words and then their contexts."""
+    noise, travelled = (weights[name].to_numpy().reshape(2, -1) for name in ("noise", "travelled"))
+    return flattened(weights["vector"])[0].reshape(*noise.shape, -1), noise, travelled
+
+
 def _train_diagonal(
     weights: DataFrame, pairs: DataFrame, blocks: int, diagonal: int, epoch: int, training: SkipGram
 ) -> Staged:
@@ -134,7 +258,7 @@ def _train_diagonal(
 
 def _train_cell(rows: pa.Table, blocks: int, training: SkipGram, random: np.random.Generator) -> pa.Table:
     """The cell's weights after its steps. They share out the loss that the cell had before."""
-    weights = rows.filter(rows["side"].is_valid()).sort_by([("side", "descending"), ("key", "ascending")])
+    weights = _words_first(rows.filter(rows["side"].is_valid()))
     state = DenseRows.of(weights).values, weights["noise"].to_numpy(), weights["travelled"].to_numpy().copy()
     border = pc.sum(pc.equal(weights["side"], "word")).as_py()
     words, contexts = (Side(*(part[half] for part in state)) for half in (slice(border), slice(border, None)))

@@ -8,12 +8,14 @@ import pytest
 
 from itemlens.catalogue import Catalogue
 from itemlens.kernels.skip_gram import Side, gradient_and_loss
+from itemlens.operators import skip_gram
 from itemlens.operators.encoders import WordVectorEncoder
+from itemlens.operators.grid import deserialised
 from itemlens.operators.skip_gram import SkipGram, count_pairs, train_skip_gram
 from itemlens.operators.term_vectors import TermVectors
 from itemlens.plans import vectors
 from itemlens.plans.vector_run import VectorRun, compute_vectors
-from itemlens.settings import TILE_ROWS
+from itemlens.settings import TASK_ROWS, TILE_ROWS
 from itemlens.staging import stage
 from tests.support import frame, rows_of, runs_on_both
 
@@ -98,3 +100,42 @@ def test_corpora_with_hardly_anything_to_learn(spark, own_data, tmp_path, texts,
     trained = vectors.train_word_vectors(spark, own_data.folder, tmp_path, SkipGram(epochs=1)).collect()
     assert len(trained) == terms and all(np.isfinite([row.word_vector, row.context_vector]).all() for row in trained)
     assert next(tmp_path.glob("training_loss/*/*.csv")).read_text().startswith("epoch;mean_loss")
+
+
+def test_a_larger_vocabulary_takes_more_tasks_but_no_more_passes(spark, monkeypatch):
+    written, tables = [], []
+
+    def recorded(rows, **totals):
+        staged = stage(rows, **totals)
+        if "loss" in totals:
+            rows = staged.frame.toArrow().to_pylist()
+            written.extend(len(deserialised(row["rows"])) if "rows" in row else 1 for row in rows)
+        return staged
+
+    monkeypatch.setattr(skip_gram, "stage", recorded)
+    for tile_rows in (5, 3):
+        session = spark.newSession()
+        session.conf.set(TILE_ROWS.key, str(tile_rows))
+        texts = frame(session, two_topics(), TEXTS)
+        written.clear()
+        tables.append(train_skip_gram(texts, TermVectors.fit(texts)).table.toArrow().sort_by("term"))
+        # Four epochs of four diagonals, each of which writes the two vectors of 40 terms.
+        assert sum(written) == 4 * 4 * 2 * 40
+
+    for table in tables:
+        counts = pair_counts([text.split() for _, text in two_topics()], table["term"].to_pylist())
+        strengths = table["occurrences"].to_numpy() ** 0.75
+        noise = 5 * np.outer(counts.sum(axis=1), strengths) / strengths.sum()
+        words, contexts = (np.array(table[name].to_pylist()) for name in ("word_vector", "context_vector"))
+        scores = words @ contexts.T, np.log((counts + 1e-30) / noise)
+        loss, least = (summed_loss(chosen, counts, noise) / counts.sum() for chosen in scores)
+        assert BEST_CONSTANT_LOSS - loss > 0.5 * (BEST_CONSTANT_LOSS - least)
+
+
+def test_shared_cells_with_empty_blocks_and_shares(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.key, "1")
+    texts = frame(session, enumerate(["aa bb cc dd ee", "ee dd cc bb aa", None]), TEXTS)
+    table, losses = train_skip_gram(texts, TermVectors.fit(texts), SkipGram(width=4, epochs=1))
+    assert [row[:2] for row in rows_of(table)] == [(letter * 2, 2) for letter in "abcde"]
+    assert np.isfinite([row[2:] for row in rows_of(table)]).all() and 0 < losses[0] < 2 * BEST_CONSTANT_LOSS
