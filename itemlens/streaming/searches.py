@@ -1,5 +1,7 @@
 """Saved searches that stay current while pages are fetched again."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from itemlens.operators.page_tables import FETCH_ORDER
 from itemlens.operators.requests import Searchable
 from itemlens.operators.search import DENSE
 from itemlens.operators.text_preparation import Lexicon
+from itemlens.settings import TILE_ROWS
 from itemlens.sources.inputs import SCHEMAS, Inputs
 from itemlens.sources.tables import Outputs
 from itemlens.staging import Staged, stage
@@ -100,8 +103,17 @@ def _best_items(queries: DataFrame, items: DataFrame) -> DataFrame:
     asking = stage(queries, longest="max(k)")
     if not asking.rows:
         return queries.sparkSession.createDataFrame([], _HITS).limit(0)
-    pages = with_offsets(stage(items.groupBy("url").agg(F.expr("max(row_no) AS rows"))), ["url"], "first", "rows")
-    placed = lookup_join(items, stage(pages.frame), ["url"])
-    numbered = placed.selectExpr("first + row_no AS id", "url AS url_origem", "*")
+    numbered = _numbered(items)
     catalogue = Searchable(numbered.select("id", *_HIT_COLUMNS[2:-1]), numbered.select("id", "vector"), DENSE)
     return text_search.search_phrases(asking, catalogue).frame.select(_HIT_COLUMNS)
+
+
+def _numbered(items: DataFrame) -> DataFrame:
+    """Add an ``id`` that rises with url and row. If vectors must move for that, a task gets about one tile."""
+    sizes = items.groupBy("url").agg(F.expr("max(row_no) AS rows"), F.expr("count(1) AS count"))
+    pages = stage(sizes, items="sum(count)")
+    firsts = stage(with_offsets(pages, ["url"], "first", "rows").frame.select("url", "first"))
+    if not firsts.is_small:
+        items = items.repartition(math.ceil(pages.totals["items"] / TILE_ROWS.of(pages.spark)), "url")
+    placed = lookup_join(items, firsts, ["url"], counts=pages.frame)
+    return placed.selectExpr("first + row_no AS id", "url AS url_origem", "*")
