@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from itemlens.operators import copies
+from itemlens.operators.joins import lookup_join
 from itemlens.operators.ordering import top_per_group
 from itemlens.operators.search import DENSE, neighbours
 from itemlens.settings import TILE_ROWS
@@ -25,3 +26,16 @@ def test_only_vectors_with_spare_copies_are_sorted_by_content(spark, monkeypatch
     points[10 : 10 + crowd], points[50:54] = points[10], points[50]
     assert_same_rows(neighbours(as_rows(session, points, DENSE), DENSE, 3), top_k(cosines(points, points), 3))
     assert sum(ranked) == shuffled
+
+
+def test_only_the_lists_that_copies_inherit_are_joined_again(tight, monkeypatch):
+    joined, points = {}, np.random.default_rng(1).normal(size=(120, 8))
+
+    def recorded(facts, lookup, keys, *how):
+        joined[keys[0]] = lookup.rows
+        return lookup_join(facts, lookup, keys, *how)
+
+    monkeypatch.setattr(copies, "lookup_join", recorded)
+    points[10:30], points[100:110] = points[10], 0
+    assert_same_rows(neighbours(as_rows(tight, points, DENSE), DENSE, 3), top_k(cosines(points, points), 3))
+    assert joined["source"] == 2 * 3
